@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quintet.functions.arrays import let
+
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 # A file name between quotes or bars: word characters, each perhaps after a backslash, a dot, and a short ending.
@@ -20,7 +22,7 @@ def imported_names(line: Column) -> Column:
     package = _trimmed(F.substr(F.get(halves, 0), F.lit(len("from ") + 1)))
     qualifier = F.when(line.startswith("from "), F.concat(package, F.lit("."))).otherwise("")
     names = F.transform(F.split(F.get(halves, 1), ","), lambda piece: _trimmed(F.substring_index(piece, " as ", 1)))
-    return F.transform(F.array_remove(names, ""), lambda name: F.concat(qualifier, name))
+    return let(qualifier, lambda start: F.transform(F.array_remove(names, ""), lambda name: F.concat(start, name)))
 
 
 def name_segment(dotted_name: Column | str, index: int) -> Column:

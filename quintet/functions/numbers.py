@@ -58,3 +58,8 @@ def binary_correlation(both: Column, first: Column, second: Column, total: Colum
 def double_array(values: Iterable[float]) -> Column:
     """A constant array, sent to Spark as one value instead of one expression per element."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that goes with log-odds. Extreme ones give exactly 0 or 1, never NaN."""
+    return 1 / (1 + F.exp(-log_odds))

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
+from quintet.functions.arrays import let
+
 INTEGER = r"\A-?[0-9]++\z"
 DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -47,8 +49,7 @@ def json_object(text: Column, fields: str) -> Column:
     """
     enclosed = F.concat(F.lit("["), text, F.lit(',{"_closed":true}]'))
     parsed = F.from_json(enclosed, f"array<struct<{fields}, _closed: boolean>>", STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda items: (F.array_size(items) == 2) & F.get(items, 1)["_closed"])
-    return F.get(F.get(whole, 0), 0)
+    return let(parsed, lambda items: F.when((F.array_size(items) == 2) & F.get(items, 1)["_closed"], F.get(items, 0)))
 
 
 def json_string(value: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quintet.operators.joins import Lookup, join_lookup
 from quintet.operators.ranking import running_totals
-from quintet.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 OFFSET_DAMPING = 3.0

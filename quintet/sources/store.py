@@ -82,7 +82,7 @@ class Table:
         if not writes:
             if self.schema is None:
                 raise FileNotFoundError(f"No complete table in {self.path}.")
-            return inline_table(self.spark, [], self.schema)
+            return self.empty()
         if not self.key or len(writes) == 1:
             return self._load(writes, self.schema)
         base = self._load(writes[:1], self.schema)
@@ -93,6 +93,10 @@ class Table:
         newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "_version").alias("row"))
         return base.join(changes, list(self.key), "left_anti").unionByName(newest.select("row.*")).select(base.columns)
 
+    def empty(self) -> DataFrame:
+        """No rows, in the table's schema."""
+        return inline_table(self.spark, [], self.schema)
+
     def latest_version(self) -> int:
         """The highest complete version, or -1 if nothing was written yet."""
         return max((write.version for write in self._complete()), default=-1)
