@@ -68,13 +68,14 @@ class Table:
         """Add ``rows`` to the table, and return them as read back."""
         return self._load([self._write(rows, CHANGES, version)], rows.schema)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, which hold each key once, in place of the stored rows with the same keys."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add ``rows``, which hold each key once, in place of the stored rows with those keys; return them as read back."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted into.")
         written = self._write(rows, CHANGES, version)
         if len(self._current(written.version)) > self.compact_after:
             self._write(self.read(written.version), FULL, written.version)
+        return self._load([written], rows.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The content as of ``version``, by default the latest."""
@@ -101,6 +102,10 @@ class Table:
         """The highest complete version, or -1 if nothing was written yet."""
         return max((write.version for write in self._complete()), default=-1)
 
+    def folders(self) -> list[str]:
+        """The folders that hold the latest content, for handing an export to other tools."""
+        return [f"{self.path}/{write.folder}" for write in self._current(None)]
+
     def superseded(self) -> list[str]:
         """The folders that neither the latest version nor the one before it reads."""
         needed = self._current(None) + self._current(self.latest_version() - 1)
