@@ -68,10 +68,12 @@ def search_featurizers(
     # A vocabulary ignores unseen terms, but an empty hash bucket is a feature and has its smoothed likelihood.
     unseen = F.when(F.col("hashed"), F.col("n_unseen") * _log_odds(F.lit(0), F.lit(0), "plain"))
     log_odds = F.when(F.col("idf"), F.col("weighted")).otherwise(F.col("plain") + F.zeroifnull(unseen))
+    # Posts with equal evidence must tie, in whatever order it was added up.
+    log_odds = F.round(prior_log_odds(*sizes) + log_odds, 9)
     scored = (
         join_lookup(evidence, totals, SPACE, "left")
         .withColumn("idf", F.explode(F.lit(sorted(set(switches.idf)))))
-        .withColumn("probability", logistic(prior_log_odds(*sizes) + log_odds))
+        .withColumn("probability", logistic(log_odds))
     )
     variants = binary_metrics(scored, "label", "probability", Switches._fields)
     ranked = top_k(variants, 2 ** len(switches), [F.desc("auc"), *Switches._fields])
