@@ -23,6 +23,14 @@ def percent_label(part: Column, whole: Column) -> Column:
     return F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"), F.lit("%"))
 
 
+def at_decimals(value: Column | str, decimals: int) -> Column:
+    """A score cut to some decimals, so that noise in its last bits cannot decide a tie.
+
+    This stays in floating point; ``round`` builds a decimal number for every value and slows a sort severalfold.
+    """
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 10.0**decimals) / 10.0**decimals
+
+
 def harmonic_mean(a: Column, b: Column) -> Column:
     """The harmonic mean, which is high only if both values are; 0 if either is 0 and null if either is null."""
     return F.when(a + b == 0, 0.0).otherwise(F.try_divide(2.0 * a * b, a + b))

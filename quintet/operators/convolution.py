@@ -12,24 +12,29 @@ SUMMARIES = ("pooled_max", "pooled_sum", "checksum")
 
 
 def convolve_and_pool(
-    signals: DataFrame, kernels: Sequence[Sequence[int]], pool_width: int = 2, flattened: bool = False
+    signals: DataFrame, length: int, kernels: Sequence[Sequence[int]], pool_width: int = 2, flattened: bool = False
 ) -> DataFrame:
     """Replace each row's ``signal`` by its pooled responses to the integer ``kernels``, computed exactly.
 
+    A signal counts as padded with zeros to ``length``; the responses to that silence are known without computing them.
     By default there is a row per ``kernel_no`` with the pooled values' maximum, sum and position-weighted sum. With
     ``flattened`` there is one row with all of them in ``pooled``, position by position and kernel by kernel within.
     """
     bank = np.asarray(kernels)
     if bank.ndim != 2 or bank.dtype.kind != "i":
         raise ValueError("The kernels must be equally long lists of integers.")
+    kernel_width = bank.shape[1]
+    n_pooled = (length - kernel_width + 1) // pool_width
     outputs = ("pooled",) if flattened else SUMMARIES
 
     def features(signal: np.ndarray) -> tuple[np.ndarray, ...]:
-        windows = np.lib.stride_tricks.sliding_window_view(signal.astype(np.int64), bank.shape[1])
-        whole = len(windows) // pool_width * pool_width
-        pooled = np.maximum.reduce([bank @ windows[offset:whole:pool_width].T for offset in range(pool_width)])
+        n_needed = min(n_pooled, len(signal) // pool_width + 2)
+        values = np.zeros(n_needed * pool_width + kernel_width - 1, np.int64)
+        values[: len(signal)] = signal[: len(values)]
+        windows = np.lib.stride_tricks.sliding_window_view(values, kernel_width)
+        pooled = np.maximum.reduce([bank @ windows[offset::pool_width].T for offset in range(pool_width)])
         if flattened:
-            return (pooled.T.ravel(),)
+            return (np.pad(pooled.T.ravel(), (0, (n_pooled - n_needed) * len(bank))),)
         return pooled.max(axis=1), pooled.sum(axis=1), pooled @ np.arange(1, pooled.shape[1] + 1)
 
     def convolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

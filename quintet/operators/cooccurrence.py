@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quintet.functions.numbers import binary_correlation
+from quintet.functions.numbers import at_decimals, binary_correlation
 from quintet.operators.joins import Lookup, join_lookup
 from quintet.workspace import materialize
 
@@ -23,7 +23,7 @@ def correlated_pairs(members: DataFrame, n_baskets: int, threshold: float) -> Da
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
 
     def correlation(both: Column) -> Column:
-        return F.round(binary_correlation(both, F.col("n_a"), F.col("n_b"), F.lit(n_baskets)), DECIMALS)
+        return at_decimals(binary_correlation(both, F.col("n_a"), F.col("n_b"), F.lit(n_baskets)), DECIMALS)
 
     marked = Lookup.of(_mark_widest(members.select("basket", "item", "n"), threshold))
     rarer = marked.rows.withColumnsRenamed({"item": "a", "n": "n_a"})

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for leaders in reversed(steps):
-        further = Lookup(components.withColumnRenamed("node", "leader"), leaders.is_small)
+        further = leaders.reduced_to(components.withColumnRenamed("node", "leader"))
         components = join_lookup(leaders.rows, further, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )

@@ -1,7 +1,7 @@
 """Joins of a large table with a lookup side that is usually, but not provably, small."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +10,36 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from quintet.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.quintet.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = str(128 * 1024 * 1024)
 ROWS_PER_SALT_SETTING = "spark.quintet.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 1_000_000
+DEFAULT_ROWS_PER_SALT = str(1_000_000)
 SIGHTINGS_PER_SALT = 100
 MOST_SALTED_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """The stored rows of a lookup side, and whether they were measured to be small enough to broadcast."""
+    """The stored rows of a lookup side, with measured bounds on their number and their uncompressed size."""
 
     rows: DataFrame
-    is_small: bool
+    n_rows: int
+    n_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Store ``rows`` and measure their uncompressed size."""
+        """Store ``rows`` and measure them."""
         stored = materialize(rows)
         row_bytes = sum(map(_variable_bytes, stored.schema), F.lit(16 + 8 * len(stored.columns)))
-        size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(stored, size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))))
+        return cls(stored, *stored.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).collect()[0])
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT))
 
     def reduced_to(self, rows: DataFrame) -> "Lookup":
         """A filter, projection or aggregate of these rows, which the same measurement bounds."""
-        return Lookup(rows, self.is_small)
+        return replace(self, rows=rows)
 
 
 def _variable_bytes(column: StructField) -> Column | int:
@@ -71,7 +76,7 @@ def salted_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     A key gets one salt for about every ``spark.quintet.rowsPerSalt`` of its rows, and ``side`` repeats that key's rows
     once per salt. The estimate comes from a sample, but it decides only where rows meet, never which ones do.
     """
-    rows_per_salt = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    rows_per_salt = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT))
     fraction = min(1.0, SIGHTINGS_PER_SALT / rows_per_salt)
     hot = materialize(
         facts.select(*keys)

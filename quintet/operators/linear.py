@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.functions.numbers import double_array
 from quintet.operators.metrics import binary_metrics
 from quintet.workspace import ship_with_tasks
 
@@ -121,9 +120,12 @@ def fit_logistic(rows: DataFrame, width: int, alpha: float = 1.0, most_passes: i
 
 
 def linear_score(model: np.ndarray) -> Column:
-    """An intercept plus weights times the column ``features``."""
-    terms = F.zip_with("features", double_array(model[1:]), lambda value, weight: value * weight)
-    return F.aggregate(terms, F.lit(float(model[0])), lambda total, term: total + term)
+    """An intercept plus weights times the column ``features``, as a balanced sum that Spark compiles."""
+    intercept, *weights = model.tolist()
+    terms = [f"{intercept!r}D", *(f"features[{i}] * {weight!r}D" for i, weight in enumerate(weights) if weight)]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
+    return F.expr(terms[0])
 
 
 def fold_areas(rows: DataFrame, fold: Column, models: np.ndarray, with_training: bool = False) -> DataFrame:

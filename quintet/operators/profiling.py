@@ -1,6 +1,7 @@
-"""Column profiles and frequency tables."""
+"""Column profiles, correlations and frequency tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,24 @@ def approx_profile(table: DataFrame, rank_error: float = 0.002) -> DataFrame:
     return _summaries(table, sketches).drop("kind")
 
 
-def _summaries(table: DataFrame, further) -> DataFrame:
+def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's correlation of every two columns over the rows that have both; null where one is constant there."""
+
+    def pair(a: str, b: str) -> Column:
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        correlation = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+        return F.struct(
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.regr_count(y, x).alias("n_rows"),
+            correlation.alias("correlation"),
+        )
+
+    pairs = F.array(*(pair(a, b) for a, b in combinations(sorted(columns), 2)))
+    return table.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+
+
+def _summaries(table: DataFrame, further: Callable[[Column, Column], dict[str, Column]]) -> DataFrame:
     """Aggregate all columns side by side, then turn the one wide row into a row per column."""
 
     def summary(column: StructField) -> Column:

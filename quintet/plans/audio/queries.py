@@ -9,7 +9,6 @@ from quintet.plans.audio.signals import (
     fixed_length_signals,
     scale_signals,
     store_samples,
-    summarize_samples,
 )
 from quintet.sources.tables import load
 from quintet.workspace import output_folder, spread
@@ -24,7 +23,7 @@ def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wav_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the recordings into a stored table of samples; the result summarises each decodable file."""
-    return summarize_samples(store_samples(_clips(spark, data_dir), output_folder(spark, out_dir)))
+    return store_samples(_clips(spark, data_dir), output_folder(spark, out_dir)).drop("samples")
 
 
 def audio_signal_rows(spark: SparkSession, data_dir: str) -> DataFrame:

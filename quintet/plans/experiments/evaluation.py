@@ -6,7 +6,7 @@ A score log has one row per ``example_id`` and ``params``, with its ``fold``, ``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintet.functions.numbers import thresholded
+from quintet.functions.numbers import at_decimals, thresholded
 from quintet.operators.metrics import binary_metrics, class_report
 from quintet.operators.ranking import placed
 from quintet.sources.store import Table
@@ -44,7 +44,7 @@ def rank_parameter_sets(log: DataFrame, out_dir: str) -> DataFrame:
             F.max("auc").alias("max_auc"),
         )
     )
-    board = materialize(placed(summary, [F.round("mean_auc", 9).desc(), "params"]))
+    board = materialize(placed(summary, [at_decimals("mean_auc", 9).desc(), "params"]))
     winner_folds = folds.join(board.where(F.col("place") == 1), "params", "left_semi")
     Table(log.sparkSession, f"{out_dir}/winner_folds").replace(winner_folds)
     return board

@@ -9,7 +9,13 @@ from quintet.operators.profiling import approx_profile
 from quintet.operators.ranking import top_k
 from quintet.plans.films.genres import rank_genres
 from quintet.plans.films.precompute import rating_matrix, store_neighbours, store_recommendations
-from quintet.plans.films.recommend import list_neighbours, match_titles, recommend, recommend_lists
+from quintet.plans.films.recommend import (
+    list_neighbours,
+    match_titles,
+    recommend,
+    recommend_for_profiles,
+    taste_profiles,
+)
 from quintet.sources.tables import load
 from quintet.workspace import output_folder, spread
 
@@ -35,7 +41,9 @@ def _lists_movies_ratings(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 def median_gap(films: SharedFilms) -> Column:
     """A robust distance: the median disagreement on the shared films, plus a penalty for sharing few."""
-    return F.median(F.abs(films.rating - films.profile_rating)) + 1 / F.count(films.movie_id)
+    gaps = F.sort_array(F.collect_list(F.abs(films.rating - films.profile_rating)))
+    n_shared = F.array_size(gaps)
+    return (F.get(gaps, F.shiftright(n_shared - 1, 1)) + F.get(gaps, F.shiftright(n_shared, 1))) / 2 + 1 / n_shared
 
 
 def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +54,8 @@ def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten films for every waiting title list, under both similarity measures."""
-    return recommend_lists(*_lists_movies_ratings(spark, data_dir), measures=[MSE, COSINE])
+    lists, movies, ratings = _lists_movies_ratings(spark, data_dir)
+    return recommend_for_profiles(taste_profiles(lists, movies), movies, ratings, [MSE, COSINE])
 
 
 def title_match(spark: SparkSession, data_dir: str) -> DataFrame:

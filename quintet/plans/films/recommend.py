@@ -16,7 +16,6 @@ from quintet.operators.collaborative import (
 from quintet.operators.joins import Lookup, join_lookup
 from quintet.operators.substring import contains_join
 from quintet.plans.films.inputs import as_movies, as_ratings
-from quintet.sources.tables import SCHEMAS, inline_table
 
 FILM_COLUMNS = ["movie_id", "place", "rating", "users_seen", "f_score", "title", "genres"]
 
@@ -51,22 +50,21 @@ def list_neighbours(
     )
 
 
-def recommend_lists(
-    lists: DataFrame,
+def recommend_for_profiles(
+    profiles: Lookup,
     movies: DataFrame,
     ratings: DataFrame,
     measures: Sequence[Similarity] = (MSE,),
     n_neighbours: int = 10,
     n_films: int = 10,
 ) -> DataFrame:
-    """For every list and measure, the unseen films that its nearest users saw most and liked best.
+    """For every profile and measure, the unseen films that its nearest users saw most and liked best.
 
-    However many lists and measures there are, the log is scanned twice, for the profiles' films and for the
+    However many profiles and measures there are, the log is scanned twice, for the profiles' films and for the
     neighbours, and only the rows that pass those filters are shuffled. A chosen film that the catalogue lacks is left
     out and leaves a gap in ``place``.
     """
     request = ["list_id", "measure"]
-    profiles = taste_profiles(lists, movies)
     neighbours = Lookup.of(nearest_users(profiles, ratings, measures, n_neighbours).select(*request, "user_id"))
     their_ratings = current_ratings(join_lookup(ratings, neighbours, "user_id", "left_semi"))
     offered = join_lookup(their_ratings, neighbours, "user_id")
@@ -83,9 +81,10 @@ def recommend(
     n_films: int = 10,
     similarity: Similarity = MSE,
 ) -> DataFrame:
-    """Recommend films, best first, for one list of ``(lower-case title fragment, rating)`` pairs."""
+    """Recommend films, best first, for one list of ``(title fragment, rating)`` pairs, read as in ``match_titles``."""
     movies = as_movies(movies)
-    entries = [(0, entry_no, needle, float(rating)) for entry_no, (needle, rating) in enumerate(titles)]
-    lists = inline_table(movies.sparkSession, entries, SCHEMAS["taste_lists"])
-    films = recommend_lists(lists, movies, as_ratings(ratings), [similarity], n_neighbours, n_films)
+    matches = (F.when(F.lower("title").contains(needle), float(rating)) for needle, rating in titles)
+    rated = movies.select(F.lit(0).alias("list_id"), "movie_id", F.coalesce(*matches, F.lit(0.0)).alias("profile_rating"))
+    profile = Lookup.of(rated.where(F.col("profile_rating") != 0))
+    films = recommend_for_profiles(profile, movies, as_ratings(ratings), [similarity], n_neighbours, n_films)
     return films.select(*FILM_COLUMNS).orderBy("place").limit(n_films)

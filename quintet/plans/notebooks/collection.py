@@ -59,7 +59,10 @@ def mirror_files(
 
     bodies = wanted.where(F.isnotnull("body")).select("file_path", "body", F.sha2("body", 256).alias("digest"))
     store = file_store(spark, store_dir)
-    store.upsert(bodies.join(store.read(), ["file_path", "digest"], "left_anti"))
+    if store.latest_version() >= 0:
+        changed = bodies.join(store.read(), ["file_path", "digest"], "left_anti").select("file_path")
+        bodies = join_lookup(bodies, changed, "file_path", "left_semi")
+    store.upsert(bodies)
 
     failures = wanted.where(F.isnull("body")).select("file_path", "fetched_at", "full_name", "fetch_error")
     error_log = Table(spark, f"{store_dir}/error_log", failures.schema.toDDL())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintet.functions.code import imported_names, is_import, name_segment
-from quintet.functions.numbers import binary_correlation, percent
+from quintet.functions.numbers import at_decimals, binary_correlation, percent
 from quintet.functions.paths import first_segments
 from quintet.operators.cooccurrence import correlated_pairs
 from quintet.operators.graph import connected_components
@@ -116,7 +116,7 @@ def most_correlated(usage: DataFrame, top: int = 20, keep: int = 10) -> DataFram
     for side in ("a", "b"):
         name, strength = f"name_{side}", f"strength_{side}"
         total = F.zeroifnull(F.sum(F.abs("correlation")).over(Window.partitionBy("level", name)))
-        strongest = Window.partitionBy("level").orderBy(F.round(strength, 9).desc(), name)
+        strongest = Window.partitionBy("level").orderBy(at_decimals(strength, 9).desc(), name)
         matrix = matrix.withColumn(strength, total).withColumn(f"rank_{side}", F.dense_rank().over(strongest))
     return matrix.where(F.greatest("rank_a", "rank_b") <= keep).select(
         "level", "name_a", "name_b", "files_a", "files_both", "strength_a", "correlation"

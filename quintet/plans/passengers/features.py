@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quintet.functions.numbers import capped, log_shift
+from quintet.functions.numbers import at_decimals, capped, log_shift
 from quintet.functions.text import personal_title
 from quintet.operators.encoding import Encoding, feature_cells, out_of_fold_means, with_label_means
 from quintet.operators.imputation import fill_with_group_medians, fill_with_medians, fill_with_mode
@@ -18,7 +18,7 @@ from quintet.operators.scaling import Ranges
 from quintet.plans.deliveries.loads import PASSENGER_HEADER_NAMES
 from quintet.sources.csv_files import read_csv_by_name
 from quintet.sources.tables import SCHEMAS
-from quintet.workspace import materialize
+from quintet.workspace import materialize, spread
 
 FARE_SHIFT = 9
 MOST_CHILDREN = 3
@@ -104,7 +104,7 @@ def rank_features(passengers: DataFrame) -> DataFrame:
         .groupBy("feature")
         .agg(F.try_divide(surplus * surplus, total * share * (1 - share)).alias("score"))
     )
-    ranked = placed(scores, [F.round("score", 6).desc(), "feature"])
+    ranked = placed(scores, [at_decimals("score", 6).desc(), "feature"])
     return ranked.select("feature", "score", p_value("score").alias("p_value"), "place")
 
 
@@ -144,7 +144,7 @@ def split_and_scale(passengers: DataFrame) -> ScaledSplit:
 def scale_prepared(prepared: DataFrame) -> ScaledSplit:
     """``split_and_scale`` of prepared passengers whose ``ticket_ratio`` has learned from the training rows only."""
     encoding = Encoding.fit(prepared, NUMERIC, CATEGORICAL)
-    rows = prepared.where(F.isnotnull("survived")).select(
+    rows = spread(prepared.where(F.isnotnull("survived"))).select(
         "passenger_id",
         is_holdout().alias("is_holdout"),
         F.col("survived").alias("label"),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quintet.operators.distributions import box_summary, density_histogram, kernel_density
-from quintet.operators.profiling import profile
+from quintet.operators.profiling import correlations, profile
 from quintet.plans.passengers import models
 from quintet.plans.passengers.exploration import count_titles_and_ports, fare_series, rates_by_age, rates_by_class
 from quintet.plans.passengers.features import (
+    ScaledSplit,
     encode_tickets,
     prepare_passengers,
     rank_features,
@@ -22,11 +23,20 @@ def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "passengers")
 
 
+def _split(spark: SparkSession, data_dir: str) -> ScaledSplit:
+    return split_and_scale(_passengers(spark, data_dir))
+
+
 def passenger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's missing and distinct values, most frequent value, moments and quartiles."""
     return profile(_passengers(spark, data_dir))
 
 
+def passenger_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly survival and the numeric columns go together, pair by pair."""
+    return correlations(_passengers(spark, data_dir), ["survived", "pclass", "age", "sibsp", "parch", "fare"])
+
+
 def passenger_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per title and per port, with each value's share."""
     return count_titles_and_ports(_passengers(spark, data_dir))
@@ -75,7 +85,7 @@ def passenger_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_scaled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' input: labelled passengers split 70/30, with every feature scaled by its training range."""
-    return split_and_scale(_passengers(spark, data_dir)).cells()
+    return _split(spark, data_dir).cells()
 
 
 def chi2_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,39 +95,38 @@ def chi2_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out passengers' scores under ordinary and ridge least squares."""
-    split = split_and_scale(_passengers(spark, data_dir))
-    return models.least_squares(split, {"linear_score": 0.0, "ridge_score": 1.0})
+    return models.least_squares(_split(spark, data_dir), {"linear_score": 0.0, "ridge_score": 1.0})
 
 
 def survival_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse linear models at three penalties, which show the features that keep a weight."""
-    return models.lasso_path(split_and_scale(_passengers(spark, data_dir)))
+    return models.lasso_path(_split(spark, data_dir))
 
 
 def survival_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out passengers' probability of survival under penalised logistic regression."""
-    scores = models.logistic_regression(split_and_scale(_passengers(spark, data_dir)))
+    scores = models.logistic_regression(_split(spark, data_dir))
     return scores.withColumnRenamed("score", "probability")
 
 
 def survival_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out passengers' scores under a random forest."""
-    return models.random_forest(split_and_scale(_passengers(spark, data_dir)))
+    return models.random_forest(_split(spark, data_dir))
 
 
 def survival_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out passengers' scores under gradient-boosted trees."""
-    return models.boosted_trees(split_and_scale(_passengers(spark, data_dir)))
+    return models.boosted_trees(_split(spark, data_dir))
 
 
 def survival_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out passengers' margins under a support vector machine."""
-    return models.support_vector_machine(split_and_scale(_passengers(spark, data_dir)))
+    return models.support_vector_machine(_split(spark, data_dir))
 
 
 def survival_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seven kinds of model, ranked by their holdout area under the ROC curve."""
-    return models.compare_models(split_and_scale(_passengers(spark, data_dir)), output_folder(spark, out_dir))
+    return models.compare_models(_split(spark, data_dir), output_folder(spark, out_dir))
 
 
 def feature_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

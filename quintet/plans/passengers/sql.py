@@ -23,6 +23,16 @@ SELECT column_name, kind, count(*) AS n_rows, count(*) - count(t) - count(x) AS
 FROM cells LEFT JOIN tops USING (column_name) GROUP BY ALL
 """
 
+PASSENGER_CORRELATIONS_SQL = """
+WITH cells AS (
+    SELECT passenger_id, name, value FROM passengers
+    UNPIVOT INCLUDE NULLS (value FOR name IN (survived, pclass, age, sibsp, parch, fare))
+)
+SELECT a.name AS column_a, b.name AS column_b, count(a.value + b.value) AS n_rows,
+       nullif(corr(a.value, b.value), 'nan') AS correlation
+FROM cells a JOIN cells b USING (passenger_id) WHERE a.name < b.name GROUP BY ALL
+"""
+
 PASSENGER_VALUE_COUNTS_SQL = f"""
 WITH counted AS (
     SELECT 'title' AS attribute, {_TITLE} AS category, count(*) AS n_passengers FROM passengers GROUP BY ALL

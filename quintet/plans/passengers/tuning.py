@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintet.functions.numbers import double_array, thresholded
+from quintet.functions.numbers import at_decimals, double_array, thresholded
 from quintet.operators.encoding import Encoding
 from quintet.operators.linear import Moments, chi_square_p_value, fold_areas, linear_score, moments, moments_by_group
 from quintet.operators.ranking import top_k
@@ -23,7 +23,7 @@ from quintet.plans.passengers.features import (
 from quintet.sources.csv_files import csv_export
 from quintet.sources.store import Table
 from quintet.sources.tables import inline_table
-from quintet.workspace import materialize
+from quintet.workspace import materialize, spread
 
 SWEEP_FOLDS, GRID_FOLDS = 3, 5
 # The ridge penalties to try.
@@ -56,7 +56,7 @@ class RidgeStudy:
         self.names = encoding.names
         self._width = len(self.names) + len(fold_ratios)
         features = F.concat(encoding.array(), F.array(*fold_ratios)).alias("features")
-        self._rows = self.prepared.select("passenger_id", F.col("survived").alias("label"), features)
+        self._rows = spread(self.prepared).select("passenger_id", F.col("survived").alias("label"), features)
         self._labelled = self._rows.where(F.isnotnull("label"))
         n_cells = SWEEP_FOLDS * GRID_FOLDS
         self._cells = moments_by_group(self._labelled, self._width, id_fold(n_cells), n_cells)
@@ -65,7 +65,7 @@ class RidgeStudy:
         """The cross-validated ``mean_auc`` of the best ``k`` features, for every k. Of equals the largest is best."""
         counts = range(1, len(self.names) + 1)
         areas = self._cross_validate(SWEEP_FOLDS, [(k, 1.0) for k in counts])
-        ranked = top_k(areas, len(counts), [F.round("test_auc", DECIMALS).desc(), F.desc("model_no")])
+        ranked = top_k(areas, len(counts), [at_decimals("test_auc", DECIMALS).desc(), F.desc("model_no")])
         return ranked.select(
             (F.col("model_no") + 1).alias("k"), F.col("test_auc").alias("mean_auc"), (F.col("place") == 1).alias("is_best")
         )
@@ -82,7 +82,7 @@ class RidgeStudy:
             "train_auc",
             "test_auc",
         )
-        return top_k(areas, len(alphas), [F.round("test_auc", DECIMALS).desc(), "alpha"])
+        return top_k(areas, len(alphas), [at_decimals("test_auc", DECIMALS).desc(), "alpha"])
 
     def best_settings(self) -> tuple[int, float]:
         """The winning number of features, and the penalty that wins with it."""
@@ -158,4 +158,4 @@ def explain_model(passengers: DataFrame) -> DataFrame:
     significant = [(split.names[f], weights[f], p_values[f]) for f in kept if p_values[f] <= SIGNIFICANCE]
     report = inline_table(passengers.sparkSession, significant, "feature string, weight double, p_value double")
     effect = F.when(F.col("weight") < 0, "negative").otherwise("positive")
-    return top_k(report.withColumn("effect", effect), k, [F.round(F.abs("weight"), DECIMALS).desc(), "feature"])
+    return top_k(report.withColumn("effect", effect), k, [at_decimals(F.abs("weight"), DECIMALS).desc(), "feature"])

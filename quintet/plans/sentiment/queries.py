@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quintet.functions.numbers import at_decimals
 from quintet.functions.text import tokens
 from quintet.operators.metrics import roc_points
 from quintet.operators.naive_bayes import NaiveBayes
@@ -81,7 +82,7 @@ def sentiment_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's ROC curve on the held-out posts, from which to read the error rates of any cut-off."""
-    scored = score_holdout(_posts(spark, data_dir)).withColumn("probability", F.round("probability", 6))
+    scored = score_holdout(_posts(spark, data_dir)).withColumn("probability", at_decimals("probability", 6))
     return roc_points(scored, "label", "probability")
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.functions.numbers import logistic
+from quintet.functions.numbers import at_decimals, logistic
 from quintet.functions.text import bigrams, term_bucket, tokens, without
 from quintet.operators.joins import Lookup, join_lookup
 from quintet.operators.metrics import binary_metrics
@@ -69,7 +69,7 @@ def search_featurizers(
     unseen = F.when(F.col("hashed"), F.col("n_unseen") * _log_odds(F.lit(0), F.lit(0), "plain"))
     log_odds = F.when(F.col("idf"), F.col("weighted")).otherwise(F.col("plain") + F.zeroifnull(unseen))
     # Posts with equal evidence must tie, in whatever order it was added up.
-    log_odds = F.round(prior_log_odds(*sizes) + log_odds, 9)
+    log_odds = at_decimals(prior_log_odds(*sizes) + log_odds, 9)
     scored = (
         join_lookup(evidence, totals, SPACE, "left")
         .withColumn("idf", F.explode(F.lit(sorted(set(switches.idf)))))

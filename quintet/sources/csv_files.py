@@ -129,7 +129,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Lines with another number of fields than the header are ignored, and a column without values is a string.
     """
-    headed = files.where(F.col("body") != "").select("file_path", "body", header_names(F.col("body")).alias("names"))
+    headed = files.where(F.col("body") != "").withColumn("names", evaluated_once(header_names(F.col("body"))))
     values = (
         delivered_lines(headed)
         .where((F.col("line_no") > 1) & (F.array_size("fields") == F.array_size("names")))

@@ -10,11 +10,11 @@ from quintet.streaming.feed import archive_feed, capture_messages, deduplicate_m
 from quintet.streaming.ratings import track_genre_ratings
 from quintet.streaming.runner import ordered_replay, table_stream
 from quintet.streaming.sentiment import count_by_arrival, count_by_sending_time, record_history, score_messages
-from quintet.workspace import output_folder
+from quintet.workspace import output_folder, spread
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, "stream_messages")
+    return spread(table_stream(spark, data_dir, "stream_messages"), like=load(spark, data_dir, "stream_messages"))
 
 
 def _model_and_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[str, str]:
@@ -32,7 +32,7 @@ def stream_message_capture(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_raw_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every raw payload, archived in small JSON-lines files for later replay."""
-    return archive_feed(_feed(spark, data_dir), output_folder(spark, out_dir))
+    return archive_feed(table_stream(spark, data_dir, "stream_messages"), output_folder(spark, out_dir))
 
 
 def stream_timed_session(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

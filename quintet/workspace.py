@@ -49,13 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly per-row work.
 
-    A scan with enough splits, as any large table has, is returned as it is and is not shuffled.
+    A scan with enough splits, as any large table has, is returned as it is and is not shuffled. A stream does not know
+    its splits; ``like`` is then a batch scan of the same files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    n_splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan.repartition(cores) if 2 * n_splits < cores else scan
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
