@@ -59,8 +59,8 @@ class FactorModel:
 
 def fit_factor_model(
     ratings: DataFrame,
-    rank: int = 4,
-    penalty: float = 0.25,
+    rank: int = 10,
+    penalty: float = 0.15,
     iterations: int = 6,
     ratings_per_slot: int = 20_000,
     seed: int = 42,

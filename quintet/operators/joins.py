@@ -74,7 +74,8 @@ def salted_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     """A shuffle join in which each hot key of ``facts`` is dealt out over many tasks.
 
     A key gets one salt for about every ``spark.quintet.rowsPerSalt`` of its rows, and ``side`` repeats that key's rows
-    once per salt. The estimate comes from a sample, but it decides only where rows meet, never which ones do.
+    once per salt. The estimate takes one more pass over a sample of the facts' keys; it decides only where rows meet,
+    never which ones do.
     """
     rows_per_salt = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT))
     fraction = min(1.0, SIGHTINGS_PER_SALT / rows_per_salt)

@@ -14,6 +14,7 @@ from quintet.operators.joins import Lookup, join_lookup
 from quintet.operators.profiling import approx_distinct
 from quintet.operators.ranking import numbered, top_k
 from quintet.operators.substring import contains_join
+from quintet.plans.notebooks.corpus import corpus_files, notebook_lines
 from quintet.workspace import materialize
 
 LEVELS = ("library", "module", "element")
@@ -48,7 +49,7 @@ def estimate_reach(imports: DataFrame) -> DataFrame:
     )
 
 
-def names_used(imports: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
+def names_used(imports: DataFrame, levels: str | Sequence[str] = LEVELS) -> DataFrame:
     """The distinct ``(file_path, level, name)``. Null names stay, so that every importing notebook is at every level."""
     levels = [levels] if isinstance(levels, str) else list(levels)
     if not levels or not set(levels) <= set(LEVELS):
@@ -123,9 +124,12 @@ def most_correlated(usage: DataFrame, top: int = 20, keep: int = 10) -> DataFram
     )
 
 
-def report_imports(cells: DataFrame, levels: Sequence[str] = LEVELS, top: int = 20, keep: int = 10) -> DataFrame:
-    """``most_correlated`` at the given levels, straight from the notebooks' lines."""
-    return most_correlated(materialize(names_used(find_imports(cells), levels)), top, keep)
+def report_imports(
+    files: DataFrame | str, levels: str | Sequence[str] = LEVELS, top: int = 20, keep: int = 10
+) -> DataFrame:
+    """``most_correlated`` at one or more levels, for the corpus of a file table or a folder tree."""
+    imports = find_imports(notebook_lines(corpus_files(files)))
+    return most_correlated(materialize(names_used(imports, levels)), top, keep)
 
 
 def _places_per_notebook(usage: DataFrame, popular: Lookup) -> DataFrame:

@@ -111,7 +111,7 @@ def import_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most correlated popular names of each level, and their correlation matrix."""
-    return report_imports(notebook_lines(_corpus(spark, data_dir)))
+    return report_imports(spread(_files(spark, data_dir)))
 
 
 def library_groups(spark: SparkSession, data_dir: str) -> DataFrame:

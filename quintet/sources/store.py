@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from quintet.sources.tables import inline_table
 
-FULL, CHANGES = "full", "changes"
+# What a write holds: the whole content, all changes since the last such write, or only its own changes.
+FULL, MERGED, CHANGES = "full", "merged", "changes"
 
 
 class Write(NamedTuple):
-    """One finished write: the table's whole content, or changes to it."""
+    """One finished write."""
 
     version: int
     attempt: int
@@ -48,8 +49,8 @@ class Table:
     """A stored table with one writer at a time.
 
     ``key`` names the non-null columns that ``upsert`` matches rows by. With a ``schema``, a table that was never
-    written reads as empty. After ``compact_after`` upserts the changes are folded into a new full copy, so that a
-    write costs as much as its own rows and a read merges only a few folders.
+    written reads as empty. An upsert writes only its own rows. After ``compact_after`` of them the changes are merged
+    to keep reads short, and the whole table is rewritten only once they have grown to half its size.
     """
 
     spark: SparkSession
@@ -73,8 +74,12 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted into.")
         written = self._write(rows, CHANGES, version)
-        if len(self._current(written.version)) > self.compact_after:
-            self._write(self.read(written.version), FULL, written.version)
+        base, *changes = self._current(written.version)
+        if len(changes) >= self.compact_after:
+            if base.kind == FULL and 2 * sum(map(self._size, changes)) < self._size(base):
+                self._write(self._newest(changes), MERGED, written.version)
+            else:
+                self._write(self.read(written.version), FULL, written.version)
         return self._load([written], rows.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -87,12 +92,8 @@ class Table:
         if not self.key or len(writes) == 1:
             return self._load(writes, self.schema)
         base = self._load(writes[:1], self.schema)
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._load([write], base.schema).withColumn("_version", F.lit(write.version)) for write in writes[1:]),
-        )
-        newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "_version").alias("row"))
-        return base.join(changes, list(self.key), "left_anti").unionByName(newest.select("row.*")).select(base.columns)
+        unchanged = base.join(self._load(writes[1:], base.schema), list(self.key), "left_anti")
+        return unchanged.select(base.columns).unionByName(self._newest(writes[1:]))
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
@@ -127,8 +128,20 @@ class Table:
         return sorted(Write(int(version), int(attempt), kind) for version, attempt, kind in names)
 
     def _current(self, version: int | None) -> list[Write]:
-        """The last full copy up to ``version``, followed by the last attempt at each later change."""
-        writes = [write for write in self._complete() if version is None or write.version <= version]
-        base = [write for write in writes if write.kind == FULL][-1:]
-        later = {write.version: write for write in writes if not base or write.version > base[0].version}
-        return base + list(later.values())
+        """The writes that make up ``version``: the last full one, the last merge since, and each later change."""
+        current, later = [], [write for write in self._complete() if version is None or write.version <= version]
+        for kind in (FULL, MERGED):
+            current += [write for write in later if write.kind == kind][-1:]
+            later = [write for write in later if not current or write.version > current[-1].version]
+        last_attempts = {write.version: write for write in later}
+        return current + list(last_attempts.values())
+
+    def _newest(self, changes: list[Write]) -> DataFrame:
+        versions = (self._load([write], self.schema).withColumn("_version", F.lit(write.version)) for write in changes)
+        rows = reduce(DataFrame.unionByName, versions)
+        newest = F.max_by(F.struct(*rows.drop("_version").columns), "_version")
+        return rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+
+    def _size(self, write: Write) -> int:
+        system, path = file_system(self.spark, f"{self.path}/{write.folder}")
+        return system.getContentSummary(path).getLength()

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quintet.operators import neighbours
+from quintet.operators import neighbours, suggestions
 from quintet.operators.factorization import fit_factor_model
 from quintet.plans.films import queries
 from quintet.plans.films.sql import CURRENT_RATINGS_SQL
@@ -69,14 +69,15 @@ def skewed() -> pd.DataFrame:
 
 
 def test_a_search_in_many_stretches_and_tiles_is_exact(table, skewed, monkeypatch):
-    for name, value in {"FIRST_STRETCH": 16, "TILE_USERS": 50, "DENSE_FILMS": 3, "FILMS_PER_SHELF": 40}.items():
+    for name, value in {"FIRST_STRETCH": 16, "TILE_USERS": 50, "DENSE_FILMS": 3}.items():
         monkeypatch.setattr(neighbours, name, value)
     ratings = table(list(skewed.itertuples(index=False)), MATRIX)
     found = neighbours.nearest_neighbours(ratings, k=5).toPandas()
     assert share_of_true_neighbours(found, skewed, skewed.user_id.unique(), k=5) == 1
 
     circles = table(list(found.itertuples(index=False)), "user_id bigint, place int, neighbour_id bigint, mse double")
-    films = neighbours.neighbour_suggestions(circles, ratings, k=4)
+    monkeypatch.setattr(suggestions, "FILMS_PER_SHELF", 80)
+    films = suggestions.neighbour_suggestions(circles, ratings, k=4)
     columns = ["user_id", "place", "movie_id", "rating", "users_seen", "f_score"]
     assert_rows(films.select(columns), expected_suggestions(found, skewed, k=4))
 

@@ -16,28 +16,28 @@ from tests.files import notebook, write_tree
 
 
 @pytest.fixture
-def lines_of(table):
+def files_of(table):
     def build(*notebooks: list[str]):
         files = [(f"o/r/{number}.ipynb", notebook(*lines)) for number, lines in enumerate(notebooks)]
-        return notebook_lines(table(files, "file_path string, body string"))
+        return table(files, "file_path string, body string")
 
     return build
 
 
-def test_imports_lose_their_aliases_and_keep_their_package(lines_of):
-    cells = lines_of(["import os, sys", "import asyncio", "from a.b import c as d, e", "  import indented"])
+def test_imports_lose_their_aliases_and_keep_their_package(files_of):
+    cells = notebook_lines(files_of(["import os, sys", "import asyncio", "from a.b import c as d, e", "  import no"]))
     assert_rows(find_imports(cells).select("import_name"), [("os",), ("sys",), ("asyncio",), ("a.b.c",), ("a.b.e",)])
 
 
-def test_a_name_inside_a_longer_one_counts_only_on_request(lines_of):
-    usage = names_used(find_imports(lines_of(["import re"], ["import requests"])), ["library"])
+def test_a_name_inside_a_longer_one_counts_only_on_request(files_of):
+    usage = names_used(find_imports(notebook_lines(files_of(["import re"], ["import requests"]))), "library")
     assert_rows(incidence_matrix(usage).select("flags", "row_no"), [("10", 1), ("01", 2)])
     assert_rows(incidence_matrix(usage, match_substrings=True).select("flags", "row_no"), [("11", 1), ("10", 2)])
 
 
-def test_the_import_report_takes_its_level_and_sizes(lines_of):
-    cells = lines_of(["import a, b, always"], ["import a, b, always, rare"], ["import always"])
-    report = report_imports(cells, ["library"], top=3, keep=2)
+def test_the_import_report_takes_its_level_and_sizes(files_of):
+    files = files_of(["import a, b, always"], ["import a, b, always, rare"], ["import always"])
+    report = report_imports(files, "library", top=3, keep=2)
     assert_rows(report, [("library", a, b, 2, 2, 2.0, 1.0) for a in "ab" for b in "ab"])
 
 

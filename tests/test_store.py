@@ -52,6 +52,15 @@ def test_upserts_are_folded_into_a_full_copy_now_and_then(spark, table, tmp_path
     assert len(stored.folders()) == 2 and len(stored.superseded()) == 3
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, tmp_path):
+    stored = Table(spark, str(tmp_path), SCHEMA, key=("key",), compact_after=2)
+    stored.replace(table([(key, f"old {key}") for key in range(5000)], SCHEMA))
+    for version in range(1, 4):
+        stored.upsert(table([(0, str(version)), (-version, "new")], SCHEMA))
+    assert [folder.split(".")[-1] for folder in stored.folders()] == ["full", "merged"]
+    assert_rows(stored.read().where("key < 2"), [(1, "old 1"), (0, "3"), (-1, "new"), (-2, "new"), (-3, "new")])
+
+
 def test_a_table_without_schema_or_content_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
