@@ -48,7 +48,8 @@ def convolve_and_pool(
                 yield rows
 
     keys = signals.drop("signal").schema
-    result = signals.mapInArrow(convolve, StructType([*keys, *(StructField(n, ArrayType(LongType())) for n in outputs)]))
+    schema = StructType([*keys, *(StructField(name, ArrayType(LongType())) for name in outputs)])
+    result = signals.mapInArrow(convolve, schema)
     if flattened:
         return result
     per_kernel = result.select(*keys.names, F.posexplode(F.arrays_zip(*SUMMARIES)).alias("kernel_no", "summary"))

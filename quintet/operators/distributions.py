@@ -41,7 +41,9 @@ def box_summary(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
         _moments(rows, column, by)
         .join(boxes, list(by), "left")
         .fillna({"outliers": 0})
-        .select(*by, "size", "mean", "std_dev", "lowest", *QUARTILES, "highest", "whisker_low", "whisker_high", "outliers")
+        .select(
+            *by, "size", "mean", "std_dev", "lowest", *QUARTILES, "highest", "whisker_low", "whisker_high", "outliers"
+        )
     )
 
 

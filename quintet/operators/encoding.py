@@ -15,7 +15,9 @@ FEWEST_PEERS = 2
 UNKNOWN_MEAN = 0.5
 
 
-def feature_cells(rows: DataFrame, keys: Sequence[str], numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+def feature_cells(
+    rows: DataFrame, keys: Sequence[str], numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
     """A feature matrix in long form, ``keys``, ``feature`` and ``value``, for any number of levels.
 
     Each level of a categorical column but the first in code point order is an indicator named ``column=level``, listed
@@ -44,7 +46,8 @@ class Encoding:
         found = cells.distinct().take(MOST_LEVELS + 1)
         if len(found) > MOST_LEVELS:
             raise ValueError(f"{', '.join(categorical)} have more than {MOST_LEVELS} levels together.")
-        return cls(numeric, {name: sorted(row.level for row in found if row.column == name)[1:] for name in categorical})
+        levels = {column: sorted(row.level for row in found if row.column == column)[1:] for column in categorical}
+        return cls(numeric, levels)
 
     @property
     def names(self) -> list[str]:
@@ -58,7 +61,7 @@ class Encoding:
 
 
 def _indicators(column: str, levels: Sequence[str]) -> Column:
-    """A window, as wide as the levels, onto a row of zeros with a single 1, slid so that the 1 is at the row's level."""
+    """A window onto a constant row of zeros with a single 1, slid so that the 1 stands at the row's level."""
     width = len(levels)
     position = F.array_position(F.from_json(F.lit(json.dumps(levels)), "array<string>"), F.col(column))
     start = (width + 2 - F.zeroifnull(position)).cast("int")

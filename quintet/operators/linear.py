@@ -171,7 +171,10 @@ def _newton_rows(model: np.ndarray, design: np.ndarray) -> np.ndarray:
     return np.column_stack([design[:, :-1] * root[:, None], (design[:, -1] - probability) / root])
 
 
-def _task_scores(models: np.ndarray, with_training: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_scores(
+    models: np.ndarray, with_training: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Every model's score of every row it is to be measured on. ``run`` numbers the (fold, is_test, model) triples."""
     for batch in filter(len, batches):
         design, folds = _design(batch), batch["group"].to_numpy()
         for fold, fold_models in enumerate(models):

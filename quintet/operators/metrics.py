@@ -81,7 +81,8 @@ def approx_auc(rows: DataFrame, label: str, score: str, by: Sequence[str], error
     n_points = round(2 / error)
     points = double_array((step + 0.5) / n_points for step in range(n_points))
     is_positive = F.col(label).cast("int") == 1
-    sketches = [F.percentile_approx(F.when(side, F.col(score)), points, 2 * n_points) for side in (~is_positive, is_positive)]
+    scores_by_class = [F.when(~is_positive, F.col(score)), F.when(is_positive, F.col(score))]
+    sketches = [F.percentile_approx(scores, points, 2 * n_points) for scores in scores_by_class]
     groups = [*by, "n_positive", "n_negative"]
     stand_ins = (
         rows.where(F.isnotnull(score))

@@ -84,7 +84,8 @@ def recommend(
     """Recommend films, best first, for one list of ``(title fragment, rating)`` pairs, read as in ``match_titles``."""
     movies = as_movies(movies)
     matches = (F.when(F.lower("title").contains(needle), float(rating)) for needle, rating in titles)
-    rated = movies.select(F.lit(0).alias("list_id"), "movie_id", F.coalesce(*matches, F.lit(0.0)).alias("profile_rating"))
+    first_match = F.coalesce(*matches, F.lit(0.0))
+    rated = movies.select(F.lit(0).alias("list_id"), "movie_id", first_match.alias("profile_rating"))
     profile = Lookup.of(rated.where(F.col("profile_rating") != 0))
     films = recommend_for_profiles(profile, movies, as_ratings(ratings), [similarity], n_neighbours, n_films)
     return films.select(*FILM_COLUMNS).orderBy("place").limit(n_films)

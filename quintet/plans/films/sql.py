@@ -1,4 +1,4 @@
-"""The film queries in DuckDB SQL, written the plain way: dense vectors and comparisons of everything with everything."""
+"""The film queries in DuckDB SQL, written the plain way: with dense vectors, and every fragment against every title."""
 
 CURRENT_RATINGS_SQL = """
 SELECT * FROM ratings WHERE rating IS NOT NULL

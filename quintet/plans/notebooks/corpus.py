@@ -112,7 +112,9 @@ def corpus_sizes(corpus: DataFrame) -> DataFrame:
 def size_histograms(sizes: DataFrame) -> DataFrame:
     """Histograms of ``corpus_sizes``, with each bin's share as a number and as a label."""
     notebooks, markdown = (
-        edge_histogram(sizes.where(F.col("measure") == measure), "size", edges).select(F.lit(measure).alias("measure"), "*")
+        edge_histogram(sizes.where(F.col("measure") == measure), "size", edges).select(
+            F.lit(measure).alias("measure"), "*"
+        )
         for measure, edges in SIZE_EDGES.items()
     )
     return notebooks.union(markdown)

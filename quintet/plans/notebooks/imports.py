@@ -50,7 +50,7 @@ def estimate_reach(imports: DataFrame) -> DataFrame:
 
 
 def names_used(imports: DataFrame, levels: str | Sequence[str] = LEVELS) -> DataFrame:
-    """The distinct ``(file_path, level, name)``. Null names stay, so that every importing notebook is at every level."""
+    """The distinct ``(file_path, level, name)``. Null names stay, so every importing notebook is at every level."""
     levels = [levels] if isinstance(levels, str) else list(levels)
     if not levels or not set(levels) <= set(LEVELS):
         raise ValueError(f"Levels are among {LEVELS}, not {levels}.")

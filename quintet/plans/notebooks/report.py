@@ -35,7 +35,8 @@ def report_corpus(
     spark = files.sparkSession
     corpus = corpus_files(files, owner_limit)
     line = F.col("line")
-    cells = materialize(notebook_lines(corpus).where(is_heading(line) | is_import(line) | quoted_file_name(line).isNotNull()))
+    is_needed = is_heading(line) | is_import(line) | quoted_file_name(line).isNotNull()
+    cells = materialize(notebook_lines(corpus).where(is_needed))
     sizes = corpus_sizes(corpus)
     usage = materialize(names_used(find_imports(cells)))
     mentions = materialize(mentioned_files(cells))

@@ -38,7 +38,8 @@ FROM owners
 
 NOTEBOOK_CELL_LINES_SQL = r"""
 WITH notebooks AS (
-    SELECT file_path, try_cast(body AS JSON) -> '$.cells[*]' AS cells FROM repo_files WHERE ends_with(file_path, 'ipynb')
+    SELECT file_path, try_cast(body AS JSON) -> '$.cells[*]' AS cells
+    FROM repo_files WHERE ends_with(file_path, 'ipynb')
 ),
 cells AS (SELECT file_path, generate_subscripts(cells, 1) AS cell_no, unnest(cells) AS cell FROM notebooks),
 sources AS (
@@ -49,7 +50,8 @@ sources AS (
            END AS lines
     FROM cells
 )
-SELECT file_path, cell_no::INT AS cell_no, generate_subscripts(lines, 1)::INT AS line_no, cell_type, unnest(lines) AS line
+SELECT file_path, cell_no::INT AS cell_no, generate_subscripts(lines, 1)::INT AS line_no, cell_type,
+       unnest(lines) AS line
 FROM sources WHERE cell_type IN ('code', 'markdown')
 """
 
@@ -75,7 +77,8 @@ WITH sizes AS (
 ),
 bins AS (
     SELECT measure, unnest(edges[:-2]) AS low, unnest(edges[2:]) AS high, edges[-1] AS top
-    FROM (VALUES ('notebooks_per_owner', [1, 6, 11, 21, 100]), ('lines_per_markdown', [1, 21, 41, 81])) t(measure, edges)
+    FROM (VALUES ('notebooks_per_owner', [1, 6, 11, 21, 100]),
+                 ('lines_per_markdown', [1, 21, 41, 81])) measures(measure, edges)
 ),
 counted AS (
     SELECT bins.measure, low, high, count(size) AS n_values,
@@ -117,7 +120,8 @@ FROM names WHERE name <> ''
 """
 
 IMPORT_DEPTH_COUNTS_SQL = f"""
-SELECT (len(string_split(import_name, '.')) - 1)::INT AS dots, count(*) AS imports, count(DISTINCT file_path) AS notebooks
+SELECT (len(string_split(import_name, '.')) - 1)::INT AS dots, count(*) AS imports,
+       count(DISTINCT file_path) AS notebooks
 FROM ({NOTEBOOK_IMPORTS_SQL}) GROUP BY ALL
 """
 

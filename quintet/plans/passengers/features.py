@@ -36,7 +36,8 @@ def as_passengers(source: DataFrame | Sequence[str]) -> DataFrame:
         return source
     spark = SparkSession.active()
     return reduce(
-        DataFrame.union, (read_csv_by_name(spark, path, SCHEMAS["passengers"], PASSENGER_HEADER_NAMES) for path in source)
+        DataFrame.union,
+        (read_csv_by_name(spark, path, SCHEMAS["passengers"], PASSENGER_HEADER_NAMES) for path in source),
     )
 
 
@@ -109,7 +110,7 @@ def rank_features(passengers: DataFrame) -> DataFrame:
 
 
 class ScaledSplit(NamedTuple):
-    """The labelled passengers, with ``is_holdout``, their ``label`` and their scaled ``features``, named in ``names``."""
+    """The labelled passengers with ``is_holdout``, ``label`` and scaled ``features``, and the features' ``names``."""
 
     rows: DataFrame
     names: list[str]

@@ -92,7 +92,9 @@ layouts AS (
            least(if(h = 0, floor(sqrt(n)), ceil((hi - lo) / h)), 50)::INT AS bins, (hi - lo) / bins AS width
     FROM fares GROUP BY series HAVING hi > lo
 ),
-binned AS (SELECT series, v, least(floor((v - lo) / (hi - lo) * bins), bins - 1) AS bin_no FROM fares NATURAL JOIN layouts)
+binned AS (
+    SELECT series, v, least(floor((v - lo) / (hi - lo) * bins), bins - 1) AS bin_no FROM fares NATURAL JOIN layouts
+)
 SELECT series, bin_no::INT AS bin_no, lo + bin_no * width AS low, lo + (bin_no + 1) * width AS high,
        count(v) AS n_values, count(v) / any_value(n * width) AS density
 FROM (SELECT *, unnest(range(bins)) AS bin_no FROM layouts) LEFT JOIN binned USING (series, bin_no) GROUP BY ALL
@@ -104,7 +106,9 @@ grids AS (
     SELECT series, stddev_samp(v) * pow(count(*), -0.2) AS b, min(v) - 3 * b AS lo, max(v) + 3 * b AS hi
     FROM fares GROUP BY series HAVING max(v) > min(v)
 ),
-points AS (SELECT *, lo + point_no * (hi - lo) / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point_no FROM grids)),
+points AS (
+    SELECT *, lo + point_no * (hi - lo) / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point_no FROM grids)
+),
 curve AS (
     SELECT series, point_no, x, avg(exp(-0.5 * pow((x - v) / b, 2)) / (b * sqrt(2 * pi()))) AS density
     FROM points JOIN fares USING (series) GROUP BY ALL
@@ -114,14 +118,17 @@ SELECT * REPLACE (if(density < 1e-12, 0, density) AS density) FROM curve
 
 TICKET_TARGET_ENCODE_SQL = """
 WITH folded AS (SELECT *, if(survived IS NULL, NULL, (passenger_id % 5 + 5) % 5)::INT AS fold FROM passengers)
-SELECT p.passenger_id, p.fold, count(peer.survived) AS n_peers, if(n_peers >= 2, avg(peer.survived), 0.5) AS ticket_ratio
+SELECT p.passenger_id, p.fold, count(peer.survived) AS n_peers,
+       if(n_peers >= 2, avg(peer.survived), 0.5) AS ticket_ratio
 FROM folded p LEFT JOIN folded peer ON peer.ticket = p.ticket AND peer.fold IS DISTINCT FROM p.fold
 GROUP BY p.passenger_id, p.fold
 """
 
 # Prepares the table `voyagers`, whose column `known` is the label that the ticket ratio may learn from.
 _PREPARED = f"""
-titled AS (SELECT * REPLACE (ln(fare + 9) AS fare, coalesce(embarked, 'S') AS embarked), {_TITLE} AS title FROM voyagers),
+titled AS (
+    SELECT * REPLACE (ln(fare + 9) AS fare, coalesce(embarked, 'S') AS embarked), {_TITLE} AS title FROM voyagers
+),
 aged AS (
     SELECT * REPLACE (coalesce(age, median(age) OVER (PARTITION BY title, sex, embarked, pclass)) AS age) FROM titled
 ),
@@ -136,7 +143,9 @@ prepared AS (
 """
 
 _MATRIX = """
-levels AS (UNPIVOT (SELECT passenger_id, sex, ticket, cabin, embarked, title FROM prepared) ON * EXCLUDE (passenger_id)),
+levels AS (
+    UNPIVOT (SELECT passenger_id, sex, ticket, cabin, embarked, title FROM prepared) ON * EXCLUDE (passenger_id)
+),
 cells AS (
     SELECT * FROM (
         SELECT passenger_id, COLUMNS(['pclass', 'age', 'sibsp', 'parch', 'fare', 'ticket_ratio', 'have_child'])::DOUBLE
@@ -173,7 +182,8 @@ CHI_SQUARE_SCORES_SQL = f"""
 WITH {_ALL_LABELS_KNOWN}, {_PREPARED}, {_MATRIX},
 classes AS (
     SELECT feature, sum(value) AS observed,
-           sum(sum(value)) OVER (PARTITION BY feature) * count(*) / sum(count(*)) OVER (PARTITION BY feature) AS expected
+           sum(sum(value)) OVER (PARTITION BY feature) * count(*) / sum(count(*)) OVER (PARTITION BY feature)
+               AS expected
     FROM dense WHERE survived IS NOT NULL GROUP BY feature, survived
 )
 SELECT feature, sum(pow(observed - expected, 2) / nullif(expected, 0)) AS score,

@@ -67,7 +67,9 @@ class RidgeStudy:
         areas = self._cross_validate(SWEEP_FOLDS, [(k, 1.0) for k in counts])
         ranked = top_k(areas, len(counts), [at_decimals("test_auc", DECIMALS).desc(), F.desc("model_no")])
         return ranked.select(
-            (F.col("model_no") + 1).alias("k"), F.col("test_auc").alias("mean_auc"), (F.col("place") == 1).alias("is_best")
+            (F.col("model_no") + 1).alias("k"),
+            F.col("test_auc").alias("mean_auc"),
+            (F.col("place") == 1).alias("is_best"),
         )
 
     def best_count(self) -> int:
@@ -75,7 +77,7 @@ class RidgeStudy:
         return self.sweep().where("is_best").first().k
 
     def grid(self, k: int, alphas: Sequence[float] = ALPHAS, with_training: bool = True) -> DataFrame:
-        """Each penalty's mean area on the fitted rows and on the folds, and its ``place``; of equals the smallest wins."""
+        """Each penalty's mean area on the fitted rows and on the folds, and its ``place``; ties go to the smallest."""
         areas = self._cross_validate(GRID_FOLDS, [(k, alpha) for alpha in alphas], with_training).select(
             (F.col("model_no") + 1).alias("alpha_no"),
             F.get(double_array(alphas), "model_no").alias("alpha"),
@@ -102,7 +104,9 @@ class RidgeStudy:
         order = [columns[feature] for feature in best_features(sums.select(columns), self.names)]
         return [sums.ridge(alpha, order[:k]) for k, alpha in settings]
 
-    def _cross_validate(self, n_folds: int, settings: list[tuple[int, float]], with_training: bool = False) -> DataFrame:
+    def _cross_validate(
+        self, n_folds: int, settings: list[tuple[int, float]], with_training: bool = False
+    ) -> DataFrame:
         models = []
         for fold in range(n_folds):
             columns = list(range(len(self.names)))
@@ -122,7 +126,7 @@ class RidgeStudy:
 
 
 def tune_penalty(passengers: DataFrame, out_dir: str, alphas: Sequence[float] = ALPHAS) -> DataFrame:
-    """Cross-validate the penalties at the best feature count; store the winner's ``coefficients`` on all labelled rows."""
+    """Cross-validate the penalties at the best feature count; refit the winner and store its ``coefficients``."""
     study = RidgeStudy(passengers)
     k = study.best_count()
     grid = materialize(study.grid(k, alphas))
@@ -136,7 +140,7 @@ def tune_penalty(passengers: DataFrame, out_dir: str, alphas: Sequence[float] =
 def predict_survival(passengers: DataFrame | Sequence[str], out_dir: str) -> DataFrame:
     """From raw passengers to the CSV table ``predictions``, which is returned as read back.
 
-    The number of features and the penalty are chosen by cross-validation, and the model is refitted on all labelled rows.
+    Cross-validation chooses the number of features and the penalty; the model is then refitted on all labelled rows.
     """
     study = RidgeStudy(passengers)
     scores = study.score_unlabelled(study.refit(*study.best_settings()))

@@ -57,7 +57,8 @@ def update_model(model_dir: str, files: DataFrame) -> NaiveBayes:
     fresh = join_lookup(files, merged, "file_path", "left_anti")
     good, bad = parse_posts(fresh)
     Table(spark, f"{model_dir}/quarantine").append(bad, version + 1)
-    _save(model.updated(good.withColumnRenamed("post_text", "text")), model_dir, merged.union(fresh.select("file_path")))
+    updated = model.updated(good.withColumnRenamed("post_text", "text"))
+    _save(updated, model_dir, merged.union(fresh.select("file_path")))
     return NaiveBayes.load(spark, model_dir)
 
 

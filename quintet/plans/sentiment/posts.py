@@ -33,7 +33,8 @@ def count_labels(posts: DataFrame) -> DataFrame:
     )
     n_posts, n_positive = (n or 0 for n in marks.agg(F.sum("posts"), F.sum(F.col("posts") * F.col("label"))).first())
     label_posts = F.when(F.col("label") == 1, n_positive).otherwise(n_posts - n_positive)
-    return marks.withColumns({"label_posts": label_posts.cast("bigint"), "percent": percent(F.col("posts"), F.lit(n_posts))})
+    share = percent(F.col("posts"), F.lit(n_posts))
+    return marks.withColumns({"label_posts": label_posts.cast("bigint"), "percent": share})
 
 
 def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -22,7 +22,14 @@ from quintet.plans.sentiment.model import (
     train_model,
     update_model,
 )
-from quintet.plans.sentiment.posts import count_labels, hash_terms, labelled_texts, list_terms, sample_posts, split_posts
+from quintet.plans.sentiment.posts import (
+    count_labels,
+    hash_terms,
+    labelled_texts,
+    list_terms,
+    sample_posts,
+    split_posts,
+)
 from quintet.plans.sentiment.search import evaluate_model, search_featurizers
 from quintet.sources.tables import load
 from quintet.workspace import output_folder, spread

@@ -16,7 +16,9 @@ FROM (SELECT *, try_cast(payload AS JSON) AS doc FROM stream_messages)
 WHERE json_type(doc, 'text') = 'VARCHAR'
 """
 
-IN_WATCHED_AREA = "lon BETWEEN -74.1687::DOUBLE AND -73.8062::DOUBLE AND lat BETWEEN 40.5722::DOUBLE AND 40.9467::DOUBLE"
+IN_WATCHED_AREA = """
+lon BETWEEN -74.1687::DOUBLE AND -73.8062::DOUBLE AND lat BETWEEN 40.5722::DOUBLE AND 40.9467::DOUBLE
+"""
 
 BAND_COUNTS = """
 count(*) FILTER (probability <= 0.05) AS negative,

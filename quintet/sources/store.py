@@ -70,7 +70,7 @@ class Table:
         return self._load([self._write(rows, CHANGES, version)], rows.schema)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows``, which hold each key once, in place of the stored rows with those keys; return them as read back."""
+        """Put ``rows``, which hold each key once, in place of any stored rows with those keys; return them as read."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted into.")
         written = self._write(rows, CHANGES, version)

@@ -17,13 +17,16 @@ def track_library_popularity(
     """Keep each library's ``notebooks`` and ``owners`` in the table ``popularity``, from files that arrive once each.
 
     An owner who reaches ``owner_limit`` files is withdrawn altogether. For that, each owner's files and notebooks per
-    library are kept in tables, and a batch applies the difference that it makes for the owners it touches. A batch reads
+    library are kept in tables, and a batch applies the difference that it makes for the owners it touches. It reads
     the tables as the previous batch left them, so repeating it after a stop changes nothing.
     """
     spark = files.sparkSession
     sizes = Table(spark, f"{out_dir}/owner_files", "username string, files bigint", ("username",))
     uses = Table(
-        spark, f"{out_dir}/owner_libraries", "username string, library string, notebooks bigint", ("username", "library")
+        spark,
+        f"{out_dir}/owner_libraries",
+        "username string, library string, notebooks bigint",
+        key=("username", "library"),
     )
     popularity = Table(spark, f"{out_dir}/popularity", "library string, notebooks bigint, owners bigint")
 
@@ -51,7 +54,7 @@ def _grown_owners(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _changed_uses(batch: DataFrame, owners: Lookup, stored: DataFrame) -> DataFrame:
-    """The counting ``notebooks`` per owner and library where they differ from ``earlier``; 0 if the owner is withdrawn."""
+    """The ``notebooks`` that count per owner and library, 0 once withdrawn, where they differ from ``earlier``."""
     arrived = (
         find_imports(notebook_lines(join_lookup(batch, owners, "username").where("stays")))
         .where(F.col("library") != "")

@@ -1,4 +1,4 @@
-"""Capturing, archiving and deduplicating the live feed, a stream of ``delivery_id``, ``received_at`` and ``payload``."""
+"""Capturing, archiving and deduplicating the live feed: ``delivery_id``, ``received_at`` and a JSON ``payload``."""
 
 from datetime import UTC, datetime, timedelta
 

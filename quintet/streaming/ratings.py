@@ -10,7 +10,9 @@ from quintet.sources.store import Table
 from quintet.streaming.runner import add_to_totals, run_batches
 
 
-def track_genre_ratings(ratings: DataFrame, movies: DataFrame, out_dir: str, run_seconds: float | None = None) -> DataFrame:
+def track_genre_ratings(
+    ratings: DataFrame, movies: DataFrame, out_dir: str, run_seconds: float | None = None
+) -> DataFrame:
     """Keep each genre's count and sum of current ratings in the table ``genres``; return them with their mean.
 
     A newer rating must take its predecessor back out, which a streaming aggregation cannot do. So the current ratings

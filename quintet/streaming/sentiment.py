@@ -15,7 +15,8 @@ from quintet.streaming.runner import run, run_batches
 
 INTERVAL_SECONDS = 30
 HISTORY = (
-    "batch_no bigint, first_id bigint, last_id bigint, deliveries bigint, negative bigint, neutral bigint, positive bigint"
+    "batch_no bigint, first_id bigint, last_id bigint, deliveries bigint, "
+    "negative bigint, neutral bigint, positive bigint"
 )
 
 
@@ -66,7 +67,7 @@ def count_by_sending_time(
     cutoffs: Cutoffs = CONFIDENT,
     forget_after: str | None = None,
 ) -> DataFrame:
-    """Like ``count_by_arrival``, but by the time of sending, so that a ``late`` message corrects an earlier interval."""
+    """Like ``count_by_arrival``, but by the time of sending, so a ``late`` message corrects an earlier interval."""
     timed = scored_texts(deliveries, model_dir).withColumn("time", millis_to_instant(F.col("ts_ms")))
     interval_ms = 1000 * interval_seconds
     interval_end = F.col("ts_ms") - F.pmod("ts_ms", F.lit(interval_ms)) + interval_ms

@@ -35,7 +35,10 @@ FROM ({SCORED_MESSAGES_SQL}) WHERE {IN_WATCHED_AREA} GROUP BY ALL
 
 STREAM_EVENT_TIME_BANDS_SQL = f"""
 SELECT window_start, {BAND_COUNTS}, count(*) FILTER (received_at >= window_start + INTERVAL 30 SECONDS) AS late
-FROM (SELECT *, time_bucket(INTERVAL 30 SECONDS, make_timestamp(1000 * ts_ms)) AS window_start FROM ({SCORED_MESSAGES_SQL}))
+FROM (
+    SELECT *, time_bucket(INTERVAL 30 SECONDS, make_timestamp(1000 * ts_ms)) AS window_start
+    FROM ({SCORED_MESSAGES_SQL})
+)
 WHERE ts_ms IS NOT NULL GROUP BY ALL
 """
 

@@ -140,13 +140,17 @@ CSV_FILES = [
     (
         "ratings/a.csv",
         'userId,movieId,rating,timestamp\r\n1,1,4.0,11\r\n1,1,4.0,11\r\n\r\n"1","3","5",20\r\n2,2,5.0,0\r\n8,1,,3\r\n'
-        "userId,movieId,rating,timestamp\r\n9,1,3.5\r\n9,1,3.5,1,\r\n9, 1,3.5,1\r\n9,1,1e1,1\r\n9,1,.5,1\r\n+9,1,3,1\r\n"
+        "userId,movieId,rating,timestamp\r\n9,1,3.5\r\n9,1,3.5,1,\r\n"
+        "9, 1,3.5,1\r\n9,1,1e1,1\r\n9,1,.5,1\r\n+9,1,3,1\r\n"
         ",1,3,1\r\n9223372036854775808,1,3,1\r\n-9,007,2.5,1",
     ),
     ("ratings/header only.csv", "userId,movieId,rating,timestamp\n"),
     ("ratings/empty.csv", ""),
     ("ratings_old/a.csv", "userId,movieId,rating,timestamp\n5,5,5,5\n"),
-    ("posts/a.csv", '"4","1","d","","me"," a, ""new"" \\ text "\n 04,x,d,,me,\n0,2,d,,me\n\n,,,,,""""\n0,3,d,,me,bad,7'),
+    (
+        "posts/a.csv",
+        '"4","1","d","","me"," a, ""new"" \\ text "\n 04,x,d,,me,\n0,2,d,,me\n\n,,,,,""""\n0,3,d,,me,bad,7',
+    ),
     (
         "passengers/train.csv",
         'Name,PassengerId,Survived,Age\n"Doe, Mr. ""J""",1,0,2.5\nRoe,,1,3\nPoe,3,1.0,3\nLoe,4,2147483648,3\n'

@@ -102,7 +102,8 @@ def test_the_factor_model_beats_the_mean_on_held_out_ratings(spark, data_dir):
     result = queries.rating_factor_model(spark, data_dir).toPandas()
     assert len(result) == is_holdout.sum()
     assert result.predicted.between(0.5, 5).all()
-    error, baseline = (np.sqrt(np.mean((result.rating - x) ** 2)) for x in (result.predicted, ratings.rating[~is_holdout].mean()))
+    error = np.sqrt(np.mean((result.rating - result.predicted) ** 2))
+    baseline = np.sqrt(np.mean((result.rating - ratings.rating[~is_holdout].mean()) ** 2))
     assert error < 0.95 * baseline
 
 
@@ -111,5 +112,6 @@ def test_factors_learn_tastes_that_offsets_cannot_even_when_films_are_split(tabl
     ratings = table(rows, MATRIX)
     is_holdout = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) == 0
     model = fit_factor_model(ratings.where(~is_holdout), penalty=0.02, ratings_per_slot=40)
-    assert model.predict(ratings.where(is_holdout)).agg(F.avg(F.abs(F.col("rating") - F.col("predicted")))).first()[0] < 0.2
+    predictions = model.predict(ratings.where(is_holdout)).toPandas()
+    assert (predictions.rating - predictions.predicted).abs().mean() < 0.2
     assert_rows(model.predict(table([(-1, -1, 1.0)], MATRIX)).select("predicted"), [(model.mean,)])

@@ -53,7 +53,7 @@ def test_newer_ratings_win_and_merging_again_changes_nothing(spark, table, tmp_p
 def test_the_error_log_names_each_unreadable_file_and_keeps_earlier_runs(spark, odd_dir, tmp_path):
     expected = [
         ("repo_files", "ann/lab/failed.ipynb", "not_fetched"),
-        *(("repo_files", f"ann/lab/{name}.ipynb", "bad_notebook") for name in ("cut", "tail", "old", "object", "empty")),
+        *(("repo_files", f"ann/lab/{n}.ipynb", "bad_notebook") for n in ("cut", "tail", "old", "object", "empty")),
         *(("audio_clips", path, "bad_audio") for path in odd_rows.BROKEN_CLIPS),
     ]
     for _ in range(2):

@@ -37,7 +37,8 @@ def ratings_of(table):
 
 @pytest.fixture
 def five_favourites(table):
-    return Lookup.of(table([(0, film, 5.0) for film in range(5)], "list_id bigint, movie_id bigint, profile_rating double"))
+    rows = [(0, film, 5.0) for film in range(5)]
+    return Lookup.of(table(rows, "list_id bigint, movie_id bigint, profile_rating double"))
 
 
 def test_a_film_has_one_row_per_lower_cased_tag(movies):

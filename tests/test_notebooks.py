@@ -1,7 +1,6 @@
 """Folder input, stored outputs and options of the mining jobs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from quintet.plans.notebooks import queries, sql
 from quintet.plans.notebooks.collection import export_catalog, file_store, mirror_files
@@ -49,7 +48,12 @@ def test_estimated_reach_is_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_a_folder_tree_is_listed_with_its_hidden_and_empty_files(spark, tmp_path):
-    files = {"ann/lab/pkg/__init__.py": "", "ann/lab/.hidden/é 100%.md": "é", "bob/x/a.bin": b"\xff", "bob/x/a.csv": "1"}
+    files = {
+        "ann/lab/pkg/__init__.py": "",
+        "ann/lab/.hidden/é 100%.md": "é",
+        "bob/x/a.bin": b"\xff",
+        "bob/x/a.csv": "1",
+    }
     expected = [
         ("ann/lab/pkg/__init__.py", "ann", "lab", "pkg/__init__.py", 0),
         ("ann/lab/.hidden/é 100%.md", "ann", "lab", ".hidden/é 100%.md", 2),
@@ -83,5 +87,6 @@ def test_the_mirror_replaces_changed_bodies_keeps_others_and_logs_a_failure_once
     mirror(a="changed", c=None)
     mirror(a="changed", c=None)
     stored = file_store(spark, str(tmp_path)).read()
-    assert_rows(stored.select(F.right("file_path", F.lit(4)), "body"), [("a.py", "changed"), ("b.py", "two"), ("c.py", "three")])
+    expected = [("ann/lab/a.py", "changed"), ("ann/lab/b.py", "two"), ("ann/lab/c.py", "three")]
+    assert_rows(stored.select("file_path", "body"), expected)
     assert_rows(Table(spark, f"{tmp_path}/error_log").read(), [("ann/lab/c.py", odd_rows.START, "ann/lab", "gone")])

@@ -71,7 +71,7 @@ def test_quantiles_equal_those_of_numpy(table, as_if_large, groups):
 @FEW_EXAMPLES
 @given(st.sets(st.text("ab.🙂\n", max_size=14), min_size=20), st.sets(st.text("ab.🙂\n", max_size=5), min_size=10))
 def test_a_contains_join_finds_each_pair_once(table, texts, needles):
-    joined = contains_join(table([(t,) for t in texts], "t string"), "t", table([(n,) for n in needles], "n string"), "n")
+    joined = contains_join(table(zip(texts), "text string"), "text", table(zip(needles), "needle string"), "needle")
     assert_rows(joined, [(text, needle) for text in texts for needle in needles if needle in text])
 
 
@@ -142,4 +142,5 @@ def test_percent_labels_take_exact_halves_up(table):
 
 def test_both_cutoffs_are_inclusive(table):
     rows = table([(0.05,), (0.5,), (0.95,), (None,)], "p double")
-    assert_rows(rows.withColumn("b", band(rows.p, 0.05, 0.95, "-0+")), [(0.05, "-"), (0.5, "0"), (0.95, "+"), (None, None)])
+    banded = rows.withColumn("band", band(rows.p, 0.05, 0.95, [-1, 0, 1]))
+    assert_rows(banded, [(0.05, -1), (0.5, 0), (0.95, 1), (None, None)])

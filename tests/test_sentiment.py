@@ -29,7 +29,10 @@ def words_of(text: str | None) -> list[str]:
 
 @pytest.fixture
 def posts_of(table):
-    return lambda *posts: table([(n, mark, "", None, "", text) for n, (mark, text) in enumerate(posts)], SCHEMAS["labeled_posts"])
+    def build(*posts: tuple[str, str]):
+        return table([(n, mark, "", None, "", text) for n, (mark, text) in enumerate(posts)], SCHEMAS["labeled_posts"])
+
+    return build
 
 
 @pytest.fixture
@@ -45,7 +48,8 @@ def test_a_sample_depends_on_its_seed_but_not_on_partitioning(spark, data_dir):
     sample = rows_of(sample_posts(posts, 0.2))
     assert_rows(sample_posts(posts.repartition(7), 0.2), sample)
     assert len(sample) == pytest.approx(0.2 * posts.count(), rel=0.15)
-    assert len(set(sample) & set(rows_of(sample_posts(posts, 0.2, seed=1)))) == pytest.approx(0.2 * len(sample), rel=0.3)
+    in_both = set(sample) & set(rows_of(sample_posts(posts, 0.2, seed=1)))
+    assert len(in_both) == pytest.approx(0.2 * len(sample), rel=0.3)
     assert queries.post_sample(spark, data_dir).count() == pytest.approx(0.01 * posts.count(), abs=25)
 
 
@@ -93,7 +97,8 @@ def holdout_quality(posts: list[tuple], stop_words: set, variant, width: int, bu
     n_positive = sum(label for label, _ in training)
 
     def log_odds(terms: list) -> float:
-        shares = [(weight[t], [(counts[c][t] * weight[t] + 1) / totals[c] for c in (0, 1)]) for t in terms if t in weight]
+        known = [term for term in terms if term in weight]
+        shares = [(weight[t], [(counts[c][t] * weight[t] + 1) / totals[c] for c in (0, 1)]) for t in known]
         prior = math.log((n_positive + 1) / (len(training) - n_positive + 1))
         return prior + sum(factor * math.log(positive / negative) for factor, (negative, positive) in shares)
 

@@ -87,7 +87,8 @@ def test_the_history_has_one_exact_row_per_batch_also_after_a_crash(spark, data_
     assert sum(batch.deliveries for batch in history) == load(spark, data_dir, "stream_messages").count()
     for batch in history:
         in_range = f"delivery_id BETWEEN {batch.first_id} AND {batch.last_id}"
-        assert_rows(run_sql(f"SELECT {BAND_COUNTS} FROM ({SCORED_MESSAGES_SQL}) WHERE {in_range}", data_dir), [batch[4:]])
+        expected = run_sql(f"SELECT {BAND_COUNTS} FROM ({SCORED_MESSAGES_SQL}) WHERE {in_range}", data_dir)
+        assert_rows(expected, [(batch.negative, batch.neutral, batch.positive)])
 
     forget_last_commit(tmp_path)
     assert_rows(queries.stream_batch_history(spark, data_dir, str(tmp_path)), history)
@@ -127,7 +128,8 @@ def test_plain_lines_are_scored_and_counted_during_a_timed_run(spark, model_dir,
     # The lines are made up for the test.
     lines = line_stream(spark, path=write_tree(tmp_path / "in", {"a.txt": "good " * 9 + "\n" + "bad " * 9 + "\nhm\n"}))
     scores = score_messages(lines, model_dir, f"{tmp_path}/scores", run_seconds=0.1)
-    assert_rows(scores.select(F.substring("text", 1, 2), "band"), [("go", "positive"), ("ba", "negative"), ("hm", "neutral")])
+    bands = scores.select(F.substring_index("text", " ", 1), "band")
+    assert_rows(bands, [("good", "positive"), ("bad", "negative"), ("hm", "neutral")])
     counts = count_by_arrival(lines, model_dir, f"{tmp_path}/counts", interval_seconds=1, run_seconds=0.1)
     assert_rows(counts.drop("window_start"), [(1, 1, 1)])
 

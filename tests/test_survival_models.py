@@ -137,7 +137,8 @@ def test_logistic_regression_reaches_its_optimum(spark, data_dir, dense):
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, gradient)
     assert np.abs(gradient).max() < 1e-8
     expected = 1 / (1 + np.exp(-weights[0] - dense.holdout[0] @ weights[1:]))
-    np.testing.assert_allclose(by_passenger(queries.survival_logistic(spark, data_dir)).probability, expected, rtol=1e-4)
+    scores = by_passenger(queries.survival_logistic(spark, data_dir))
+    np.testing.assert_allclose(scores.probability, expected, rtol=1e-4)
 
 
 def test_seven_models_are_ranked_on_the_same_holdout(spark, split, dense, tmp_path):
@@ -155,7 +156,7 @@ def test_seven_models_are_ranked_on_the_same_holdout(spark, split, dense, tmp_pa
 
 def test_holdout_labels_reach_no_feature(spark, odd_dir):
     passengers = load(spark, odd_dir, "passengers")
-    flipped = passengers.withColumn("survived", F.when(is_holdout(), 1 - F.col("survived")).otherwise(F.col("survived")))
+    flipped = passengers.withColumn("survived", F.abs(F.col("survived") - is_holdout().cast("int")))
     assert_rows(split_and_scale(flipped).cells(), rows_of(split_and_scale(passengers).cells()))
 
 
@@ -179,7 +180,13 @@ def test_coefficient_report(spark, data_dir, dense):
     weights, _ = ridge(x[scores.index], y, dense.alpha)
     significant = sorted(scores[scores >= 3.841459].index, key=lambda name: (-round(abs(weights[name]), 6), name))
     expected = [
-        (name, float(weights[name]), math.erfc(math.sqrt(scores[name] / 2)), "negative" if weights[name] < 0 else "positive", n)
+        (
+            name,
+            float(weights[name]),
+            math.erfc(math.sqrt(scores[name] / 2)),
+            "negative" if weights[name] < 0 else "positive",
+            n,
+        )
         for n, name in enumerate(significant, 1)
     ]
     assert_rows(queries.survival_coefficient_report(spark, data_dir), expected, 1e-7)
@@ -201,7 +208,8 @@ def test_training_and_test_passengers_may_be_csv_files(spark, tmp_path):
         {
             "train.csv": "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
             '1,1,2,"Doe, Mrs. ""A""",female,30,0,4,007,1,B5,Q\n',
-            "test.csv": "Name,PassengerId,Pclass,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\nRoe,2,3,male,,1,0,007,,,\n",
+            "test.csv": "Name,PassengerId,Pclass,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
+            "Roe,2,3,male,,1,0,007,,,\n",
         },
     )
     expected = [
