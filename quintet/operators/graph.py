@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.operators.joins import Lookup, join_lookup
-from quintet.workspace import materialize
+from quintet.workspace import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         leaders = Lookup.of(_leaders(links, seed=len(steps)))
         steps.append(leaders)
-        links = materialize(_contracted(links, leaders))
+        links = materialize_as_table(_contracted(links, leaders))
 
     components = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for leaders in reversed(steps):

@@ -1,29 +1,41 @@
-"""Filling nulls with exact medians. Spark ML's ``Imputer`` only approximates them, and knows no groups."""
+"""Values to fill nulls with. The medians are exact; Spark ML's ``Imputer`` approximates them and knows no groups."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintet.operators.joins import join_lookup
+from quintet.operators.joins import Lookup, join_lookup
 from quintet.operators.quantiles import MEDIAN, quantiles
 
 
-def fill_with_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column's nulls by its median. A column without any value stays null."""
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The median of each column that has any value, in the form that ``fillna`` takes."""
     cells = rows.select(*columns).unpivot([], list(columns), "column", "amount")
-    medians = dict(quantiles(cells, "amount", MEDIAN, by=["column"]).collect())
-    return rows.withColumns({column: F.coalesce(column, F.lit(medians.get(column))) for column in columns})
+    return dict(quantiles(cells, "amount", MEDIAN, by=["column"]).collect())
 
 
-def fill_with_group_medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Replace a column's nulls by the median of the row's group, where the group has one."""
-    joined = join_lookup(rows, quantiles(rows, column, {"_median": 0.5}, by), by, "left")
-    return joined.withColumn(column, F.coalesce(column, "_median")).select(*rows.columns)
+def column_mode(rows: DataFrame, column: str) -> object:
+    """The most frequent value, the smallest of equally frequent ones; None if the column has no values."""
+    counted = rows.where(F.isnotnull(column)).groupBy(column).count()
+    return counted.agg(F.min(F.struct(-F.col("count"), column))[column]).first()[0]
 
 
-def fill_with_mode(rows: DataFrame, column: str) -> DataFrame:
-    """Replace a column's nulls by its most frequent value, the smallest of equally frequent ones."""
-    counted = rows.where(F.isnotnull(column)).groupBy(column).count()
-    mode = counted.agg(F.min(F.struct(-F.col("count"), column))[column])
-    return rows.withColumn(column, F.coalesce(column, mode.scalar()))
+@dataclass(frozen=True)
+class GroupMedians:
+    """The median of a column within each group."""
+
+    column: str
+    by: Sequence[str]
+    medians: Lookup
+
+    @classmethod
+    def fit(cls, rows: DataFrame, column: str, by: Sequence[str]) -> "GroupMedians":
+        """Find the median of every group that has a value."""
+        return cls(column, by, Lookup.of(quantiles(rows, column, {"_median": 0.5}, by)))
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Replace the column's nulls by the median of the row's group, where there is one."""
+        joined = join_lookup(rows, self.medians, self.by, "left")
+        return joined.withColumn(self.column, F.coalesce(self.column, "_median")).select(*rows.columns)

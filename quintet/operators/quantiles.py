@@ -44,8 +44,3 @@ def quantiles_of_frequencies(counted: DataFrame, points: Mapping[str, float], by
 
     ranked = running_totals(counted.select(*by, "value", "n"), ["n"], ["value"], by)
     return ranked.groupBy(*by).agg(*(interpolated(share).alias(name) for name, share in points.items()))
-
-
-def median(rows: DataFrame, column: str) -> float | None:
-    """The exact median of a whole column, or None if it has no values."""
-    return quantiles(rows, column, MEDIAN).first()["median"]

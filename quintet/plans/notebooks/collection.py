@@ -10,6 +10,7 @@ from quintet.operators.joins import join_lookup
 from quintet.operators.ranking import shared_places
 from quintet.sources.csv_files import csv_export
 from quintet.sources.store import Table
+from quintet.workspace import materialize
 
 NOTEBOOK_LANGUAGE = "Jupyter Notebook"
 # The attributes worth exporting, the file endings worth keeping, and the folders that hold only generated copies.
@@ -55,23 +56,20 @@ def mirror_files(
         & ~F.arrays_overlap(folders_in_repository("file_path"), F.lit(list(SKIPPED_FOLDERS)))
     ).withColumn("full_name", first_segments("file_path", 2))
     chosen = repos.where(F.col("main_language") == language).select("full_name").distinct()
-    wanted = join_lookup(candidates, chosen, "full_name", "left_semi")
+    wanted = join_lookup(candidates, chosen, "full_name", "left_semi").withColumn("digest", F.sha2("body", 256))
+    manifest = materialize(wanted.withColumn("n_bytes", F.octet_length("body").cast("bigint")).drop("body"))
+    has_failed = F.isnull("n_bytes")
 
-    bodies = wanted.where(F.isnotnull("body")).select("file_path", "body", F.sha2("body", 256).alias("digest"))
     store = file_store(spark, store_dir)
+    bodies = wanted.where(F.isnotnull("body")).select("file_path", "body", "digest")
     if store.latest_version() >= 0:
-        changed = bodies.join(store.read(), ["file_path", "digest"], "left_anti").select("file_path")
+        changed = manifest.join(store.read(), ["file_path", "digest"], "left_anti").select("file_path")
         bodies = join_lookup(bodies, changed, "file_path", "left_semi")
     store.upsert(bodies)
 
-    failures = wanted.where(F.isnull("body")).select("file_path", "fetched_at", "full_name", "fetch_error")
+    failures = manifest.where(has_failed).select("file_path", "fetched_at", "full_name", "fetch_error")
     error_log = Table(spark, f"{store_dir}/error_log", failures.schema.toDDL())
     error_log.append(failures.join(error_log.read(), ["file_path", "fetched_at"], "left_anti"))
 
-    return wanted.select(
-        "file_path",
-        "full_name",
-        F.when(F.isnull("body"), "failed").otherwise("stored").alias("status"),
-        F.octet_length("body").cast("bigint").alias("n_bytes"),
-        "fetch_error",
-    )
+    status = F.when(has_failed, "failed").otherwise("stored").alias("status")
+    return manifest.select("file_path", "full_name", status, "n_bytes", "fetch_error")

@@ -6,6 +6,7 @@ Files are a table of ``file_path``, as ``owner/repository/path``, and ``body``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quintet.functions.parsing import evaluated_once
 from quintet.functions.paths import first_segments, path_in_repository, repository_name
 from quintet.functions.text import UNICODE_WORD, is_heading, lines, tokens
 from quintet.operators.distributions import edge_histogram, inside_fences
@@ -13,7 +14,7 @@ from quintet.operators.joins import join_lookup
 from quintet.operators.quantiles import QUARTILES, quantiles
 from quintet.operators.ranking import top_k
 from quintet.sources.folders import as_text_files
-from quintet.sources.notebooks import cell_lines, parse_notebooks, unreadable_notebooks
+from quintet.sources.notebooks import cell_lines, is_notebook, notebook_cells, parse_notebooks, unreadable_notebooks
 from quintet.sources.store import Table
 from quintet.workspace import materialize
 
@@ -22,9 +23,9 @@ OWNER_LIMIT = 100
 SIZE_EDGES = {"notebooks_per_owner": (1, 6, 11, 21, 100), "lines_per_markdown": (1, 21, 41, 81)}
 
 
-def is_notebook() -> Column:
-    """Whether a file is a notebook, readable or not."""
-    return F.col("file_path").endswith("ipynb")
+def is_markdown() -> Column:
+    """Whether a file is Markdown."""
+    return F.col("file_path").endswith("md")
 
 
 def source_files(files: DataFrame | str) -> DataFrame:
@@ -82,31 +83,40 @@ def store_cell_lines(files: DataFrame | str, out_dir: str) -> DataFrame:
     return Table(notebooks.sparkSession, f"{out_dir}/cell_lines").replace(cell_lines(notebooks))
 
 
-def markdown_lines(corpus: DataFrame) -> DataFrame:
-    """The ``lines`` of every Markdown file that has a body."""
-    markdown = corpus.where(F.col("file_path").endswith("md") & F.isnotnull("body"))
-    return markdown.select("file_path", lines("body").alias("lines"))
+def describe_markdown(corpus: DataFrame) -> DataFrame:
+    """The number of lines and the headings of each Markdown file that has a body."""
+    return (
+        corpus.where(is_markdown() & F.isnotnull("body"))
+        .withColumn("lines", lines("body"))
+        .withColumn("headings", F.filter("lines", is_heading))
+        .select(
+            "file_path",
+            F.array_size("lines").cast("bigint").alias("n_lines"),
+            F.array_size("headings").cast("bigint").alias("n_headings"),
+            F.array_join("headings", "\n").alias("headings"),
+        )
+    )
 
 
-def describe_markdown(corpus: DataFrame) -> DataFrame:
-    """Each Markdown file's number of lines, and its headings."""
-    found = markdown_lines(corpus).withColumn("headings", F.filter("lines", is_heading))
-    return found.select(
+def parse_documents(corpus: DataFrame) -> DataFrame:
+    """Notebooks and Markdown files alike as ``cells``, so that one pass over the bodies serves questions about both.
+
+    A Markdown file is a single Markdown cell, and also has its ``n_lines``.
+    """
+    one_cell = F.array(F.struct(F.lit("markdown").alias("cell_type"), lines("body").alias("lines")))
+    return corpus.where(is_markdown() | is_notebook()).select(
         "file_path",
-        F.array_size("lines").cast("bigint").alias("n_lines"),
-        F.array_size("headings").cast("bigint").alias("n_headings"),
-        F.array_join("headings", "\n").alias("headings"),
+        F.when(is_markdown(), F.array_size(lines("body"))).alias("n_lines"),
+        F.when(is_markdown(), one_cell).otherwise(notebook_cells(F.col("body"))).alias("cells"),
     )
 
 
-def corpus_sizes(corpus: DataFrame) -> DataFrame:
+def corpus_sizes(documents: DataFrame) -> DataFrame:
     """The ``size`` of things under two kinds of ``measure``: notebooks per owner with any, lines per Markdown file."""
-    notebooks = corpus.where(is_notebook()).groupBy("username").count()
-    return materialize(
-        notebooks.select(F.lit("notebooks_per_owner").alias("measure"), F.col("count").alias("size")).union(
-            markdown_lines(corpus).select(F.lit("lines_per_markdown"), F.array_size("lines"))
-        )
-    )
+    measure = F.when(is_notebook(), "notebooks_per_owner").otherwise("lines_per_markdown").alias("measure")
+    measured = F.when(is_notebook(), first_segments("file_path")).otherwise(F.col("file_path"))
+    size = F.sum(F.when(is_notebook(), 1).otherwise(F.col("n_lines"))).alias("size")
+    return materialize(documents.groupBy(measure, measured).agg(size).select("measure", "size"))
 
 
 def size_histograms(sizes: DataFrame) -> DataFrame:
@@ -120,14 +130,13 @@ def size_histograms(sizes: DataFrame) -> DataFrame:
     return notebooks.union(markdown)
 
 
-def heading_words(corpus: DataFrame, cells: DataFrame, stop_words: DataFrame, top: int = 20) -> DataFrame:
-    """The most frequent words in the headings of Markdown files, and in those of the notebooks' lines ``cells``."""
-    in_markdown = markdown_lines(corpus).select(F.lit("markdown").alias("origin"), F.explode("lines").alias("line"))
-    in_notebooks = cells.where(F.col("cell_type") == "markdown").select(F.lit("notebook"), "line")
+def heading_words(documents: DataFrame, stop_words: DataFrame, top: int = 20) -> DataFrame:
+    """The most frequent words in the headings of Markdown files, and in those of notebooks."""
+    origin = F.when(is_notebook(), "notebook").otherwise("markdown").alias("origin")
     counted = (
-        in_markdown.union(in_notebooks)
-        .where(is_heading(F.col("line")))
-        .select("origin", F.explode(tokens("line", UNICODE_WORD)).alias("word"))
+        cell_lines(documents.withColumn("cells", evaluated_once(F.col("cells"))))
+        .where((F.col("cell_type") == "markdown") & is_heading(F.col("line")))
+        .select(origin, F.explode(tokens("line", UNICODE_WORD)).alias("word"))
         .where(F.length("word") > 1)
         .groupBy("origin", "word")
         .agg(F.count("*").alias("occurrences"))

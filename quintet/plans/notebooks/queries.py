@@ -11,6 +11,7 @@ from quintet.plans.notebooks.corpus import (
     describe_markdown,
     heading_words,
     notebook_lines,
+    parse_documents,
     size_histograms,
     store_cell_lines,
 )
@@ -74,13 +75,12 @@ def markdown_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_size_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many notebooks owners have, and how long Markdown files are."""
-    return size_histograms(corpus_sizes(corpus_files(_files(spark, data_dir))))
+    return size_histograms(corpus_sizes(parse_documents(corpus_files(_files(spark, data_dir)))))
 
 
 def heading_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words in the headings of Markdown files and of notebooks."""
-    corpus = _corpus(spark, data_dir)
-    return heading_words(corpus, notebook_lines(corpus), load(spark, data_dir, "stop_words"))
+    return heading_words(parse_documents(_corpus(spark, data_dir)), load(spark, data_dir, "stop_words"))
 
 
 def notebook_imports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.code import is_import, quoted_file_name
@@ -13,13 +13,14 @@ from quintet.plans.notebooks.corpus import (
     corpus_files,
     corpus_sizes,
     heading_words,
-    notebook_lines,
+    parse_documents,
     size_histograms,
     source_files,
 )
 from quintet.plans.notebooks.data_files import common_extensions, common_topics, mentioned_files
 from quintet.plans.notebooks.imports import find_imports, most_correlated, names_used, popularity
 from quintet.sources.folders import as_text_files
+from quintet.sources.notebooks import cell_lines
 from quintet.sources.store import Table
 from quintet.workspace import concurrently, materialize
 
@@ -29,20 +30,18 @@ def report_corpus(
 ) -> DataFrame:
     """Write the tables on sizes, headings, imports and data files of a file table or a folder tree; return a summary.
 
-    The notebooks are parsed once, and only the lines that some table needs are kept.
+    The bodies are read and parsed once, and only the lines that some table needs are kept.
     """
     files = as_text_files(files)
     spark = files.sparkSession
     corpus = corpus_files(files, owner_limit)
-    line = F.col("line")
-    is_needed = is_heading(line) | is_import(line) | quoted_file_name(line).isNotNull()
-    cells = materialize(notebook_lines(corpus).where(is_needed))
-    sizes = corpus_sizes(corpus)
-    usage = materialize(names_used(find_imports(cells)))
-    mentions = materialize(mentioned_files(cells))
+    documents = materialize(parse_documents(corpus).withColumn("cells", F.transform("cells", _without_idle_lines)))
+    sizes = corpus_sizes(documents)
+    usage = materialize(names_used(find_imports(cell_lines(documents))))
+    mentions = materialize(mentioned_files(cell_lines(documents)))
     tables = {
         "corpus_size_histograms": size_histograms(sizes),
-        "heading_top_words": heading_words(corpus, cells, stop_words),
+        "heading_top_words": heading_words(documents, stop_words),
         "import_popularity": popularity(usage, corpus),
         "import_report": most_correlated(usage),
         "top_extensions": common_extensions(mentions),
@@ -52,6 +51,13 @@ def report_corpus(
     return _summary(files, sizes, owner_limit)
 
 
+def _without_idle_lines(cell: Column) -> Column:
+    def is_needed(line: Column) -> Column:
+        return is_heading(line) | is_import(line) | quoted_file_name(line).isNotNull()
+
+    return cell.withField("lines", F.filter(cell["lines"], is_needed))
+
+
 def _summary(files: DataFrame, sizes: DataFrame, owner_limit: int) -> DataFrame:
     """One row, aggregated from the owners' file counts, the sizes and their medians stacked on top of each other."""
     owners = source_files(files).groupBy("username").agg(F.count("*").alias("n_files"))

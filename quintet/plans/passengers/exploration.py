@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from quintet.functions.numbers import log_shift
 from quintet.functions.text import personal_title
-from quintet.operators.imputation import fill_with_medians
+from quintet.operators.imputation import column_medians
 from quintet.operators.profiling import value_counts
 from quintet.plans.passengers.features import FARE_SHIFT
 from quintet.sources.tables import inline_table
 
+# The cohorts that survival rates are given for.
 SEXES = ("female", "male")
 CLASSES = (1, 2, 3)
 AGE_EDGES = (0, 10, 20, 30, 40, 50, 60, 120)
@@ -57,4 +58,4 @@ def _survival_rates(passengers: DataFrame, cohorts: DataFrame, keys: list[str])
 def fare_series(passengers: DataFrame) -> DataFrame:
     """Each ``fare`` in two ``series``: ``raw`` as given, and ``log`` as the models see it, with its gaps filled."""
     fares = passengers.select(F.col("fare").alias("raw"), log_shift(F.col("fare"), FARE_SHIFT).alias("log"))
-    return fill_with_medians(fares, ["log"]).unpivot([], fares.columns, "series", "fare")
+    return fares.fillna(column_medians(fares, ["log"])).unpivot([], fares.columns, "series", "fare")

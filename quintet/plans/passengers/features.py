@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quintet.functions.numbers import at_decimals, capped, log_shift
 from quintet.functions.text import personal_title
 from quintet.operators.encoding import Encoding, feature_cells, out_of_fold_means, with_label_means
-from quintet.operators.imputation import fill_with_group_medians, fill_with_medians, fill_with_mode
+from quintet.operators.imputation import GroupMedians, column_medians, column_mode
 from quintet.operators.linear import chi_square_p_value
 from quintet.operators.ranking import placed
 from quintet.operators.scaling import Ranges
@@ -20,6 +20,8 @@ from quintet.sources.csv_files import read_csv_by_name
 from quintet.sources.tables import SCHEMAS
 from quintet.workspace import materialize, spread
 
+# The preparation's constants: the shift under the fare's logarithm, the cap on parents and children, the length of
+# cabin and ticket codes, the stand-ins for an unknown port and cabin, and the columns that say most about an age.
 FARE_SHIFT = 9
 MOST_CHILDREN = 3
 CODE_LENGTH = 2
@@ -56,12 +58,18 @@ def prepare_passengers(
     columns and the rows that each may learn from, which keeps held-out labels out of the features.
     """
     ratios = ratios or {"ticket_ratio": F.lit(True)}
-    rows = as_passengers(source).withColumns(
-        {"fare": log_shift(F.col("fare"), FARE_SHIFT), "title": personal_title("full_name")}
+    passengers = as_passengers(source)
+    rows = passengers.withColumns(
+        {
+            "fare": log_shift(F.col("fare"), FARE_SHIFT),
+            "title": personal_title("full_name"),
+            "embarked": F.coalesce("embarked", F.lit(port or column_mode(passengers, "embarked"))),
+        }
     )
-    rows = fill_with_mode(rows, "embarked") if port is None else rows.fillna({"embarked": port})
-    rows = fill_with_medians(fill_with_group_medians(rows, "age", AGE_GROUP), ["age", "fare"])
-    return with_label_means(rows, "ticket", "survived", ratios).select(
+    typical_ages = GroupMedians.fit(rows, "age", AGE_GROUP)
+    medians = column_medians(typical_ages.fill(rows), ["age", "fare"])
+    complete = typical_ages.fill(with_label_means(rows, "ticket", "survived", ratios)).fillna(medians)
+    return complete.select(
         *("passenger_id", "survived", "pclass", "sex", "age", "sibsp"),
         capped(F.col("parch"), MOST_CHILDREN).alias("parch"),
         F.substring("ticket", 1, CODE_LENGTH).alias("ticket"),

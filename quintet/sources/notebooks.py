@@ -1,25 +1,44 @@
 """Notebooks in a ``(file_path, body)`` table, as cells and source lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.parsing import evaluated_once, json_object, json_string
 from quintet.functions.text import lines_with_ends
 
-CELLS = "array<struct<cell_type: string, source: variant>>"
+STORED_CELLS = "array<struct<cell_type: string, source: variant>>"
 
 
-def parse_notebooks(files: DataFrame) -> DataFrame:
-    """The notebooks among the files, with ``is_fetched`` and their ``cells``, which are null if unreadable.
+def is_notebook() -> Column:
+    """Whether a file is a notebook, readable or not."""
+    return F.col("file_path").endswith("ipynb")
+
+
+def notebook_cells(body: Column) -> Column:
+    """A notebook's cells as structs of ``cell_type`` and ``lines``; null if it is unreadable.
 
     The declared cell layout lets the reader skip outputs, which are most of a notebook's bytes. Only a file that fails
     under it is read a second time, in a way that tolerates cells that are no objects.
     """
+    regular = json_object(body, f"cells: {STORED_CELLS}")["cells"]
+    irregular = json_object(body, "cells: array<variant>")["cells"].try_cast(STORED_CELLS)
+    return F.transform(
+        F.coalesce(regular, irregular),
+        lambda cell: F.struct(cell["cell_type"].alias("cell_type"), _source_lines(cell["source"]).alias("lines")),
+    )
+
+
+def _source_lines(source: Column) -> Column:
+    """A cell's source is a list of lines, or one string."""
+    listed = F.array_compact(F.transform(source.try_cast("array<variant>"), json_string))
+    return F.coalesce(listed, lines_with_ends(json_string(source)))
+
+
+def parse_notebooks(files: DataFrame) -> DataFrame:
+    """The notebooks among the files, with ``is_fetched`` and their ``cells``."""
     body = F.col("body")
-    regular = json_object(body, f"cells: {CELLS}")["cells"]
-    irregular = json_object(body, "cells: array<variant>")["cells"].try_cast(CELLS)
-    return files.where(F.col("file_path").endswith("ipynb")).select(
-        "file_path", body.isNotNull().alias("is_fetched"), evaluated_once(F.coalesce(regular, irregular)).alias("cells")
+    return files.where(is_notebook()).select(
+        "file_path", body.isNotNull().alias("is_fetched"), evaluated_once(notebook_cells(body)).alias("cells")
     )
 
 
@@ -33,14 +52,12 @@ def unreadable_notebooks(notebooks: DataFrame) -> DataFrame:
     )
 
 
-def cell_lines(notebooks: DataFrame) -> DataFrame:
-    """One row per line of the code and Markdown cells. A cell's source is a list of lines or one string."""
-    listed = F.array_compact(F.transform(F.col("cell.source").try_cast("array<variant>"), json_string))
-    source = F.coalesce(listed, lines_with_ends(json_string(F.col("cell.source"))))
+def cell_lines(documents: DataFrame) -> DataFrame:
+    """One row per line of the code and Markdown ``cells``, with both positions counted from 1."""
     return (
-        notebooks.select("file_path", F.posexplode("cells").alias("cell_index", "cell"))
+        documents.select("file_path", F.posexplode("cells").alias("cell_index", "cell"))
         .where(F.col("cell.cell_type").isin("code", "markdown"))
-        .select("file_path", "cell_index", "cell.cell_type", F.posexplode(source).alias("line_index", "line"))
+        .select("file_path", "cell_index", "cell.cell_type", F.posexplode("cell.lines").alias("line_index", "line"))
         .select(
             "file_path",
             (F.col("cell_index") + 1).alias("cell_no"),

@@ -49,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop.
+
+    A checkpoint inherits the optimizer's size estimate, and joins multiply estimates, so over many steps the planner
+    would compute with numbers of millions of digits. A written table starts again from its true size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly per-row work.
 

@@ -14,7 +14,7 @@ from quintet.functions.numbers import band, percent_label
 from quintet.operators.cooccurrence import correlated_pairs
 from quintet.operators.distributions import edge_histogram
 from quintet.operators.graph import connected_components
-from quintet.operators.imputation import fill_with_group_medians, fill_with_medians, fill_with_mode
+from quintet.operators.imputation import GroupMedians, column_medians, column_mode
 from quintet.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_lookup
 from quintet.operators.metrics import approx_auc, binary_metrics
 from quintet.operators.quantiles import quantiles
@@ -111,22 +111,23 @@ def test_pruning_loses_no_correlated_pair(table):
     assert_rows(pairs.select(F.least("a", "b"), F.greatest("a", "b"), "correlation"), expected, 1e-8)
 
 
-def test_components_of_a_chain_a_star_and_a_loop(table):
-    edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 150)] + [(200, 200), (1, 0)]
+def test_components_of_a_long_chain_a_star_and_a_loop(table):
+    edges = [(n, n + 1) for n in range(3000)] + [(-1, -n) for n in range(2, 51)] + [(-99, -99), (1, 0)]
     component = dict(connected_components(table(edges, "a int, b int")).collect())
     assert all(component[a] == component[b] for a, b in edges)
-    assert sorted(Counter(component.values()).values()) == [1, 41, 50]
+    assert sorted(Counter(component.values()).values()) == [1, 50, 3001]
 
 
 def test_the_fallback_median_is_taken_after_the_groups_are_filled(table):
     rows = table([("a", 10.0), ("a", None), ("a", None), ("b", 30.0), ("b", 50.0), ("c", None)], "g string, x double")
-    filled = fill_with_medians(fill_with_group_medians(rows, "x", ["g"]), ["x"])
+    by_group = GroupMedians.fit(rows, "x", ["g"]).fill(rows)
+    filled = by_group.fillna(column_medians(by_group, ["x"]))
     assert_rows(filled, [("a", 10.0)] * 3 + [("b", 30.0), ("b", 50.0), ("c", 10.0)])
 
 
 def test_the_mode_ignores_nulls_and_takes_the_smallest_of_equals(table):
     rows = table([(value,) for value in ["b", "b", "a", "a", None, None, None]], "x string")
-    assert_rows(fill_with_mode(rows, "x").groupBy("x").count(), [("a", 5), ("b", 2)])
+    assert column_mode(rows, "x") == "a"
 
 
 def test_only_the_last_bin_includes_its_upper_edge(table):
