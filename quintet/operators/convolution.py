@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 SUMMARIES = ("pooled_max", "pooled_sum", "checksum")
+SIGNALS_PER_BATCH = 256
 
 
 def convolve_and_pool(
@@ -39,8 +40,8 @@ def convolve_and_pool(
 
     def convolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
+            for start in range(0, len(batch), SIGNALS_PER_BATCH):
+                rows = batch.slice(start, SIGNALS_PER_BATCH)
                 columns = zip(*(features(signal.values.to_numpy()) for signal in rows["signal"]))
                 rows = rows.drop_columns("signal")
                 for name, column in zip(outputs, columns):

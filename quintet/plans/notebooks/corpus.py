@@ -30,7 +30,7 @@ def is_markdown() -> Column:
 
 def source_files(files: DataFrame | str) -> DataFrame:
     """The files of a table or a folder tree that are no CSV data, with their owner as ``username``."""
-    listed = as_text_files(files).where(~F.col("file_path").endswith(".csv"))
+    listed = as_text_files(files, ~F.col("file_path").endswith(".csv"))
     return listed.withColumn("username", first_segments("file_path"))
 
 
@@ -78,7 +78,7 @@ def count_owner_files(files: DataFrame | str) -> DataFrame:
 
 def store_cell_lines(files: DataFrame | str, out_dir: str) -> DataFrame:
     """Replace the table ``cell_lines`` by all notebooks' lines and ``quarantine`` by the unreadable notebooks."""
-    notebooks = materialize(parse_notebooks(as_text_files(files)))
+    notebooks = materialize(parse_notebooks(as_text_files(files, is_notebook())))
     Table(notebooks.sparkSession, f"{out_dir}/quarantine").replace(unreadable_notebooks(notebooks))
     return Table(notebooks.sparkSession, f"{out_dir}/cell_lines").replace(cell_lines(notebooks))
 

@@ -19,7 +19,6 @@ from quintet.plans.notebooks.corpus import (
 )
 from quintet.plans.notebooks.data_files import common_extensions, common_topics, mentioned_files
 from quintet.plans.notebooks.imports import find_imports, most_correlated, names_used, popularity
-from quintet.sources.folders import as_text_files
 from quintet.sources.notebooks import cell_lines
 from quintet.sources.store import Table
 from quintet.workspace import concurrently, materialize
@@ -32,7 +31,7 @@ def report_corpus(
 
     The bodies are read and parsed once, and only the lines that some table needs are kept.
     """
-    files = as_text_files(files)
+    files = source_files(files)
     spark = files.sparkSession
     corpus = corpus_files(files, owner_limit)
     documents = materialize(parse_documents(corpus).withColumn("cells", F.transform("cells", _without_idle_lines)))
@@ -60,7 +59,7 @@ def _without_idle_lines(cell: Column) -> Column:
 
 def _summary(files: DataFrame, sizes: DataFrame, owner_limit: int) -> DataFrame:
     """One row, aggregated from the owners' file counts, the sizes and their medians stacked on top of each other."""
-    owners = source_files(files).groupBy("username").agg(F.count("*").alias("n_files"))
+    owners = files.groupBy("username").agg(F.count("*").alias("n_files"))
     medians = quantiles(sizes, "size", MEDIAN, by=["measure"])
     stacked = owners.unionByName(sizes, allowMissingColumns=True).unionByName(medians, allowMissingColumns=True)
 

@@ -19,7 +19,6 @@ EXPORT_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",
-    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

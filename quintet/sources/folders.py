@@ -1,7 +1,8 @@
 """Folder trees as tables with one row per file.
 
 Spark's file sources skip empty files and names that start with ``.`` or ``_``, such as ``__init__.py``. A census of
-source trees needs those too, so here the executors list and read the files themselves.
+source trees needs those too, so here the executors list and read the files themselves. A root is a path that they all
+can reach, or a URI that PyArrow understands, such as ``hdfs://`` or ``s3://``.
 """
 
 import os
@@ -9,7 +10,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintet.workspace import materialize, ship_with_tasks
@@ -17,7 +18,7 @@ from quintet.workspace import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 FILES_PER_TASK = 2_000
-FILES_PER_BATCH = 64
+BYTES_PER_BATCH = 16 * 1024 * 1024
 
 ENTRY = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
 CONTENT = pa.schema([("file_path", pa.string()), ("content", pa.binary()), ("fetch_error", pa.string())])
@@ -45,33 +46,39 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     return files
 
 
-def read_binary_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` with its ``content``. One that cannot be read has a ``fetch_error`` instead."""
+def read_binary_tree(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """Every file below ``root`` with its ``content``; one that has vanished or is locked has a ``fetch_error``.
+
+    ``wanted`` is a condition on ``file_path``. Other files are not opened.
+    """
     root = _absolute(root)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root)
-        for batch in batches:
-            paths = batch["file_path"].to_pylist()
-            for start in range(0, len(paths), FILES_PER_BATCH):
-                rows = [_read_file(system, base, path) for path in paths[start : start + FILES_PER_BATCH]]
+        rows, n_bytes = [], 0
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            rows.append(_read_file(system, base, path))
+            n_bytes += len(rows[-1].get("content", b""))
+            if n_bytes >= BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(rows, CONTENT)
+                rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, CONTENT)
 
-    files = list_tree(spark, root)
+    files = list_tree(spark, root).where(F.lit(True) if wanted is None else wanted)
     n_tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
     schema = "file_path string, content binary, fetch_error string"
     return files.repartition(n_tasks, "file_path").mapInArrow(contents, schema)
 
 
-def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` with its whole text as ``body``; bytes that are no UTF-8 become U+FFFD."""
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_binary_tree(spark, root).select("file_path", body.alias("body"), "fetch_error")
-
+def as_text_files(source: DataFrame | str, wanted: Column) -> DataFrame:
+    """The ``wanted`` files of a ``(file_path, body)`` table, or of the folder tree at a path.
 
-def as_text_files(source: DataFrame | str) -> DataFrame:
-    """A ``(file_path, body)`` table as it is, or the folder tree at a path, read once and stored."""
-    return source if isinstance(source, DataFrame) else materialize(read_text_tree(SparkSession.active(), source))
+    A tree is read once and stored. Bytes that are no UTF-8 become U+FFFD.
+    """
+    if isinstance(source, DataFrame):
+        return source.where(wanted)
+    files = read_binary_tree(SparkSession.active(), source, wanted)
+    return materialize(files.withColumn("body", F.make_valid_utf8(F.col("content").cast("string"))).drop("content"))
 
 
 def _absolute(root: str) -> str:
@@ -82,5 +89,5 @@ def _read_file(system: fs.FileSystem, base: str, path: str) -> dict:
     try:
         with system.open_input_file(f"{base}/{path}") as file:
             return {"file_path": path, "content": file.read()}
-    except OSError as error:
+    except (FileNotFoundError, PermissionError) as error:
         return {"file_path": path, "fetch_error": str(error)}

@@ -13,11 +13,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quintet.sources.tables import inline_table
 
-# What a write holds: the whole content, all changes since the last such write, or only its own changes.
-FULL, MERGED, CHANGES = "full", "merged", "changes"
+# What a write holds: the whole content, all upserts since the last such write, one upsert, or appended rows.
+FULL, MERGED, UPSERTED, APPENDED = "full", "merged", "upserted", "appended"
+REWRITE_AT_SHARE = 0.1
 
 
 class Write(NamedTuple):
@@ -50,7 +52,7 @@ class Table:
 
     ``key`` names the non-null columns that ``upsert`` matches rows by. With a ``schema``, a table that was never
     written reads as empty. An upsert writes only its own rows. After ``compact_after`` of them the changes are merged
-    to keep reads short, and the whole table is rewritten only once they have grown to half its size.
+    to keep reads short, and the whole table is rewritten only once they have grown to a tenth of its size.
     """
 
     spark: SparkSession
@@ -67,16 +69,16 @@ class Table:
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return them as read back."""
-        return self._load([self._write(rows, CHANGES, version)], rows.schema)
+        return self._load([self._write(rows, APPENDED, version)], rows.schema)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put ``rows``, which hold each key once, in place of any stored rows with those keys; return them as read."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted into.")
-        written = self._write(rows, CHANGES, version)
+        written = self._write(rows, UPSERTED, version)
         base, *changes = self._current(written.version)
         if len(changes) >= self.compact_after:
-            if base.kind == FULL and 2 * sum(map(self._size, changes)) < self._size(base):
+            if base.kind == FULL and sum(map(self._size, changes)) < REWRITE_AT_SHARE * self._size(base):
                 self._write(self._newest(changes), MERGED, written.version)
             else:
                 self._write(self.read(written.version), FULL, written.version)
@@ -89,8 +91,10 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"No complete table in {self.path}.")
             return self.empty()
-        if not self.key or len(writes) == 1:
+        if all(write.kind == APPENDED for write in writes[1:]):
             return self._load(writes, self.schema)
+        if not self.key:
+            raise ValueError(f"{self.path} was upserted into, so it needs its key to be read.")
         base = self._load(writes[:1], self.schema)
         unchanged = base.join(self._load(writes[1:], base.schema), list(self.key), "left_anti")
         return unchanged.select(base.columns).unionByName(self._newest(writes[1:]))
@@ -120,7 +124,7 @@ class Table:
         rows.write.save(f"{self.path}/{write.folder}", self.format, **options)
         return write
 
-    def _load(self, writes: list[Write], schema) -> DataFrame:
+    def _load(self, writes: list[Write], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load([f"{self.path}/{w.folder}" for w in writes], self.format, schema, **self.options)
 
     def _complete(self) -> list[Write]:
@@ -137,6 +141,8 @@ class Table:
         return current + list(last_attempts.values())
 
     def _newest(self, changes: list[Write]) -> DataFrame:
+        if len(changes) == 1:
+            return self._load(changes, self.schema)
         versions = (self._load([write], self.schema).withColumn("_version", F.lit(write.version)) for write in changes)
         rows = reduce(DataFrame.unionByName, versions)
         newest = F.max_by(F.struct(*rows.drop("_version").columns), "_version")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quintet.operators import neighbours, suggestions
+from quintet.operators import neighbour_tiles, neighbours, suggestions
 from quintet.operators.factorization import fit_factor_model
 from quintet.plans.films import queries
 from quintet.plans.films.sql import CURRENT_RATINGS_SQL
@@ -69,8 +69,9 @@ def skewed() -> pd.DataFrame:
 
 
 def test_a_search_in_many_stretches_and_tiles_is_exact(table, skewed, monkeypatch):
-    for name, value in {"FIRST_STRETCH": 16, "TILE_USERS": 50, "DENSE_FILMS": 3}.items():
-        monkeypatch.setattr(neighbours, name, value)
+    monkeypatch.setattr(neighbours, "FIRST_STRETCH", 16)
+    monkeypatch.setattr(neighbours, "TILE_USERS", 50)
+    monkeypatch.setattr(neighbour_tiles, "DENSE_FILMS", 3)
     ratings = table(list(skewed.itertuples(index=False)), MATRIX)
     found = neighbours.nearest_neighbours(ratings, k=5).toPandas()
     assert share_of_true_neighbours(found, skewed, skewed.user_id.unique(), k=5) == 1

@@ -50,6 +50,8 @@ def test_upserts_are_folded_into_a_full_copy_now_and_then(spark, table, tmp_path
         stored.upsert(table([(-1, str(version)), (version, None)], SCHEMA))
     assert_rows(stored.read(), [(-1, "3"), (0, None), (1, None), (2, None), (3, None)])
     assert len(stored.folders()) == 2 and len(stored.superseded()) == 3
+    with pytest.raises(ValueError, match="key"):
+        Table(spark, str(tmp_path)).read()
 
 
 def test_small_upserts_do_not_rewrite_a_large_table(spark, table, tmp_path):
