@@ -15,6 +15,7 @@ from quintet.sources.store import Table
 from tests.compare import assert_rows, run_sql
 
 MATRIX = "user_id bigint, movie_id bigint, rating double"
+NEIGHBOURS = "user_id bigint, place int, neighbour_id bigint, mse double"
 
 
 def errors_of(user: int, ratings: pd.DataFrame) -> pd.Series:
@@ -76,7 +77,7 @@ def test_a_search_in_many_stretches_and_tiles_is_exact(table, skewed, monkeypatc
     found = neighbours.nearest_neighbours(ratings, k=5).toPandas()
     assert share_of_true_neighbours(found, skewed, skewed.user_id.unique(), k=5) == 1
 
-    circles = table(list(found.itertuples(index=False)), "user_id bigint, place int, neighbour_id bigint, mse double")
+    circles = table(list(found.itertuples(index=False)), NEIGHBOURS)
     monkeypatch.setattr(suggestions, "FILMS_PER_SHELF", 80)
     films = suggestions.neighbour_suggestions(circles, ratings, k=4)
     columns = ["user_id", "place", "movie_id", "rating", "users_seen", "f_score"]
@@ -97,6 +98,15 @@ def test_stored_neighbours_and_recommendations(spark, request, tables, tmp_path)
     assert all(row.neighbour_ids == circles[row.user_id] for row in films.where("place = 1").collect())
 
 
+def test_neighbours_replace_the_earlier_table(spark, table, odd_dir, tmp_path):
+    stored = Table(spark, f"{tmp_path}/neighbours")
+    stored.replace(table([(0, 1, 0, 0.0)], NEIGHBOURS))
+    queries.all_user_neighbours(spark, odd_dir, str(tmp_path))
+    ratings, found = run_sql(CURRENT_RATINGS_SQL, odd_dir).to_pandas(), stored.read().toPandas()
+    assert set(found.user_id) == {1, 2, -4, 2**50}
+    assert share_of_true_neighbours(found, ratings, ratings.user_id.unique()) == 1
+
+
 def test_the_factor_model_beats_the_mean_on_held_out_ratings(spark, data_dir):
     ratings = run_sql(CURRENT_RATINGS_SQL, data_dir).to_pandas()
     is_holdout = ratings.user_id % 10 == ratings.movie_id % 10

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns and rows as that SQL does in DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -18,11 +20,23 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons a few at a time, since each of these small jobs leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_standard_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_the_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -107,10 +107,13 @@ def holdout_quality(posts: list[tuple], stop_words: set, variant, width: int, bu
     return area_under_curve(labels, [1 / (1 + math.exp(min(-score, 700))) for score in scores]), accuracy
 
 
-@pytest.mark.parametrize(("switches", "width", "n_variants"), [(Switches(), 262_144, 16), (Switches([True]), 300, 8)])
-def test_each_featurizer_scores_as_if_fitted_alone(spark, data_dir, buckets_of, switches, width, n_variants):
+@pytest.mark.parametrize(("width", "n_variants"), [(262_144, 16), (300, 8)])
+def test_each_featurizer_scores_as_if_fitted_alone(spark, data_dir, buckets_of, width, n_variants):
     posts, stop_words = read_table(data_dir, "labeled_posts"), {word for (word,) in read_table(data_dir, "stop_words")}
-    search = search_featurizers(load(spark, data_dir, "labeled_posts"), stop_words, switches, width=width)
+    if n_variants == 16:
+        search = queries.sentiment_featurizer_search(spark, data_dir)
+    else:
+        search = search_featurizers(load(spark, data_dir, "labeled_posts"), stop_words, Switches([True]), width=width)
     variants = search.orderBy("place").collect()
     assert [variant.place for variant in variants] == list(range(1, n_variants + 1))
     assert [variant.auc for variant in variants] == sorted((variant.auc for variant in variants), reverse=True)

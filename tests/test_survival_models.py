@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quintet.operators.encoding import MOST_LEVELS, Encoding
 from quintet.operators.linear import moments
-from quintet.plans.passengers import models, queries
+from quintet.plans.passengers import queries
 from quintet.plans.passengers.features import is_holdout, prepare_passengers, split_and_scale
 from quintet.plans.passengers.sql import CHI_SQUARE_SCORES_SQL, PASSENGER_FEATURE_MATRIX_SQL
 from quintet.plans.passengers.tuning import ALPHAS
@@ -18,7 +18,8 @@ from quintet.sources.store import Table
 from quintet.sources.tables import load
 from tests.brute_force import area_under_curve
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.files import write_tree
+from tests.files import write_table, write_tree
+from tests.odd_rows import PASSENGERS
 
 
 def ridge(x: pd.DataFrame, y: pd.Series, alpha: float) -> tuple[pd.Series, float]:
@@ -78,11 +79,6 @@ def dense(data_dir) -> Dense:
     return Dense(data_dir)
 
 
-@pytest.fixture(scope="module")
-def split(spark, data_dir):
-    return split_and_scale(load(spark, data_dir, "passengers"))
-
-
 def by_passenger(result) -> pd.DataFrame:
     return result.toPandas().set_index("passenger_id").sort_index()
 
@@ -141,8 +137,9 @@ def test_logistic_regression_reaches_its_optimum(spark, data_dir, dense):
     np.testing.assert_allclose(scores.probability, expected, rtol=1e-4)
 
 
-def test_seven_models_are_ranked_on_the_same_holdout(spark, split, dense, tmp_path):
-    board = models.compare_models(split, str(tmp_path)).toPandas().sort_values("place").set_index("model")
+def test_seven_models_are_ranked_on_the_same_holdout(spark, data_dir, dense, tmp_path):
+    ranked = queries.survival_model_comparison(spark, data_dir, str(tmp_path))
+    board = ranked.toPandas().sort_values("place").set_index("model")
     x, y = dense.holdout
     weights, _ = ridge(*dense.training, 1.0)
     assert list(board.place) == list(range(1, 8)) and board.auc.is_monotonic_decreasing
@@ -154,6 +151,20 @@ def test_seven_models_are_ranked_on_the_same_holdout(spark, split, dense, tmp_pa
     assert_rows(ends.select("model"), [(name,) for name in board.index])
 
 
+@pytest.mark.parametrize(
+    "query", [queries.survival_random_forest, queries.survival_boosted_trees, queries.survival_svm]
+)
+def test_a_planted_rule_is_learned_among_odd_rows(spark, tmp_path, query):
+    sexes = {number: "female" if number % 7 < 3 else "male" for number in range(100, 300)}
+    planted = [(n, int(sex == "female"), 3, "", sex, None, 0, 0, f"T-{n}", 8.0, None, "S") for n, sex in sexes.items()]
+    write_table(tmp_path / "passengers.parquet", "passengers", PASSENGERS + planted)
+    scores = by_passenger(query(spark, str(tmp_path)))
+    assert list(scores.index) == [1, 2, 10, *(number for number in sexes if number % 10 < 3)]
+    assert np.isfinite(scores.score).all()
+    lost, survived = scores.loc[100:].groupby("survived").score.unique()
+    assert len(lost) == len(survived) == 1 and lost < survived
+
+
 def test_holdout_labels_reach_no_feature(spark, odd_dir):
     passengers = load(spark, odd_dir, "passengers")
     flipped = passengers.withColumn("survived", F.abs(F.col("survived") - is_holdout().cast("int")))
