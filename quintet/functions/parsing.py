@@ -23,7 +23,8 @@ def evaluated_once(value: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """The fields of a comma-separated line, however many, unquoted and untrimmed; null if a quote is left open."""
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({CSV_FIELD}),"))
-    return F.when(line.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z"), F.transform(raw, _unquoted))
+    is_balanced = line.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_balanced, F.transform(raw, _unquoted))
 
 
 def _unquoted(raw: Column) -> Column:

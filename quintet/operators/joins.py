@@ -15,6 +15,7 @@ ROWS_PER_SALT_SETTING = "spark.quintet.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = str(1_000_000)
 SIGHTINGS_PER_SALT = 100
 MOST_SALTED_KEYS = 10_000
+MOST_FILTER_KEYS = 256
 
 
 @dataclass(frozen=True)
@@ -59,15 +60,18 @@ def join_lookup(facts: DataFrame, side: DataFrame | Lookup, on: str | Sequence[s
     """Equi-join ``facts`` with ``side``, whatever the size of ``side`` and the skew of ``facts``.
 
     A side measured below ``spark.quintet.broadcastBytes`` is broadcast, so the facts are not shuffled. A larger one is
-    joined by shuffle, with the facts' hot keys salted.
+    joined by shuffle, with the facts' hot keys salted. A semi join with a handful of keys becomes a filter, which
+    reaches the scan and lets it skip partitions and row groups.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join is inner, left, left_semi or left_anti, not {how}.")
     keys = [on] if isinstance(on, str) else list(on)
     side = side if isinstance(side, Lookup) else Lookup.of(side)
-    if side.is_small:
-        return facts.join(F.broadcast(side.rows), keys, how)
-    return salted_join(facts, side.rows, keys, how)
+    if not side.is_small:
+        return salted_join(facts, side.rows, keys, how)
+    if how == "left_semi" and len(keys) == 1 and side.n_rows <= MOST_FILTER_KEYS:
+        return facts.where(F.col(keys[0]).isin([key for (key,) in side.rows.select(keys).collect()]))
+    return facts.join(F.broadcast(side.rows), keys, how)
 
 
 def salted_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

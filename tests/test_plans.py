@@ -40,6 +40,10 @@ def test_scans_read_only_the_columns_they_need(plan_of):
     ]
 
 
+def test_the_chosen_neighbours_are_pushed_into_the_ratings_scan(plan_of):
+    assert re.search(r"PushedFilters: .*In\(user_id", plan_of("recommend_films"))
+
+
 def test_a_payload_is_parsed_once_however_many_filters_follow(plan_of):
     assert plan_of("sentiment_by_area").count("from_json(") == 1
 
