@@ -39,9 +39,13 @@ class Lookup:
         return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT))
 
     def reduced_to(self, rows: DataFrame) -> "Lookup":
-        """A filter, projection or aggregate of these rows, which the same measurement bounds."""
+        """A filter or projection of these rows, which the same measurement bounds."""
         return replace(self, rows=rows)
 
+    def summarised_as(self, rows: DataFrame) -> "Lookup":
+        """An aggregate of these rows. It is small if they are, and may be small even if they are not."""
+        return self.reduced_to(rows) if self.is_small else Lookup.of(rows)
+
 
 def _variable_bytes(column: StructField) -> Column | int:
     kind = column.dataType

@@ -80,7 +80,7 @@ def incidence_matrix(usage: DataFrame, top: int = 20, match_substrings: bool = F
         needles = popular.rows.select(F.col("level").alias("needle_level"), F.col("name").alias("needle"))
         contained = contains_join(usage, "name", needles, "needle").where(F.col("level") == F.col("needle_level"))
         usage = usage.union(contained.select("file_path", "level", "needle"))
-    widths = popular.reduced_to(popular.rows.groupBy("level").agg(F.max("place").alias("width")))
+    widths = popular.summarised_as(popular.rows.groupBy("level").agg(F.max("place").alias("width")))
     cells = F.transform(F.sequence(F.lit(1), "width"), lambda place: F.array_contains("places", place).cast("int"))
     matrix = join_lookup(_places_per_notebook(usage, popular), widths, "level", "left").select(
         "level", "file_path", F.concat_ws("", cells.cast("array<string>")).alias("flags")

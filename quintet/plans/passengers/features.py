@@ -18,7 +18,7 @@ from quintet.operators.scaling import Ranges
 from quintet.plans.deliveries.loads import PASSENGER_HEADER_NAMES
 from quintet.sources.csv_files import read_csv_by_name
 from quintet.sources.tables import SCHEMAS
-from quintet.workspace import materialize, spread
+from quintet.workspace import materialize
 
 # The preparation's constants: the shift under the fare's logarithm, the cap on parents and children, the length of
 # cabin and ticket codes, the stand-ins for an unknown port and cabin, and the columns that say most about an age.
@@ -151,9 +151,14 @@ def split_and_scale(passengers: DataFrame) -> ScaledSplit:
 
 
 def scale_prepared(prepared: DataFrame) -> ScaledSplit:
-    """``split_and_scale`` of prepared passengers whose ``ticket_ratio`` has learned from the training rows only."""
+    """``split_and_scale`` of prepared passengers whose ``ticket_ratio`` has learned from the training rows only.
+
+    The rows are laid out by id. Tree ensembles sample by position, and would otherwise depend on the stored order.
+    """
+    n_partitions = max(prepared.rdd.getNumPartitions(), prepared.sparkSession.sparkContext.defaultParallelism)
+    labelled = prepared.where(F.isnotnull("survived")).repartition(n_partitions, "passenger_id")
     encoding = Encoding.fit(prepared, NUMERIC, CATEGORICAL)
-    rows = spread(prepared.where(F.isnotnull("survived"))).select(
+    rows = labelled.sortWithinPartitions("passenger_id").select(
         "passenger_id",
         is_holdout().alias("is_holdout"),
         F.col("survived").alias("label"),

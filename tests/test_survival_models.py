@@ -12,6 +12,7 @@ from quintet.operators.encoding import MOST_LEVELS, Encoding
 from quintet.operators.linear import moments
 from quintet.plans.passengers import queries
 from quintet.plans.passengers.features import is_holdout, prepare_passengers, split_and_scale
+from quintet.plans.passengers.models import random_forest
 from quintet.plans.passengers.sql import CHI_SQUARE_SCORES_SQL, PASSENGER_FEATURE_MATRIX_SQL
 from quintet.plans.passengers.tuning import ALPHAS
 from quintet.sources.store import Table
@@ -79,6 +80,10 @@ def dense(data_dir) -> Dense:
     return Dense(data_dir)
 
 
+def with_holdout_flipped(passengers):
+    return passengers.withColumn("survived", F.abs(F.col("survived") - is_holdout().cast("int")))
+
+
 def by_passenger(result) -> pd.DataFrame:
     return result.toPandas().set_index("passenger_id").sort_index()
 
@@ -167,10 +172,17 @@ def test_a_planted_rule_is_learned_among_odd_rows(spark, tmp_path, query):
 
 def test_holdout_labels_reach_no_feature(spark, odd_dir):
     passengers = load(spark, odd_dir, "passengers")
-    flipped = passengers.withColumn("survived", F.abs(F.col("survived") - is_holdout().cast("int")))
+    flipped = with_holdout_flipped(passengers)
     assert_rows(split_and_scale(flipped).cells(), rows_of(split_and_scale(passengers).cells()))
 
 
+def test_a_forest_depends_neither_on_holdout_labels_nor_on_row_order(spark, data_dir):
+    passengers = load(spark, data_dir, "passengers")
+    flipped = with_holdout_flipped(passengers).repartition(3)
+    expected, actual = (random_forest(split_and_scale(rows)).drop("survived") for rows in (passengers, flipped))
+    assert_rows(actual, rows_of(expected))
+
+
 def test_feature_count_sweep(spark, data_dir, dense):
     expected = [(k, float(auc), k == dense.k) for k, auc in enumerate(dense.sweep, 1)]
     assert_rows(queries.feature_count_sweep(spark, data_dir), expected, 1e-7)
