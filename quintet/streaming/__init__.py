@@ -2,5 +2,5 @@
 
 A job takes any streaming DataFrame and an ``out_dir``, which holds its checkpoint and its result tables. Calling it
 again with the same folder resumes it without losing or doubling anything. With ``run_seconds`` it listens for that
-long; without, it works off what has arrived and stops.
+long, or with ``math.inf`` for good; without, it works off what has arrived and stops.
 """

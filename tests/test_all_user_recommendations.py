@@ -84,6 +84,13 @@ def test_a_search_in_many_stretches_and_tiles_is_exact(table, skewed, monkeypatc
     assert_rows(films.select(columns), expected_suggestions(found, skewed, k=4))
 
 
+def test_a_search_that_stops_early_keeps_its_promise(table, skewed, monkeypatch):
+    monkeypatch.setattr(neighbours, "FIRST_STRETCH", 128)
+    ratings = table(list(skewed.itertuples(index=False)), MATRIX)
+    found = neighbours.nearest_neighbours(ratings, k=5, settled_share=0.8).toPandas()
+    assert share_of_true_neighbours(found, skewed, skewed.user_id.unique(), k=5) >= 0.8
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
 def test_stored_neighbours_and_recommendations(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)
