@@ -3,45 +3,45 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.operators.joins import Lookup, join_lookup
-from quintet.workspace import materialize, materialize_as_table
+from quintet.workspace import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` of the undirected edges ``(a, b)``; its name is one of its nodes.
 
-    In each step every node joins whichever of its neighbours, or itself, comes first in a fresh random order, and the
-    graph is contracted accordingly. That removes a constant share of the nodes, so even a long chain takes only
-    logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each step every node joins whichever of its neighbours, or itself, comes first, and the graph is contracted
+    accordingly. Every other step takes a fresh random order. That removes a constant share of the nodes, so even a long
+    chain takes only logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    2020). The steps between take the nodes' own order, which settles at once all links to a group's smallest member.
+
+    A hub's links are aggregated before they are shuffled, and its joins are of the kind that adaptive execution splits.
     """
-    links = materialize(edges.select("a", "b"))
+    links = materialize_as_table(edges.select("a", "b"))
     steps = []
     while not links.isEmpty():
-        leaders = Lookup.of(_leaders(links, seed=len(steps)))
-        steps.append(leaders)
-        links = materialize_as_table(_contracted(links, leaders))
+        steps.append(materialize_as_table(_leaders(links, step=len(steps))))
+        links = materialize_as_table(_contracted(links, steps[-1]))
 
-    components = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    components = (steps.pop() if steps else links).toDF("node", "component")
     for leaders in reversed(steps):
-        further = leaders.reduced_to(components.withColumnRenamed("node", "leader"))
-        components = join_lookup(leaders.rows, further, "leader", "left").select(
+        components = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, step: int) -> DataFrame:
     def turn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("turn"), F.col(node).alias("node"))
+        place = F.xxhash64(F.lit(step), node) if step % 2 else F.lit(0)
+        return F.struct(place.alias("turn"), F.col(node).alias("node"))
 
     first = F.least(turn("a"), turn("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
 
 
-def _contracted(links: DataFrame, leaders: Lookup) -> DataFrame:
+def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        links = join_lookup(links.withColumnRenamed(end, "node"), leaders, "node")
-        links = links.drop("node").withColumnRenamed("leader", end)
+        links = links.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
     between = links.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -5,9 +5,11 @@ import re
 import shutil
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -18,6 +20,9 @@ MOST_CONCURRENT_STEPS = 8
 
 Result = TypeVar("Result")
 
+_settings_lock = threading.Lock()
+_settings_in_force: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
@@ -77,6 +82,25 @@ def concurrently(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
         return [future.result() for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting for the length of a block. Where blocks overlap, the last to end restores the old value."""
+    with _settings_lock:
+        earlier = _settings_in_force.setdefault((spark, name), [])
+        earlier.append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if (previous := earlier.pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, previous)
+            if not earlier:
+                del _settings_in_force[spark, name]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
