@@ -29,7 +29,11 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Store ``rows`` and measure them."""
-        stored = materialize(rows)
+        return cls.measured(materialize(rows))
+
+    @classmethod
+    def measured(cls, stored: DataFrame) -> "Lookup":
+        """Measure rows that are stored already."""
         row_bytes = sum(map(_variable_bytes, stored.schema), F.lit(16 + 8 * len(stored.columns)))
         return cls(stored, *stored.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).collect()[0])
 
