@@ -2,10 +2,12 @@
 
 import uuid
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quintet.operators.joins import Lookup
 from quintet.workspace import materialize_as_table, setting
 
 SCHEMAS = {
@@ -15,6 +17,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RARE_SPACES = "\t\v\f\r"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,6 +63,12 @@ def attach(wide: DataFrame, narrow: DataFrame, on: str | list[str] = "doc_id", h
     return wide.join(narrow.hint("shuffle_hash"), on, how)
 
 
+def as_lookup(narrow: DataFrame) -> DataFrame:
+    """Store and measure the narrow side of a join. It is broadcast if small enough, and else joined as by ``attach``."""
+    side = Lookup.measured(store(narrow))
+    return side.rows.hint("broadcast" if side.is_small else "shuffle_hash")
+
+
 def bounded_sample(rows: DataFrame, column: str, most_rows: int) -> DataFrame:
     """At most ``most_rows`` distinct values of ``column``, chosen by their hashes and so alike in every run."""
     lottery = F.xxhash64(column)
@@ -75,11 +84,12 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
-def with_plain_spaces(text: Column, white_space: str = "\t\n\v\f\r") -> Column:
-    """``text`` with a space for each character of ``white_space``."""
-    return reduce(lambda plain, character: F.replace(plain, F.lit(character), F.lit(" ")), white_space, text)
+def with_plain_spaces(text: Column) -> Column:
+    """``text`` with no other ASCII white space than spaces and line feeds. Most texts need only be searched for it."""
+    has_rare_spaces = reduce(or_, map(text.contains, RARE_SPACES))
+    return F.when(has_rare_spaces, F.regexp_replace(text, f"[{RARE_SPACES}]", " ")).otherwise(text)
 
 
-def split_at_spaces(text: Column) -> Column:
-    """The runs of characters between spaces. Splitting at one character is much cheaper than at a pattern."""
-    return F.array_remove(F.split(text, " "), "")
+def words_of(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting at one character is much cheaper than at a pattern."""
+    return F.array_remove(F.split(F.replace(with_plain_spaces(text), F.lit("\n"), F.lit(" ")), " "), "")

@@ -9,35 +9,14 @@ unstructured text", 2016). Such pairs are about twice as many as the plain prefi
 chance.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.arrays import let
 
-COUNTERS = 1 << 16
-TOKEN_BITS = 55
-LEVELS_PER_DOUBLING = 4
 PLACE_BITS = 32
 
 
-def frequency_levels(lines: DataFrame) -> Column:
-    """A constant array with the logarithm of how many lines hold the tokens of each of ``COUNTERS`` hash buckets.
-
-    All lines are counted. Tokens that share a counter are merely ordered less sharply; any order is correct.
-    """
-    counts = dict(lines.select(F.explode("tokens").alias("token")).groupBy(_counter(F.col("token"))).count().collect())
-    levels = (int(LEVELS_PER_DOUBLING * math.log2(counts.get(counter, 1))) for counter in range(COUNTERS))
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
-
-
-def by_rarity(tokens: Column, levels: Column) -> Column:
-    """The tokens, rarest first, each with its frequency level in the bits above it."""
-    ranked = F.transform(tokens, lambda token: F.shiftleft(F.get(levels, _counter(token)), TOKEN_BITS) + token)
-    return F.sort_array(ranked)
-
-
 def longest_prefix(ordered: Column, percent: int) -> Column:
     """As many of the rarest tokens as ``signatures`` needs."""
     size = F.size(ordered).cast("bigint")
@@ -85,10 +64,6 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _counter(token: Column) -> Column:
-    return F.shiftright(token, TOKEN_BITS - (COUNTERS - 1).bit_length()).cast("int")
-
-
 def _slack(size: Column, percent: int) -> Column:
     return F.floor(size * (100 - percent) / 100)
 

@@ -4,16 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.arrays import let
-from quintet.llm.corpus import (
-    attach,
-    identified_texts,
-    one_row_per_id,
-    scratch_name,
-    split_at_spaces,
-    store,
-    with_plain_spaces,
-)
-from quintet.llm.lines.prefixes import TOKEN_BITS
+from quintet.llm.corpus import as_lookup, identified_texts, one_row_per_id, scratch_name
 from quintet.llm.lines.similarity_join import later_matches
 
 
@@ -21,7 +12,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, block_lines: int =
     """Cut from ``text`` each line whose words have a Jaccard similarity of ``percent`` with an earlier line's.
 
     Lines end at line feeds and are ordered by ``doc_id`` and then by place, so one may match a line of its own
-    document. Words are the runs between ASCII white space, compared as they are by 55-bit hashes. Lines are judged on
+    document. Words are the runs between ASCII white space, compared as they are by 64-bit hashes. Lines are judged on
     the input: one that is cut still counts against later ones. Adds ``n_removed`` and the numbers, from 0, of the
     ``removed_lines``.
 
@@ -30,8 +21,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, block_lines: int =
     An empty table gives an empty one.
     """
     docs, cuts = one_row_per_id(docs), scratch_name()
-    repeated = later_matches(store(_token_sets(identified_texts(docs))), percent, block_lines)
-    per_doc = store(repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias(cuts)))
+    repeated = later_matches(identified_texts(docs), percent, block_lines)
+    per_doc = as_lookup(repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias(cuts)))
 
     def without_cuts(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cuts)
@@ -43,14 +34,4 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, block_lines: int =
         "n_removed": F.size(removed).cast("bigint"),
         "removed_lines": removed,
     }
-    return attach(docs, per_doc, how="left").withColumns(findings).drop(cuts)
-
-
-def _token_sets(texts: DataFrame) -> DataFrame:
-    lines = F.split(with_plain_spaces(F.col("text"), "\t\v\f\r"), "\n")
-    hashes = F.transform(split_at_spaces(F.col("line")), lambda w: F.shiftrightunsigned(F.xxhash64(w), 64 - TOKEN_BITS))
-    return (
-        texts.select("doc_id", F.posexplode(lines).alias("line_no", "line"))
-        .where(F.ltrim("line") != "")
-        .select("doc_id", "line_no", F.array_distinct(hashes).alias("tokens"))
-    )
+    return docs.join(per_doc, "doc_id", "left").withColumns(findings).drop(cuts)

@@ -8,25 +8,24 @@ which settles almost all of a large group of variants, and only those still unma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.llm.corpus import attach, store
-from quintet.llm.lines.prefixes import by_rarity, frequency_levels, longest_prefix, signatures
+from quintet.functions.arrays import let
+from quintet.llm.corpus import as_lookup, attach, store
+from quintet.llm.lines.prefixes import longest_prefix, signatures
+from quintet.llm.lines.tokens import by_rarity, frequency_levels, lines_of, tokens_of
 
 LINE = ["doc_id", "line_no"]
 BITMAPS = [f"bitmap_{n}" for n in range(4)]
 
 
-def later_matches(lines: DataFrame, percent: int, block_lines: int) -> DataFrame:
-    """The ``(doc_id, line_no)`` whose ``tokens`` have a Jaccard similarity of ``percent`` with those of a lesser one.
-
-    ``lines`` is a stored table, whose tokens are distinct within a line and below 2^``TOKEN_BITS``.
-    """
+def later_matches(texts: DataFrame, percent: int, block_lines: int) -> DataFrame:
+    """The ``(doc_id, line_no)`` whose tokens have a Jaccard similarity of ``percent`` with those of a lesser one."""
     if not 50 < percent <= 100:
         raise ValueError(f"The similarity must be above 50 and at most 100 percent, not {percent}.")
-    sets = store(_distinct_sets(lines, percent))
-    copies = attach(lines.select(LINE), sets.select(LINE), LINE, "left_anti")
+    profiles = store(_profiles(texts, percent))
+    copies = store(_copies(profiles))
+    members = store(_bucket_members(signatures(profiles.join(as_lookup(copies), LINE, "left_anti"), percent)))
+    tokens = store(_with_bitmaps(_fetch_tokens(texts, members)))
 
-    members = store(_bucket_members(signatures(sets, percent)))
-    tokens = store(_with_bitmaps(attach(lines, members.select(LINE).distinct(), LINE, "left_semi")))
     n_blocks = F.ceil(F.col("n_lines") / block_lines)
     members = members.withColumn("block", F.pmod(F.xxhash64("bucket", *LINE), n_blocks))
     nearby = store(_matched(members, members, tokens, percent))
@@ -37,23 +36,46 @@ def later_matches(lines: DataFrame, percent: int, block_lines: int) -> DataFrame
     return copies.union(nearby).union(_matched(unmatched, crowded, tokens, percent))
 
 
-def _distinct_sets(lines: DataFrame, percent: int) -> DataFrame:
-    ordered = lines.select(*LINE, by_rarity(F.col("tokens"), frequency_levels(lines)).alias("ordered"))
-    identity = [F.xxhash64("ordered").alias("digest"), F.hash("ordered").alias("second_digest")]
-    profile = [F.size("ordered").alias("size"), longest_prefix(F.col("ordered"), percent).alias("prefix")]
+def _profiles(texts: DataFrame, percent: int) -> DataFrame:
+    """For each line with a word, the size and prefix of its token set, and a 96-bit digest of the whole set."""
+    ordered = by_rarity(tokens_of(F.col("line")), frequency_levels(texts))
     return (
-        ordered.select(*LINE, *identity, *profile)
-        .groupBy("digest", "second_digest", "size", "prefix")
-        .agg(F.min(F.struct(*LINE)).alias("earliest"))
-        .select("earliest.*", "size", "prefix")
+        texts.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
+        .where(F.ltrim("line") != "")
+        .select(*LINE, ordered.alias("ordered"))
+        .select(
+            *LINE,
+            F.xxhash64("ordered").alias("digest"),
+            F.hash("ordered").alias("more_digest"),
+            F.size("ordered").alias("size"),
+            longest_prefix(F.col("ordered"), percent).alias("prefix"),
+        )
     )
 
 
+def _copies(profiles: DataFrame) -> DataFrame:
+    """The lines whose very set of tokens an earlier line has."""
+    digest = ["digest", "more_digest"]
+    sets = profiles.groupBy(digest).agg(F.min(F.struct(*LINE)).alias("earliest"), F.count("*").alias("n"))
+    repeated = attach(profiles, store(sets.where(F.col("n") > 1)), digest)
+    return repeated.where(F.struct(*LINE) != F.col("earliest")).select(LINE)
+
+
+def _fetch_tokens(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The tokens of some lines. Reading them again from the texts takes much less disk than keeping those of all."""
+
+    def chosen(all_lines: Column) -> Column:
+        return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), tokens_of(F.get(all_lines, n)).alias("tokens")))
+
+    wanted = as_lookup(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
+    return texts.join(wanted, "doc_id").select("doc_id", F.inline(let(lines_of(F.col("text")), chosen)))
+
+
 def _bucket_members(entries: DataFrame) -> DataFrame:
     """The lines of each signature that several have. Signatures with the very same lines make one bucket."""
     who = F.bit_xor(F.xxhash64(*LINE))
     shared = entries.groupBy("signature").agg(F.count("*").alias("n_lines"), who.alias("bucket"))
-    members = attach(entries, store(shared.where(F.col("n_lines") > 1)), "signature")
+    members = entries.join(as_lookup(shared.where(F.col("n_lines") > 1)), "signature")
     return members.groupBy("bucket", "n_lines", *LINE).agg(F.max("reach").alias("reach"))
 
 

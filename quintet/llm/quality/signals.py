@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.arrays import let
-from quintet.llm.corpus import scratch_name, split_at_spaces, with_plain_spaces
+from quintet.llm.corpus import scratch_name, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_non_letters")
 LEAST_WORDS = 50
@@ -34,7 +34,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     """
     text, words, lines = F.coalesce("text", F.lit("")), scratch_name(), scratch_name()
     parts = {
-        words: split_at_spaces(with_plain_spaces(text)),
+        words: words_of(text),
         lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
     }
     counts = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quintet.llm.bpe.codec import Codec
 from quintet.llm.bpe.tokenize import encode_and_decode
-from quintet.llm.corpus import load, split_at_spaces, store, with_plain_spaces
+from quintet.llm.corpus import load, store, words_of
 from quintet.llm.decontamination.leaks import mark_leaks, split_items
 from quintet.llm.extraction.extract import extract_main_text, fit_extractor, restaged_pages
 from quintet.llm.language.identify import identify_languages, is_held_out
@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat a passage of an earlier document, and a digest of the others."""
     cut = remove_repeated_spans(spread(load(spark, data_dir, "documents")))
-    kept_words = F.concat_ws(" ", split_at_spaces(with_plain_spaces(F.col("kept_text"))))
+    kept_words = F.concat_ws(" ", words_of(F.col("kept_text")))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
