@@ -1,10 +1,11 @@
 """Finding the groups of near duplicates in a corpus.
 
 1. One scan reduces each text to a few hundred bytes. Documents with equal shingle sets collapse into one.
-2. Documents that agree in a MinHash band share a bucket. A large bucket is dealt into blocks of bounded size.
+2. Documents that agree in a MinHash band share a bucket. A crowded bucket is dealt into blocks of bounded size.
 3. Within each block, odd sketches screen the pairs and full shingle sets confirm them. Each band deals differently, so
-   this alone connects almost all of a large group of copies, at a cost linear in its size.
-4. What is still apart from the main component of a large bucket then meets all its blocks, so no pair goes untried.
+   a few bands connect almost all of a large group of copies, at a cost linear in its size.
+4. Crowded buckets with the same main component become one arena. Whatever is still apart from that component meets all
+   blocks of the arena, so no pair goes untried.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -17,8 +18,10 @@ from quintet.llm.neardup import tiles
 from quintet.llm.neardup.sketches import BUCKET_HASH_BITS, SUMMARY, Resemblance
 from quintet.llm.tasks import annotate, by_column, gathered, groups, map_batches
 from quintet.operators.graph import connected_components
+from quintet.operators.ranking import top_k
 
 SHINGLES_PER_SEAT = 2048
+CROWDED_SEATS = 2
 SLICE_BYTES = 1 << 19
 
 
@@ -55,10 +58,10 @@ def _groups(docs: DataFrame, resemblance: Resemblance, block_seats: int) -> Data
     members = store(_bucket_members(sets))
     within_blocks = components_of(_own_blocks(members, block_seats))
     crowded = _with_component(members.where(F.col("bucket_seats") > block_seats), "doc_id", within_blocks)
-    crossings = store(_other_blocks(crowded, block_seats))
+    arenas = store(_arenas(crowded))
     labelled = _with_component(sets.select("digest", "doc_id"), "doc_id", within_blocks)
-    if not crossings.isEmpty():
-        labelled = _with_component(labelled, "component", components_of(crossings))
+    if not arenas.isEmpty():
+        labelled = _with_component(labelled, "component", components_of(_other_blocks(arenas, block_seats)))
 
     names = store(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     named = labelled.join(names, "component").select("digest", "component_id")
@@ -83,23 +86,37 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 
 
 def _own_blocks(members: DataFrame, block_seats: int) -> DataFrame:
-    """Seats every member in its own block, where all meet all."""
+    """Seats members in their own blocks, where all meet all. Of crowded buckets a few will do, as the arenas follow."""
+    is_crowded = F.col("bucket_seats") > block_seats
+    few = top_k(members.where(is_crowded), CROWDED_SEATS, ["bucket"], by=["doc_id"]).drop("place")
+    band = F.when(is_crowded, 0).otherwise(F.shiftright("bucket", BUCKET_HASH_BITS))
+    seated = members.where(~is_crowded).union(few).withColumns({"component": F.col("doc_id"), "band": band})
     block = _block(F.ceil(F.col("bucket_seats") / block_seats))
-    return _seated(members.withColumn("component", F.col("doc_id")), block, block, asks=True, answers=True)
+    return _seated(seated, block, block, asks=True, answers=True)
 
 
-def _other_blocks(crowded: DataFrame, block_seats: int) -> DataFrame:
-    """Seats each block of outsiders, the members beyond a bucket's largest component, with each block of members."""
-    outsiders = store(
+def _arenas(crowded: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, once each under the ``bucket`` of their main one."""
+    mains = (
         crowded.groupBy("bucket", "component")
-        .agg(F.sum("seats").alias("seats"))
+        .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("seats", "component"))["component"].alias("main"), (F.sum("seats") - F.max("seats")).alias("n"))
-        .where(F.col("n") > 0)
+        .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n_components"))
+        .where(F.col("n_components") > 1)
     )
-    n_rows, n_columns = F.ceil(F.col("n") / block_seats), F.ceil(F.col("bucket_seats") / block_seats)
-    members = crowded.join(outsiders, "bucket")
-    asking = members.where(F.col("component") != F.col("main")).withColumn("column", _every_block(n_columns))
+    members = crowded.join(mains, "bucket")
+    return members.select(F.col("main").alias("bucket"), F.lit(0).alias("band"), "doc_id", "seats", "component").distinct()
+
+
+def _other_blocks(arenas: DataFrame, block_seats: int) -> DataFrame:
+    """Seats each block of an arena's outsiders, those beyond its main component, with each block of all its members."""
+    is_outsider = F.col("component") != F.col("bucket")
+    grids = arenas.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(is_outsider, F.col("seats"))) / block_seats).alias("n_rows"),
+        F.ceil(F.sum("seats") / block_seats).alias("n_columns"),
+    )
+    members, n_rows, n_columns = arenas.join(store(grids), "bucket"), F.col("n_rows"), F.col("n_columns")
+    asking = members.where(is_outsider).withColumn("column", _every_block(n_columns))
     answering = members.withColumn("row", _every_block(n_rows))
     return _seated(asking, _block(n_rows), F.col("column"), asks=True, answers=False).union(
         _seated(answering, F.col("row"), _block(n_columns), asks=False, answers=True)
@@ -115,14 +132,8 @@ def _every_block(n_blocks: Column) -> Column:
 
 
 def _seated(members: DataFrame, row: Column, column: Column, asks: bool, answers: bool) -> DataFrame:
-    return members.select(
-        F.concat_ws(":", F.hex("bucket"), row, column).alias("tile"),
-        F.shiftright("bucket", BUCKET_HASH_BITS).alias("band"),
-        "doc_id",
-        "component",
-        F.lit(asks).alias("asks"),
-        F.lit(answers).alias("answers"),
-    )
+    tile = F.concat_ws(":", F.hex("bucket"), row, column).alias("tile")
+    return members.select(tile, "band", "doc_id", "component", F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
 
 
 def _links(seated: DataFrame, sets: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
