@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ RATINGS_PER_BLOCK = 5_000_000
 
 @dataclass(frozen=True)
 class Side:
-    """The users or the films: each one's offset and its range of slots, and the factors fitted for each slot.
+    """The users or the films: each one's offset and its range of slots.
 
     Slots are the dense 32-bit ids that ALS needs. ALS also solves all ratings of one id in one task, so a user or film
-    with very many ratings deals them out over several slots, each of which has ample data for factors of its own.
+    with very many ratings deals them out over several slots, whose factors are averaged into one vector afterwards.
+    Each one deals in its own way, so that all slots are tied together and learn in the same coordinates.
     """
 
     key: str
@@ -28,11 +31,18 @@ class Side:
 
     def attach(self, ratings: DataFrame) -> DataFrame:
         """Add ``<key>_offset`` and ``<key>_slot``, which are null for a stranger."""
-        slot = (F.col("first_slot") + F.pmod(F.xxhash64(self.other_key), "n_slots")).cast("int")
+        slot = (F.col("first_slot") + F.pmod(F.xxhash64(self.key, self.other_key), "n_slots")).cast("int")
         return join_lookup(ratings, self.members, self.key, "left").select(
             *ratings.columns, F.col("offset").alias(f"{self.key}_offset"), slot.alias(f"{self.key}_slot")
         )
 
+    def merged(self, slot_factors: DataFrame) -> DataFrame:
+        """One row of ``factors`` per user or film: the mean of those of its slots."""
+        slots = F.sequence("first_slot", F.col("first_slot") + F.col("n_slots") - 1).cast("array<int>")
+        owned = self.members.rows.select(self.key, F.explode(slots).alias("id")).join(slot_factors, "id")
+        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("features"))))
+        return owned.groupBy(self.key).agg(mean.alias("factors"))
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -49,8 +59,8 @@ class FactorModel:
         rows = self.users.attach(self.films.attach(pairs))
         estimate = self.mean + F.zeroifnull("movie_id_offset") + F.zeroifnull("user_id_offset")
         if self.film_factors is not None:
-            rows = join_lookup(rows, self.film_factors.toDF("movie_id_slot", "traits"), "movie_id_slot", "left")
-            rows = join_lookup(rows, self.user_factors.toDF("user_id_slot", "tastes"), "user_id_slot", "left")
+            rows = join_lookup(rows, self.film_factors.toDF("movie_id", "traits"), "movie_id", "left")
+            rows = join_lookup(rows, self.user_factors.toDF("user_id", "tastes"), "user_id", "left")
             products = F.zip_with("traits", "tastes", lambda trait, taste: trait * taste)
             estimate += F.zeroifnull(F.aggregate(products, F.lit(0.0), lambda total, product: total + product))
         predicted = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
@@ -85,7 +95,7 @@ def fit_factor_model(
     )
     n_blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, n_ratings // RATINGS_PER_BLOCK)
     model = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed).setNumBlocks(n_blocks).fit(residuals)
-    return FactorModel(mean, films, users, model.itemFactors, model.userFactors)
+    return FactorModel(mean, films, users, films.merged(model.itemFactors), users.merged(model.userFactors))
 
 
 def _fit_side(ratings: DataFrame, key: str, other_key: str, residual: Column, ratings_per_slot: int) -> Side:

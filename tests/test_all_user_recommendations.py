@@ -56,15 +56,12 @@ def expected_suggestions(found: pd.DataFrame, ratings: pd.DataFrame, k: int = 10
 
 @pytest.fixture(scope="module")
 def skewed() -> pd.DataFrame:
-    """Everybody rated film 0, user 0 rated everything, and user -1 shares nothing.
-
-    No rating is twice another, so every shared film brings two users nearer.
-    """
+    """Everybody rated film 0, user 0 rated everything, and user -1 shares nothing."""
     random = np.random.default_rng(3)
     rows = {(user, film) for user in range(1, 300) for film in [0, *random.zipf(1.3, random.integers(0, 12)) % 150]}
     rows |= {(0, film) for film in range(150)} | {(-1, 999)}
     return pd.DataFrame(
-        [(int(user), int(film), random.integers(6, 11) / 2) for user, film in sorted(rows)],
+        [(int(user), int(film), random.integers(1, 11) / 2) for user, film in sorted(rows)],
         columns=["user_id", "movie_id", "rating"],
     )
 
@@ -72,7 +69,10 @@ def skewed() -> pd.DataFrame:
 def test_a_search_in_many_stretches_and_tiles_is_exact(table, skewed, monkeypatch):
     monkeypatch.setattr(neighbours, "FIRST_STRETCH", 16)
     monkeypatch.setattr(neighbours, "TILE_USERS", 50)
-    monkeypatch.setattr(neighbour_tiles, "DENSE_FILMS", 3)
+    monkeypatch.setattr(neighbours, "SEATS_PER_BUNDLE", 300)
+    monkeypatch.setattr(neighbours, "FILMS_PER_SHELF", 40)
+    for name, value in {"DENSE_SHARE": 0.05, "FILMS_PER_PRODUCT": 2, "PAIRS_AT_ONCE": 50}.items():
+        monkeypatch.setattr(neighbour_tiles, name, value)
     ratings = table(list(skewed.itertuples(index=False)), MATRIX)
     found = neighbours.nearest_neighbours(ratings, k=5).toPandas()
     assert share_of_true_neighbours(found, skewed, skewed.user_id.unique(), k=5) == 1
@@ -84,11 +84,25 @@ def test_a_search_in_many_stretches_and_tiles_is_exact(table, skewed, monkeypatc
     assert_rows(films.select(columns), expected_suggestions(found, skewed, k=4))
 
 
-def test_a_search_that_stops_early_keeps_its_promise(table, skewed, monkeypatch):
-    monkeypatch.setattr(neighbours, "FIRST_STRETCH", 128)
-    ratings = table(list(skewed.itertuples(index=False)), MATRIX)
-    found = neighbours.nearest_neighbours(ratings, k=5, settled_share=0.8).toPandas()
-    assert share_of_true_neighbours(found, skewed, skewed.user_id.unique(), k=5) >= 0.8
+def heavy_raters() -> np.ndarray:
+    """Forty users agree on a thousand films, and differ only in the less popular ones after them."""
+    stars = np.full((40, 1100), 4.0)
+    stars[::2, 1050:1099] = stars[1::2, 1000:1050] = 0
+    return stars
+
+
+def quarrellers() -> np.ndarray:
+    """Ratings so far apart that sharing a film often makes two users less alike."""
+    random = np.random.default_rng(0)
+    return (random.random((300, 40)) < 0.5) * random.choice([0.5, 1, 1.5, 5], (300, 40))
+
+
+@pytest.mark.parametrize("matrix", [heavy_raters, quarrellers])
+def test_whole_histories_and_disagreements_count(table, matrix):
+    stars = matrix()
+    ratings = table([(int(user), int(film), stars[user, film]) for user, film in np.argwhere(stars)], MATRIX)
+    found = neighbours.nearest_neighbours(ratings).toPandas()
+    assert share_of_true_neighbours(found, ratings.toPandas(), range(len(stars))) == 1
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
@@ -99,7 +113,7 @@ def test_stored_neighbours_and_recommendations(spark, request, tables, tmp_path)
     ratings = run_sql(CURRENT_RATINGS_SQL, folder).to_pandas()
     some_users = np.random.default_rng(0).permutation(np.unique(ratings.user_id))[:400]
 
-    assert share_of_true_neighbours(found, ratings, some_users) >= 0.99
+    assert share_of_true_neighbours(found, ratings, some_users) == 1
     assert_rows(films.drop("neighbour_ids"), expected_suggestions(found, ratings))
     circles = found.groupby("user_id").neighbour_id.apply(sorted)
     assert all(row.neighbour_ids == circles[row.user_id] for row in films.where("place = 1").collect())
@@ -132,4 +146,5 @@ def test_factors_learn_tastes_that_offsets_cannot_even_when_films_are_split(tabl
     model = fit_factor_model(ratings.where(~is_holdout), penalty=0.02, ratings_per_slot=40)
     predictions = model.predict(ratings.where(is_holdout)).toPandas()
     assert (predictions.rating - predictions.predicted).abs().mean() < 0.2
+    assert model.film_factors.count() == 30
     assert_rows(model.predict(table([(-1, -1, 1.0)], MATRIX)).select("predicted"), [(model.mean,)])
