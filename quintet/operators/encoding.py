@@ -4,13 +4,16 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quintet.functions.numbers import double_array
 from quintet.operators.joins import join_lookup
+from quintet.sources.tables import inline_table
 
-MOST_LEVELS = 2048
+NO_LEVEL = -1
+MOST_LISTED_LEVELS = 64
 FEWEST_PEERS = 2
 UNKNOWN_MEAN = 0.5
 
@@ -34,38 +37,72 @@ def feature_cells(
 
 @dataclass(frozen=True)
 class Encoding:
-    """The features of ``feature_cells`` as one dense array per row, for the models."""
+    """The features of ``feature_cells`` as sparse rows, for the models. A row's size does not depend on the levels.
 
-    numeric: Sequence[str]
+    ``numeric`` names the expressions that are stored as numbers, and ``levels`` each categorical column's indicators.
+    """
+
+    numeric: Mapping[str, Column]
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "Encoding":
-        """Find the levels. More than ``MOST_LEVELS`` are an error: such a column is a key rather than a category."""
-        cells = rows.select(*categorical).unpivot([], list(categorical), "column", "level").dropna()
-        found = cells.distinct().take(MOST_LEVELS + 1)
-        if len(found) > MOST_LEVELS:
-            raise ValueError(f"{', '.join(categorical)} have more than {MOST_LEVELS} levels together.")
-        levels = {column: sorted(row.level for row in found if row.column == column)[1:] for column in categorical}
-        return cls(numeric, levels)
+    def fit(
+        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], training: Column | None = None
+    ) -> "Encoding":
+        """Find the levels, of which there may be as many as a model can have weights.
+
+        An indicator that is 1 in all ``training`` rows is stored as a number, since scaling will shift its zeros.
+        """
+        marked = rows.select(*categorical, (F.lit(False) if training is None else training).alias("_trains"))
+        cells = marked.unpivot("_trains", list(categorical), "column", "level")
+        found = cells.groupBy("column", "level").agg(F.bool_or("_trains")).collect()
+        numbers, levels = {name: F.col(name) for name in numeric}, {}
+        for name in categorical:
+            trains = {level: in_training for column, level, in_training in found if column == name}
+            levels[name] = sorted(trains.keys() - {None})[1:]
+            only, *others = [level for level in trains if trains[level]] or [None]
+            if not others and only in levels[name]:
+                levels[name].remove(only)
+                numbers[f"{name}={only}"] = F.col(name) == only
+        return cls(numbers, levels)
 
     @property
     def names(self) -> list[str]:
-        """The features in the order of the array."""
+        """The features in the order of their positions."""
         return [*self.numeric, *(f"{column}={level}" for column, levels in self.levels.items() for level in levels)]
 
-    def array(self) -> Column:
-        """A row's features. Nulls and unknown levels are 0."""
-        numbers = F.array(*(F.zeroifnull(F.col(column).cast("double")) for column in self.numeric))
-        return F.concat(numbers, *(_indicators(column, levels) for column, levels in self.levels.items()))
-
-
-def _indicators(column: str, levels: Sequence[str]) -> Column:
-    """A window onto a constant row of zeros with a single 1, slid so that the 1 stands at the row's level."""
-    width = len(levels)
-    position = F.array_position(F.from_json(F.lit(json.dumps(levels)), "array<string>"), F.col(column))
-    start = (width + 2 - F.zeroifnull(position)).cast("int")
-    return F.slice(double_array([0] * width + [1] + [0] * width), start, width)
+    def encode(self, rows: DataFrame, *kept: Column | str) -> DataFrame:
+        """The ``kept`` columns, the ``numbers``, and in ``levels`` the position of each column's indicator that is 1.
+
+        A null number is 0, and a null, first or unknown level is ``NO_LEVEL``. A short list of levels is searched in
+        place, and a long one is joined.
+        """
+        positions, first = [], len(self.numeric)
+        for column, levels in self.levels.items():
+            if len(levels) <= MOST_LISTED_LEVELS:
+                listed = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+                positions.append(F.nullifzero(F.array_position(listed, F.col(column))) + (first - 1))
+            else:
+                known = inline_table(rows.sparkSession, enumerate(levels, first), f"_at_{first} int, `{column}` string")
+                rows = join_lookup(rows, known, column, "left")
+                positions.append(F.col(f"_at_{first}"))
+            first += len(levels)
+        numbers = F.array(*(F.zeroifnull(number.cast("double")) for number in self.numeric.values()))
+        places = F.array(*(F.coalesce(position, F.lit(NO_LEVEL)) for position in positions)).cast("array<int>")
+        return rows.select(*kept, numbers.cast("array<double>").alias("numbers"), places.alias("levels"))
+
+    def cells(self) -> Column:
+        """An encoded row as a struct of the ascending ``indices`` of its stored features and their ``values``."""
+        present = F.array_remove("levels", NO_LEVEL)
+        indices = F.concat(F.lit(list(range(len(self.numeric)))), present)
+        values = F.concat("numbers", F.array_repeat(F.lit(1.0), F.size(present)))
+        return F.struct(indices.alias("indices"), values.alias("values"))
+
+    def vector(self) -> Column:
+        """An encoded row as a sparse vector of Spark ML. Reading JSON is the one built-in way to make one."""
+        cells = self.cells().withField("type", F.lit(0)).withField("size", F.lit(len(self.names)))
+        written = F.to_json(F.struct(cells.alias("vector")))
+        return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def with_label_means(rows: DataFrame, key: str, label: str, learn_from: Mapping[str, Column]) -> DataFrame:

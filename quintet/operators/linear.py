@@ -1,20 +1,27 @@
 """Linear models from cross-products.
 
 All that least squares and chi-square scores need from a table is the matrix of sums of products of its columns. Spark
-computes it in one pass, per fold if wanted. Every subset of the features, every penalty and every union of folds is
-then solved from these small matrices, so a search over hundreds of models reads the data twice: to fit and to score.
+computes its non-zero cells in one pass, per fold if wanted. Every subset of the features, every penalty and every union
+of folds is then solved from these, so a search over thousands of models reads the data twice: to fit and to score.
+
+Rows are sparse, as ``Encoding`` makes them: the first features are the array ``numbers``, and ``levels`` holds for each
+categorical column the position of its indicator that is 1, or ``NO_LEVEL``. A row's cost does not grow with the number
+of features. A solve takes one dense factorisation of the features that it uses.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quintet.functions.numbers import double_array
+from quintet.operators.encoding import NO_LEVEL, Encoding
 from quintet.operators.metrics import binary_metrics
 from quintet.workspace import ship_with_tasks
 
@@ -24,6 +31,7 @@ ship_with_tasks(__name__)
 CONSTANT_BELOW, COLLINEAR_BELOW = 1e-12, 1e-10
 SMALLEST_P_VALUE = 1e-12
 SCORE_DECIMALS = 9
+SCORES_AT_ONCE = 1 << 20
 
 
 def chi_square_p_value(score: float) -> float:
@@ -34,108 +42,140 @@ def chi_square_p_value(score: float) -> float:
 
 @dataclass(frozen=True)
 class Moments:
-    """The sums of products of the columns ``(1, features..., label)`` over some rows."""
+    """The sums of products of the columns ``(1, features..., label)`` over some rows.
+
+    ``cells`` are places in the upper triangle of the flattened matrix, and the ``products`` at the same place add up.
+    """
 
+    width: int
+    cells: np.ndarray
     products: np.ndarray
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.products + other.products)
+        return Moments(self.width, np.append(self.cells, other.cells), np.append(self.products, other.products))
 
-    def select(self, features: Sequence[int]) -> "Moments":
-        """The moments of some of the features, in the given order."""
-        kept = [0, *(feature + 1 for feature in features), len(self.products) - 1]
-        return Moments(self.products[np.ix_(kept, kept)])
+    def matrix(self, features: Sequence[int] | None = None) -> np.ndarray:
+        """The dense matrix for 1, the ``features`` in the given order, by default all, and the label."""
+        kept = [0, *(feature + 1 for feature in (range(self.width) if features is None else features)), self.width + 1]
+        places, side = np.full(self.width + 2, len(kept)), len(kept) + 1
+        places[kept] = range(len(kept))
+        rows, columns = (places[index] for index in np.divmod(self.cells, self.width + 2))
+        half = np.bincount(rows * side + columns, self.products, side * side).reshape(side, side)[:-1, :-1]
+        return half + half.T - np.diag(np.diag(half))
 
     def chi_square(self) -> np.ndarray:
         """Each feature's score against a 0/1 label, its values counting as amounts; NaN where that is undefined."""
-        totals, in_positives = self.products[0, 1:-1], self.products[-1, 1:-1]
+        side = self.width + 2
+        rows, columns = np.divmod(self.cells, side)
+        totals = np.bincount(columns, self.products * (rows == 0), side)
+        in_positives = np.bincount(rows, self.products * (columns == side - 1), side)
         with np.errstate(divide="ignore", invalid="ignore"):
-            share = self.products[0, -1] / self.products[0, 0]
+            share = totals[-1] / totals[0]
             variance = totals * share * (1 - share)
-            return np.where(variance != 0, (in_positives - share * totals) ** 2 / variance, np.nan)
+            return np.where(variance != 0, (in_positives - share * totals) ** 2 / variance, np.nan)[1:-1]
 
-    def ridge(self, alpha: float, features: Sequence[int] | None = None) -> np.ndarray:
-        """The intercept and weights with the least squared error plus ``alpha`` times the squared weights.
+    def ridge(self, alphas: Sequence[float], features: Sequence[int] | None = None) -> np.ndarray:
+        """For each penalty, the intercept and weights with the least squared error plus it times the squared weights.
 
         Features that are constant, or not among ``features``, get weight 0. Of equally good weights the smallest win.
+        One eigendecomposition serves all penalties.
         """
-        n_rows, sums = self.products[0, 0], self.products[0, 1:]
-        means = sums / max(n_rows, 1)
-        centred = self.products[1:, 1:] - np.outer(sums, means)
-        varies = np.diag(centred) > CONSTANT_BELOW * np.diag(self.products)[1:]
-        used = [f for f in (range(len(sums) - 1) if features is None else features) if varies[f]]
-
-        scatter = centred[np.ix_(used, used)]
+        used, means, scatter, pull = self._centred(range(self.width) if features is None else features)
         lengths = np.sqrt(np.diag(scatter))
         n_collinear = (np.linalg.eigvalsh(scatter / np.outer(lengths, lengths)) < COLLINEAR_BELOW).sum()
         values, vectors = (part[..., n_collinear:] for part in np.linalg.eigh(scatter))
-        weights = np.zeros(len(sums) - 1)
-        weights[used] = vectors @ (vectors.T @ centred[used, -1] / (values + alpha))
-        return np.append(means[-1] - weights @ means[:-1], weights)
+        return self._models(used, means, (pull @ vectors / np.add.outer(alphas, values)) @ vectors.T)
+
+    def nested_ridges(self, alpha: float, order: Sequence[int]) -> np.ndarray:
+        """``ridge`` under one positive penalty for the first feature of ``order``, the first two, and so on.
+
+        The Cholesky factor of a leading block is the leading block of the factor, so one factorisation serves all.
+        """
+        used, means, scatter, pull = self._centred(order)
+        inverse = np.tril(np.linalg.inv(np.linalg.cholesky(scatter + alpha * np.eye(len(used)))))
+        weights = np.cumsum(np.vstack([np.zeros(len(used)), (inverse @ pull)[:, None] * inverse]), axis=0)
+        return self._models(used, means, weights[np.cumsum(np.isin(order, used))])
 
     def mean_squared_error(self, model: np.ndarray) -> float:
         """The error on these rows of an intercept followed by weights."""
-        residual = np.append(model, -1)
-        return float(residual @ self.products @ residual / max(self.products[0, 0], 1))
+        residual, (rows, columns) = np.append(model, -1), np.divmod(self.cells, self.width + 2)
+        squares = residual[rows] * residual[columns] * np.where(rows == columns, 1, 2) @ self.products
+        return float(squares / max(self.products[self.cells == 0].sum(), 1))
+
+    def _centred(self, features: Sequence[int]) -> tuple[np.ndarray, ...]:
+        """The features that vary, their means and the label's, and their scatter together and with the label."""
+        products = self.matrix(features)
+        means = products[0, 1:] / max(products[0, 0], 1)
+        centred = products[1:, 1:] - np.outer(products[0, 1:], means)
+        varies = np.flatnonzero(np.diag(centred)[:-1] > CONSTANT_BELOW * np.diag(products)[1:-1])
+        used = np.array(features, int)[varies]
+        return used, means[[*varies, -1]], centred[np.ix_(varies, varies)], centred[varies, -1]
+
+    def _models(self, used: np.ndarray, means: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        models = np.zeros((len(weights), 1 + self.width))
+        models[:, 0], models[:, 1 + used] = means[-1] - weights @ means[:-1], weights
+        return models
 
 
 def moments_by_group(
-    rows: DataFrame, width: int, group: Column, n_groups: int, reweigh: Callable | None = None
+    rows: DataFrame, width: int, group: Column, n_groups: int, logistic_model: np.ndarray | None = None
 ) -> list[Moments]:
-    """The moments of each group, numbered from 0, of rows with ``width`` ``features`` and a ``label``.
+    """The moments of each group, numbered from 0, of rows with ``width`` features and a ``label``.
 
-    Each task multiplies its own rows, and Spark adds up the tasks' non-zero cells.
+    Each task multiplies its own rows, and Spark adds up the non-zero cells. Given a ``logistic_model``, the rows are
+    weighted so that the moments are the Hessian of its log loss and, in the last column, the downhill gradient.
     """
-    side = width + 2
-    cells = (
-        rows.select("features", F.col("label").cast("double"), group.cast("int").alias("group"))
-        .mapInArrow(partial(_task_products, n_groups, side, reweigh), "cell bigint, product double")
-        .groupBy("cell")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
+    summed = (
+        _grouped(rows, group)
+        .mapInArrow(partial(_task_products, width + 2, logistic_model), "group bigint, cell bigint, product double")
+        .groupBy("group", "cell")
+        .agg(F.sum("product"))
     )
-    upper = np.zeros(n_groups * side * side)
-    upper[cells["cell"].to_numpy()] = cells["product"].to_numpy()
-    return [Moments(half + np.triu(half, 1).T) for half in upper.reshape(n_groups, side, side)]
+    groups, cells, products = (column.to_numpy() for column in summed.toArrow().columns)
+    return [Moments(width, cells[groups == number], products[groups == number]) for number in range(n_groups)]
 
 
-def moments(rows: DataFrame, width: int, reweigh: Callable | None = None) -> Moments:
+def moments(rows: DataFrame, width: int, logistic_model: np.ndarray | None = None) -> Moments:
     """The moments of all rows."""
-    return moments_by_group(rows, width, F.lit(0), 1, reweigh)[0]
+    return moments_by_group(rows, width, F.lit(0), 1, logistic_model)[0]
 
 
-def fit_logistic(rows: DataFrame, width: int, alpha: float = 1.0, most_passes: int = 30) -> np.ndarray:
+def fit_logistic(rows: DataFrame, width: int, alpha: float = 1.0, most_passes: int = 50) -> np.ndarray:
     """The intercept and weights with the least sum of log losses plus ``alpha / 2`` times the squared weights.
 
-    Newton's method gets there in about seven passes, where gradient methods take hundreds on rare indicators.
+    Newton's method gets there in about seven passes, where gradient methods take hundreds on rare indicators. With a
+    single class there is no least loss, and the search ends when the loss is flat.
     """
     model, penalty = np.zeros(width + 1), np.append(0, np.full(width, alpha))
     for _ in range(most_passes):
-        products = moments(rows, width, partial(_newton_rows, model)).products
-        step = np.linalg.lstsq(products[:-1, :-1] + np.diag(penalty), products[:-1, -1] - penalty * model)[0]
+        products = moments(rows, width, model).matrix()
+        downhill = products[:-1, -1] - penalty * model
+        if np.abs(downhill).max() < 1e-6:
+            return model
+        step = np.linalg.solve(products[:-1, :-1] + np.diag(penalty), downhill)
         model = model + step
         if np.abs(step).max() < 1e-3:
-            break
-    return model
+            return model
+    raise RuntimeError(f"The logistic regression did not converge in {most_passes} passes.")
 
 
-def linear_score(model: np.ndarray) -> Column:
-    """An intercept plus weights times the column ``features``, as a balanced sum that Spark compiles."""
+def linear_score(model: np.ndarray, encoding: Encoding) -> Column:
+    """An intercept plus weights times the features of an encoded row, as a sum that Spark compiles."""
     intercept, *weights = model.tolist()
-    terms = [f"{intercept!r}D", *(f"features[{i}] * {weight!r}D" for i, weight in enumerate(weights) if weight)]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
-    return F.expr(terms[0])
+    numbers = [F.col("numbers")[i] * weight for i, weight in enumerate(weights[: len(encoding.numeric)]) if weight]
+    levels = [F.zeroifnull(F.get(double_array(weights), F.col("levels")[i])) for i in range(len(encoding.levels))]
+    return sum(numbers + levels, F.lit(intercept))
 
 
-def fold_areas(rows: DataFrame, fold: Column, models: np.ndarray, with_training: bool = False) -> DataFrame:
+def fold_areas(rows: DataFrame, fold: Column, models: Sequence[np.ndarray], with_training: bool = False) -> DataFrame:
     """The exact area under the ROC curve of ``models[fold][model_no]`` on its fold, where ``is_test``.
 
     ``with_training`` adds each model's area on all the other folds.
     """
-    n_models = models.shape[1]
-    scores = rows.select("features", F.col("label").cast("double"), fold.cast("int").alias("group")).mapInArrow(
-        partial(_task_scores, models, with_training), "run int, label boolean, score double"
+    n_models = len(models[0])
+    scores = _grouped(rows, fold).mapInArrow(
+        partial(_task_scores, [np.ascontiguousarray(each.T) for each in models], with_training),
+        "run int, label boolean, score double",
     )
     return binary_metrics(scores, "label", "score", ["run"]).select(
         (F.col("run") % n_models).alias("model_no"),
@@ -145,42 +185,64 @@ def fold_areas(rows: DataFrame, fold: Column, models: np.ndarray, with_training:
     )
 
 
-def _design(batch: pa.RecordBatch) -> np.ndarray:
-    features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-    return np.column_stack([np.ones(len(batch)), features, batch["label"].to_numpy()])
+def _grouped(rows: DataFrame, group: Column) -> DataFrame:
+    return rows.select("numbers", "levels", F.col("label").cast("double"), group.cast("bigint").alias("group"))
 
 
-def _task_products(
-    n_groups: int, side: int, reweigh: Callable | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    products = np.zeros((n_groups, side, side))
-    for batch in filter(len, batches):
-        design, groups = _design(batch), batch["group"].to_numpy()
-        design = reweigh(design) if reweigh else design
-        for group in np.unique(groups):
-            members = design[groups == group]
-            products[group] += members.T @ members
-    upper = np.triu(products).ravel()
-    yield pa.record_batch({"cell": np.flatnonzero(upper), "product": upper[upper != 0]})
+def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The numbers after a leading 1, the levels' places in a model or 0 for none, the labels and the groups."""
+    numbers, levels = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "levels"))
+    places = np.where(levels == NO_LEVEL, 0, levels + 1).astype(np.int64)
+    return [np.insert(numbers, 0, 1, axis=1), places, batch["label"].to_numpy(), batch["group"].to_numpy()]
+
 
+def _scores(numbers: np.ndarray, places: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """Rows by models, for models that stand in columns."""
+    of_levels = (models[place] * (place > 0)[:, None] for place in places.T)
+    return reduce(np.add, of_levels, numbers @ models[: numbers.shape[1]])
 
-def _newton_rows(model: np.ndarray, design: np.ndarray) -> np.ndarray:
-    """Rows whose cross-products are the log loss's Hessian and, in the last column, its downhill gradient."""
-    probability = 0.5 + 0.5 * np.tanh(design[:, :-1] @ model / 2)
-    root = np.sqrt(np.maximum(probability * (1 - probability), 1e-12))
-    return np.column_stack([design[:, :-1] * root[:, None], (design[:, -1] - probability) / root])
+
+def _task_products(side: int, model: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        (numbers, places, labels, groups), weights = _unpacked(batch), np.ones(len(batch))
+        if model is not None:
+            probability = 0.5 + 0.5 * np.tanh(_scores(numbers, places, model[:, None])[:, 0] / 2)
+            weights = np.maximum(probability * (1 - probability), 1e-12)
+            labels = (labels - probability) / weights
+        for group in np.unique(groups):
+            mine = groups == group
+            blocks = _product_blocks(np.column_stack([numbers[mine], labels[mine]]), places[mine], weights[mine], side)
+            cells, products = map(np.concatenate, zip(*blocks))
+            yield pa.record_batch({"group": np.full(len(cells), group), "cell": cells, "product": products})
+
+
+def _product_blocks(dense: np.ndarray, places: np.ndarray, weights: np.ndarray, side: int) -> Iterator[tuple]:
+    """The cells and sums of the numbers with each other, of each level with them and itself, and of pairs of levels."""
+    columns, weighted = np.append(np.arange(dense.shape[1] - 1), side - 1), dense * weights[:, None]
+    first, second = np.triu_indices(len(columns))
+    yield columns[first] * side + columns[second], (dense.T @ weighted)[first, second]
+    for place in places.T:
+        levels, level = np.unique(place[place > 0], return_inverse=True)
+        for column, values in zip([*columns, levels], [*weighted[place > 0].T, weights[place > 0]]):
+            yield np.minimum(levels, column) * side + np.maximum(levels, column), np.bincount(level, values)
+    for one, other in combinations(places.T, 2):
+        both = (one > 0) & (other > 0)
+        cells, cell = np.unique(one[both] * side + other[both], return_inverse=True)
+        yield cells, np.bincount(cell, weights[both])
 
 
 def _task_scores(
-    models: np.ndarray, with_training: bool, batches: Iterator[pa.RecordBatch]
+    models: Sequence[np.ndarray], with_training: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Every model's score of every row it is to be measured on. ``run`` numbers the (fold, is_test, model) triples."""
-    for batch in filter(len, batches):
-        design, folds = _design(batch), batch["group"].to_numpy()
+    n_models = models[0].shape[1]
+    step = SCORES_AT_ONCE // n_models + 1
+    for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
+        numbers, places, labels, folds = _unpacked(batch)
         for fold, fold_models in enumerate(models):
             for is_test in (False, True) if with_training else (True,):
-                members = design[(folds == fold) == is_test]
-                runs = np.arange(len(fold_models), dtype=np.int32) + (2 * fold + is_test) * len(fold_models)
-                scores = (fold_models @ members[:, :-1].T).round(SCORE_DECIMALS)
-                labels = np.tile(members[:, -1] == 1, len(runs))
-                yield pa.record_batch({"run": runs.repeat(len(members)), "label": labels, "score": scores.ravel()})
+                mine = (folds == fold) == is_test
+                runs = np.tile(np.arange(n_models, dtype=np.int32) + (2 * fold + is_test) * n_models, mine.sum())
+                scores = _scores(numbers[mine], places[mine], fold_models).round(SCORE_DECIMALS)
+                truths = (labels[mine] == 1).repeat(n_models)
+                yield pa.record_batch({"run": runs, "label": truths, "score": scores.ravel()})

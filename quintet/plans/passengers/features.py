@@ -1,5 +1,6 @@
 """From raw passengers to complete features, as a table, as a sparse matrix and as scaled arrays."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -30,6 +31,7 @@ AGE_GROUP = ("title", "sex", "embarked", "pclass")
 
 NUMERIC = ("pclass", "age", "sibsp", "parch", "fare", "ticket_ratio", "have_child")
 CATEGORICAL = ("sex", "ticket", "cabin", "embarked", "title")
+FEWEST_PARTITIONS, ROWS_PER_PARTITION = 4, 1_000_000
 
 
 def as_passengers(source: DataFrame | Sequence[str]) -> DataFrame:
@@ -118,10 +120,14 @@ def rank_features(passengers: DataFrame) -> DataFrame:
 
 
 class ScaledSplit(NamedTuple):
-    """The labelled passengers with ``is_holdout``, ``label`` and scaled ``features``, and the features' ``names``."""
+    """The labelled passengers with ``is_holdout``, ``label`` and their scaled features under the ``encoding``."""
 
     rows: DataFrame
-    names: list[str]
+    encoding: Encoding
+
+    @property
+    def names(self) -> list[str]:
+        return self.encoding.names
 
     @property
     def training(self) -> DataFrame:
@@ -133,10 +139,12 @@ class ScaledSplit(NamedTuple):
 
     def cells(self) -> DataFrame:
         """The non-zero values in long form."""
+        cells, names = self.encoding.cells(), F.from_json(F.lit(json.dumps(self.names)), "array<string>")
+        listed = F.inline(F.arrays_zip(cells["indices"], cells["values"])).alias("position", "value")
         return (
-            self.rows.select("passenger_id", "is_holdout", F.posexplode("features").alias("position", "value"))
+            self.rows.select("passenger_id", "is_holdout", listed)
             .where(F.col("value") != 0)
-            .select("passenger_id", F.get(F.lit(self.names), "position").alias("feature"), "is_holdout", "value")
+            .select("passenger_id", F.get(names, "position").alias("feature"), "is_holdout", "value")
         )
 
 
@@ -153,16 +161,14 @@ def split_and_scale(passengers: DataFrame) -> ScaledSplit:
 def scale_prepared(prepared: DataFrame) -> ScaledSplit:
     """``split_and_scale`` of prepared passengers whose ``ticket_ratio`` has learned from the training rows only.
 
-    The rows are laid out by id. Tree ensembles sample by position, and would otherwise depend on the stored order.
+    The rows are laid out by id, in partitions whose number follows that of the rows. Tree ensembles sample by position,
+    and would otherwise depend on the stored order and on the cluster.
     """
-    n_partitions = max(prepared.rdd.getNumPartitions(), prepared.sparkSession.sparkContext.defaultParallelism)
-    labelled = prepared.where(F.isnotnull("survived")).repartition(n_partitions, "passenger_id")
-    encoding = Encoding.fit(prepared, NUMERIC, CATEGORICAL)
-    rows = labelled.sortWithinPartitions("passenger_id").select(
-        "passenger_id",
-        is_holdout().alias("is_holdout"),
-        F.col("survived").alias("label"),
-        encoding.array().alias("features"),
-    )
-    ranges = Ranges.fit(rows.where(~F.col("is_holdout")), "features", len(encoding.names))
-    return ScaledSplit(materialize(rows.withColumn("features", ranges.scaled("features"))), encoding.names)
+    is_labelled = F.isnotnull("survived")
+    encoding = Encoding.fit(prepared, NUMERIC, CATEGORICAL, training=is_labelled & ~is_holdout())
+    kept = "passenger_id", is_holdout().alias("is_holdout"), F.col("survived").alias("label")
+    rows = encoding.encode(prepared.where(is_labelled), *kept)
+    ranges = Ranges.fit(rows.where(~F.col("is_holdout")), "numbers", len(encoding.numeric))
+    laid_out = rows.repartition(max(FEWEST_PARTITIONS, ranges.n_rows // ROWS_PER_PARTITION), "passenger_id")
+    scaled = laid_out.sortWithinPartitions("passenger_id").withColumn("numbers", ranges.scaled("numbers"))
+    return ScaledSplit(materialize(scaled), encoding)

@@ -9,7 +9,7 @@ from functools import partial, reduce
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,20 +29,20 @@ SEED = 42
 
 def least_squares(split: ScaledSplit, alphas: Mapping[str, float]) -> DataFrame:
     """The holdout's fitted values under each named ridge penalty; 0 gives ordinary least squares."""
-    sums = moments(split.training, len(split.names))
-    return _scored(split.holdout, **{name: linear_score(sums.ridge(alpha)) for name, alpha in alphas.items()})
+    models = moments(split.training, len(split.names)).ridge(list(alphas.values()))
+    return _scored(split.holdout, **{name: linear_score(model, split.encoding) for name, model in zip(alphas, models)})
 
 
 def fit_lasso(split: ScaledSplit, alpha: float) -> np.ndarray:
     """The intercept and weights with the least half mean squared error plus ``alpha`` times the absolute weights."""
     lasso = LinearRegression(regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=2000, tol=1e-12)
-    fitted = lasso.fit(_with_vectors(split.training))
+    fitted = lasso.fit(_with_vectors(split).training)
     return np.append(fitted.intercept, fitted.coefficients.toArray())
 
 
 def lasso(split: ScaledSplit, alpha: float = 1.0) -> DataFrame:
     """The holdout's fitted values under the lasso."""
-    return _scored(split.holdout, score=linear_score(fit_lasso(split, alpha)))
+    return _scored(split.holdout, score=linear_score(fit_lasso(split, alpha), split.encoding))
 
 
 def lasso_path(split: ScaledSplit, alphas: Sequence[float] = (1.0, 0.01, 0.001)) -> DataFrame:
@@ -58,7 +58,8 @@ def lasso_path(split: ScaledSplit, alphas: Sequence[float] = (1.0, 0.01, 0.001))
 
 def logistic_regression(split: ScaledSplit) -> DataFrame:
     """The holdout's probability of survival under logistic regression with a ridge penalty."""
-    return _scored(split.holdout, score=logistic(linear_score(fit_logistic(split.training, len(split.names)))))
+    model = fit_logistic(split.training, len(split.names))
+    return _scored(split.holdout, score=logistic(linear_score(model, split.encoding)))
 
 
 def random_forest(split: ScaledSplit) -> DataFrame:
@@ -106,11 +107,12 @@ def compare_models(split: ScaledSplit, out_dir: str, models: Mapping[str, Model]
 
 
 def _fit_and_score(estimator: Estimator, split: ScaledSplit, score: Column) -> DataFrame:
-    return _scored(estimator.fit(_with_vectors(split.training)).transform(_with_vectors(split.holdout)), score=score)
+    split = _with_vectors(split)
+    return _scored(estimator.fit(split.training).transform(split.holdout), score=score)
 
 
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("features")))
+def _with_vectors(split: ScaledSplit) -> ScaledSplit:
+    return split._replace(rows=split.rows.withColumn("features", split.encoding.vector()))
 
 
 def _scored(rows: DataFrame, **scores: Column) -> DataFrame:

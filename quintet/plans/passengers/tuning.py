@@ -1,6 +1,6 @@
 """Choosing the survival model's number of features and ridge penalty by cross-validation, and using the result."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -26,16 +26,20 @@ from quintet.sources.tables import inline_table
 from quintet.workspace import materialize, spread
 
 SWEEP_FOLDS, GRID_FOLDS = 3, 5
+FOLD_RATIO = "ratio_without_{}_of_{}"
 # The ridge penalties to try.
 ALPHAS = (0.0, 1e-20, 1e-15, 1e-10, 1e-8, 1e-4, 1e-3, 1e-2, 1.0, 5.0, 10.0, 20.0)
 SIGNIFICANCE = 0.05
 # Areas, scores and weights are compared at this many decimals, so that rounding noise cannot decide a tie.
 DECIMALS = 6
 
+# Models, one per row, from the moments of a training set and its features' positions from best to worst.
+Solver = Callable[[Moments, list[int]], np.ndarray]
 
-def best_features(sums: Moments, names: Sequence[str]) -> list[int]:
+
+def best_features(scores: np.ndarray, names: Sequence[str]) -> list[int]:
     """The features' positions by descending chi-square score, undefined scores last and ties by name."""
-    scores = np.nan_to_num(sums.chi_square().round(DECIMALS), nan=-np.inf)
+    scores = np.nan_to_num(scores.round(DECIMALS), nan=-np.inf)
     return sorted(range(len(names)), key=lambda feature: (-scores[feature], names[feature]))
 
 
@@ -48,24 +52,22 @@ class RidgeStudy:
     """
 
     def __init__(self, passengers: DataFrame | Sequence[str]):
-        self._folds = [(n_folds, fold) for n_folds in (SWEEP_FOLDS, GRID_FOLDS) for fold in range(n_folds)]
-        fold_ratios = {f"ratio_without_{fold}_of_{n_folds}": id_fold(n_folds) != fold for n_folds, fold in self._folds}
+        folds = [(fold, n_folds) for n_folds in (SWEEP_FOLDS, GRID_FOLDS) for fold in range(n_folds)]
+        fold_ratios = {FOLD_RATIO.format(fold, n_folds): id_fold(n_folds) != fold for fold, n_folds in folds}
         ratios = {"ticket_ratio": F.lit(True), "ratio_without_holdout": ~is_holdout(), **fold_ratios}
         self.prepared = materialize(prepare_passengers(passengers, ratios))
-        encoding = Encoding.fit(self.prepared, NUMERIC, CATEGORICAL)
-        self.names = encoding.names
-        self._width = len(self.names) + len(fold_ratios)
-        features = F.concat(encoding.array(), F.array(*fold_ratios)).alias("features")
-        self._rows = spread(self.prepared).select("passenger_id", F.col("survived").alias("label"), features)
+        self._encoding = Encoding.fit(self.prepared, [*NUMERIC, *fold_ratios], CATEGORICAL)
+        self._positions = {name: position for position, name in enumerate(self._encoding.names)}
+        self.names = [name for name in self._positions if name not in fold_ratios]
+        self._rows = self._encoding.encode(spread(self.prepared), "passenger_id", F.col("survived").alias("label"))
         self._labelled = self._rows.where(F.isnotnull("label"))
         n_cells = SWEEP_FOLDS * GRID_FOLDS
-        self._cells = moments_by_group(self._labelled, self._width, id_fold(n_cells), n_cells)
+        self._cells = moments_by_group(self._labelled, len(self._positions), id_fold(n_cells), n_cells)
 
     def sweep(self) -> DataFrame:
         """The cross-validated ``mean_auc`` of the best ``k`` features, for every k. Of equals the largest is best."""
-        counts = range(1, len(self.names) + 1)
-        areas = self._cross_validate(SWEEP_FOLDS, [(k, 1.0) for k in counts])
-        ranked = top_k(areas, len(counts), [at_decimals("test_auc", DECIMALS).desc(), F.desc("model_no")])
+        areas = self._cross_validate(SWEEP_FOLDS, lambda sums, order: sums.nested_ridges(1.0, order))
+        ranked = top_k(areas, len(self.names), [at_decimals("test_auc", DECIMALS).desc(), F.desc("model_no")])
         return ranked.select(
             (F.col("model_no") + 1).alias("k"),
             F.col("test_auc").alias("mean_auc"),
@@ -78,7 +80,8 @@ class RidgeStudy:
 
     def grid(self, k: int, alphas: Sequence[float] = ALPHAS, with_training: bool = True) -> DataFrame:
         """Each penalty's mean area on the fitted rows and on the folds, and its ``place``; ties go to the smallest."""
-        areas = self._cross_validate(GRID_FOLDS, [(k, alpha) for alpha in alphas], with_training).select(
+        areas = self._cross_validate(GRID_FOLDS, lambda sums, order: sums.ridge(alphas, order[:k]), with_training)
+        areas = areas.select(
             (F.col("model_no") + 1).alias("alpha_no"),
             F.get(double_array(alphas), "model_no").alias("alpha"),
             "train_auc",
@@ -93,29 +96,30 @@ class RidgeStudy:
 
     def refit(self, k: int, alpha: float) -> np.ndarray:
         """The intercept and weights of the model with these settings on all labelled rows."""
-        return self._fit(self._cells, list(range(len(self.names))), [(k, alpha)])[0]
+        return self._fit(self._cells, "ticket_ratio", lambda sums, order: sums.ridge([alpha], order[:k]))[0]
+
+    def named_weights(self, model: np.ndarray) -> list[tuple[str, float]]:
+        """A refitted model's intercept and weights beside their names."""
+        return [("(intercept)", model[0]), *((name, model[1 + self._positions[name]]) for name in self.names)]
 
     def score_unlabelled(self, model: np.ndarray) -> DataFrame:
         """The ``score`` of every passenger whose fate is unknown."""
-        return self._rows.where(F.isnull("label")).select("passenger_id", linear_score(model).alias("score"))
+        score = linear_score(model, self._encoding)
+        return self._rows.where(F.isnull("label")).select("passenger_id", score.alias("score"))
 
-    def _fit(self, cells: list[Moments], columns: list[int], settings: list[tuple[int, float]]) -> list[np.ndarray]:
+    def _fit(self, cells: list[Moments], ratio: str, solve: Solver) -> np.ndarray:
         sums = reduce(add, cells)
-        order = [columns[feature] for feature in best_features(sums.select(columns), self.names)]
-        return [sums.ridge(alpha, order[:k]) for k, alpha in settings]
+        positions = [self._positions[ratio if name == "ticket_ratio" else name] for name in self.names]
+        return solve(sums, [positions[feature] for feature in best_features(sums.chi_square()[positions], self.names)])
 
-    def _cross_validate(
-        self, n_folds: int, settings: list[tuple[int, float]], with_training: bool = False
-    ) -> DataFrame:
+    def _cross_validate(self, n_folds: int, solve: Solver, with_training: bool = False) -> DataFrame:
         models = []
         for fold in range(n_folds):
-            columns = list(range(len(self.names)))
-            columns[self.names.index("ticket_ratio")] = len(self.names) + self._folds.index((n_folds, fold))
             others = [sums for cell, sums in enumerate(self._cells) if cell % n_folds != fold]
-            models.append(self._fit(others, columns, settings))
-        every_model = self._rows.sparkSession.range(len(settings)).select(F.col("id").cast("int").alias("model_no"))
+            models.append(self._fit(others, FOLD_RATIO.format(fold, n_folds), solve))
+        every_model = self._rows.sparkSession.range(len(models[0])).select(F.col("id").cast("int").alias("model_no"))
         return (
-            fold_areas(self._labelled, id_fold(n_folds), np.array(models), with_training)
+            fold_areas(self._labelled, id_fold(n_folds), models, with_training)
             .unionByName(every_model, allowMissingColumns=True)
             .groupBy("model_no")
             .agg(
@@ -131,7 +135,7 @@ def tune_penalty(passengers: DataFrame, out_dir: str, alphas: Sequence[float] =
     k = study.best_count()
     grid = materialize(study.grid(k, alphas))
     alpha = grid.where(F.col("place") == 1).first().alpha
-    weights = [(k, alpha, *pair) for pair in zip(["(intercept)", *study.names], study.refit(k, alpha))]
+    weights = [(k, alpha, *pair) for pair in study.named_weights(study.refit(k, alpha))]
     coefficients = inline_table(grid.sparkSession, weights, "k int, alpha double, feature string, weight double")
     Table(grid.sparkSession, f"{out_dir}/coefficients").replace(coefficients)
     return grid
@@ -157,9 +161,10 @@ def explain_model(passengers: DataFrame) -> DataFrame:
     k, alpha = study.best_settings()
     split = scale_prepared(study.prepared.withColumn("ticket_ratio", F.col("ratio_without_holdout")))
     sums = moments(split.training, len(split.names))
-    kept = best_features(sums, split.names)[:k]
-    weights, p_values = sums.ridge(alpha, kept)[1:], [chi_square_p_value(score) for score in sums.chi_square()]
-    significant = [(split.names[f], weights[f], p_values[f]) for f in kept if p_values[f] <= SIGNIFICANCE]
+    kept = best_features(sums.chi_square(), split.names)[:k]
+    weights, p_values = sums.ridge([alpha], kept)[0, 1:], [chi_square_p_value(score) for score in sums.chi_square()]
+    features = list(zip(split.names, weights, p_values))
+    significant = [features[feature] for feature in kept if p_values[feature] <= SIGNIFICANCE]
     report = inline_table(passengers.sparkSession, significant, "feature string, weight double, p_value double")
     effect = F.when(F.col("weight") < 0, "negative").otherwise("positive")
     return top_k(report.withColumn("effect", effect), k, [at_decimals(F.abs("weight"), DECIMALS).desc(), "feature"])

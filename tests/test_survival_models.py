@@ -8,13 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quintet.operators.encoding import MOST_LEVELS, Encoding
-from quintet.operators.linear import moments
+from quintet.operators.linear import fit_logistic, moments
 from quintet.plans.passengers import queries
 from quintet.plans.passengers.features import is_holdout, prepare_passengers, split_and_scale
 from quintet.plans.passengers.models import random_forest
-from quintet.plans.passengers.sql import CHI_SQUARE_SCORES_SQL, PASSENGER_FEATURE_MATRIX_SQL
-from quintet.plans.passengers.tuning import ALPHAS
+from quintet.plans.passengers.sql import CHI_SQUARE_SCORES_SQL, PASSENGER_FEATURE_MATRIX_SQL, PASSENGER_SCALED_SPLIT_SQL
+from quintet.plans.passengers.tuning import ALPHAS, RidgeStudy
 from quintet.sources.store import Table
 from quintet.sources.tables import load
 from tests.brute_force import area_under_curve
@@ -22,6 +21,8 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.files import write_table, write_tree
 from tests.odd_rows import PASSENGERS
 
+ENCODED = "numbers array<double>, levels array<int>, label double"
+
 
 def ridge(x: pd.DataFrame, y: pd.Series, alpha: float) -> tuple[pd.Series, float]:
     """Weights and intercept from the singular values of the data itself."""
@@ -41,7 +42,7 @@ def chi_square(x: pd.DataFrame, y: pd.Series) -> pd.Series:
 class Dense:
     """The whole study, refitted from the rows for every fold and setting."""
 
-    def __init__(self, data_dir: str):
+    def __init__(self, data_dir: str, tuned: bool = True):
         self.raw = run_sql("SELECT * FROM passengers", data_dir).to_pandas().set_index("passenger_id").sort_index()
         cells = run_sql(PASSENGER_FEATURE_MATRIX_SQL, data_dir).to_pandas()
         self.matrix = cells.pivot(index="passenger_id", columns="feature", values="value").fillna(0)
@@ -51,7 +52,8 @@ class Dense:
         x = self.features(training)
         scaled = (x - x[training].min()) / (x[training].max() - x[training].min()).replace(0, 1)
         self.training, self.holdout = (scaled[training], self.y[training]), (scaled[~training], self.y[~training])
-
+        if not tuned:
+            return
         self.sweep = self.cross_validate(3, [(k, 1.0) for k in range(1, x.shape[1] + 1)])[:, 1]
         self.k = int(np.flatnonzero(self.sweep.round(6) == self.sweep.round(6).max())[-1]) + 1
         self.grid = self.cross_validate(5, [(self.k, alpha) for alpha in ALPHAS])
@@ -106,8 +108,8 @@ def test_least_squares(spark, data_dir, dense):
 
 
 def test_equal_features_share_their_weight_and_constant_ones_get_none(table):
-    rows = table([([x, x, 0.1], 1 + 2 * x) for x in (0.0, 1.0, 3.0)], "features array<double>, label double")
-    np.testing.assert_allclose(moments(rows, 3).ridge(0.0), [1, 1, 1, 0], atol=1e-12)
+    rows = table([([x, x, 0.1], [], 1 + 2 * x) for x in (0.0, 1.0, 3.0)], ENCODED)
+    np.testing.assert_allclose(moments(rows, 3).ridge([0.0])[0], [1, 1, 1, 0], atol=1e-12)
 
 
 def test_the_lasso_reaches_its_minimum(spark, data_dir, dense):
@@ -242,6 +244,34 @@ def test_training_and_test_passengers_may_be_csv_files(spark, tmp_path):
     assert_rows(prepare_passengers([f"{tmp_path}/train.csv", f"{tmp_path}/test.csv"], port=None), expected)
 
 
-def test_a_key_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="levels"):
-        Encoding.fit(spark.range(MOST_LEVELS + 1).select(F.col("id").cast("string")), [], ["id"])
+def test_an_unfinished_logistic_fit_is_an_error_and_a_single_class_is_not(table):
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_logistic(table([([1.0], [], 1.0), ([0.0], [], 0.0)], ENCODED), 1, most_passes=1)
+    assert fit_logistic(table([([1.0], [], 1.0)], ENCODED), 1)[0] > 10
+
+
+def test_a_level_that_all_training_rows_have_is_scaled_like_any_constant(spark, tmp_path):
+    rows = [(n, n % 2, 3, "", "female" if n == 1 else "male", 30.0, 0, 0, "T", 8.0, None, "S") for n in range(10)]
+    write_table(tmp_path / "passengers.parquet", "passengers", rows)
+    cells = queries.passenger_scaled_split(spark, str(tmp_path)).where("feature = 'sex=male'")
+    assert_rows(cells, [(1, "sex=male", True, -1.0)])
+
+
+def test_thousands_of_levels_give_the_dense_solutions(spark, data_dir, tmp_path):
+    folder, title = str(tmp_path), F.concat(F.lit("Doe, T"), F.col("passenger_id") % 2100, F.lit(". Jo"))
+    passengers = load(spark, data_dir, "passengers").withColumn("passenger_id", F.monotonically_increasing_id())
+    fewer_labels = F.when(F.col("passenger_id") % 2100 < 300, F.col("survived"))
+    passengers.withColumns({"full_name": title, "survived": fewer_labels}).write.parquet(f"{folder}/passengers.parquet")
+    dense = Dense(folder, tuned=False)
+    assert dense.matrix.shape[1] > 2100
+    assert_matches_sql(queries.passenger_scaled_split(spark, folder), PASSENGER_SCALED_SPLIT_SQL, folder)
+    test_least_squares(spark, folder, dense)
+    assert queries.survival_model_comparison(spark, folder).where("auc >= 0.5").count() == 7
+
+    study, counts = RidgeStudy(load(spark, folder, "passengers")), [1, 40, dense.matrix.shape[1]]
+    areas = dict(study.sweep().select("k", "mean_auc").collect())
+    np.testing.assert_allclose(
+        [areas[k] for k in counts], dense.cross_validate(3, [(k, 1.0) for k in counts])[:, 1], atol=1e-7
+    )
+    grid = study.grid(counts[-1], [1.0, 5.0]).toPandas().sort_values("alpha")[["train_auc", "test_auc"]]
+    np.testing.assert_allclose(grid, dense.cross_validate(5, [(counts[-1], 1.0), (counts[-1], 5.0)]), atol=1e-7)
