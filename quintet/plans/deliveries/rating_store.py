@@ -14,7 +14,7 @@ PAIR = ("user_id", "movie_id")
 
 def rating_store(spark: SparkSession, store_dir: str) -> Table:
     """The table with one current rating per user and film."""
-    return Table(spark, f"{store_dir}/current_ratings", SCHEMAS["ratings"], PAIR)
+    return Table(spark, f"{store_dir}/current_ratings", SCHEMAS["ratings"], PAIR, cluster_by="user_id")
 
 
 def start_rating_store(ratings: DataFrame, store_dir: str) -> None:
@@ -33,7 +33,7 @@ def merge_rating_files(files: DataFrame, store_dir: str) -> DataFrame:
     Table(spark, f"{store_dir}/quarantine", key=("file_path", "line_no")).upsert(bad)
 
     store = rating_store(spark, store_dir)
-    changes = Lookup.of(rating_changes(store.read(), good))
+    changes = Lookup.of(rating_changes(store.read(near=good), good))
     store.upsert(changes.rows.drop("old_rating"))
     outcome = F.when(F.isnull("old_rating"), "inserted").otherwise("updated")
     outcomes = changes.reduced_to(changes.rows.select(*PAIR, outcome.alias("outcome")))

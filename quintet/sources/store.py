@@ -1,49 +1,48 @@
 """Result tables that can be replaced, appended to and upserted safely on a plain file system.
 
-Every write goes to a new subfolder and counts only once Spark has marked it complete. A job that dies therefore
-leaves the previous content readable, and a write that is repeated under the same version number, as a restarted
-stream repeats its last batch, takes the place of the first attempt. Nothing is deleted here: ``superseded`` names
-the folders that a retention policy may remove.
+Every write goes to a new subfolder and counts only once the table's manifest names it. A job that dies therefore leaves
+the previous content readable, and a write that is repeated under the same version number, as a restarted stream repeats
+its last batch, takes the place of the first attempt. The manifest is a small JSON file whose list ``current`` tells any
+other tool which folders to read. No data is deleted here: ``superseded`` names what a retention policy may remove.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quintet.sources import files
 from quintet.sources.tables import inline_table
 
 # What a write holds: the whole content, all upserts since the last such write, one upsert, or appended rows.
 FULL, MERGED, UPSERTED, APPENDED = "full", "merged", "upserted", "appended"
+MANIFEST = "_manifest.json"
 REWRITE_AT_SHARE = 0.1
+PART, N_PARTS, PARTS_TOGETHER = "_part", 1 << 16, 16
 
 
 class Write(NamedTuple):
-    """One finished write."""
+    """One finished write. It takes the place of all earlier writes from the version ``since`` on."""
 
     version: int
     attempt: int
+    since: int
     kind: str
 
+    @classmethod
+    def of(cls, folder: str) -> "Write":
+        *numbers, kind = folder.split(".")
+        return cls(*map(int, numbers), kind)
+
     @property
     def folder(self) -> str:
-        return f"{self.version:010d}.{self.attempt}.{self.kind}"
-
-
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, in order, on any file system that Spark can read."""
-    system, path = file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+        return f"{self.version:010d}.{self.attempt}.{self.since}.{self.kind}"
 
 
 @dataclass(frozen=True)
@@ -51,8 +50,9 @@ class Table:
     """A stored table with one writer at a time.
 
     ``key`` names the non-null columns that ``upsert`` matches rows by. With a ``schema``, a table that was never
-    written reads as empty. An upsert writes only its own rows. After ``compact_after`` of them the changes are merged
-    to keep reads short, and the whole table is rewritten only once they have grown to a tenth of its size.
+    written reads as empty. An append or upsert writes only its own rows. After ``compact_after`` of them they are
+    merged to keep reads short; upserts rewrite the whole table only once they have grown to a tenth of its size. Rows
+    that agree in ``cluster_by`` are stored side by side, so that looking up a few values reads only a few pages.
     """
 
     spark: SparkSession
@@ -62,14 +62,22 @@ class Table:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int = 16
+    cluster_by: str | None = None
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as read back."""
-        return self._load([self._write(rows, FULL, version)], rows.schema)
+        return self._load([self._write(rows, FULL, version, since=0)], rows.schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return them as read back."""
-        return self._load([self._write(rows, APPENDED, version)], rows.schema)
+        """Add ``rows`` to the table, and return them as read back. Folders that span alike many versions are merged."""
+        written, span = self._write(rows, APPENDED, version), self.compact_after
+        while span <= self.compact_after * written.version:
+            newest_first = reversed(self._current(written.version))
+            short = list(takewhile(lambda w: w.kind == APPENDED and w.version - w.since + 1 < span, newest_first))
+            if len(short) >= self.compact_after:
+                self._write(self._load(short, rows.schema), APPENDED, written.version, short[-1].since)
+            span *= max(2, self.compact_after)
+        return self._load([written], rows.schema)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put ``rows``, which hold each key once, in place of any stored rows with those keys; return them as read."""
@@ -79,25 +87,29 @@ class Table:
         base, *changes = self._current(written.version)
         if len(changes) >= self.compact_after:
             if base.kind == FULL and sum(map(self._size, changes)) < REWRITE_AT_SHARE * self._size(base):
-                self._write(self._newest(changes), MERGED, written.version)
+                self._write(self._newest(changes), MERGED, written.version, changes[0].since)
             else:
-                self._write(self.read(written.version), FULL, written.version)
+                self._write(self.read(written.version), FULL, written.version, since=0)
         return self._load([written], rows.schema)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The content as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The content as of ``version``, by default the latest.
+
+        With ``near``, parts that hold none of its ``cluster_by`` values may be left out. That needs the ``schema``.
+        """
         writes = self._current(version)
         if not writes:
             if self.schema is None:
                 raise FileNotFoundError(f"No complete table in {self.path}.")
             return self.empty()
+        parts = None if near is None else self._parts_of(near)
         if all(write.kind == APPENDED for write in writes[1:]):
-            return self._load(writes, self.schema)
+            return self._load(writes, self.schema, parts)
         if not self.key:
             raise ValueError(f"{self.path} was upserted into, so it needs its key to be read.")
-        base = self._load(writes[:1], self.schema)
-        unchanged = base.join(self._load(writes[1:], base.schema), list(self.key), "left_anti")
-        return unchanged.select(base.columns).unionByName(self._newest(writes[1:]))
+        base = self._load(writes[:1], self.schema, parts)
+        unchanged = base.join(self._load(writes[1:], base.schema, parts), list(self.key), "left_anti")
+        return unchanged.select(base.columns).unionByName(self._newest(writes[1:], parts))
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
@@ -105,49 +117,81 @@ class Table:
 
     def latest_version(self) -> int:
         """The highest complete version, or -1 if nothing was written yet."""
-        return max((write.version for write in self._complete()), default=-1)
+        return max((write.version for write in self._recent()), default=-1)
 
     def folders(self) -> list[str]:
-        """The folders that hold the latest content, for handing an export to other tools."""
+        """The folders that hold the latest content."""
         return [f"{self.path}/{write.folder}" for write in self._current(None)]
 
     def superseded(self) -> list[str]:
         """The folders that neither the latest version nor the one before it reads."""
-        needed = self._current(None) + self._current(self.latest_version() - 1)
-        return [f"{self.path}/{write.folder}" for write in self._complete() if write not in needed]
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> Write:
-        version = self.latest_version() + 1 if version is None else version
-        attempts = [int(path.split(".")[-2]) for path in glob(self.spark, f"{self.path}/{version:010d}.*.*")]
-        write = Write(version, max(attempts, default=-1) + 1, kind)
+        needed = self._recent()
+        return [f"{self.path}/{write.folder}" for write in self._listed() if write not in needed]
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None, since: int | None = None) -> Write:
+        writes = self._recent()
+        latest = max((write.version for write in writes), default=-1)
+        version = latest + 1 if version is None else version
+        attempt = max((write.attempt + 1 for write in writes if write.version == version), default=0)
+        write = Write(version, attempt, version if since is None else since, kind)
+        while files.exists(self.spark, f"{self.path}/{write.folder}"):
+            write = write._replace(attempt=write.attempt + 1)
+        if self.cluster_by:
+            rows = rows.withColumn(PART, self._part()).repartition(F.floor(F.col(PART) / PARTS_TOGETHER))
+            rows = rows.sortWithinPartitions(PART)
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(f"{self.path}/{write.folder}", self.format, **options)
+
+        versions = {"current": max(version, latest), "previous": max(version, latest) - 1}
+        manifest = {name: [w.folder for w in _making_up(number, [*writes, write])] for name, number in versions.items()}
+        files.replace_text(self.spark, f"{self.path}/{MANIFEST}", json.dumps(manifest, indent=1))
         return write
 
-    def _load(self, writes: list[Write], schema: StructType | str | None) -> DataFrame:
-        return self.spark.read.load([f"{self.path}/{w.folder}" for w in writes], self.format, schema, **self.options)
+    def _load(self, writes: list[Write], schema: StructType | str | None, parts: Column | None = None) -> DataFrame:
+        paths = [files.literal(f"{self.path}/{write.folder}") for write in writes]
+        schema = schema if parts is None else f"{self.schema}, {PART} int"
+        rows = self.spark.read.load(paths, self.format, schema, **self.options)
+        return (rows if parts is None else rows.where(parts)).drop(PART)
+
+    def _recent(self) -> list[Write]:
+        """The writes of the last two versions. Only a folder without a manifest has to be listed for them."""
+        manifest = files.read_text(self.spark, f"{self.path}/{MANIFEST}")
+        if manifest is None:
+            return self._listed()
+        return list({Write.of(folder) for named in json.loads(manifest).values() for folder in named})
 
-    def _complete(self) -> list[Write]:
-        names = (path.split("/")[-2].split(".") for path in glob(self.spark, f"{self.path}/[0-9]*.*.*/_SUCCESS"))
-        return sorted(Write(int(version), int(attempt), kind) for version, attempt, kind in names)
+    def _listed(self) -> list[Write]:
+        marks = files.glob(self.spark, f"{files.literal(self.path)}/[0-9]*.*.*.*/_SUCCESS")
+        return [Write.of(path.split("/")[-2]) for path in marks]
 
     def _current(self, version: int | None) -> list[Write]:
-        """The writes that make up ``version``: the last full one, the last merge since, and each later change."""
-        current, later = [], [write for write in self._complete() if version is None or write.version <= version]
-        for kind in (FULL, MERGED):
-            current += [write for write in later if write.kind == kind][-1:]
-            later = [write for write in later if not current or write.version > current[-1].version]
-        last_attempts = {write.version: write for write in later}
-        return current + list(last_attempts.values())
-
-    def _newest(self, changes: list[Write]) -> DataFrame:
+        writes = self._recent()
+        latest = max((write.version for write in writes), default=-1)
+        version = latest if version is None else version
+        return _making_up(version, writes if version >= latest - 1 else self._listed())
+
+    def _newest(self, changes: list[Write], parts: Column | None = None) -> DataFrame:
         if len(changes) == 1:
-            return self._load(changes, self.schema)
-        versions = (self._load([write], self.schema).withColumn("_version", F.lit(write.version)) for write in changes)
+            return self._load(changes, self.schema, parts)
+        versions = (self._load([w], self.schema, parts).withColumn("_version", F.lit(w.version)) for w in changes)
         rows = reduce(DataFrame.unionByName, versions)
         newest = F.max_by(F.struct(*rows.drop("_version").columns), "_version")
         return rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
 
+    def _part(self) -> Column:
+        return F.pmod(F.hash(F.col(self.cluster_by).cast("string")), F.lit(N_PARTS))
+
+    def _parts_of(self, rows: DataFrame) -> Column | None:
+        """A filter on the parts that ``rows`` fall into, unless they are too many for it to skip anything."""
+        parts = rows.agg(F.collect_set(self._part())).first()[0]
+        return F.expr(f"{PART} IN ({', '.join(map(str, parts or [-1]))})") if len(parts) < N_PARTS // 8 else None
+
     def _size(self, write: Write) -> int:
-        system, path = file_system(self.spark, f"{self.path}/{write.folder}")
-        return system.getContentSummary(path).getLength()
+        return files.total_size(self.spark, f"{self.path}/{write.folder}")
+
+
+def _making_up(version: int, writes: list[Write]) -> list[Write]:
+    current = []
+    for write in sorted(write for write in writes if write.version <= version):
+        current = [earlier for earlier in current if earlier.version < write.since] + [write]
+    return current

@@ -17,24 +17,28 @@ def track_library_popularity(
     """Keep each library's ``notebooks`` and ``owners`` in the table ``popularity``, from files that arrive once each.
 
     An owner who reaches ``owner_limit`` files is withdrawn altogether. For that, each owner's files and notebooks per
-    library are kept in tables, and a batch applies the difference that it makes for the owners it touches. It reads
-    the tables as the previous batch left them, so repeating it after a stop changes nothing.
+    library are kept in tables, and a batch reads and changes only the parts of the owners it touches. It reads the
+    tables as the previous batch left them, so repeating it after a stop changes nothing.
     """
     spark = files.sparkSession
-    sizes = Table(spark, f"{out_dir}/owner_files", "username string, files bigint", ("username",))
+    sizes = Table(
+        spark, f"{out_dir}/owner_files", "username string, files bigint", ("username",), cluster_by="username"
+    )
     uses = Table(
         spark,
         f"{out_dir}/owner_libraries",
         "username string, library string, notebooks bigint",
         key=("username", "library"),
+        cluster_by="username",
     )
     popularity = Table(spark, f"{out_dir}/popularity", "library string, notebooks bigint, owners bigint")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        grown = sizes.upsert(_grown_owners(batch, sizes.read(batch_no - 1)), batch_no)
+        arrived = Lookup.of(batch.groupBy("username").count())
+        grown = sizes.upsert(_grown_owners(arrived, sizes.read(batch_no - 1, near=arrived.rows)), batch_no)
         stays = (F.col("files") < owner_limit).alias("stays")
         owners = Lookup.of(grown.where(F.col("earlier") < owner_limit).select("username", stays))
-        changed = uses.upsert(_changed_uses(batch, owners, uses.read(batch_no - 1)), batch_no)
+        changed = uses.upsert(_changed_uses(batch, owners, uses.read(batch_no - 1, near=owners.rows)), batch_no)
         differences = changed.select(
             "library",
             (F.col("notebooks") - F.col("earlier")).alias("notebooks"),
@@ -46,11 +50,11 @@ def track_library_popularity(
     return popularity.read()
 
 
-def _grown_owners(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _grown_owners(arrived: Lookup, stored: DataFrame) -> DataFrame:
     """The batch's owners with their numbers of ``files`` now and ``earlier``."""
     earlier = F.zeroifnull("files")
-    arrived = batch.groupBy("username").count().join(stored, "username", "left")
-    return arrived.select("username", (earlier + F.col("count")).alias("files"), earlier.alias("earlier"))
+    known = arrived.rows.join(join_lookup(stored, arrived, "username", "left_semi"), "username", "left")
+    return known.select("username", (earlier + F.col("count")).alias("files"), earlier.alias("earlier"))
 
 
 def _changed_uses(batch: DataFrame, owners: Lookup, stored: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ def track_genre_ratings(
     """Keep each genre's count and sum of current ratings in the table ``genres``; return them with their mean.
 
     A newer rating must take its predecessor back out, which a streaming aggregation cannot do. So the current ratings
-    are kept in a table too, and each batch adds only the differences that it makes to them. A batch reads both tables
-    as the previous batch left them, so repeating it after a stop changes nothing.
+    are kept in a table too, and each batch reads only its own users' parts of it and adds the differences that it
+    makes. A batch reads both tables as the previous batch left them, so repeating it after a stop changes nothing.
     """
     spark = ratings.sparkSession
     current = rating_store(spark, out_dir)
     genres = Table(spark, f"{out_dir}/genres", "genre string, rating_num bigint, rating_sum double")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        changes = current.upsert(rating_changes(current.read(batch_no - 1), batch), batch_no)
+        changes = current.upsert(rating_changes(current.read(batch_no - 1, near=batch), batch), batch_no)
         per_film = changes.groupBy("movie_id").agg(
             F.count_if(F.isnull("old_rating")).alias("rating_num"),
             F.sum(F.col("rating") - F.zeroifnull("old_rating")).alias("rating_sum"),

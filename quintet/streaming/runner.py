@@ -1,15 +1,16 @@
 """Opening streams, and running them for a while."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quintet.sources.store import Table, file_system, glob
+from quintet.sources.files import file_system, glob, literal
+from quintet.sources.store import Table
 from quintet.sources.tables import SCHEMAS
+from quintet.workspace import setting
 
 TRIGGER_SECONDS = 30
 POLL_SECONDS = 0.2
@@ -22,7 +23,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table as a stream of its files. A large backlog is cut into batches of bounded size."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MOST_BYTES_PER_BATCH)
     # The braces make the path a pattern, and only a pattern may match a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal(data_dir)}/{{{name}.parquet}}")
 
 
 def line_stream(spark: SparkSession, source_format: str = "text", **options: str) -> DataFrame:
@@ -40,7 +41,7 @@ def ordered_replay(rows: DataFrame, order: str, folder: str, fewest_batches: int
     staged = Table(spark, folder, rows.schema.toDDL())
     if staged.latest_version() < 0:
         staged.replace(rows.repartitionByRange(fewest_batches * max(1, rows.rdd.getNumPartitions()), order))
-    (location,) = staged.folders()
+    (location,) = map(literal, staged.folders())
     files = sorted(glob(spark, f"{location}/part-*"), key=lambda name: (len(name), name))
     for second, name in enumerate(files, 1):
         system, path = file_system(spark, name)
@@ -56,9 +57,16 @@ def run(
 
     A timed run finishes the batch that it is in before it stops. A failed batch raises its error here.
     """
+    _await(_start(writer, out_dir, run_seconds, trigger_seconds), run_seconds)
+
+
+def _start(writer: DataStreamWriter, out_dir: str, run_seconds: float | None, trigger_seconds: float) -> StreamingQuery:
     timed = {"processingTime": f"{round(1000 * trigger_seconds)} milliseconds"}
     writer = writer.trigger(availableNow=True) if run_seconds is None else writer.trigger(**timed)
-    query = writer.start(checkpointLocation=f"{out_dir}/checkpoint")
+    return writer.start(checkpointLocation=f"{out_dir}/checkpoint")
+
+
+def _await(query: StreamingQuery, run_seconds: float | None) -> None:
     try:
         if run_seconds is not None:
             _stop_between_batches(query, time.monotonic() + run_seconds)
@@ -86,22 +94,15 @@ def run_batches(
     run_seconds: float | None = None,
     trigger_seconds: float = TRIGGER_SECONDS,
 ) -> None:
-    """Hand each batch's new or changed rows to ``write_batch``, which must use the batch number as its version."""
-    with _state_on_disk(rows.sparkSession):
-        run(rows.writeStream.outputMode("update").foreachBatch(write_batch), out_dir, run_seconds, trigger_seconds)
+    """Hand each batch's new or changed rows to ``write_batch``, which must use the batch number as its version.
 
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep aggregation state in RocksDB rather than on the heap, unless the session has made its own choice."""
-    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(STATE_STORE_SETTING, ROCKS_DB)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(STATE_STORE_SETTING)
+    Aggregation state is kept in RocksDB rather than on the heap, unless the session has made its own choice. A stream
+    copies the session's settings as it starts, so the setting is held no longer than that.
+    """
+    spark, writer = rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write_batch)
+    with setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKS_DB)):
+        query = _start(writer, out_dir, run_seconds, trigger_seconds)
+    _await(query, run_seconds)
 
 
 def add_to_totals(totals: Table, changes: DataFrame, amounts: Sequence[str], batch_no: int) -> None:

@@ -84,7 +84,7 @@ def concurrently(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a session setting for the length of a block. Where blocks overlap, the last to end restores the old value."""
+    """Hold a session setting during a block. Where blocks overlap, the last to end restores the old value."""
     with _settings_lock:
         earlier = _settings_in_force.setdefault((spark, name), [])
         earlier.append(spark.conf.get(name, None))

@@ -7,7 +7,8 @@ from quintet.plans.notebooks.collection import export_catalog, file_store, mirro
 from quintet.plans.notebooks.corpus import catalog_files, notebook_lines
 from quintet.plans.notebooks.imports import find_imports, incidence_matrix, names_used, report_imports
 from quintet.plans.notebooks.report import report_corpus
-from quintet.sources.store import Table, glob
+from quintet.sources.files import glob
+from quintet.sources.store import Table
 from quintet.sources.tables import SCHEMAS, load
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql

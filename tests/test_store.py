@@ -1,5 +1,6 @@
 """Stored tables, the shared workspace and the command line."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from quintet.__main__ import main
 from quintet.catalog import all_queries
-from quintet.sources.csv_files import read_csv
+from quintet.sources import files
+from quintet.sources.csv_files import csv_export, read_csv
 from quintet.sources.store import Table
-from quintet.workspace import output_folder, shared_folder
+from quintet.workspace import output_folder, setting, shared_folder
 from tests.compare import assert_rows
 from tests.files import write_tree
 
@@ -63,6 +65,39 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, table, tmp_path):
     assert_rows(stored.read().where("key < 2"), [(1, "old 1"), (0, "3"), (-1, "new"), (-2, "new"), (-3, "new")])
 
 
+def test_appends_are_merged_and_no_batch_lists_the_folder(spark, table, tmp_path, monkeypatch):
+    stored = Table(spark, str(tmp_path), SCHEMA, compact_after=3)
+    stored.append(table([(0, "row")], SCHEMA), 0)
+    monkeypatch.delattr(files, "glob")
+    for version in [*range(1, 9), 8, 9]:
+        stored.append(table([(version, "row")], SCHEMA), version)
+    assert_rows(stored.read(), [(version, "row") for version in range(10)])
+    assert len(stored.folders()) == 2
+
+
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, table, tmp_path):
+    stored = Table(spark, f"{tmp_path}/run[1] {{a,b}}*", SCHEMA)
+    for text in ("old", "older", "new"):
+        stored.replace(table([(1, text)], SCHEMA))
+    assert_rows(stored.read().union(stored.read(version=0)), [(1, "new"), (1, "old")])
+
+
+def test_other_tools_find_the_current_export_in_the_manifest(spark, table, tmp_path):
+    for text in ("old", "new"):
+        csv_export(spark, str(tmp_path)).replace(table([(1, text)], SCHEMA))
+    (folder,) = json.loads((tmp_path / "_manifest.json").read_text())["current"]
+    assert [file.read_text() for file in (tmp_path / folder).glob("*.csv")] == ["key,text\n1,new\n"]
+
+
+def test_overlapping_blocks_leave_a_setting_as_it_was(spark):
+    first, second = (setting(spark, "spark.quintet.example", "held") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.quintet.example") == "held"
+    assert spark.conf.get("spark.quintet.example", None) is None
+
+
 def test_a_table_without_schema_or_content_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
