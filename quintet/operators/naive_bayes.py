@@ -5,6 +5,7 @@ added later with exactly the result of training afresh.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -89,19 +90,22 @@ class NaiveBayes:
         broadcast = self._broadcast_weights
 
         @F.arrow_udf("double")
-        def evidence(words: pa.Array) -> pa.Array:
-            weights = broadcast.value
-            found = weights["log_odds"].take(pc.index_in(words.flatten(), weights["term"])).fill_null(0)
-            sums = np.bincount(pc.list_parent_indices(words).to_numpy(), found.to_numpy(), minlength=len(words))
-            return pa.array(sums, pa.float64())
+        def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            log_odds = broadcast.value
+            for words in batches:
+                terms = words.flatten().dictionary_encode()
+                weights = np.array([log_odds.get(term, 0.0) for term in terms.dictionary.to_numpy(False)])
+                texts = pc.list_parent_indices(words).to_numpy()
+                yield pa.array(np.bincount(texts, weights[terms.indices.to_numpy()], len(words)), pa.float64())
 
         prior = prior_log_odds(self.negative_texts, self.positive_texts)
         return logistic(prior + evidence(tokens(text, self.token_pattern)))
 
     @cached_property
     def _broadcast_weights(self) -> Broadcast:
-        log_odds = (F.col("log_positive") - F.col("log_negative")).alias("log_odds")
-        return self.weights.sparkSession.sparkContext.broadcast(self.weights.select("term", log_odds).toArrow())
+        """A dictionary, so that each Python worker builds its hash table once and keeps it for all its tasks."""
+        log_odds = self.weights.select("term", F.col("log_positive") - F.col("log_negative")).toArrow()
+        return self.weights.sparkSession.sparkContext.broadcast(dict(zip(*log_odds.to_pydict().values())))
 
     def save(self, folder: str) -> None:
         """Replace the model in ``folder``. Its settings are written last, so a stopped save leaves the old model."""

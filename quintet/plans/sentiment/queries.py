@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from quintet.functions.numbers import at_decimals
 from quintet.functions.text import tokens
 from quintet.operators.metrics import roc_points
 from quintet.operators.naive_bayes import NaiveBayes
-from quintet.operators.terms import stop_list, tf_idf
+from quintet.operators.terms import VOCABULARY_SIZE, stop_list, tf_idf
 from quintet.plans.deliveries.loads import delivered_to
 from quintet.plans.sentiment.model import (
     count_bands,
@@ -30,7 +30,7 @@ from quintet.plans.sentiment.posts import (
     sample_posts,
     split_posts,
 )
-from quintet.plans.sentiment.search import evaluate_model, search_featurizers
+from quintet.plans.sentiment.search import Switches, evaluate_model, score_featurizers, search_featurizers
 from quintet.sources.tables import load
 from quintet.workspace import output_folder, spread
 
@@ -114,12 +114,20 @@ def sentiment_featurizer_search(spark: SparkSession, data_dir: str) -> DataFrame
     return search_featurizers(spread(_posts(spark, data_dir)), stop_list(load(spark, data_dir, "stop_words")))
 
 
-def custom_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A challenger to naive Bayes, logistic regression on tf-idf, under a list of holdout metrics."""
+def featurizer_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout ROC curve of each of the sixteen ways to turn posts into features, at six decimals."""
+    scored = score_featurizers(spread(_posts(spark, data_dir)), stop_list(load(spark, data_dir, "stop_words")))
+    return roc_points(
+        scored.withColumn("probability", at_decimals("probability", 6)), "label", "probability", Switches._fields
+    )
+
+
+def custom_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A challenger to naive Bayes, logistic regression on the tf-idf of all terms, under a list of holdout metrics."""
     steps = [
-        SQLTransformer(statement="SELECT label, coalesce(text, '') AS text FROM __THIS__"),
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W"),
-        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=32_768, minDF=5),
+        SQLTransformer(statement="SELECT *, coalesce(text, '') AS any_text FROM __THIS__"),
+        RegexTokenizer(inputCol="any_text", outputCol="tokens", pattern=r"\W"),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="features"),
     ]
     label, prediction = F.col("label"), F.col("prediction")
@@ -131,4 +139,4 @@ def custom_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         "brier_score": F.avg(F.pow(vector_to_array(F.col("probability"))[1] - label, 2)),
     }
     classifier = LogisticRegression(regParam=0.02, standardization=False, maxIter=25)
-    return evaluate_model(spread(_posts(spark, data_dir)), steps, classifier, metrics)
+    return evaluate_model(spread(_posts(spark, data_dir)), steps, classifier, metrics, model_dir)

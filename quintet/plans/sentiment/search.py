@@ -18,6 +18,7 @@ from quintet.operators.ranking import top_k
 from quintet.operators.terms import VOCABULARY_SIZE, inverse_document_frequency, most_frequent
 from quintet.plans.sentiment.model import is_holdout
 from quintet.plans.sentiment.posts import labelled_texts, sample_posts
+from quintet.plans.sentiment.serving import save_pipeline
 from quintet.sources.tables import inline_table
 from quintet.workspace import materialize
 
@@ -46,6 +47,25 @@ def search_featurizers(
 ) -> DataFrame:
     """Holdout ``auc``, ``accuracy`` and ``place`` of naive Bayes under every combination of the switches.
 
+    Without held-out posts the figures are null. The other arguments are those of ``score_featurizers``.
+    """
+    scored = score_featurizers(posts, stop_words, switches, sample_fraction, width)
+    schema = ", ".join(f"{switch} boolean" for switch in Switches._fields)
+    variants = inline_table(posts.sparkSession, set(product(*switches)), schema)
+    measured = variants.join(binary_metrics(scored, "label", "probability", Switches._fields), variants.columns, "left")
+    ranked = top_k(measured, 2 ** len(switches), [F.desc("auc"), *Switches._fields])
+    return ranked.select(*Switches._fields, "auc", "accuracy", "place")
+
+
+def score_featurizers(
+    posts: DataFrame,
+    stop_words: Collection[str],
+    switches: Switches = ALL_SWITCHES,
+    sample_fraction: float | None = None,
+    width: int = VOCABULARY_SIZE,
+) -> DataFrame:
+    """The ``label`` and ``probability`` of every held-out post under every combination of the switches.
+
     Naive Bayes needs only counts, so all variants are fitted by one aggregation and scored by one join, instead of
     several passes each. ``width`` is both the size of a vocabulary and the number of hash buckets.
     """
@@ -70,14 +90,12 @@ def search_featurizers(
     log_odds = F.when(F.col("idf"), F.col("weighted")).otherwise(F.col("plain") + F.zeroifnull(unseen))
     # Posts with equal evidence must tie, in whatever order it was added up.
     log_odds = at_decimals(prior_log_odds(*sizes) + log_odds, 9)
-    scored = (
+    return (
         join_lookup(evidence, totals, SPACE, "left")
         .withColumn("idf", F.explode(F.lit(sorted(set(switches.idf)))))
         .withColumn("probability", logistic(log_odds))
+        .select(*Switches._fields, "label", "probability")
     )
-    variants = binary_metrics(scored, "label", "probability", Switches._fields)
-    ranked = top_k(variants, 2 ** len(switches), [F.desc("auc"), *Switches._fields])
-    return ranked.select(*Switches._fields, "auc", "accuracy", "place")
 
 
 def _in_spaces(texts: DataFrame, stop_words: Collection[str], switches: Switches, width: int) -> DataFrame:
@@ -138,14 +156,18 @@ def evaluate_model(
     feature_steps: Sequence[Estimator | Transformer],
     classifier: Estimator,
     metrics: Mapping[str, Column | Evaluator],
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Fit the caller's Spark ML stages on the training posts and give each ``metric``'s ``value`` on the holdout.
 
     The stages see the columns ``text`` and ``label``. A metric is an ML evaluator, or an aggregate over the columns
-    that the classifier adds; all aggregates share one pass.
+    that the classifier adds; all aggregates share one pass. With a ``model_dir`` the fitted stages are saved there,
+    for the streams to score with.
     """
     texts = labelled_texts(posts)
     model = Pipeline(stages=[*feature_steps, classifier]).fit(texts.where(~is_holdout()))
+    if model_dir:
+        save_pipeline(model, model_dir)
     scored = materialize(model.transform(texts.where(is_holdout())))
     aggregates = [metric.cast("double").alias(name) for name, metric in metrics.items() if isinstance(metric, Column)]
     values = scored.agg(*aggregates).first().asDict() if aggregates else {}

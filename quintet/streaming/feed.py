@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.functions.times import utc_literal
+from quintet.functions.times import instant_to_utc, utc_literal
 from quintet.sources.messages import WATCHED_AREA, Area, messages, with_message_fields
 from quintet.sources.store import Table
 from quintet.sources.tables import inline_table
@@ -16,6 +16,21 @@ ARCHIVE_OPTIONS = {"maxRecordsPerFile": "1000", "timestampNTZFormat": "yyyy-MM-d
 CAPTURED = "delivery_id bigint, received_at timestamp_ntz, lon double, lat double, line string"
 
 
+def lines_as_deliveries(lines: DataFrame, are_payloads: bool = True) -> DataFrame:
+    """A ``line_stream`` as the feed that the jobs here take. Its lines are JSON payloads, or else the texts themselves.
+
+    A line is received at the start of its batch, and its id is a hash of that time and the line. A batch that is run
+    again thus gives the same deliveries, and equal lines of one batch share an id. Plain texts have no message id and
+    no place, so the jobs that need those pass them over.
+    """
+    received = F.current_timestamp()
+    return lines.select(
+        F.xxhash64(received, "text").alias("delivery_id"),
+        instant_to_utc(received).alias("received_at"),
+        (F.col("text") if are_payloads else F.to_json(F.struct("text"))).alias("payload"),
+    )
+
+
 def one_line() -> Column:
     """A message's text with a space for each line feed."""
     return F.translate("text", "\n", " ").alias("line")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintet.operators.naive_bayes import saved_version
 from quintet.plans.sentiment.model import train_model
+from quintet.plans.sentiment.queries import custom_model_evaluation
+from quintet.plans.sentiment.serving import has_pipeline
 from quintet.sources.tables import load
 from quintet.streaming.crawl import track_library_popularity
 from quintet.streaming.feed import archive_feed, capture_messages, deduplicate_messages, listen
@@ -51,6 +53,14 @@ def stream_message_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     return score_messages(_feed(spark, data_dir), *_model_and_output(spark, data_dir, out_dir))
 
 
+def stream_challenger_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every live message's probability and band under a saved Spark ML pipeline, the challenger to naive Bayes."""
+    out_dir = output_folder(spark, out_dir)
+    if not has_pipeline(spark, f"{out_dir}/model"):
+        custom_model_evaluation(spark, data_dir, f"{out_dir}/model")
+    return score_messages(_feed(spark, data_dir), f"{out_dir}/model", out_dir)
+
+
 def stream_sentiment_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Negative, neutral and positive messages from the watched area per 30 seconds of arrival."""
     return count_by_arrival(_feed(spark, data_dir), *_model_and_output(spark, data_dir, out_dir))

@@ -1,4 +1,4 @@
-"""The sentiment of live messages under a saved model.
+"""The sentiment of live messages under a saved model: naive Bayes, or any Spark ML pipeline.
 
 A source is the feed, with a JSON ``payload``, or where noted a stream of plain lines in the column ``text``.
 """
@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.times import instant_to_utc, millis_to_instant, utc_to_instant
-from quintet.operators.naive_bayes import NaiveBayes
 from quintet.plans.sentiment.model import CONFIDENT, Cutoffs
+from quintet.plans.sentiment.serving import with_probability
 from quintet.sources.messages import WATCHED_AREA, Area, messages, with_message_fields
 from quintet.sources.store import Table
 from quintet.streaming.runner import run, run_batches
@@ -26,7 +26,7 @@ def scored_texts(source: DataFrame, model_dir: str, area: Area | None = None) ->
         texts = messages(source, area)
     else:
         texts = source.withColumn("received_at", instant_to_utc(F.current_timestamp()))
-    return texts.withColumn("probability", NaiveBayes.load(source.sparkSession, model_dir).probability("text"))
+    return with_probability(texts, model_dir)
 
 
 def score_messages(
@@ -109,7 +109,6 @@ def record_history(
         )
         history.append(summary.where(F.col("deliveries") > 0), batch_no)
 
-    probability = F.when(F.isnotnull("text"), NaiveBayes.load(spark, model_dir).probability("text"))
-    scored = with_message_fields(deliveries).select("delivery_id", probability.alias("probability"))
+    scored = with_probability(with_message_fields(deliveries), model_dir).select("delivery_id", "probability")
     run_batches(scored, write_batch, out_dir, run_seconds)
     return history.read()

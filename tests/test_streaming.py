@@ -8,16 +8,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quintet.plans.deliveries.rating_store import rating_store
 from quintet.plans.sentiment.model import train_model
+from quintet.plans.sentiment.serving import with_probability
 from quintet.plans.sentiment.sql import BAND_COUNTS, SCORED_MESSAGES_SQL
+from quintet.sources.messages import messages
 from quintet.sources.store import Table
 from quintet.sources.tables import SCHEMAS, load
 from quintet.streaming import queries, sql
 from quintet.streaming.crawl import track_library_popularity
-from quintet.streaming.feed import archive_feed, capture_messages, deduplicate_messages, listen
+from quintet.streaming.feed import archive_feed, capture_messages, deduplicate_messages, lines_as_deliveries, listen
 from quintet.streaming.ratings import track_genre_ratings
-from quintet.streaming.runner import line_stream, table_stream
-from quintet.streaming.sentiment import count_by_arrival, count_by_sending_time, score_messages
+from quintet.streaming.runner import STATE_STORE_SETTING, line_stream, run_batches, table_stream
+from quintet.streaming.sentiment import count_by_arrival, count_by_sending_time, record_history, score_messages
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.files import write_table, write_tree
@@ -141,3 +144,43 @@ def test_a_bounded_state_gives_up_on_messages_that_are_too_late(spark, model_dir
         feed = table_stream(spark, str(tmp_path), "stream_messages")
         counts = count_by_arrival(feed, model_dir, f"{tmp_path}/out", forget_after="10 minutes")
     assert_rows(counts.select("window_start"), [(late[1],)])
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, table, tmp_path, configure):
+    state = rating_store(spark, str(tmp_path))
+    state.upsert(spark.range(3_000_000).selectExpr("id DIV 10 user_id", "id % 10 movie_id", "3D rating", "0L rated_at"))
+    state.upsert(table([(7, 0, 5.0, 1), (8, 0, 5.0, 1)], SCHEMAS["ratings"]))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    nearby = state.read(near=table([(7,)], "user_id bigint"))
+    assert sorted(row.rating for row in nearby.collect() if row.user_id == 7) == [3.0] * 9 + [5.0]
+    scans = nearby._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 200_000
+
+
+def test_a_running_stream_keeps_its_state_on_disk_and_leaves_the_session_alone(spark, odd_dir, tmp_path):
+    seen = []
+
+    def note_settings(batch, _) -> None:
+        seen.append([session.conf.get(STATE_STORE_SETTING, None) for session in (spark, batch.sparkSession)])
+
+    run_batches(table_stream(spark, odd_dir, "ratings"), note_settings, str(tmp_path))
+    ((of_caller, of_stream),) = seen
+    assert of_caller is None and "RocksDB" in of_stream
+
+
+def test_raw_lines_are_a_feed(spark, model_dir, tmp_path):
+    # The payloads are made up for the test.
+    payloads = '{"id":1,"text":"good","lon":-74,"lat":40.7}\n{"id":1,"text":"good"}\nnot json\n'
+    lines = line_stream(spark, path=write_tree(tmp_path / "in", {"a.txt": payloads}))
+    feed = lines_as_deliveries(lines)
+    assert_rows(capture_messages(feed, f"{tmp_path}/capture").select("line"), [("good",)])
+    assert_rows(deduplicate_messages(feed, f"{tmp_path}/unique").select("message_id", "deliveries"), [(1, 2)])
+    history = record_history(lines_as_deliveries(lines, are_payloads=False), model_dir, f"{tmp_path}/history")
+    assert_rows(history.selectExpr("deliveries", "negative + neutral + positive"), [(3, 3)])
+
+
+def test_a_saved_pipeline_scores_the_stream_as_it_scores_a_table(spark, odd_dir, tmp_path):
+    streamed = queries.stream_challenger_scores(spark, odd_dir, str(tmp_path)).drop("band")
+    expected = with_probability(messages(load(spark, odd_dir, "stream_messages")), f"{tmp_path}/model")
+    assert_rows(streamed, rows_of(expected.select(streamed.columns)))
+    assert streamed.select("probability").distinct().count() > 1
