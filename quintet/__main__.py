@@ -4,13 +4,13 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from quintet.catalog import all_queries
+from quintet.catalog import SUBJECTS, all_queries
 from quintet.session import build_session
 from quintet.sources.store import Table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    queries = all_queries()
+def main(arguments: Sequence[str] | None = None, subjects: Sequence[str] = SUBJECTS) -> None:
+    queries = all_queries(subjects)
     parser = argparse.ArgumentParser(prog="python -m quintet", description=__doc__)
     parser.add_argument("query", nargs="?", help="the query to run; leave it out to list them")
     parser.add_argument("--data", help="the folder that holds the input tables")

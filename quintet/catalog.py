@@ -1,7 +1,7 @@
 """Finding the queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -18,11 +18,11 @@ SUBJECTS = (
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(subjects: Sequence[str] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir)`` in each subject's ``queries`` module."""
     return {
         name: function
-        for subject in SUBJECTS
+        for subject in subjects
         for name, function in vars(import_module(f"{subject}.queries")).items()
         if inspect.isfunction(function)
         and function.__module__ == f"{subject}.queries"

@@ -19,8 +19,23 @@ def percent(part: Column, whole: Column) -> Column:
 
 def percent_label(part: Column, whole: Column) -> Column:
     """A share of two counts as text like ``12.5%``. Integer arithmetic makes exact halves go up."""
-    tenths = F.call_function("div", part * 2000 + whole, F.nullifzero(whole * 2))
-    return F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"), F.lit("%"))
+    return F.concat(_one_decimal(part * 100, whole), F.lit("%"))
+
+
+def millions_label(count: Column) -> Column:
+    """A count as text like ``2.5M``, with exact halves going up."""
+    return F.concat(_one_decimal(count, F.lit(1_000_000)), F.lit("M"))
+
+
+def range_label(first: Column, last: Column) -> Column:
+    """A range of whole numbers with both ends included as text like ``6-10``; ``6`` for one, ``6+`` without an end."""
+    ending = F.when(last.isNull(), "+").when(last > first, F.concat(F.lit("-"), last)).otherwise("")
+    return F.concat(first.cast("string"), ending)
+
+
+def _one_decimal(dividend: Column, divisor: Column) -> Column:
+    tenths = F.call_function("div", dividend.cast("bigint") * 20 + divisor, F.nullifzero(divisor * 2))
+    return F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"))
 
 
 def at_decimals(value: Column | str, decimals: int) -> Column:

@@ -46,11 +46,17 @@ def json_object(text: Column, fields: str) -> Column:
     """The declared ``fields``, as in ``"a: variant, b: string"``, of a text that is exactly one JSON object; else null.
 
     ``from_json`` ignores whatever follows the first value. So the text is read as the first element of an array, and
-    counts only if the reader then arrives at the marker that closes the array.
+    counts only if the reader then arrives at the marker that closes the array. The marker is a digest of the text,
+    which the text itself cannot hold.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(',{"_closed":true}]'))
-    parsed = F.from_json(enclosed, f"array<struct<{fields}, _closed: boolean>>", STRICT_JSON)
-    return let(parsed, lambda items: F.when((F.array_size(items) == 2) & F.get(items, 1)["_closed"], F.get(items, 0)))
+    digest = F.hex(F.xxhash64(text))
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"_closed":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(enclosed, f"array<struct<{fields}, _closed: string>>", STRICT_JSON)
+
+    def only_object(items: Column) -> Column:
+        return F.when((F.array_size(items) == 2) & (F.get(items, 1)["_closed"] == digest), F.get(items, 0))
+
+    return let(parsed, only_object)
 
 
 def json_string(value: Column) -> Column:

@@ -10,6 +10,23 @@ from quintet.workspace import materialize
 DECIMALS = 9
 
 
+def correlation_links(members: DataFrame, n_baskets: int, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` that connect the same items as all ``correlated_pairs`` do, but without a clique of twins.
+
+    Items in the very same baskets, as in the copies of one huge basket, correlate fully with each other and alike with
+    all else. So they are tied to the first of them, which alone looks for partners.
+    """
+    varying = members.where(F.col("n") < n_baskets)
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"digest_{seed}") for seed in range(2)]
+    items = materialize(varying.groupBy("item", "n").agg(*digests))
+    same_baskets = items.columns[1:]
+    firsts = Lookup.of(items.groupBy(same_baskets).agg(F.min("item").alias("a")))
+    twins = join_lookup(items, firsts, same_baskets).select("a", F.col("item").alias("b")).where("a != b")
+    speakers = firsts.reduced_to(firsts.rows.select(F.col("a").alias("item")))
+    pairs = correlated_pairs(join_lookup(varying, speakers, "item", "left_semi"), n_baskets, threshold)
+    return twins.union(pairs.select("a", "b"))
+
+
 def correlated_pairs(members: DataFrame, n_baskets: int, threshold: float) -> DataFrame:
     """Exactly the pairs ``(a, b)`` whose presence over ``n_baskets`` has a ``correlation`` of at least ``threshold``.
 

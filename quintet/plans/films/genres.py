@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintet.operators.ranking import placed
+from quintet.functions.numbers import millions_label
+from quintet.operators.ranking import placed, top_k
 from quintet.plans.films.inputs import as_movies, as_ratings
 
 RANKINGS = {"place_by_films": "film_count", "place_by_ratings": "rating_num", "place_by_mean": "rating_mean"}
@@ -33,6 +34,12 @@ def genre_statistics(movies: DataFrame | str, ratings: DataFrame | str) -> DataF
     )
 
 
+def most_rated(movies: DataFrame | str, ratings: DataFrame | str, k: int = 10) -> DataFrame:
+    """The ``k`` genres with the most ratings, ties by name, with that number in millions as text."""
+    leaders = top_k(genre_statistics(movies, ratings), k, [F.desc("rating_num"), "genre"])
+    return leaders.select("place", "genre", "rating_num", millions_label(F.col("rating_num")).alias("millions"))
+
+
 def rank_genres(movies: DataFrame | str, ratings: DataFrame | str) -> DataFrame:
     """``genre_statistics`` with each genre's place by films, by number of ratings and by mean rating."""
     statistics = genre_statistics(movies, ratings)

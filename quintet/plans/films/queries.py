@@ -7,7 +7,7 @@ from quintet.operators.collaborative import COSINE, MSE, SharedFilms, Similarity
 from quintet.operators.factorization import fit_factor_model
 from quintet.operators.profiling import approx_profile
 from quintet.operators.ranking import top_k
-from quintet.plans.films.genres import rank_genres
+from quintet.plans.films.genres import most_rated, rank_genres
 from quintet.plans.films.precompute import rating_matrix, store_neighbours, store_recommendations
 from quintet.plans.films.recommend import (
     list_neighbours,
@@ -83,8 +83,13 @@ def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_genres(load(spark, data_dir, "movies"), load(spark, data_dir, "ratings"))
 
 
+def most_rated_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten genres with the most ratings, labelled in millions for a chart."""
+    return most_rated(load(spark, data_dir, "movies"), load(spark, data_dir, "ratings"))
+
+
 def all_user_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ten near neighbours for every user, stored for serving."""
+    """The ten nearest neighbours of every user, stored for serving."""
     return store_neighbours(rating_matrix(spread(load(spark, data_dir, "ratings"))), output_folder(spark, out_dir))
 
 

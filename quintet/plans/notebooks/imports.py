@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quintet.functions.code import imported_names, is_import, name_segment
 from quintet.functions.numbers import at_decimals, binary_correlation, percent
 from quintet.functions.paths import first_segments
-from quintet.operators.cooccurrence import correlated_pairs
+from quintet.operators.cooccurrence import correlation_links
 from quintet.operators.graph import connected_components
 from quintet.operators.joins import Lookup, join_lookup
 from quintet.operators.profiling import approx_distinct
@@ -142,7 +142,7 @@ def group_libraries(imports: DataFrame, fewest_notebooks: int = 5, threshold: fl
     used = materialize(imports.select(F.col("file_path").alias("basket"), F.col("library").alias("item")).distinct())
     counted = used.where(F.col("item") != "").groupBy("item").agg(F.count("*").alias("n"))
     common = Lookup.of(counted.where(F.col("n") >= fewest_notebooks))
-    links = correlated_pairs(join_lookup(used, common, "item"), used.select("basket").distinct().count(), threshold)
+    links = correlation_links(join_lookup(used, common, "item"), used.select("basket").distinct().count(), threshold)
     libraries = materialize(
         common.rows.toDF("node", "notebooks")
         .join(connected_components(links), "node", "left")

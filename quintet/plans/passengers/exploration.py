@@ -6,7 +6,7 @@ from itertools import pairwise, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintet.functions.numbers import log_shift
+from quintet.functions.numbers import log_shift, percent_label, range_label
 from quintet.functions.text import personal_title
 from quintet.operators.imputation import column_medians
 from quintet.operators.profiling import value_counts
@@ -37,6 +37,13 @@ def rates_by_age(passengers: DataFrame, edges: Sequence[int] = AGE_EDGES) -> Dat
     return _survival_rates(passengers.withColumn("age_low", age_low), cohorts, ["sex", "age_low"])
 
 
+def labelled_rates_by_age(passengers: DataFrame, edges: Sequence[int] = AGE_EDGES) -> DataFrame:
+    """``rates_by_age`` as a chart shows it: the ``ages`` of each band, the last one open, and the rate as text."""
+    ages = range_label(F.col("age_low") + 1, F.nullif("age_high", F.lit(edges[-1]))).alias("ages")
+    rate = percent_label(F.col("survivors"), F.col("n_passengers")).alias("rate_label")
+    return rates_by_age(passengers, edges).select("sex", "age_low", ages, "survivors", rate)
+
+
 def rates_by_class(passengers: DataFrame) -> DataFrame:
     """Survival per travel class and sex."""
     cohorts = inline_table(passengers.sparkSession, product(CLASSES, SEXES), "pclass int, sex string")

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quintet.operators.distributions import box_summary, density_histogram, kernel_density
 from quintet.operators.profiling import correlations, profile
 from quintet.plans.passengers import models
-from quintet.plans.passengers.exploration import count_titles_and_ports, fare_series, rates_by_age, rates_by_class
+from quintet.plans.passengers.exploration import (
+    count_titles_and_ports,
+    fare_series,
+    labelled_rates_by_age,
+    rates_by_age,
+    rates_by_class,
+)
 from quintet.plans.passengers.features import (
     ScaledSplit,
     encode_tickets,
@@ -47,6 +53,11 @@ def survival_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_age(_passengers(spark, data_dir))
 
 
+def survival_age_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survivors per sex and age band, with the texts for a chart's axis and bars."""
+    return labelled_rates_by_age(_passengers(spark, data_dir))
+
+
 def survival_by_class_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivors and survival rate per travel class and sex."""
     return rates_by_class(_passengers(spark, data_dir))

@@ -12,10 +12,20 @@ from quintet.operators.ranking import top_k
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys, monkeypatch):
-    """A query's last plan, as if its input already had a split for every core."""
+    """A query's last plan, or those of ``all_stages``, as if its input already had a split for every core."""
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
 
-    def explain(query) -> str:
+    def explain_before(action: str) -> None:
+        def explained(rows, *arguments):
+            rows.explain("formatted")
+            return run(rows, *arguments)
+
+        run = getattr(type(spark.range(0)), action)
+        monkeypatch.setattr(type(spark.range(0)), action, explained)
+
+    def explain(query, all_stages: bool = False) -> str:
+        for action in ("checkpoint", "collect", "toArrow") if all_stages else ():
+            explain_before(action)
         (all_queries()[query](spark, data_dir) if isinstance(query, str) else query).explain("formatted")
         return capsys.readouterr().out
 
@@ -24,7 +34,8 @@ def plan_of(spark, data_dir, capsys, monkeypatch):
 
 @pytest.mark.parametrize("name", ["recommend_films", "title_match", "passenger_features", "import_report"])
 def test_no_nested_loops_and_no_python(plan_of, name):
-    assert not re.search("NestedLoop|Cartesian|Python|InArrow", plan_of(name))
+    plans = plan_of(name, all_stages=True)
+    assert plans.count("== Physical Plan ==") > 2 and not re.search("NestedLoop|Cartesian|Python|InArrow", plans)
 
 
 @pytest.mark.parametrize(
