@@ -15,7 +15,7 @@ ROWS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node ``i`` leads to ``2i + 1`` if its feature is above its cut, else ``2i``."""
+    """Complete binary trees, one per row. Node i leads to 2i + 1 if its feature is above its cut, and else to 2i."""
 
     features: np.ndarray
     cuts: np.ndarray

@@ -25,7 +25,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
 
 
 def decode(rows: DataFrame, codec: Codec) -> DataFrame:
-    """Add the text that ``token_ids`` spell, as ``decoded``. Null spells the empty text, and unknown ids are skipped."""
+    """Add the text that ``token_ids`` spell, as ``decoded``. Null spells nothing, and so do unknown ids."""
     packed = F.coalesce("token_ids", F.lit(b""))
     return annotate(rows, [packed], lambda sequences: [codec.decode(sequences)], "decoded string", SLICE_BYTES)
 

@@ -64,7 +64,7 @@ def attach(wide: DataFrame, narrow: DataFrame, on: str | list[str] = "doc_id", h
 
 
 def as_lookup(narrow: DataFrame) -> DataFrame:
-    """Store and measure the narrow side of a join. It is broadcast if small enough, and else joined as by ``attach``."""
+    """Store and measure the narrow side of a join. It is broadcast if small, and else joined as by ``attach``."""
     side = Lookup.measured(store(narrow))
     return side.rows.hint("broadcast" if side.is_small else "shuffle_hash")
 

@@ -18,13 +18,15 @@ TRAILING_ANSWER = r"(?s)\A(.*\?|.*)(.*)\z"
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """``(item_id, question, answer)`` from items given as one ``text``. One with no sign of an answer is all question."""
+    """``(item_id, question, answer)`` from items given as one ``text``. With no sign of an answer, all is question."""
     pattern = F.when(F.col("text").rlike(LABELLED_ANSWER), LABELLED_ANSWER).otherwise(TRAILING_ANSWER)
     question, answer = (F.call_function("regexp_extract", F.col("text"), pattern, F.lit(group)) for group in (1, 2))
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def mark_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def mark_leaks(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Add the ``leaks`` of each whole ``text`` among ``(item_id, question, answer)``, and ``contaminated`` if any.
 
     A leak names the item, its best BM25 score and the overlaps, which are null for a part without words. Case and
@@ -52,5 +54,5 @@ def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[tuple]]:
     n_bytes = items.agg(F.sum(F.length("question") + F.length("answer") + ITEM_OVERHEAD_BYTES)).first()[0] or 0
     n_shards = -(-n_bytes // shard_bytes)
     for shard in range(n_shards):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard).orderBy(items.columns).collect()
-        yield [(item_id, bytes(question), bytes(answer)) for item_id, question, answer in rows]
+        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard).orderBy(items.columns)
+        yield [(item_id, bytes(question), bytes(answer)) for item_id, question, answer in rows.collect()]

@@ -17,7 +17,7 @@ LEAK = "struct<item_id: bigint, bm25: double, question_overlap: double, answer_o
 ASCII_FOLDING = bytes(ord(chr(b).lower() if chr(b).isalnum() else " ") for b in range(128)) + bytes(range(128, 256))
 OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 # Kana and Han characters, which are written without spaces and count as a word each.
-UNSPACED_SCRIPTS = re.compile("[぀-ヿ㐀-鿿]")
+UNSPACED_SCRIPTS = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,13 @@
 import html
 import re
 from collections import Counter
+from typing import NamedTuple
 
 # The elements of HTML by how they are laid out and parsed.
 BLOCK_TAGS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead
+    tr ul""".split()
 )
 EMPTY_TAGS = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
@@ -29,6 +30,16 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+class _Open(NamedTuple):
+    """An element that is not closed yet, the block that it is or lies in, and what it passes on to its text."""
+
+    tag: str
+    node: int
+    inline_names: str
+    linked: bool
+    hidden: bool
+
+
 class Dom:
     """The nodes of one page in document order, as parallel lists. Node 0 is the page, and a block of text has no tag.
 
@@ -38,7 +49,7 @@ class Dom:
 
     def __init__(self, page: str):
         self.parents, self.tags, self.names, self.texts, self.link_chars = [-1], ["html"], [""], [""], [0]
-        self._open, self._n_open, self._pieces = [("html", 0, "", False, False)], Counter(), []
+        self._open, self._n_open, self._pieces = [_Open("html", 0, "", False, False)], Counter(), []
         position = 0
         while markup := MARKUP.search(page, position):
             if markup.start() > position:
@@ -60,24 +71,26 @@ class Dom:
         names, hides = _names(attributes) if attributes else ("", False)
         if tag in BLOCK_TAGS:
             self._close("p")
-            while self.tags[self._open[-1][1]] in IMPLIED_ENDS.get(tag, ()):
-                self._close(self.tags[self._open[-1][1]])
+            while self.tags[self._open[-1].node] in IMPLIED_ENDS.get(tag, ()):
+                self._close(self.tags[self._open[-1].node])
             self._end_block()
         elif tag == "a":
             self._close("a")
         _, node, inline_names, linked, hidden = self._open[-1]
         if tag in BLOCK_TAGS:
             node, inline_names = self._add(node, tag, names, "", 0), ""
-        hidden = hidden or hides or tag in UNSEEN_TAGS
-        self._open.append((tag, node, inline_names or (names if tag not in BLOCK_TAGS else ""), linked or tag == "a", hidden))
+        else:
+            inline_names = inline_names or names
+        self._open.append(_Open(tag, node, inline_names, linked or tag == "a", hidden or hides or tag in UNSEEN_TAGS))
         self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
+        """Close an element and those left open in it. The end of mere formatting closes no block."""
         if not self._n_open[tag]:
             return
         closed = None
         while closed != tag:
-            if (closed := self._open[-1][0]) in BLOCK_TAGS:
+            if (closed := self._open[-1].tag) in BLOCK_TAGS:
                 if tag not in BLOCK_TAGS and tag not in UNSEEN_TAGS and tag != "a":
                     return
                 self._end_block()
@@ -87,7 +100,7 @@ class Dom:
     def _text(self, text: str) -> None:
         _, _, inline_names, linked, hidden = self._open[-1]
         if not hidden and (self._pieces or not text.isspace()):
-            text = html.unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._pieces.append((text, inline_names, linked))
 
     def _end_block(self) -> None:
@@ -97,7 +110,7 @@ class Dom:
         if text := " ".join("".join([piece for piece, _, _ in pieces]).split()):
             names = {names for piece, names, _ in pieces if piece.strip()}
             link_chars = min(len(text), sum([len(piece) for piece, _, linked in pieces if linked]))
-            self._add(self._open[-1][1], "", names.pop() if len(names) == 1 else "", text, link_chars)
+            self._add(self._open[-1].node, "", names.pop() if len(names) == 1 else "", text, link_chars)
 
     def _add(self, parent: int, tag: str, names: str, text: str, link_chars: int) -> int:
         self.parents.append(parent)

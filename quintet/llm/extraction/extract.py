@@ -35,7 +35,9 @@ def restaged_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, n_layouts
     return store(map_batches(seeded, restage, "html string, main_text string"))
 
 
-def fit_extractor(labelled: DataFrame, most_nodes: int = TRAINING_NODES, n_trees: int = 60, depth: int = 6) -> BoostedTrees:
+def fit_extractor(
+    labelled: DataFrame, most_nodes: int = TRAINING_NODES, n_trees: int = 60, depth: int = 6
+) -> BoostedTrees:
     """Fit the trees on at most ``most_nodes`` nodes of the pages ``(html, main_text)``, chosen by hash.
 
     A node holds main text if one of the blocks below it is a line of ``main_text``.
@@ -89,7 +91,8 @@ def decode(parents: Sequence[int], is_text: Sequence[bool], margins: np.ndarray)
                 best_child[parent] = node
     chosen = []
     for node, parent in enumerate(parents):
-        chosen.append(gains[node] > 0 if parent == node else chosen[parent] and (gains[node] > 0 or best_child[parent] == node))
+        wanted = gains[node] > 0 or best_child[parent] == node
+        chosen.append(wanted and (parent == node or chosen[parent]))
     return chosen
 
 

@@ -12,15 +12,17 @@ from quintet.llm.extraction.dom import Dom
 # The words by which sites commonly name the parts of a page, in classes, ids and roles.
 NAME_GROUPS = {
     "content": "article articlebody blog body content entry main post prose story text",
-    "heading": "banner head header masthead top",
+    "heading": "head header masthead top",
     "navigation": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination tags topbar",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary more popular rail recommended related side sidebar teaser trending widget widgets",
-    "advert": "ad ads adsbygoogle adslot adv advert advertisement advertising adverts promo sponsor sponsored",
+    "advert": "ad adbox ads adsbygoogle adsense adslot adunit adv advert banner promo sponsor",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "comments": "comment commentlist comments cmt discussion disqus feedback replies reply respond responses",
+    "comments": "comment cmt discussion disqus feedback replies reply respond responses",
     "appeal": "follow form login newsletter search share sharing signup social subscribe subscription",
 }
+# Those of the words that count within a longer word too, as in "sitefooter" or "commentlist".
+STEM = re.compile("advert|banner|comment(?!ary)|cookie|footer|menu|^nav|nav$|promo|related|sidebar|sponsor|widget")
 # The elements that say the same as such a word.
 TAG_GROUPS = {
     "content": "article main",
@@ -31,7 +33,9 @@ TAG_GROUPS = {
     "notice": "dialog",
     "appeal": "fieldset form",
 }
-TAG_KINDS = ("", "p", "h1", "h2 h3 h4 h5 h6", "dd dl dt li ol ul", "table tbody td th thead tr", "blockquote pre", "article")
+TAG_KINDS = (
+    "", "p", "h1", "h2 h3 h4 h5 h6", "dd dl dt li ol ul", "table tbody td th thead tr", "blockquote pre", "article"
+)
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 GROUP_OF_WORD = {word: n for n, words in enumerate(NAME_GROUPS.values()) for word in words.split()}
@@ -40,7 +44,7 @@ KIND_OF_TAG = {tag: n for n, tags in enumerate(TAG_KINDS) for tag in tags.split(
 
 
 class Forest:
-    """The nodes of several pages laid end to end. The subtree of node ``i`` is ``i:ends[i]``; a page is its own parent."""
+    """The nodes of several pages laid end to end. Node i's subtree is ``i:ends[i]``; a page is its own parent."""
 
     def __init__(self, doms: Sequence[Dom]):
         def joined(field: str) -> list:
@@ -89,8 +93,9 @@ def node_features(forest: Forest) -> np.ndarray:
     link_density = _share(forest.below(forest.link_chars), chars)
     sentences = forest.below(np.array([text.endswith((".", "!", "?", "。")) for text in forest.texts]))
     groups = _name_groups(forest, kinds, own_chars)
-    inherited = [forest.above(group) > 0 for group in groups]
-    set_aside = np.any(inherited[2:], axis=0)
+    within = {group: forest.above(named) > 0 for group, named in groups.items()}
+    in_masthead = within["heading"] & ~within["content"]
+    set_aside = np.any([within[group] for group in groups.keys() - {"content", "heading"}], axis=0)
     prose = np.where(set_aside, 0, own_chars - forest.link_chars)
     prose_share = _share(forest.below(prose), forest.below(prose)[forest.roots])
     element = np.where(is_text, forest.parents, forest.nodes)
@@ -98,37 +103,41 @@ def node_features(forest: Forest) -> np.ndarray:
 
     densities = [chars, n_blocks, _share(chars, n_blocks), chars / (forest.ends - forest.nodes), link_density]
     densities += [_share(sentences, n_blocks), _share(forest.below(prose), chars), prose_share]
-    names = [*groups, *inherited, set_aside, inherited[1] & ~inherited[0], forest.below(groups[0]) > 0]
-    names += [_share(forest.below(prose * inherited[0]), forest.below(prose))[forest.roots]]
+    names = [*groups.values(), *within.values(), set_aside, in_masthead, forest.below(groups["content"]) > 0]
+    names += [_share(forest.below(prose * within["content"]), forest.below(prose))[forest.roots]]
     tags = [is_text, *(kinds[element] == kind for kind in range(1, len(TAG_KINDS)))]
     tags += [forest.above(kinds == KIND_OF_TAG["article"])]
     outer = forest.parents[element]
     ancestry = [depth, link_density[outer], prose_share[outer], prose_share[forest.parents[outer]], n_blocks[outer]]
     ancestry += [_share(chars, chars[outer]), _share(forest.before(prose), forest.below(prose)[forest.roots])]
     siblings = [values[element] for values in _sibling_statistics(forest, kinds, chars, link_density)]
-    landmarks = _landmark_distances(forest, kinds, prose, depth, inherited[1] & ~inherited[0])
+    landmarks = _landmark_distances(forest, kinds, prose, depth, in_masthead)
     return np.array([*densities, *names, *tags, *ancestry, *siblings, *landmarks], np.float32).T
 
 
-def _name_groups(forest: Forest, kinds: np.ndarray, own_chars: np.ndarray) -> list[np.ndarray]:
+def _name_groups(forest: Forest, kinds: np.ndarray, own_chars: np.ndarray) -> dict[str, np.ndarray]:
     """For each of the ``NAME_GROUPS``, the nodes that it names.
 
-    What wraps a headline and most of the prose is the page itself, even if it is a form or called "has-sidebar".
+    An element with a headline that is an article or holds most of the prose is no side matter, even if it is a form or
+    called "has-sidebar".
     """
 
     def bits(tag: str, names: str) -> int:
-        found = {GROUP_OF_TAG.get(tag), *(GROUP_OF_WORD.get(word.lower()) for word in NAME_WORD.findall(names))}
+        words = [stem for word in map(str.lower, NAME_WORD.findall(names)) for stem in (word, *STEM.findall(word))]
+        found = {GROUP_OF_TAG.get(tag), *map(GROUP_OF_WORD.get, words)}
         return sum(1 << group for group in found - {None})
 
     known = {element: bits(*element) for element in set(zip(forest.tags, forest.names))}
     masks = np.array([known[element] for element in zip(forest.tags, forest.names)])
     prose = forest.below(own_chars - forest.link_chars)
-    wrapper = (forest.below(kinds == KIND_OF_TAG["h1"]) > 0) & (2 * prose > prose[forest.roots])
-    masks = np.where(wrapper, masks & 1, masks)
-    return [masks >> group & 1 for group in range(len(NAME_GROUPS))]
+    wraps = (kinds == KIND_OF_TAG["article"]) | (2 * prose > prose[forest.roots])
+    masks = np.where(wraps & (forest.below(kinds == KIND_OF_TAG["h1"]) > 0), masks & 1 << GROUP_OF_TAG["main"], masks)
+    return {group: masks >> number & 1 for number, group in enumerate(NAME_GROUPS)}
 
 
-def _sibling_statistics(forest: Forest, kinds: np.ndarray, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
+def _sibling_statistics(
+    forest: Forest, kinds: np.ndarray, chars: np.ndarray, link_density: np.ndarray
+) -> list[np.ndarray]:
     family = np.where(forest.nodes == forest.roots, -1 - forest.page, forest.parents)
     order = np.argsort(family, kind="stable")
     eldest, back = run_starts(family[order]), np.argsort(order)
@@ -156,7 +165,8 @@ def _landmark_distances(
         common_depth = forest.above(forest.holds(landmark))
         distances += [depth[landmark] - common_depth, depth - common_depth, np.sign(forest.nodes - landmark)]
     story = forest.best(depth * (forest.holds(headline) & forest.holds(opening)))
-    return [*distances, forest.above(forest.nodes == story), forest.holds(story), kinds[story] == KIND_OF_TAG["article"]]
+    in_story = forest.above(forest.nodes == story)
+    return [*distances, in_story, forest.holds(story), kinds[story] == KIND_OF_TAG["article"]]
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Labelled pages without labelling by hand: a corpus's own paragraphs, set in layouts whose main text is known.
 
-A layout marks its parts by semantic elements, by telling names or not at all. The trees so learn to use such marks where
-a site gives them, and density and position where it does not.
+A layout marks its parts by semantic elements, by telling names or not at all. The trees so learn to use such marks
+where a site gives them, and density and position where it does not.
 """
 
 import html
@@ -13,6 +13,7 @@ from quintet.llm.extraction.features import NAME_GROUPS, TAG_GROUPS
 MOST_BLOCKS = 50
 MOST_BLOCK_WORDS = 400
 MOST_WORD_CHARS = 30
+STORY_BLOCKS = ["p"] * 14 + ["h2", "h3", "ul", "ol", "blockquote", "pre", "table", "figure"]
 FILLER = "lorem ipsum dolor sit amet."
 
 
@@ -35,7 +36,8 @@ class Layout:
         column = [self._some(0.2, self._menu), self._some(0.4, self._advert), self._story()]
         column += [self._some(0.25, part) for part in (self._advert, self._teasers, self._form)]
         column += [self._some(0.5, self._comments)]
-        middle = [self._maybe(0.4, self._part, "content", self._nested("".join(column))), self._some(0.5, self._sidebar)]
+        main = self._maybe(0.4, self._part, "content", self._nested("".join(column)))
+        middle = [main, self._some(0.5, self._sidebar)]
         top = [self._some(0.3, self._notice), self._some(0.6, self._masthead), self._some(0.8, self._menu)]
         bottom = [self._some(0.9, self._footer), self._some(0.2, self._notice)]
         body = self._nested("".join([*top, self._nested("".join(pick.sample(middle, 2))), *bottom]))
@@ -61,7 +63,7 @@ class Layout:
 
     def _story_block(self, first: bool) -> str:
         pick = self._random
-        kind = "p" if first else pick.choice(["p"] * 14 + ["h2", "h3", "ul", "ol", "blockquote", "pre", "table", "figure"])
+        kind = "p" if first else pick.choice(STORY_BLOCKS)
         if kind in ("h2", "h3"):
             return self._tag(kind, self._main(self._phrase(1, 9))) + self._story_block(first=True)
         if kind in ("ul", "ol"):
@@ -153,7 +155,7 @@ class Layout:
 
     def _other(self, least_words: int, most_words: int) -> str:
         """Text beside the main text. A mark that no feature sees keeps it from equalling a block of the main text."""
-        return html.escape("⁣" + self._phrase(least_words, most_words)[1:])
+        return html.escape("\u2063" + self._phrase(least_words, most_words)[1:])
 
     def _phrase(self, least_words: int, most_words: int) -> str:
         words = self._random.choices(self._words, k=self._random.randint(least_words, most_words))

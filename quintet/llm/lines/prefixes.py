@@ -1,11 +1,11 @@
 """The prefix filter: signatures of which any two similar token sets share at least one.
 
 Put all tokens in one order, rarest first. A set may hold only so many tokens that a similar set lacks; call that its
-slack. The first ``slack + 1`` tokens of two similar sets then have a token in common (Xiao et al., "Efficient similarity
-joins for near duplicate detection", 2008). In a large corpus even a rare word is in many lines, though, and joining on
-single tokens takes quadratic time. So tokens are dealt into g classes and the prefix is made g tokens longer. Similar
-sets now share g + 1 tokens of it, and therefore two of one class (Wang et al., "Local similarity search for
-unstructured text", 2016). Such pairs are about twice as many as the plain prefix's tokens, but hardly ever agree by
+slack. The first ``slack + 1`` tokens of two similar sets then have a token in common (Xiao et al., "Efficient
+similarity joins for near duplicate detection", 2008). In a large corpus even a rare word is in many lines, though, and
+joining on single tokens takes quadratic time. So tokens are dealt into g classes and the prefix is made g tokens
+longer. Similar sets now share g + 1 tokens of it, and therefore two of one class (Wang et al., "Local similarity search
+for unstructured text", 2016). Such pairs are about twice as many as the plain prefix's tokens, but hardly ever agree by
 chance.
 """
 
@@ -44,7 +44,10 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
     def place_of(slot: str) -> Column:
         return F.get("slots", slot).bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
 
-    by_class = let(F.sort_array(slots), lambda ordered: F.struct(ordered.alias("slots"), class_ends(ordered).alias("ends")))
+    by_class = let(
+        F.sort_array(slots), lambda ordered: F.struct(ordered.alias("slots"), class_ends(ordered).alias("ends"))
+    )
+    pair = [F.get("prefix", place_of(slot)) for slot in ("first", "second")]
     return (
         sets.where(largest > size)
         .withColumn("doublings", F.explode_outer(doublings))
@@ -56,7 +59,7 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("second", F.explode(F.sequence(F.col("begin") + 1, F.col("end") - 1)))
         .withColumn("first", F.explode(F.sequence("begin", F.col("second") - 1)))
         .select(
-            F.xxhash64(n_classes, *(F.get("prefix", place_of(slot)) for slot in ("first", "second"))).alias("signature"),
+            F.xxhash64(n_classes, *pair).alias("signature"),
             "doc_id",
             "line_no",
             (F.least(n_classes, place_of("second")) + size - place_of("second")).cast("int").alias("reach"),

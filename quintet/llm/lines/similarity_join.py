@@ -65,7 +65,9 @@ def _fetch_tokens(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The tokens of some lines. Reading them again from the texts takes much less disk than keeping those of all."""
 
     def chosen(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), tokens_of(F.get(all_lines, n)).alias("tokens")))
+        return F.transform(
+            "wanted", lambda n: F.struct(n.alias("line_no"), tokens_of(F.get(all_lines, n)).alias("tokens"))
+        )
 
     wanted = as_lookup(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
     return texts.join(wanted, "doc_id").select("doc_id", F.inline(let(lines_of(F.col("text")), chosen)))

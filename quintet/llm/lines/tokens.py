@@ -26,7 +26,8 @@ def tokens_of(line: Column) -> Column:
 def frequency_levels(texts: DataFrame) -> Column:
     """A constant array with the logarithm of how often the words of each of 2^``COUNTER_BITS`` hash buckets occur.
 
-    All words of all texts are counted. Those that share a counter are merely ordered less sharply; any order is correct.
+    All words of all texts are counted. Those that share a counter are merely ordered less sharply; any order is
+    correct.
     """
     words = texts.select(F.explode(words_of(F.col("text"))).alias("word"))
     counts = dict(words.groupBy(_counter(F.xxhash64("word"))).count().collect())
@@ -38,7 +39,8 @@ def by_rarity(tokens: Column, levels: Column) -> Column:
     """The tokens, rarest first. Each has given up its last bits for its frequency level, which now stands first."""
 
     def ranked(token: Column) -> Column:
-        return F.shiftleft(F.get(levels, _counter(token)), 64 - LEVEL_BITS).bitwiseOR(F.shiftrightunsigned(token, LEVEL_BITS))
+        level = F.shiftleft(F.get(levels, _counter(token)), 64 - LEVEL_BITS)
+        return level.bitwiseOR(F.shiftrightunsigned(token, LEVEL_BITS))
 
     return F.sort_array(F.transform(tokens, ranked))
 

@@ -8,15 +8,13 @@
    blocks of the arena, so no pair goes untried.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.llm.corpus import attach, identified_texts, one_row_per_id, store, utf8
 from quintet.llm.neardup import tiles
 from quintet.llm.neardup.sketches import BUCKET_HASH_BITS, SUMMARY, Resemblance
-from quintet.llm.tasks import annotate, by_column, gathered, groups, map_batches
+from quintet.llm.tasks import annotate, map_groups
 from quintet.operators.graph import connected_components
 from quintet.operators.ranking import top_k
 
@@ -25,7 +23,9 @@ CROWDED_SEATS = 2
 SLICE_BYTES = 1 << 19
 
 
-def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_seats: int = 512) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), block_seats: int = 512
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are the runs between ASCII white space, with A to Z in lower case. Two documents are linked if the Jaccard
@@ -39,7 +39,9 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
     return _groups(one_row_per_id(docs.select("doc_id", "text")), resemblance, block_seats)
 
 
-def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_seats: int = 512) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), block_seats: int = 512
+) -> DataFrame:
     """The rows of the documents that ``group_near_duplicates`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     copies = _groups(docs, resemblance, block_seats).where(~F.col("kept")).select("doc_id")
@@ -66,9 +68,8 @@ def _groups(docs: DataFrame, resemblance: Resemblance, block_seats: int) -> Data
     names = store(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     named = labelled.join(names, "component").select("digest", "component_id")
     component_id = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
-    return summaries.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    grouped = summaries.join(named, "digest", "left").select("doc_id", "n_shingles", component_id.alias("component_id"))
+    return grouped.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -77,7 +78,9 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id", seats.alias("seats"))
     shared = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.sum("seats").alias("bucket_seats"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+        .agg(
+            F.count("*").alias("n"), F.sum("seats").alias("bucket_seats"), F.bit_xor(F.xxhash64("doc_id")).alias("who")
+        )
         .where(F.col("n") > 1)
         .groupBy("who", "bucket_seats")
         .agg(F.min("bucket").alias("bucket"))
@@ -104,8 +107,8 @@ def _arenas(crowded: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n_components"))
         .where(F.col("n_components") > 1)
     )
-    members = crowded.join(mains, "bucket")
-    return members.select(F.col("main").alias("bucket"), F.lit(0).alias("band"), "doc_id", "seats", "component").distinct()
+    members = crowded.join(mains, "bucket").select(F.col("main").alias("bucket"), "doc_id", "seats", "component")
+    return members.distinct().withColumn("band", F.lit(0))
 
 
 def _other_blocks(arenas: DataFrame, block_seats: int) -> DataFrame:
@@ -133,21 +136,17 @@ def _every_block(n_blocks: Column) -> Column:
 
 def _seated(members: DataFrame, row: Column, column: Column, asks: bool, answers: bool) -> DataFrame:
     tile = F.concat_ws(":", F.hex("bucket"), row, column).alias("tile")
-    return members.select(tile, "band", "doc_id", "component", F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+    return members.select(
+        tile, "band", "doc_id", "component", F.lit(asks).alias("asks"), F.lit(answers).alias("answers")
+    )
 
 
 def _links(seated: DataFrame, sets: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    def per_tile(rows: DataFrame, process: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
-        return map_batches(
-            gathered(rows),
-            lambda batches: by_column(row for tile in groups(batches) for row in process(tile, resemblance)),
-            schema,
-        )
-
+    """The links that the tiles confirm. Only the texts that their sketches cast suspicion on are brought to them."""
     sketched = seated.join(sets, "doc_id").select(*tiles.COLUMNS)
-    suspects = store(per_tile(sketched, tiles.suspects, sketched.schema.toDDL()))
+    suspects = store(map_groups(sketched, lambda tile: tiles.suspects(tile, resemblance), sketched.schema.toDDL()))
     with_texts = attach(texts, suspects).select(*tiles.COLUMNS, utf8("text").alias("text"))
-    return store(per_tile(with_texts, tiles.confirmed_links, "a bigint, b bigint"))
+    return store(map_groups(with_texts, lambda tile: tiles.confirmed_links(tile, resemblance), "a bigint, b bigint"))
 
 
 def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ class Resemblance:
         return np.maximum(0, 1 + self.sketch_bits / (4 * self.n_samples) * np.log(evenness))
 
     def is_plausible(self, differing_bits: np.ndarray) -> np.ndarray:
-        """Whether the estimate is too near the threshold, given the noise of sampling and folding, to rule out a link."""
+        """Whether the noise of sampling and folding leaves the estimate too near the threshold to rule out a link."""
         apart = 1 - self.percent / 100
         load = 8 * self.n_samples * apart / self.sketch_bits
         of_sampling = apart * (1 - apart) / self.n_samples

@@ -9,7 +9,7 @@ from quintet.llm.pii.features import CUES, HARMLESS_CUES, KEY_PREFIXES
 from quintet.llm.pii.patterns import Span, digits_of, iban_remainder, passes_luhn
 
 # In a template, <d3> stands for three random digits, and likewise for the other alphabets. <w> is a word of the corpus,
-# <o> a number up to 255, <t> a top-level domain and <k> a key prefix.
+# <W> one in capitals, <o> a number up to 255, <t> a top-level domain and <k> a key prefix.
 ALPHABETS = {
     "d": string.digits,
     "n": "23456789",
@@ -18,11 +18,15 @@ ALPHABETS = {
     "a": string.ascii_letters + string.digits,
     "p": "!#$%&*?",
 }
+OPTIONS = {"o": range(256), "t": ("com", "org", "net", "de", "fr"), "k": KEY_PREFIXES}
 PLACEHOLDER = re.compile(r"<(\w)(\d*)>")
 
 # Values that are evident from their format alone.
 EVIDENT = {
-    "email": "<w>.<w>@<w>.<t>|<w><d2>@<w>.<w>.<t>|<w> [at] <w> [dot] <t>|<w>(at)<w>.<t>|<w>.<w> at <w> dot <t>|<w> @ <w>.<t>",
+    "email": (
+        "<w>.<w>@<w>.<t>|<w><d2>@<w>.<w>.<t>|<w> [at] <w> [dot] <t>|<w>(at)<w>.<t>|<w>.<w> at <w> dot <t>|"
+        "<w> @ <w>.<t>"
+    ),
     "ip": "<o>.<o>.<o>.<o>|<o>[.]<o>[.]<o>[.]<o>|2<d3>:<h3>::<h4>:<d3>|2<d3>:<h4>:<h4>:<h4>:<h2>:<h4>:<h3>:<h4>",
     "card": "4<d15>|5<d3> <d4> <d4> <d4>|4<d3>-<d4>-<d4>-<d4>|4<d3>.<d4>.<d4>.<d4>|37<d2> <d6> <d5>",
     "phone": (
@@ -45,9 +49,9 @@ PASSWORDS = "<w><d4><p>|<a12>|<w><p><w><d2><a2>|<a6><p><d2>"
 HARMLESS = (
     "20<d2>-0<n>-1<d>|1<d>.0<n>.19<d2>|0<n>/2<d>/20<d2>|20<d2>-1<d>-0<n> 1<d>:<d2>:<d2>|19<d2>-20<d2>|<n> <d3> <d3>|"
     "<n>.<d3>.<d3>.<d3>.<d3>|<d3>.<d6>|0.<d9>|978-<d>-<d3>-<d5>-<d>|<h8>-<h4>-<h4>-<h4>-<h12>|<n><n><d>.<o>.9<d2>.<o>|"
-    "<d2> <d2> <d3> <d> <d2> <d4> <d2> <d3>|19<d2> 20<d2> 19<d2> 20<d2> 20<d2>|<w>/<w>/<d4>/<w>-<w>-<w>|<w>_<w>_<w>_<d2>|"
-    "<w> at <w>.<w>|<w> at <w>.<w>.<w>|<w>::<h3>|<d7>|<d8>|<d12>|<d13>|<d19>|AB<d14>|<d5>-<d4>|key: <w><w><w>|"
-    "token = <w>.<w>(<w>)|password: ********|<W><W><W><W><W><W><W>"
+    "<d2> <d2> <d3> <d> <d2> <d4> <d2> <d3>|19<d2> 20<d2> 19<d2> 20<d2> 20<d2>|<w>/<w>/<d4>/<w>-<w>-<w>|"
+    "<w>_<w>_<w>_<d2>|<w> at <w>.<w>|<w> at <w>.<w>.<w>|<w>::<h3>|<d7>|<d8>|<d12>|<d13>|<d19>|AB<d14>|<d5>-<d4>|"
+    "key: <w><w><w>|token = <w>.<w>(<w>)|password: ********|<W><W><W><W><W><W><W>"
 )
 LEAD_INS = ("{} ", "{}: ", "{} is ", "{} no. ", "{} number ", "{}=", '{} = "', '"{}": "')
 
@@ -70,8 +74,8 @@ def _planting(pick: random.Random, words: Sequence[str]) -> tuple[str | None, st
     def fill(placeholder: re.Match) -> str:
         if placeholder[1] in ALPHABETS:
             return "".join(pick.choices(ALPHABETS[placeholder[1]], k=int(placeholder[2] or 1)))
-        options = {"o": range(256), "t": ["com", "org", "net", "de", "fr"], "k": KEY_PREFIXES}.get(placeholder[1], words)
-        return str(pick.choice(options)).upper() if placeholder[1] == "W" else str(pick.choice(options))
+        word = str(pick.choice(OPTIONS.get(placeholder[1], words)))
+        return word.upper() if placeholder[1] == "W" else word
 
     def made_up(templates: str) -> str:
         return PLACEHOLDER.sub(fill, pick.choice(templates.split("|")))

@@ -18,9 +18,13 @@ CUES = {
     "national_id": "security social ssn taxpayer",
     "secret": "api apikey auth bearer credential key passphrase passwd password pwd secret token",
 }
-HARMLESS_CUES = "build checksum commit date invoice isbn item md5 order part price ref serial sha sku total tracking version"
+HARMLESS_CUES = (
+    "build checksum commit date invoice isbn item md5 order part price ref serial sha sku total tracking version"
+)
 # The prefixes that well-known services give to their access keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-")
+KEY_PREFIXES = (
+    "AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-"
+)
 # Familiar shapes: three of phone numbers, a social security number, card groups, a date, an amount, a UUID, hex digits.
 SHAPES = [
     re.compile(pattern)
@@ -56,7 +60,9 @@ def span_features(text: str, span: Span) -> list[float]:
 def _format(kind: str, value: str) -> list[float]:
     counts, digits = Counter(value), digits_of(value)
     groups = [len(group) for group in re.findall("[0-9]+", value)] or [0]
-    shares = [sum(n for c, n in counts.items() if test(c)) / len(value) for test in (str.isdigit, str.isupper, str.islower)]
+    shares = [
+        sum(n for c, n in counts.items() if test(c)) / len(value) for test in (str.isdigit, str.isupper, str.islower)
+    ]
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
     return [
         *(len(value), len(digits), len(groups), groups[0], groups[-1], min(groups), max(groups), int(digits[:1] or -1)),

@@ -1,6 +1,5 @@
 """Boosted trees over candidate spans, with calibrated probabilities and a threshold for each kind."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,7 @@ from quintet.llm.corpus import bounded_sample, store, utf8
 from quintet.llm.pii.examples import planted_example
 from quintet.llm.pii.features import span_features
 from quintet.llm.pii.patterns import KINDS, Span, candidates
-from quintet.llm.tasks import Batches, by_column, map_batches, rows_in
+from quintet.llm.tasks import Rows, map_rows
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 SAMPLE_DOCS = 300
@@ -26,15 +25,15 @@ NEWTON_STEPS = 50
 def planted_texts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, n_examples: int = EXAMPLES) -> DataFrame:
     """About ``n_examples`` labelled ``(text, spans)``, made from the words of at most ``sample_docs`` documents."""
 
-    def plant(batches: Batches) -> Iterator[tuple]:
-        for text, seed in rows_in(batches):
+    def plant(rows: Rows) -> Rows:
+        for text, seed in rows:
             words = [word for word in text.decode(errors="replace").split() if word.isalpha() and len(word) < 20]
             yield from (planted_example(words + FILLER.split(), seed + copy) for copy in range(n_copies))
 
     sample = store(bounded_sample(docs, "text", sample_docs))
     n_copies = -(-n_examples // max(1, sample.count()))
     seeded = sample.select(utf8("text"), F.xxhash64("text")).repartition(TRAINING_TASKS)
-    return store(map_batches(seeded, lambda batches: by_column(plant(batches)), f"text string, spans {SPANS}"))
+    return store(map_rows(seeded, plant, f"text string, spans {SPANS}"))
 
 
 @dataclass(frozen=True)
@@ -55,13 +54,13 @@ class SpanModel:
         which its redactions have the given ``precision``. A kind that never reaches it is not redacted.
         """
 
-        def examples(batches: Batches) -> Iterator[tuple]:
-            for text, spans, seed in rows_in(batches):
+        def examples(rows: Rows) -> Rows:
+            for text, spans, seed in rows:
                 right = {Span(**span) for span in spans or []}
                 yield from ((seed, *span, span_features(text, span), span in right) for span in candidates(text or ""))
 
         schema = "seed bigint, kind string, start int, end int, features array<float>, label boolean"
-        spans = map_batches(labelled.select("text", "spans", F.xxhash64("text")), lambda b: by_column(examples(b)), schema)
+        spans = map_rows(labelled.select("text", "spans", F.xxhash64("text")), examples, schema)
         sample = spans.orderBy(F.xxhash64("seed", "kind", "start", "end")).limit(most_spans).toArrow()
         features, labels, kinds = (np.array(sample[name].to_numpy().tolist()) for name in ("features", "label", "kind"))
         held_out = sample["seed"].to_numpy() % 4 == 0

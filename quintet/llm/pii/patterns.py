@@ -47,7 +47,8 @@ def base_spans(text: str) -> list[Span]:
     spans += [Span("ip", *match.span()) for match in IP.finditer(text) if is_dotted_quad(match[0])]
     cards = ((match, digits_of(match[0])) for match in CARD.finditer(text))
     spans += [Span("card", *match.span()) for match, digits in cards if 13 <= len(digits) <= 19 and passes_luhn(digits)]
-    return spans + [Span("phone", *match.span()) for match in PHONE.finditer(text) if 9 <= len(digits_of(match[0])) <= 15]
+    spans += [Span("phone", *match.span()) for match in PHONE.finditer(text) if 9 <= len(digits_of(match[0])) <= 15]
+    return spans
 
 
 def candidates(text: str, start: int = 0, end: int | None = None) -> list[Span]:

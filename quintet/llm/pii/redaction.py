@@ -61,7 +61,8 @@ def _lines_with_clues(texts: list[str]) -> Iterator[tuple[int, int, int]]:
     lines = pc.indices_nonzero(pc.match_substring_regex(split.values, CLUE)).to_numpy()
     numbers = pc.list_parent_indices(split).to_numpy()[lines]
     text_origins = origins[split.offsets.to_numpy()[numbers]]
-    return zip(numbers.tolist(), (origins[lines] - text_origins).tolist(), (origins[lines + 1] - 1 - text_origins).tolist())
+    starts, ends = origins[lines] - text_origins, origins[lines + 1] - 1 - text_origins
+    return zip(numbers.tolist(), starts.tolist(), ends.tolist())
 
 
 def _selected(n_chars: int, base: list[Span], accepted: list[tuple[float, Span]]) -> list[Span]:

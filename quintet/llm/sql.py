@@ -35,7 +35,8 @@ WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents
 ), windows AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, unnest(
-        [CASE WHEN i + 12 <= len(words) THEN array_to_string(words[i:i + 12], ' ') END FOR i IN range(1, 1 + len(words))]
+        [CASE WHEN i + 12 <= len(words) THEN array_to_string(words[i:i + 12], ' ') END
+         FOR i IN range(1, 1 + len(words))]
     ) AS spelled
     FROM texts
 ), judged AS (

@@ -32,7 +32,9 @@ def repeated_edges(texts: DataFrame, k: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(4 * n_partitions, n_bytes // TEXT_BYTES_PER_BUCKET)
-    packets = map_batches(texts.select(utf8("text"), "doc_id"), lambda batches: _send(batches, k, n_buckets), PACKET)
+    # In a fixed order, a task that is run again after a loss cuts the same slices and sends the same packets.
+    ordered = texts.select(utf8("text"), "doc_id").sortWithinPartitions("doc_id")
+    packets = map_batches(ordered, lambda batches: _send(batches, k, n_buckets), PACKET)
     sightings = store(map_batches(gathered(packets), _receive, SIGHTING))
 
     final = sightings.where("final").drop("final")

@@ -6,14 +6,13 @@ them its unitigs. One join of the walks with the junctions compacts every path,
 """
 
 import hashlib
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintet.functions.arrays import let
 from quintet.llm.corpus import attach, store, utf8
-from quintet.llm.tasks import Batches, by_column, map_batches, rows_in
+from quintet.llm.tasks import Rows, map_rows
 
 SECTION_EDGES = 256
 SPELLED = "doc_id bigint, start int, n_words int, spelling binary"
@@ -61,7 +60,7 @@ def verify(passages: DataFrame, texts: DataFrame, k: int) -> DataFrame:
         .agg(F.flatten(F.collect_list(F.array("start", F.col("n_edges") + (k - 1)))).alias("spans"))
     )
     requests = attach(texts, wanted).select(utf8("text"), "doc_id", "spans")
-    spelled = store(map_batches(requests, lambda batches: by_column(_spell(batches)), SPELLED))
+    spelled = store(map_rows(requests, _spell, SPELLED))
     firsts = store(spelled.groupBy("spelling").agg(F.min("doc_id").alias("source_id")))
     return attach(spelled, firsts, "spelling").where(F.col("source_id") < F.col("doc_id")).drop("spelling")
 
@@ -79,8 +78,8 @@ def _walks(edges: DataFrame) -> DataFrame:
     )
 
 
-def _spell(batches: Batches) -> Iterator[tuple]:
-    for text, doc_id, spans in rows_in(batches):
+def _spell(rows: Rows) -> Rows:
+    for text, doc_id, spans in rows:
         words = text.split()
         for start, n_words in zip(spans[::2], spans[1::2]):
             spelling = hashlib.blake2b(b" ".join(words[start : start + n_words]), digest_size=16)

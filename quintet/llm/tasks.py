@@ -19,6 +19,7 @@ ROWS_PER_BATCH = 8192
 
 Columns = Sequence[Sequence]
 Batches = Iterator[pa.RecordBatch]
+Rows = Iterable[Sequence]
 
 
 def annotate(
@@ -52,6 +53,20 @@ def map_batches(rows: DataFrame, process: Callable[[Batches], Iterable[Columns]]
     return rows.mapInArrow(lambda batches: (_as_batch(columns, fields) for columns in process(batches)), schema)
 
 
+def map_rows(rows: DataFrame, process: Callable[[Rows], Rows], schema: str, at_once: int = ROWS_PER_BATCH) -> DataFrame:
+    """``map_batches`` for a function from a partition's rows to other rows."""
+    return map_batches(rows, lambda batches: _by_column(process(rows_in(batches)), at_once), schema)
+
+
+def map_groups(rows: DataFrame, process: Callable[[Columns], Rows], schema: str) -> DataFrame:
+    """The rows that ``process`` makes of each of the ``groups``. Small ones cost far less than in ``applyInArrow``."""
+
+    def each_group(batches: Batches) -> Iterator[Columns]:
+        return _by_column((row for group in groups(batches) for row in process(group)), ROWS_PER_BATCH)
+
+    return map_batches(gathered(rows), each_group, schema)
+
+
 def gathered(rows: DataFrame) -> DataFrame:
     """Bring together the rows that agree in their first column, for ``groups``."""
     return rows.repartition(rows.columns[0]).sortWithinPartitions(rows.columns[0])
@@ -70,11 +85,6 @@ def rows_in(batches: Batches) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
 
 
-def by_column(rows: Iterable[Sequence], rows_per_batch: int = ROWS_PER_BATCH) -> Iterator[Columns]:
-    """Rows regrouped as ``map_batches`` takes them."""
-    return (list(zip(*batch)) for batch in batched(rows, rows_per_batch))
-
-
 def slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[list[list]]:
     """Lists of each column's values, for rows that hold about ``slice_bytes`` in the first column. No row is cut."""
     for batch in batches:
@@ -82,5 +92,9 @@ def slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[list[li
             yield [column[part].to_pylist() for column in batch.columns]
 
 
+def _by_column(rows: Rows, at_once: int) -> Iterator[Columns]:
+    return (list(zip(*batch)) for batch in batched(rows, at_once))
+
+
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, f.type) for values, f in zip(columns, fields, strict=True)], schema=fields)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintet.llm.corpus import utf8
-from quintet.llm.tasks import Batches, Columns, by_column, map_batches, rows_in
+from quintet.llm.tasks import Rows, map_rows
 from quintet.llm.warc.records import Record, as_uri, pack_record, read_records
 from quintet.operators.joins import join_lookup
 
@@ -27,6 +27,7 @@ BUFFER_BYTES = 1 << 20
 PAGES_PER_BATCH = 64
 UNDATED = datetime(1970, 1, 1, tzinfo=UTC)
 MANIFEST = "file string, n_records bigint, n_bytes bigint"
+PAGE = "page_id bigint, url string, captured_at timestamp, html string"
 HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # The name that the standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -44,8 +45,8 @@ def write_archive(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is stored as a response,
     and the others as revisits that refer to it. A null id comes after all others, and rows that tie for the least are
-    all responses. Null html is the empty payload, a null url ``about:blank`` and a null time the start of 1970. An empty
-    table gives an archive without files.
+    all responses. Null html is the empty payload, a null url ``about:blank`` and a null time the start of 1970. An
+    empty table gives an archive without files.
     """
     folder = folder if re.match(r"\w+:/", folder) else os.path.abspath(folder)
     moment = F.lit(UNDATED) if captured_at is None else F.coalesce(captured_at, F.lit(UNDATED))
@@ -60,11 +61,11 @@ def write_archive(
         .select("content", *(F.col("first")[name].alias(f"first_{name}") for name in ("page_id", "url", "second")))
     )
 
-    def write(batches: Batches) -> Iterator[Columns]:
-        records = (pack_record(*_record(*row), gzip_level) for row in rows_in(batches))
-        return by_column(_write_files(records, folder, file_bytes))
+    def write(rows: Rows) -> Rows:
+        records = (pack_record(*_record(*row), gzip_level) for row in rows)
+        return _write_files(records, folder, file_bytes)
 
-    written = map_batches(join_lookup(captures, originals, "content", "left").drop("content"), write, MANIFEST)
+    written = map_rows(join_lookup(captures, originals, "content", "left").drop("content"), write, MANIFEST)
     written.write.parquet(f"{folder}/manifest")
     return read_manifest(pages.sparkSession, folder)
 
@@ -77,11 +78,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_pages(files: DataFrame) -> DataFrame:
     """``(page_id, url, captured_at, html)`` of the responses in each ``file``. Other writers' records have no id."""
 
-    def read(batches: Batches) -> Iterator[Columns]:
-        responses = (r for (file,) in rows_in(batches) for r in records_of(file) if r.fields["warc-type"] == "response")
-        return by_column(((*identity(r), r.payload.decode(errors="replace")) for r in responses), PAGES_PER_BATCH)
+    def read(rows: Rows) -> Rows:
+        responses = (r for (file,) in rows for r in records_of(file) if r.fields["warc-type"] == "response")
+        return ((*identity(record), record.payload.decode(errors="replace")) for record in responses)
 
-    return map_batches(one_per_task(files), read, "page_id bigint, url string, captured_at timestamp, html string")
+    return map_rows(one_per_task(files), read, PAGE, PAGES_PER_BATCH)
 
 
 def one_per_task(files: DataFrame) -> DataFrame:

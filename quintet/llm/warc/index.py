@@ -1,11 +1,10 @@
 """The index of an archive: every capture in the order of URL key and time, built by an external merge.
 
 Each task sorts the captures that it reads into runs, which go to disk. Sampled keys then cut all runs into the same
-ranges of bounded size, and each range's runs are merged through a tree of losers. The cuts may fall within one address's
-history, so an address that holds a third of all captures is spread over a third of the tasks.
+ranges of bounded size, and each range's runs are merged through a tree of losers. The cuts may fall within one
+address's history, so an address that holds a third of all captures is spread over a third of the tasks.
 """
 
-from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintet.llm.corpus import store
-from quintet.llm.tasks import Batches, by_column, map_batches, rows_in
+from quintet.llm.tasks import Rows, map_rows
 from quintet.llm.warc.archive import UNDATED, identity, one_per_task, payload_digest, records_of
 from quintet.llm.warc.loser_tree import merge
 from quintet.llm.warc.records import Record, url_key
@@ -29,24 +28,26 @@ CAPTURE = (
 )
 
 
-def capture_histories(files: DataFrame, run_captures: int = RUN_CAPTURES, range_captures: int = RANGE_CAPTURES) -> DataFrame:
-    """One row per response or revisit in the archive files, with the ``file``, ``offset`` and ``length`` to fetch it by.
+def capture_histories(
+    files: DataFrame, run_captures: int = RUN_CAPTURES, range_captures: int = RANGE_CAPTURES
+) -> DataFrame:
+    """One row per response or revisit in the files, with the ``file``, ``offset`` and ``length`` to fetch it by.
 
     ``position`` rises with ``url_key`` and ``captured_at`` over the whole archive, and ``capture_no`` counts each key's
     captures from 1. Ties go by page id and then by place in the archive. A response's ``payload_digest`` and
     ``payload_bytes`` are measured on what was read; see ``resolve_revisits`` for the others. No files give no rows.
     """
 
-    def sorted_runs(batches: Batches) -> Iterator[tuple]:
-        for (file,) in rows_in(batches):
+    def sorted_runs(rows: Rows) -> Rows:
+        for (file,) in rows:
             records = (record for record in records_of(file) if record.fields["warc-type"] in ("response", "revisit"))
             for run, captures in enumerate(batched((_capture(record, file) for record in records), run_captures)):
                 yield from ((run, place, *capture) for place, capture in enumerate(sorted(captures)))
 
-    runs = store(map_batches(one_per_task(files), lambda b: by_column(sorted_runs(b)), f"run int, place int, {CAPTURE}"))
+    runs = store(map_rows(one_per_task(files), sorted_runs, f"run int, place int, {CAPTURE}"))
     n_ranges = max(files.sparkSession.sparkContext.defaultParallelism, -(-runs.count() // range_captures))
     ranges = runs.repartitionByRange(n_ranges, *ORDER).sortWithinPartitions("file", "run", "place").drop("place")
-    merged = map_batches(ranges, lambda b: by_column(_merged(b)), f"{CAPTURE}, place int, number bigint, at_edge boolean")
+    merged = map_rows(ranges, _merged, f"{CAPTURE}, place int, number bigint, at_edge boolean")
     merged = store(merged.withColumn("range", F.spark_partition_id().cast("bigint")))
 
     earlier = Window.partitionBy("url_key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,9 +86,9 @@ def _capture(record: Record, file: str) -> tuple:
     return *order, record.length, page_id, uri, fields["warc-type"], fields.get("warc-record-id"), *content
 
 
-def _merged(batches: Batches) -> Iterator[tuple]:
+def _merged(rows: Rows) -> Rows:
     """One range's captures in order, each with its place, its number under its key, and whether the key may go on."""
-    runs = [[row[1:] for row in run] for _, run in groupby(rows_in(batches), itemgetter(0, 1 + ORDER.index("file")))]
+    runs = [[row[1:] for row in run] for _, run in groupby(rows, itemgetter(0, 1 + ORDER.index("file")))]
     edge_keys = {min((run[0][0] for run in runs), default=None), max((run[-1][0] for run in runs), default=None)}
     for key, history in groupby(enumerate(merge(runs)), lambda placed: placed[1][0]):
         for number, (place, capture) in enumerate(history, 1):

@@ -19,7 +19,9 @@ from tests.llm.texts import DOCS, ODD_TEXTS, standard_rows
 
 CODEC = queries.standard_codec()
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x1c", "\x85", "'s", "'LL", "<|endoftext|>", "<|end", "aaa", "12", "é", "?!"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "'s", "'LL", "<|endoftext|>", "<|end", "aaa", "12", "é", "?!"
+]
 
 
 def expected_ids(text: str | None) -> bytes:

@@ -35,7 +35,11 @@ def test_retrieval_equals_scoring_every_entry(monkeypatch):
         shared = [(holders[word], n) for word, n in entry.items() if word in passage]
         return sum(math.log(1 + (50.5 - held) / (held + 0.5)) * n * 2.2 / (n + damping) for held, n in shared)
 
-    scores = {(p, e): score(set(passage.tolist()), entry) for p, passage in enumerate(passages) for e, entry in enumerate(counts)}
+    scores = {
+        (p, e): score(set(passage.tolist()), entry)
+        for p, passage in enumerate(passages)
+        for e, entry in enumerate(counts)
+    }
     expected = {pair: value for pair, value in scores.items() if value >= index.thresholds[pair[1]] * bm25.REACHED}
     hits = index.search(index.terms(passages.ravel()).reshape(passages.shape))
     assert 100 < len(hits) == len(expected) < len(scores) / 4

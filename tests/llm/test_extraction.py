@@ -26,6 +26,7 @@ THIRD = "More counts will follow."
 ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href='/a>b'>About us</a></ul>"
 REMARK = "I walked there last Sunday with my dog and we saw nothing at all, but it was a lovely day out all the same."
+SOUP = '<p> </p> <div </div> <li> <a> </a> <b> </b> <td> <tr> <!-- <script> =" > &#9 x <'.split()
 DESIGNS = {
     "semantic": f"""<header><h1><a href=/>Valley Post</a></h1><nav>{MENU}</nav></header><main><article>{ARTICLE}
         </article><section id=comments><h2>Comments</h2><article><p>{REMARK}</p></article></section></main>
@@ -39,8 +40,10 @@ DESIGNS = {
         <div class=share><a href=#>Share</a> <a href=#>Print</a></div></article>""",
     "unnamed": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3>{ARTICLE}</div>
         <div class=x4><h3>Read on</h3>{MENU}</div></div><div class=x5>Printed in the valley since 1901</div>""",
-    "table": f"""<table><tr><td colspan=2>{MENU}<tr><td>{MENU}<td>{ARTICLE}<tr><td colspan=2>Last changed in May</table>""",
-    "wrapped in a form": f"<form id=all><div id=menu>{MENU}</div><div>{ARTICLE}</div><div id=footer>Imprint</div></form>",
+    "table": f"""<table><tr><td colspan=2>{MENU}<tr><td>{MENU}<td>{ARTICLE}
+        <tr><td colspan=2>Last changed in May</table>""",
+    "wrapped in a form": f"""<form id=all><div id=menu>{MENU}</div><div>{ARTICLE}</div>
+        <div id=sitefooter>Imprint</div></form>""",
     "bare": ARTICLE,
 }
 
@@ -62,7 +65,7 @@ def test_markup_becomes_blocks_of_text():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div </div> <li> <a> </a> <b> </b> <td> <tr> <!-- <script> =\" > &#9 x <".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_tree_in_document_order(parts):
     dom, path = Dom("".join(parts)), [0]
     for node, parent in enumerate(dom.parents[1:], 1):
@@ -85,12 +88,15 @@ def test_decoding_finds_the_best_choice_without_contradictions(seed):
 
 def test_the_article_is_found_in_pages_of_other_designs(table, model):
     found = extract_main_text(table(list(DESIGNS.items()), "design string, html string"), model)
-    assert dict(found.select("design", "text").collect()) == dict.fromkeys(DESIGNS, "\n".join([TITLE, FIRST, SECOND, THIRD]))
+    assert dict(found.select("design", "text").collect()) == dict.fromkeys(
+        DESIGNS, "\n".join([TITLE, FIRST, SECOND, THIRD])
+    )
 
 
 def test_blocks_of_unseen_layouts_are_told_apart(table, model):
     layouts = [Layout([FIRST, SECOND, THIRD, REMARK], seed) for seed in range(300)]
-    found = dict(extract_main_text(table([(n, each.page) for n, each in enumerate(layouts)], PAGES), model)["page_id", "text"].collect())
+    pages = table([(n, layout.page) for n, layout in enumerate(layouts)], PAGES)
+    found = dict(extract_main_text(pages, model).select("page_id", "text").collect())
     chosen = {(n, block) for n, text in found.items() for block in text.split("\n")}
     right = {(n, block) for n, layout in enumerate(layouts) for block in layout.main_text}
     assert len(chosen & right) / len(chosen | right) > 0.97
@@ -101,7 +107,7 @@ def test_odd_repeated_and_very_long_pages(table, model):
         None: "",
         "": "",
         "<script>never closed": "",
-        "<div>" * 20_000 + f"<article>{ARTICLE}&#{'9' * 5000};": "\n".join([TITLE, FIRST, SECOND, THIRD, "�"]),
+        "<div>" * 20_000 + f"<article>{ARTICLE}&#{'9' * 5000};": "\n".join([TITLE, FIRST, SECOND, THIRD, "\ufffd"]),
         f"<nav>{MENU}</nav><article><h1>{TITLE}</h1>" + f"<p>{FIRST}" * 20_000: "\n".join([TITLE] + [FIRST] * 20_000),
     }
     pages = table([(None, page, 7) for page in cases] * 2, f"{PAGES}, text int")

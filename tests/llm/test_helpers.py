@@ -12,7 +12,7 @@ from tests.compare import assert_rows, rows_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\0 \t\n\v\f\r\x1c é", max_size=40).map(str.encode), min_size=1))
+@given(st.lists(st.text("ab\0 \t\n\v\f\r\x1c\u00a0é", max_size=40).map(str.encode), min_size=1))
 def test_words_are_split_at_ascii_white_space_and_hashed_apart(texts):
     words, expected = Words(texts), [word for text in texts for word in text.split()]
     assert words.counts.tolist() == [len(text.split()) for text in texts]
@@ -26,7 +26,9 @@ def test_portions_cover_everything_and_never_cut_an_element():
 
 
 def test_one_row_stands_for_each_id(table):
-    rows = [(1, "a", 1), (1, "b", 2), (1, None, 3), (2, None, 4), (2, None, 4), (None, "x", 5), (None, "x", 5), (3, "", 6)]
+    rows = [
+        (1, "a", 1), (1, "b", 2), (1, None, 3), (2, None, 4), (2, None, 4), (None, "x", 5), (None, "x", 5), (3, "", 6)
+    ]
     chosen = one_row_per_id(table(rows, "doc_id bigint, text string, row int"))
     assert_rows(chosen, [(1, "b", 2), (2, None, 4), (None, "x", 5), (None, "x", 5), (3, "", 6)])
 

@@ -46,7 +46,9 @@ def test_cuts_equal_those_of_brute_force_at_every_length(table, stored_plans, pe
 def test_other_columns_survive_and_odd_ids_are_handled(table):
     rows = [(1, "a\nb", "p"), (1, "a\nb", "p"), (2, "c\nb\nc", "q"), (2, "a", "q"), (3, "b", None), (None, "a", "r")]
     found = remove_repeated_lines(table(rows, f"{DOCS}, line_no string").selectExpr("*", "'mine' AS n_removed"))
-    assert_rows(found, [(1, "a\nb", "p", 0, []), (2, "c", "q", 2, [1, 2]), (3, "", None, 1, [0]), (None, "a", "r", 0, [])])
+    assert_rows(
+        found, [(1, "a\nb", "p", 0, []), (2, "c", "q", 2, [1, 2]), (3, "", None, 1, [0]), (None, "a", "r", 0, [])]
+    )
     assert remove_repeated_lines(table([], DOCS)).isEmpty()
 
 

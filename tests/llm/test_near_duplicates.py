@@ -49,13 +49,17 @@ def test_groups_equal_those_of_brute_force_when_buckets_are_cut_into_blocks(tabl
 
 def test_no_link_is_lost_if_the_first_blocks_connect_nothing(table, tangle, monkeypatch):
     own_blocks = grouping._own_blocks
-    monkeypatch.setattr(grouping, "_own_blocks", lambda members, seats: own_blocks(members.where("bucket_seats <= 8"), seats))
+    monkeypatch.setattr(
+        grouping, "_own_blocks", lambda members, seats: own_blocks(members.where("bucket_seats <= 8"), seats)
+    )
     assert_rows(group_near_duplicates(table(tangle[:120], DOCS), block_seats=8), brute_force(tangle[:120]))
 
 
 def test_odd_sketches_estimate_high_similarities_closely_and_rule_out_low_ones():
     resemblance, base = Resemblance(), prose(0, 1000)
-    texts = [" ".join(edited(base, seed, n_edits)) for seed, n_edits in enumerate([0] + [5] * 20 + [28] * 20 + [150] * 20)]
+    texts = [
+        " ".join(edited(base, seed, n_edits)) for seed, n_edits in enumerate([0] + [5] * 20 + [28] * 20 + [150] * 20)
+    ]
     sketches = np.array([np.frombuffer(s, np.uint64) for s in resemblance.summarise([t.encode() for t in texts])[-1]])
     differing = np.bitwise_count(sketches ^ sketches[0]).sum(axis=1)
     errors = np.abs(resemblance.estimate(differing) - [jaccard(shingles(text), shingles(texts[0])) for text in texts])
@@ -65,7 +69,9 @@ def test_odd_sketches_estimate_high_similarities_closely_and_rule_out_low_ones()
 
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
     text = " ".join(prose(0, 50))
-    rows = [(2, text, "b"), (1, text, "a"), (1, text, "a"), (3, text + " more", "c"), (None, text, "d"), (4, None, None)]
+    rows = [
+        (2, text, "b"), (1, text, "a"), (1, text, "a"), (3, text + " more", "c"), (None, text, "d"), (4, None, None)
+    ]
     kept = drop_near_duplicates(table(rows, f"{DOCS}, kept string"))
     assert_rows(kept, [(1, text, "a"), (None, text, "d"), (4, None, None)])
 

@@ -38,7 +38,12 @@ def plain_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, check in kinds for match in re.finditer(pattern, text) if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, check in kinds
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")

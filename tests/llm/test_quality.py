@@ -87,7 +87,9 @@ def test_without_labels_only_the_base_rules_apply(table, texts):
 
 def test_the_standard_documents_are_counted_and_judged_without_python(spark, data_dir, stored_plans):
     result = queries.quality_verdicts(spark, data_dir)
-    assert_rows(result.select(BASE), [base_counts(*row) for row in standard_rows(data_dir, "documents", "doc_id", "text")])
+    assert_rows(
+        result.select(BASE), [base_counts(*row) for row in standard_rows(data_dir, "documents", "doc_id", "text")]
+    )
     quality = dict(standard_rows(data_dir, "labels", "doc_id", "quality"))
     judged = result.where("NOT base_failed AND cutoff IS NOT NULL").collect()
     assert np.mean([row.kept for row in judged if quality.get(row.doc_id) == 1]) > 0.98

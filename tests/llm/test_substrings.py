@@ -28,7 +28,8 @@ def test_cuts_equal_those_of_brute_force_in_a_graph_full_of_branches_and_cycles(
     words += [["again"] * 30, ["again"] * 9, ["alone"] * 30, prose(1, 40_000), edited(prose(1, 40_000), 0, 50)]
     docs = numbered([*map(" ".join, words), *ODD_TEXTS, *ODD_TEXTS])
     found = remove_repeated_spans(table(docs, DOCS), window_words=5).collect()
-    assert {row.doc_id: (row.n_words, row.n_removed, row.kept_text.encode().split()) for row in found} == brute_force(docs, 5)
+    results = {row.doc_id: (row.n_words, row.n_removed, row.kept_text.encode().split()) for row in found}
+    assert results == brute_force(docs, 5)
 
 
 def test_paths_are_compacted_up_to_where_they_branch(table):
@@ -44,7 +45,13 @@ def test_a_collision_of_hashes_cuts_nothing_and_hides_no_repeat(table):
 
 
 def test_layout_and_other_columns_survive_and_odd_ids_are_handled(table):
-    rows = [(1, "a b c", "p"), (1, "a b c", "p"), (2, "Hi,\n\na b c\tand  bye a b c", "q"), (2, "A", "q"), (None, "a b c", "r")]
+    rows = [
+        (1, "a b c", "p"),
+        (1, "a b c", "p"),
+        (2, "Hi,\n\na b c\tand  bye a b c", "q"),
+        (2, "A", "q"),
+        (None, "a b c", "r"),
+    ]
     found = remove_repeated_spans(table(rows, f"{DOCS}, spans string").selectExpr("*", "'mine' AS n_words"), 3)
     assert {row.doc_id: (row.spans, row.n_words, row.removed_spans, row.kept_text) for row in found.collect()} == {
         1: ("p", 3, [], "a b c"),

@@ -39,7 +39,8 @@ def test_the_tree_of_losers_merges_any_runs(runs):
 
 
 def test_the_spellings_of_an_address_share_a_key():
-    assert url_key("HTTPS://www.Example.org:443/A?b=2&a=1#top") == url_key("http://example.org/a?a=1&b=2") == "org,example)/a?a=1&b=2"
+    spellings = ["HTTPS://www.Example.org:443/A?b=2&a=1#top", "http://example.org/a?a=1&b=2"]
+    assert set(map(url_key, spellings)) == {"org,example)/a?a=1&b=2"}
     assert [url_key(uri) for uri in ("http://m.example.org:81", "http://[broken", "about:blank")] == [
         "org,example,m:81)/",
         "http://[broken",
@@ -57,7 +58,9 @@ def test_a_damaged_archive_is_an_error():
 
 def test_odd_repeated_and_very_long_pages_survive_a_round_trip(table, tmp_path):
     tricky = "é🙂\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    pages = [(5, "http://a.example/\r\nX: y", tricky), (-1, None, tricky), (None, "", tricky), (7, "u", None), (8, "u", "")]
+    pages = [
+        (5, "http://a.example/\r\nX: y", tricky), (-1, None, tricky), (None, "", tricky), (7, "u", None), (8, "u", "")
+    ]
     pages += [(9, "u", "twice"), (9, "u", "twice"), (10, "u", "twice"), (11, "u", "".join(map(str, range(900_000))))]
     files = write_archive(table(pages, PAGES).withColumn("payload", F.lit("mine")), str(tmp_path / "an archive"))
     assert_rows(resolve_revisits(capture_histories(files)).select(REPORT), expected_report(pages))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 DOCS = "doc_id bigint, text string"
 # Null, empty and blank texts, white space of all kinds, other scripts, and one long word.
-ODD_TEXTS = [None, "", " \t\r\n", "one", "a\tb\vc\fd\re f g\x1ch", "日本語 ÉCOLE 🙂 \x00", "x" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "a\tb\vc\fd\re\u00a0f\u2003g\x1ch", "日本語 ÉCOLE 🙂 \x00", "x" * 5000]
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 1_000_000) -> list[str]:
