@@ -12,9 +12,7 @@ chance.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.functions.arrays import let
-
-PLACE_BITS = 32
+MOST_SCANNED_TOKENS = 2000
 
 
 def longest_prefix(ordered: Column, percent: int) -> Column:
@@ -32,38 +30,24 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
     size, n_classes = F.col("size").cast("bigint"), F.col("n_classes")
     largest = _largest_partner(size, percent)
     doublings = F.sequence(*(_doublings(bound, percent) for bound in (size, largest)))
-    prefix = F.slice("prefix", 1, _slack(size, percent) + n_classes + 1)
-    slots = F.transform(prefix, lambda token, place: F.shiftleft(token.bitwiseAND(n_classes - 1), PLACE_BITS) + place)
-
-    def class_ends(ordered: Column) -> Column:
-        def class_at(slot: Column) -> Column:
-            return F.shiftright(F.get(ordered, slot), PLACE_BITS)
-
-        return F.filter(F.sequence(F.lit(1), F.size(ordered)), lambda end: ~class_at(end).eqNullSafe(class_at(end - 1)))
-
-    def place_of(slot: str) -> Column:
-        return F.get("slots", slot).bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-
-    by_class = let(
-        F.sort_array(slots), lambda ordered: F.struct(ordered.alias("slots"), class_ends(ordered).alias("ends"))
-    )
-    pair = [F.get("prefix", place_of(slot)) for slot in ("first", "second")]
-    return (
+    prefix, place = F.slice("prefix", 1, _slack(size, percent) + n_classes + 1), F.col("place")
+    tokens = (
         sets.where(largest > size)
-        .withColumn("doublings", F.explode_outer(doublings))
+        .withColumn("doublings", F.explode(doublings))
         .withColumn("n_classes", _power_of_two(F.col("doublings")))
-        .select("*", F.inline_outer(F.array(by_class)))
-        .select("*", F.posexplode_outer("ends").alias("class", "end"))
-        .withColumn("begin", F.coalesce(F.get("ends", F.col("class") - 1), F.lit(0)))
-        .where(F.col("end") - F.col("begin") > 1)
-        .withColumn("second", F.explode(F.sequence(F.col("begin") + 1, F.col("end") - 1)))
-        .withColumn("first", F.explode(F.sequence("begin", F.col("second") - 1)))
-        .select(
-            F.xxhash64(n_classes, *pair).alias("signature"),
-            "doc_id",
-            "line_no",
-            (F.least(n_classes, place_of("second")) + size - place_of("second")).cast("int").alias("reach"),
-        )
+        .select("*", F.posexplode(prefix).alias("place", "token"))
+        .withColumn("class", F.col("token").bitwiseAND(n_classes - 1))
+    )
+    # A token finds the others of its class by scanning its prefix, or by a join where that would take too long.
+    short, long = tokens.where(size <= MOST_SCANNED_TOKENS), tokens.where(size > MOST_SCANNED_TOKENS).drop("prefix")
+    rarer, same_class = F.col("rarer"), ["doc_id", "line_no", "n_classes", "class"]
+    scanned = short.withColumn("rarer", F.explode("prefix")).where(rarer.bitwiseAND(n_classes - 1) == F.col("class"))
+    joined = long.join(long.select(*same_class, F.col("token").alias("rarer")), same_class)
+    pairs = joined.unionByName(scanned.drop("prefix")).where(rarer < F.col("token"))
+    return pairs.select(
+        F.xxhash64(n_classes, rarer, "token").alias("signature"),
+        *("doc_id", "line_no", "size"),
+        (F.least(n_classes, place) + size - place).alias("reach"),
     )
 
 

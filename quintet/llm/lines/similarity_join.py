@@ -5,13 +5,16 @@ sets collapse before it. A crowded signature's lines are dealt into blocks: each
 which settles almost all of a large group of variants, and only those still unmatched look in the other blocks.
 """
 
+from dataclasses import dataclass
+from operator import add, eq, gt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.arrays import let
 from quintet.llm.corpus import as_lookup, attach, store
 from quintet.llm.lines.prefixes import longest_prefix, signatures
-from quintet.llm.lines.tokens import by_rarity, frequency_levels, lines_of, tokens_of
+from quintet.llm.lines.tokens import frequency_levels, lines_of, tokens_by_rarity, tokens_of
 
 LINE = ["doc_id", "line_no"]
 BITMAPS = [f"bitmap_{n}" for n in range(4)]
@@ -24,21 +27,55 @@ def later_matches(texts: DataFrame, percent: int, block_lines: int) -> DataFrame
     profiles = store(_profiles(texts, percent))
     copies = store(_copies(profiles))
     members = store(_bucket_members(signatures(profiles.join(as_lookup(copies), LINE, "left_anti"), percent)))
-    tokens = store(_with_bitmaps(_fetch_tokens(texts, members)))
-
     n_blocks = F.ceil(F.col("n_lines") / block_lines)
     members = members.withColumn("block", F.pmod(F.xxhash64("bucket", *LINE), n_blocks))
-    nearby = store(_matched(members, members, tokens, percent))
+    crowded, pair = members.where(n_blocks > 1), _PairTests(percent)
+
+    # Most signatures that agree by chance fail the filters that need no tokens, so those go first.
+    later, earlier = (members.where(n_blocks == 1).alias(side) for side in ("later", "earlier"))
+    asking = store(later.join(earlier, pair.may_match(), "left_semi").union(crowded))
+    answering = store(earlier.join(later, pair.may_match(), "left_semi").union(crowded))
+    tokens = store(_with_bitmaps(_fetch_tokens(texts, asking.union(answering))))
 
-    crowded = members.where(n_blocks > 1)
+    def matched(askers: DataFrame, answerers: DataFrame) -> DataFrame:
+        later, earlier = askers.join(tokens, LINE).alias("later"), answerers.join(tokens, LINE).alias("earlier")
+        return later.join(earlier, pair.may_match() & pair.matches(), "left_semi").select(LINE).distinct()
+
+    nearby = store(matched(asking, answering))
     other_blocks = F.array_remove(F.sequence(F.lit(0), n_blocks - 1), F.col("block"))
     unmatched = crowded.join(nearby, LINE, "left_anti").withColumn("block", F.explode(other_blocks))
-    return copies.union(nearby).union(_matched(unmatched, crowded, tokens, percent))
+    return copies.union(nearby).union(matched(unmatched, crowded))
+
+
+@dataclass(frozen=True)
+class _PairTests:
+    """The conditions of a join of ``later`` and ``earlier`` bucket members. Each filter bounds their overlap."""
+
+    percent: int
+
+    def may_match(self) -> Column:
+        """They are in one block and in order, and pass the length filter and the positional filter."""
+        in_order = gt(*_both("doc_id")) | (eq(*_both("doc_id")) & gt(*_both("line_no")))
+        long_enough, early_enough = (self._suffices(F.least(*_both(bound))) for bound in ("size", "reach"))
+        return eq(*_both("bucket")) & eq(*_both("block")) & in_order & long_enough & early_enough
+
+    def matches(self) -> Column:
+        """Their bitmaps allow the similarity, and their tokens have it."""
+        differing_bits = sum(F.bit_count(mine.bitwiseXOR(theirs)) for mine, theirs in map(_both, BITMAPS))
+        shared = F.size(F.array_intersect(*_both("tokens")))
+        return self._suffices(F.shiftright(add(*_both("size")) - differing_bits, 1)) & self._suffices(shared)
+
+    def _suffices(self, overlap: Column) -> Column:
+        return overlap.cast("bigint") * (100 + self.percent) >= add(*_both("size")).cast("bigint") * self.percent
+
+
+def _both(name: str) -> tuple[Column, Column]:
+    return F.col(f"later.{name}"), F.col(f"earlier.{name}")
 
 
 def _profiles(texts: DataFrame, percent: int) -> DataFrame:
     """For each line with a word, the size and prefix of its token set, and a 96-bit digest of the whole set."""
-    ordered = by_rarity(tokens_of(F.col("line")), frequency_levels(texts))
+    ordered = tokens_by_rarity(F.col("line"), frequency_levels(texts))
     return (
         texts.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
         .where(F.ltrim("line") != "")
@@ -78,7 +115,7 @@ def _bucket_members(entries: DataFrame) -> DataFrame:
     who = F.bit_xor(F.xxhash64(*LINE))
     shared = entries.groupBy("signature").agg(F.count("*").alias("n_lines"), who.alias("bucket"))
     members = entries.join(as_lookup(shared.where(F.col("n_lines") > 1)), "signature")
-    return members.groupBy("bucket", "n_lines", *LINE).agg(F.max("reach").alias("reach"))
+    return members.groupBy("bucket", "n_lines", *LINE, "size").agg(F.max("reach").alias("reach"))
 
 
 def _with_bitmaps(lines: DataFrame) -> DataFrame:
@@ -91,7 +128,7 @@ def _with_bitmaps(lines: DataFrame) -> DataFrame:
 
         return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
-    return lines.withColumns({"size": F.size("tokens").cast("bigint")} | {b: bitmap(n) for n, b in enumerate(BITMAPS)})
+    return lines.withColumns({name: bitmap(number) for number, name in enumerate(BITMAPS)})
 
 
 def _matched(asking: DataFrame, answering: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:

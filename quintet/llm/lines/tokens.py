@@ -19,8 +19,7 @@ def lines_of(text: Column) -> Column:
 
 def tokens_of(line: Column) -> Column:
     """The distinct 64-bit hashes of a line's words."""
-    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
-    return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
+    return F.array_except(_hashes(line), F.array(_no_word()))
 
 
 def frequency_levels(texts: DataFrame) -> Column:
@@ -35,14 +34,26 @@ def frequency_levels(texts: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
-def by_rarity(tokens: Column, levels: Column) -> Column:
-    """The tokens, rarest first. Each has given up its last bits for its frequency level, which now stands first."""
+def tokens_by_rarity(line: Column, levels: Column) -> Column:
+    """A line's tokens, rarest first. Each has given up its last bits for its frequency level, which now stands first.
+
+    The set operations come last, and on values that cannot be null: only there does Spark compile them for plain longs.
+    """
 
     def ranked(token: Column) -> Column:
-        level = F.shiftleft(F.get(levels, _counter(token)), 64 - LEVEL_BITS)
+        level = F.shiftleft(F.coalesce(F.get(levels, _counter(token)), F.lit(0)), 64 - LEVEL_BITS)
         return level.bitwiseOR(F.shiftrightunsigned(token, LEVEL_BITS))
 
-    return F.sort_array(F.transform(tokens, ranked))
+    return F.sort_array(F.array_except(F.transform(_hashes(line), ranked), F.array(ranked(_no_word()))))
+
+
+def _hashes(line: Column) -> Column:
+    return F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+
+
+def _no_word() -> Column:
+    """The hash of what lies between two spaces in a row."""
+    return F.xxhash64(F.lit(""))
 
 
 def _counter(token: Column) -> Column:
