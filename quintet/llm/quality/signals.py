@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quintet.functions.arrays import let
 from quintet.llm.corpus import scratch_name, words_of
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_non_letters")
+COUNTS = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_non_letters"
+)
 LEAST_WORDS = 50
 MOST_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
@@ -19,7 +21,7 @@ NOMINAL_LIMITS = {
     "capitals": 0.3,
     "non_letters": 0.25,
     "repeated_words": 0.3,
-    "repeated_lines": 0.1,
+    "repeated_lines": 0.4,
     "long_words": 12.0,
     "short_words": 0.5,
 }
@@ -43,6 +45,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(F.col(words)),
+        "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]")),
     }
@@ -62,7 +65,7 @@ def worst_rule(limits: Mapping[str, float] = NOMINAL_LIMITS) -> Column:
         "capitals": share("n_capitals", "word_chars"),
         "non_letters": share("n_non_letters", "word_chars"),
         "repeated_words": share("n_repeat_words", "n_words"),
-        "repeated_lines": share("n_dup_lines", "n_words"),
+        "repeated_lines": share("n_dup_lines", "n_lines"),
         "long_words": share("word_chars", "n_words"),
         "short_words": share("n_words", "word_chars"),
     }

@@ -122,13 +122,13 @@ def _record(page_id: int | None, url: str | None, second: int, payload: bytes, *
     }
     if not is_revisit:
         return fields, HTTP_HEADER % len(payload) + payload
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(digest, *first),
         "WARC-Refers-To-Target-URI": as_uri(first_url),
         "WARC-Refers-To-Date": _date(first_second),
     }
-    return fields | reference, HTTP_HEADER % len(payload)
+    return fields | pointer, HTTP_HEADER % len(payload)
 
 
 def _record_id(*capture: object) -> str:
