@@ -16,6 +16,7 @@ DEFAULT_ROWS_PER_SALT = str(1_000_000)
 SIGHTINGS_PER_SALT = 100
 MOST_SALTED_KEYS = 10_000
 MOST_FILTER_KEYS = 256
+MOST_FETCHED_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,9 +28,12 @@ class Lookup:
     n_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
-        """Store ``rows`` and measure them."""
-        return cls.measured(materialize(rows))
+    def of(cls, rows: DataFrame, most_rows: int | None = None) -> "Lookup":
+        """Store ``rows`` and measure them. If ``most_rows`` proves that they are a handful, fetching them does both."""
+        if most_rows is None or most_rows > MOST_FETCHED_ROWS:
+            return cls.measured(materialize(rows))
+        fetched = rows.toArrow()
+        return cls(rows.sparkSession.createDataFrame(fetched, rows.schema), len(fetched), fetched.nbytes)
 
     @classmethod
     def measured(cls, stored: DataFrame) -> "Lookup":

@@ -14,9 +14,13 @@ def contains_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
 
     A text can contain a needle only if it contains the needle's anchor, a short piece of it. So the texts' pieces are
     equi-joined with the anchors, and the pairs that meet are checked against the whole needle and the whole text.
+    Each needle draws its anchor by lot, so that the many which start with "the " do not all meet under one key.
     """
     anchor_length = F.coalesce(*(F.when(F.length(needle) >= length, length) for length in ANCHOR_LENGTHS))
-    anchored = Lookup.of(needles.where(F.isnotnull(needle)).withColumn("_piece", F.left(needle, anchor_length)))
+    starts = F.sequence(F.lit(1), F.length(needle) - anchor_length + 1)
+    choices = F.transform(starts, lambda start: F.substring(needle, start, anchor_length))
+    anchor = F.array_min(F.transform(choices, lambda piece: F.struct(F.xxhash64(needle, piece), piece.alias("piece"))))
+    anchored = Lookup.of(needles.where(F.isnotnull(needle)).withColumn("_piece", anchor["piece"]))
     lengths = anchored.rows.agg(F.collect_set(F.length("_piece"))).first()[0] or [0]
     pieces = texts.withColumn("_piece", F.explode(F.concat(*(_pieces(text, length) for length in lengths))))
     return join_lookup(pieces, anchored, "_piece").where(F.contains(text, needle)).drop("_piece")

@@ -65,7 +65,8 @@ def recommend_for_profiles(
     out and leaves a gap in ``place``.
     """
     request = ["list_id", "measure"]
-    neighbours = Lookup.of(nearest_users(profiles, ratings, measures, n_neighbours).select(*request, "user_id"))
+    nearest = nearest_users(profiles, ratings, measures, n_neighbours).select(*request, "user_id")
+    neighbours = Lookup.of(nearest, most_rows=profiles.n_rows * len(measures) * n_neighbours)
     their_ratings = current_ratings(join_lookup(ratings, neighbours, "user_id", "left_semi"))
     offered = join_lookup(their_ratings, neighbours, "user_id")
     unseen = join_lookup(offered, profiles, ["list_id", "movie_id"], "left_anti")

@@ -57,12 +57,13 @@ def mirror_files(
     ).withColumn("full_name", first_segments("file_path", 2))
     chosen = repos.where(F.col("main_language") == language).select("full_name").distinct()
     wanted = join_lookup(candidates, chosen, "full_name", "left_semi").withColumn("digest", F.sha2("body", 256))
-    manifest = materialize(wanted.withColumn("n_bytes", F.octet_length("body").cast("bigint")).drop("body"))
-    has_failed = F.isnull("n_bytes")
-
     store = file_store(spark, store_dir)
+    is_rerun = store.latest_version() >= 0
+    sized = wanted.withColumn("n_bytes", F.octet_length("body").cast("bigint")).drop("body")
+    manifest, has_failed = materialize(sized if is_rerun else sized.drop("digest")), F.isnull("n_bytes")
+
     bodies = wanted.where(F.isnotnull("body")).select("file_path", "body", "digest")
-    if store.latest_version() >= 0:
+    if is_rerun:
         changed = manifest.join(store.read(), ["file_path", "digest"], "left_anti").select("file_path")
         bodies = join_lookup(bodies, changed, "file_path", "left_semi")
     store.upsert(bodies)

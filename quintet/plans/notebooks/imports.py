@@ -75,7 +75,7 @@ def incidence_matrix(usage: DataFrame, top: int = 20, match_substrings: bool = F
 
     With ``match_substrings`` a popular name also counts where it is part of a longer one.
     """
-    popular = Lookup.of(popular_names(usage, top))
+    popular = Lookup.of(popular_names(usage, top), most_rows=len(LEVELS) * top)
     if match_substrings:
         needles = popular.rows.select(F.col("level").alias("needle_level"), F.col("name").alias("needle"))
         contained = contains_join(usage, "name", needles, "needle").where(F.col("level") == F.col("needle_level"))
@@ -94,7 +94,7 @@ def most_correlated(usage: DataFrame, top: int = 20, keep: int = 10) -> DataFram
     A notebook adds one row of ``top`` counters to each of its popular names. What follows that aggregation is at most
     ``top * top`` rows per level.
     """
-    popular = Lookup.of(popular_names(usage, top))
+    popular = Lookup.of(popular_names(usage, top), most_rows=len(LEVELS) * top)
     # Place 0 stands for a name that every notebook has, so that its counters are the totals.
     together = (
         _places_per_notebook(usage, popular)

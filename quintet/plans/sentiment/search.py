@@ -140,7 +140,8 @@ def _fit(spaces: DataFrame, n_texts: int, width: int) -> tuple[DataFrame, Lookup
                 F.sum(factor * F.col(side)).alias(f"{name}_{side}")
                 for (name, factor), side in product(factors.items(), ("negative", "positive"))
             ),
-        )
+        ),
+        most_rows=2 ** len(SPACE),
     )
     weights = [(f * _log_odds(f * negative, f * positive, name)).alias(name) for name, f in factors.items()]
     return join_lookup(features, totals, SPACE).select(*SPACE, "term", *weights), totals
