@@ -74,17 +74,23 @@ def worst_rule(limits: Mapping[str, float] = NOMINAL_LIMITS) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows side by side, so a text of n words takes O(n log n) steps."""
-    n_windows = F.size(words) - (WINDOW_WORDS - 1)
-    windows = F.arrays_zip(*(F.slice(words, first + 1, n_windows) for first in range(WINDOW_WORDS)))
-    placed = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), n_windows).alias("start"))
+    """Sorting brings equal windows side by side, so a text of n words takes O(n log n) steps.
+
+    A window is a string that ends in a line feed and its start. Spark sorts strings many times faster than structs.
+    """
+    offsets = range(WINDOW_WORDS)
+
+    def spelled(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, start + offset) for offset in offsets), F.lit("\n"), start)
 
     def covered(ordered: Column) -> Column:
-        def by_twins(this: Column, place: Column) -> Column:
-            twin = F.get(ordered, place + 1)
-            both = [window["start"] + offset for window in (this, twin) for offset in range(WINDOW_WORDS)]
-            return F.when(this["window"] == twin["window"], F.array(*both))
+        def by_twins(window: Column, place: Column) -> Column:
+            twins = window, F.get(ordered, place + 1)
+            these, those = (F.substring_index(twin, "\n", 1) for twin in twins)
+            return F.when(these == those, F.array(*(F.substring_index(twin, " ", -1).cast("int") for twin in twins)))
 
-        return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ordered, by_twins)))))
+        starts = F.array_distinct(F.flatten(F.array_compact(F.transform(ordered, by_twins))))
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + offsets[-1])))))
 
-    return F.when(n_windows > 1, let(F.sort_array(placed), covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), spelled)
+    return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(windows), covered)).otherwise(0)
