@@ -11,7 +11,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.llm.corpus import attach, identified_texts, one_row_per_id, store, utf8
+from quintet.llm.corpus import as_lookup, attach, one_row_per_id, store, utf8
 from quintet.llm.neardup import tiles
 from quintet.llm.neardup.sketches import BUCKET_HASH_BITS, SUMMARY, Resemblance
 from quintet.llm.tasks import annotate, map_groups
@@ -45,7 +45,7 @@ def drop_near_duplicates(
     """The rows of the documents that ``group_near_duplicates`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     copies = _groups(docs, resemblance, block_seats).where(~F.col("kept")).select("doc_id")
-    return attach(docs, store(copies), how="left_anti")
+    return docs.join(as_lookup(copies), "doc_id", "left_anti")
 
 
 def _groups(docs: DataFrame, resemblance: Resemblance, block_seats: int) -> DataFrame:
@@ -54,10 +54,12 @@ def _groups(docs: DataFrame, resemblance: Resemblance, block_seats: int) -> Data
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = store(summaries.where(linkable).groupBy(*summaries.columns[1:]).agg(F.min("doc_id").alias("doc_id")))
 
+    members = store(_bucket_members(sets))
+    their_texts = store(texts.join(as_lookup(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+
     def components_of(seated: DataFrame) -> DataFrame:
-        return store(connected_components(_links(seated, sets, identified_texts(docs), resemblance)))
+        return store(connected_components(_links(seated, sets, their_texts, resemblance)))
 
-    members = store(_bucket_members(sets))
     within_blocks = components_of(_own_blocks(members, block_seats))
     crowded = _with_component(members.where(F.col("bucket_seats") > block_seats), "doc_id", within_blocks)
     arenas = store(_arenas(crowded))
