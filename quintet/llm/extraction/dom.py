@@ -62,7 +62,7 @@ class Dom:
                 self._close(tag)
             elif tag in RAW_ENDS:
                 position = position if attributes.endswith("/") else RAW_ENDS[tag].search(page, position).end()
-            elif tag and tag not in EMPTY_TAGS and (tag in BLOCK_TAGS or not attributes.endswith("/")):
+            elif tag and tag not in EMPTY_TAGS and not (tag in UNSEEN_TAGS and attributes.endswith("/")):
                 self._start(tag, attributes)
         self._text(page[position:])
         self._end_block()
@@ -81,7 +81,8 @@ class Dom:
             node, inline_names = self._add(node, tag, names, "", 0), ""
         else:
             inline_names = inline_names or names
-        self._open.append(_Open(tag, node, inline_names, linked or tag == "a", hidden or hides or tag in UNSEEN_TAGS))
+        links = tag == "a" and "href" in attributes.lower()
+        self._open.append(_Open(tag, node, inline_names, linked or links, hidden or hides or tag in UNSEEN_TAGS))
         self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:

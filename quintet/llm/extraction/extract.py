@@ -36,7 +36,7 @@ def restaged_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, n_layouts
 
 
 def fit_extractor(
-    labelled: DataFrame, most_nodes: int = TRAINING_NODES, n_trees: int = 60, depth: int = 6
+    labelled: DataFrame, most_nodes: int = TRAINING_NODES, n_trees: int = 100, depth: int = 7
 ) -> BoostedTrees:
     """Fit the trees on at most ``most_nodes`` nodes of the pages ``(html, main_text)``, chosen by hash.
 
@@ -54,7 +54,7 @@ def fit_extractor(
     nodes = map_batches(pages, examples, "page bigint, node bigint, features binary, label boolean")
     sample = nodes.orderBy(F.xxhash64("page", "node")).limit(most_nodes).toArrow()
     features = np.array([np.frombuffer(row, np.float32) for row in sample["features"].to_pylist()])
-    return BoostedTrees.fit(features, sample["label"].to_numpy(), n_trees, depth)
+    return BoostedTrees.fit(features, sample["label"].to_numpy(), n_trees, depth, sampled=0.4)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

@@ -153,14 +153,18 @@ def _sibling_statistics(
 def _landmark_distances(
     forest: Forest, kinds: np.ndarray, prose: np.ndarray, depth: np.ndarray, in_masthead: np.ndarray
 ) -> list[np.ndarray]:
-    """Where each node lies relative to the headline, to the prose that follows it, and to the densest element."""
+    """Where each node lies relative to the headline, to the prose that follows it, and to the densest element.
+
+    In a page without a headline, the story is taken to open with the densest element.
+    """
     rank = 2 * (kinds == KIND_OF_TAG["h1"]) + (kinds == KIND_OF_TAG["h2"])
     headline = forest.best(rank * (forest.below(prose) > 0) / (1 + 2 * in_masthead))
-    opening = forest.best((prose > 0) & (forest.nodes >= forest.ends[headline]))
     in_paragraph = kinds[forest.parents] > 0
     holder = np.where(in_paragraph, forest.parents[forest.parents], forest.parents)
     densest = forest.best(np.bincount(holder, prose, len(prose)))
-    distances = [rank[headline]]
+    has_headline = rank[headline] > 0
+    opening = forest.best((prose > 0) & (forest.nodes >= np.where(has_headline, forest.ends[headline], densest)))
+    distances, headline = [rank[headline]], np.where(has_headline, headline, holder[opening])
     for landmark in (headline, holder[opening], densest):
         common_depth = forest.above(forest.holds(landmark))
         distances += [depth[landmark] - common_depth, depth - common_depth, np.sign(forest.nodes - landmark)]

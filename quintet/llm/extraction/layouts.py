@@ -14,6 +14,7 @@ MOST_BLOCKS = 50
 MOST_BLOCK_WORDS = 400
 MOST_WORD_CHARS = 30
 STORY_BLOCKS = ["p"] * 14 + ["h2", "h3", "ul", "ol", "blockquote", "pre", "table", "figure"]
+PARAGRAPHS = ["<p>{}</p>"] * 5 + ["<div>{}</div>"] * 2 + ["<div><p>{}</p></div>", "{}<br><br>"]
 FILLER = "lorem ipsum dolor sit amet."
 
 
@@ -31,7 +32,7 @@ class Layout:
         self._words = " ".join(blocks).split() or FILLER.split()
         self._paragraphs = [block for block in blocks if " " in block] or [FILLER]
         self._semantic, self._named = pick.choice([(1, 1), (1, 1), (0.5, 1), (0, 1), (0.5, 0.7), (1, 0), (0, 0)])
-        self._paragraph_tag, self.main_text = pick.choice(["p"] * 7 + ["div", ""]), []
+        self._paragraph, self.main_text = pick.choice(PARAGRAPHS), []
 
         column = [self._some(0.2, self._menu), self._some(0.4, self._advert), self._story()]
         column += [self._some(0.25, part) for part in (self._advert, self._teasers, self._form)]
@@ -40,13 +41,19 @@ class Layout:
         middle = [main, self._some(0.5, self._sidebar)]
         top = [self._some(0.3, self._notice), self._some(0.6, self._masthead), self._some(0.8, self._menu)]
         bottom = [self._some(0.9, self._footer), self._some(0.2, self._notice)]
-        body = self._nested("".join([*top, self._nested("".join(pick.sample(middle, 2))), *bottom]))
+        pick.shuffle(middle)
+        if pick.random() < 0.1:
+            rows = ("".join(self._tag("td", cell) for cell in row if cell) for row in (top, middle, bottom))
+            body = self._tag("table", "".join(self._tag("tr", row) for row in rows))
+        else:
+            body = self._nested("".join([*top, self._nested("".join(middle)), *bottom]))
         self.page = f"<html><body>{body}</body></html>"
 
     def _story(self) -> str:
         pick, headline = self._random, ""
-        if pick.random() < 0.92:
-            headline = self._tag(pick.choice(["h1"] * 5 + ["h2"]), self._main(self._phrase(1, 14)))
+        if pick.random() < 0.88:
+            headline = self._tag(pick.choice(["h1"] * 8 + ["h2", "h2", "div"]), self._main(self._phrase(1, 14)))
+            headline = self._maybe(0.2, self._tag, "div", headline)
         parts = [self._story_block(first=not n) for n in range(pick.choice([1, 1, 2, 3, 4, 6, 9, 14, 24]))]
         inserts = [self._teasers, self._form] + [self._advert, self._notice, self._sidebar] * (self._named == 1)
         for insert in inserts:
@@ -59,6 +66,8 @@ class Layout:
         if self._named == 1:
             headline = self._maybe(0.25, self._part, "heading", headline)
             body += self._some(0.15, self._footer) + self._some(0.15, self._comments)
+        if pick.random() < 0.15:
+            return self._tag("div", headline + self._part("content", body))
         return self._part("content", headline + body)
 
     def _story_block(self, first: bool) -> str:
@@ -74,7 +83,7 @@ class Layout:
         text = self._main(pick.choice(self._paragraphs) if pick.random() < 0.85 else self._phrase(1, 6))
         if kind != "p":
             return self._tag(kind, self._maybe(0.5, self._tag, "figcaption" if kind == "figure" else "p", text))
-        return self._tag(self._paragraph_tag, text) if self._paragraph_tag else f"{text}<br><br>"
+        return self._paragraph.format(text)
 
     def _main(self, text: str) -> str:
         """Record a block of the main text and return its markup, in which a few words may be a link."""
@@ -163,4 +172,4 @@ class Layout:
 
     @staticmethod
     def _tag(tag: str, inner: str) -> str:
-        return f"<{tag}>{inner}</{tag}>"
+        return f"<a href=#>{inner}</a>" if tag == "a" else f"<{tag}>{inner}</{tag}>"

@@ -44,7 +44,7 @@ DESIGNS = {
         <tr><td colspan=2>Last changed in May</table>""",
     "wrapped in a form": f"""<form id=all><div id=menu>{MENU}</div><div>{ARTICLE}</div>
         <div id=sitefooter>Imprint</div></form>""",
-    "bare": ARTICLE,
+    "bare, after an open anchor": f"<a name=top>{ARTICLE}",
 }
 
 
