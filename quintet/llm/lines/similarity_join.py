@@ -35,7 +35,7 @@ def later_matches(texts: DataFrame, percent: int, block_lines: int) -> DataFrame
     later, earlier = (members.where(n_blocks == 1).alias(side) for side in ("later", "earlier"))
     asking = store(later.join(earlier, pair.may_match(), "left_semi").union(crowded))
     answering = store(earlier.join(later, pair.may_match(), "left_semi").union(crowded))
-    tokens = store(_with_bitmaps(_fetch_tokens(texts, asking.union(answering))))
+    tokens = store(_with_bitmaps(store(_fetch_tokens(texts, asking.union(answering)))))
 
     def matched(askers: DataFrame, answerers: DataFrame) -> DataFrame:
         later, earlier = askers.join(tokens, LINE).alias("later"), answerers.join(tokens, LINE).alias("earlier")
@@ -120,38 +120,8 @@ def _bucket_members(entries: DataFrame) -> DataFrame:
 
 def _with_bitmaps(lines: DataFrame) -> DataFrame:
     """Each token flips one bit of the ``BITMAPS``, so two sets differ in at least as many tokens as in such bits."""
-
-    def bitmap(number: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            mine = (F.shiftright(token, 32) % len(BITMAPS) == number).cast("bigint")
-            return bits.bitwiseXOR(F.call_function("shiftleft", mine, F.shiftright(token, 40).cast("int")))
-
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
-
-    return lines.withColumns({name: bitmap(number) for number, name in enumerate(BITMAPS)})
-
-
-def _matched(asking: DataFrame, answering: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """The asking lines with a match among the earlier answering lines of their block. The cheap filters come first."""
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"later.{name}"), F.col(f"earlier.{name}")
-
-    def same(name: str) -> Column:
-        return F.col(f"later.{name}") == F.col(f"earlier.{name}")
-
-    def after(name: str) -> Column:
-        return F.col(f"later.{name}") > F.col(f"earlier.{name}")
-
-    def suffices(overlap: Column) -> Column:
-        return overlap * (100 + percent) >= sum(both("size")) * percent
-
-    differing_bits = sum(F.bit_count(mine.bitwiseXOR(theirs)) for mine, theirs in map(both, BITMAPS))
-    in_order = after("doc_id") | (same("doc_id") & after("line_no"))
-    length_filter = suffices(F.least(*both("size")))
-    positional_filter = suffices(F.least(*both("reach")).cast("bigint"))
-    bitmap_filter = suffices((sum(both("size")) - differing_bits) / 2)
-    jaccard = suffices(F.size(F.array_intersect(*both("tokens"))).cast("bigint"))
-    condition = same("bucket") & same("block") & in_order & length_filter & positional_filter & bitmap_filter & jaccard
-    later, earlier = asking.join(tokens, LINE).alias("later"), answering.join(tokens, LINE).alias("earlier")
-    return later.join(earlier, condition, "left_semi").select(LINE).distinct()
+    token = F.col("token")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(token, 32).cast("int"))
+    flips = [F.when(F.pmod(token, F.lit(len(BITMAPS))) == number, bit).otherwise(0) for number in range(len(BITMAPS))]
+    flipped = lines.select(*LINE, F.explode("tokens").alias("token")).groupBy(LINE)
+    return attach(lines, flipped.agg(*(F.bit_xor(flip).alias(name) for flip, name in zip(flips, BITMAPS))), LINE)

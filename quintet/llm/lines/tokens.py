@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintet.llm.corpus import with_plain_spaces, words_of
+from quintet.llm.corpus import with_plain_spaces
 
 COUNTER_BITS = 16
 LEVEL_BITS = 9
@@ -28,7 +28,8 @@ def frequency_levels(texts: DataFrame) -> Column:
     All words of all texts are counted. Those that share a counter are merely ordered less sharply; any order is
     correct.
     """
-    words = texts.select(F.explode(words_of(F.col("text"))).alias("word"))
+    spaced = F.replace(with_plain_spaces(F.col("text")), F.lit("\n"), F.lit(" "))
+    words = texts.select(F.explode(F.split(spaced, " ")).alias("word"))
     counts = dict(words.groupBy(_counter(F.xxhash64("word"))).count().collect())
     levels = (int(LEVELS_PER_DOUBLING * math.log2(counts.get(counter, 1))) for counter in range(1 << COUNTER_BITS))
     return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
