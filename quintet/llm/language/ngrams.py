@@ -4,7 +4,6 @@ import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,11 +23,11 @@ SLICE_BYTES = 1 << 17
 SPACE = ord(" ")
 
 
-@cache
 def _folding() -> np.ndarray:
     """For each code point, its lower case if it is a letter or a mark, and a space otherwise."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else SPACE for c in characters], np.uint32)
+    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else SPACE for c in characters)
+    return np.fromiter(folded, np.uint32)
 
 
 class Letters:

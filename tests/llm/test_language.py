@@ -1,9 +1,12 @@
 """Language identification, by held-out accuracy and on texts of known mixture."""
 
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from quintet.llm import queries
 from quintet.llm.corpus import load
@@ -72,3 +75,8 @@ def test_ties_go_by_name_and_nothing_is_known_without_labels(table):
     tied = NgramModel.fit(table([("same words", "yy"), ("same words", "xx"), (None, "aa"), ("other", None)], labelled))
     assert_rows(identify_languages(docs, tied).select("lang_pred"), [("xx",)])
     assert_rows(identify_languages(docs, NgramModel.fit(table([], labelled))).select("lang_pred"), [("und",)])
+
+
+def test_the_model_reaches_a_worker_that_lacks_the_package(model, tmp_path):
+    unpack = "import pickle, sys; sys.modules['quintet'] = None; pickle.load(sys.stdin.buffer).segment_scores(['a'])"
+    subprocess.run([sys.executable, "-c", unpack], input=cloudpickle.dumps(model), cwd=tmp_path, check=True)
