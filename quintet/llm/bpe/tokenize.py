@@ -2,7 +2,8 @@
 
 Ids are packed as little-endian unsigned 32-bit integers, the form in which training jobs read them:
 ``numpy.frombuffer(token_ids, "<u4")``. Every row is treated on its own, so repeated rows give repeated results, and an
-empty table gives an empty one.
+empty table gives an empty one. No text is too long to be read in full. Other columns pass through, unless an added one
+has their name and replaces them.
 """
 
 from pyspark.sql import DataFrame

@@ -34,7 +34,9 @@ def mark_leaks(
     another pass over the documents.
 
     Null texts, questions and answers count as empty and match nothing. Repeated items count once, and repeated
-    documents give repeated results. Without items nothing is contaminated, and an empty table gives an empty one.
+    documents give repeated results. Without items nothing is contaminated, and an empty table gives an empty one. No
+    text is too long to be read in full. Other columns pass through, unless an added one has their name and replaces
+    them.
     """
     found, leaks = scratch_name(), F.array().cast(f"array<{LEAK}>")
     docs = docs.withColumn("leaks", leaks)

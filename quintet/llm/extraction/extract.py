@@ -62,7 +62,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     Character references are decoded and white space within a block becomes one space. Blocks, which also end at line
     breaks, are joined in page order by line feeds. A page that is null, empty or without main text gives the empty
-    text. Repeated rows give repeated results, and an empty table an empty one.
+    text. Repeated rows give repeated results, and an empty table an empty one. No page is too long to be read in full.
+    Other columns pass through, unless an added one has their name and replaces them.
     """
 
     def extract(sources: list[bytes]) -> Columns:

@@ -21,7 +21,9 @@ def identify_languages(docs: DataFrame, model: NgramModel, penalty: float = 4.0,
     less whatever could as well be another language, and ``accepted`` says whether it reaches ``min_score``.
 
     A text that is null or has no letter is ``und`` with score 0 and an empty mixture, and is not accepted. So is every
-    text if the model has learned no language. Repeated rows give repeated results, and an empty table an empty one.
+    text if the model has learned no language. Repeated rows give repeated results, and an empty table an empty one. No
+    text is too long to be read in full. Other columns pass through, unless an added one has their name and replaces
+    them.
     """
     names = [*model.languages, UNDETERMINED]
 

@@ -18,7 +18,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 90, block_lines: int =
 
     Lines without a word always stay, a null text stays null, and a document that loses all lines has the empty text. A
     row without an id is compared with nothing. Rows with the same id are one document with the greatest of their texts.
-    An empty table gives an empty one.
+    An empty table gives an empty one. No text is too long to be read in full. Other columns pass through, unless an
+    added one has their name and replaces them.
     """
     docs, cuts = one_row_per_id(docs), scratch_name()
     repeated = later_matches(identified_texts(docs), percent, block_lines)

@@ -34,7 +34,7 @@ def group_near_duplicates(
 
     A text that is null or without words has no shingles and no links. A row without an id has no links either, a null
     component, and is kept. Rows with the same id are one document with the greatest of their texts. An empty table
-    gives an empty one.
+    gives an empty one. No text is too long to be read in full, and other columns are ignored whatever their names.
     """
     return _groups(one_row_per_id(docs.select("doc_id", "text")), resemblance, block_seats)
 

@@ -29,6 +29,8 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     earlier. In ``redacted``, a mark such as ``[EMAIL]`` stands for each span.
 
     A null text counts as empty and has no spans. Repeated rows give repeated results, and an empty table an empty one.
+    No text is too long to be read in full. Other columns pass through, unless an added one has their name and replaces
+    them.
     """
     return annotate(docs, [utf8("text")], lambda texts: _findings(texts, model), FINDINGS)
 

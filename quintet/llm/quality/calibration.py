@@ -69,7 +69,8 @@ class Calibration:
 
         A document is kept if it passes the base rules and its severity is at most the cutoff. A stratum with too few
         labels to certify any cutoff has a null one, and loses documents to the base rules alone. Repeated rows give
-        repeated results, and an empty table an empty one.
+        repeated results, and an empty table an empty one. Other columns pass through, unless an added one has their
+        name and replaces them.
         """
         key, chosen = scratch_name(), scratch_name()
         cutoffs = self.cutoffs.select(_null_safe("stratum").alias(key), F.struct("step", "cutoff").alias(chosen))

@@ -32,7 +32,8 @@ def with_counts(docs: DataFrame) -> DataFrame:
 
     Words are the runs between ASCII white space. ``n_dup_lines`` counts the lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words in three-word windows that occur more than once. A document fails the base
-    rules, whatever the calibration says, if it has under 50 words or over half of them are such repeats.
+    rules, whatever the calibration says, if it has under 50 words or over half of them are such repeats. No text is too
+    long to be read in full. Other columns pass through, unless an added one has their name and replaces them.
     """
     text, words, lines = F.coalesce("text", F.lit("")), scratch_name(), scratch_name()
     parts = {

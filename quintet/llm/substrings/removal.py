@@ -23,7 +23,8 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     that followed it.
 
     A null text counts as empty. A row without an id is compared with nothing. Rows with the same id are one document
-    with the greatest of their texts. An empty table gives an empty one.
+    with the greatest of their texts. An empty table gives an empty one. No text is too long to be read in full. Other
+    columns pass through, unless an added one has their name and replaces them.
     """
     docs = one_row_per_id(docs)
     texts, spans = identified_texts(docs), scratch_name()

@@ -46,7 +46,8 @@ def write_archive(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is stored as a response,
     and the others as revisits that refer to it. A null id comes after all others, and rows that tie for the least are
     all responses. Null html is the empty payload, a null url ``about:blank`` and a null time the start of 1970. An
-    empty table gives an archive without files.
+    empty table gives an archive without files. No page is too long to be stored in full, and other columns are ignored
+    whatever their names.
     """
     folder = folder if re.match(r"\w+:/", folder) else os.path.abspath(folder)
     moment = F.lit(UNDATED) if captured_at is None else F.coalesce(captured_at, F.lit(UNDATED))
