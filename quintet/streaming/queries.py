@@ -8,7 +8,7 @@ from quintet.plans.sentiment.queries import custom_model_evaluation
 from quintet.plans.sentiment.serving import has_pipeline
 from quintet.sources.tables import load
 from quintet.streaming.crawl import track_library_popularity
-from quintet.streaming.feed import archive_feed, capture_messages, deduplicate_messages, listen
+from quintet.streaming.feed import archive_feed, capture_messages, deduplicate_messages, lines_as_deliveries, listen
 from quintet.streaming.ratings import track_genre_ratings
 from quintet.streaming.runner import ordered_replay, table_stream
 from quintet.streaming.sentiment import count_by_arrival, count_by_sending_time, record_history, score_messages
@@ -48,6 +48,13 @@ def stream_unique_messages(spark: SparkSession, data_dir: str, out_dir: str | No
     return deduplicate_messages(_feed(spark, data_dir), output_folder(spark, out_dir))
 
 
+def stream_raw_line_repeats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often each message came, with the feed read as a socket gives it: bare payloads without ids or times."""
+    lines = _feed(spark, data_dir).selectExpr("payload AS text")
+    unique = deduplicate_messages(lines_as_deliveries(lines), output_folder(spark, out_dir))
+    return unique.select("message_id", "deliveries")
+
+
 def stream_message_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every live message's probability and band under the saved sentiment model."""
     return score_messages(_feed(spark, data_dir), *_model_and_output(spark, data_dir, out_dir))

@@ -51,3 +51,5 @@ STREAM_IMPORT_COUNTS_SQL = f"""
 SELECT library, count(DISTINCT file_path) AS notebooks, count(DISTINCT split_part(file_path, '/', 1)) AS owners
 FROM ({NOTEBOOK_IMPORTS_SQL}) WHERE library <> '' GROUP BY ALL
 """
+
+STREAM_RAW_LINE_REPEATS_SQL = f"SELECT message_id, deliveries FROM ({STREAM_UNIQUE_MESSAGES_SQL})"
