@@ -52,7 +52,7 @@ def test_other_columns_survive_and_odd_ids_are_handled(table):
     assert remove_repeated_lines(table([], DOCS)).isEmpty()
 
 
-def test_the_standard_documents_are_cut_as_by_brute_force(spark, data_dir):
+def test_the_standard_documents_are_cut_as_by_brute_force_without_any_broadcast(spark, data_dir, as_if_large):
     smallest = data_dir.replace("sf0.01", "sf0.001")
     expected = brute_force(standard_rows(smallest, "documents", "doc_id", "text"), 90)
     assert_rows(queries.repeated_lines(spark, smallest), expected)

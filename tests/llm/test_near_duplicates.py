@@ -67,7 +67,7 @@ def test_odd_sketches_estimate_high_similarities_closely_and_rule_out_low_ones()
     assert resemblance.is_plausible(differing).tolist() == [True] * 41 + [False] * 20
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(table):
+def test_one_row_of_each_group_stays_with_all_its_columns_without_any_broadcast(table, as_if_large):
     text = " ".join(prose(0, 50))
     rows = [
         (2, text, "b"), (1, text, "a"), (1, text, "a"), (3, text + " more", "c"), (None, text, "d"), (4, None, None)

@@ -68,7 +68,7 @@ def test_odd_repeated_and_very_long_pages_survive_a_round_trip(table, tmp_path):
     assert_rows(read_pages(files).select("page_id", "html"), stored)
 
 
-def test_histories_are_in_order_across_runs_and_ranges_and_lead_to_their_records(table, tmp_path):
+def test_histories_are_in_order_across_runs_and_ranges_and_lead_to_their_records(table, tmp_path, as_if_large):
     urls = [f"http://{'www.' * (n % 2)}example.org/{'hot' if n % 3 else n % 50}" for n in range(600)]
     pages = table([(n, url, f"page {n % 400}", n * 37 % 101) for n, url in enumerate(urls)], f"{PAGES}, second bigint")
     files = write_archive(pages, str(tmp_path), F.timestamp_seconds("second"), min_revisit_bytes=8, file_bytes=9000)
