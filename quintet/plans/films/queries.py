@@ -7,6 +7,7 @@ from quintet.operators.collaborative import COSINE, MSE, SharedFilms, Similarity
 from quintet.operators.factorization import fit_factor_model
 from quintet.operators.profiling import approx_profile
 from quintet.operators.ranking import top_k
+from quintet.plans.films.backtest import backtest
 from quintet.plans.films.genres import most_rated, rank_genres
 from quintet.plans.films.precompute import rating_matrix, store_neighbours, store_recommendations
 from quintet.plans.films.recommend import (
@@ -100,6 +101,11 @@ def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None
     return store_recommendations(matrix, store_neighbours(matrix, out_dir), out_dir)
 
 
+def recommend_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each user's latest film, hidden and looked for among the neighbours' suggestions and the most rated films."""
+    return backtest(spread(load(spark, data_dir, "ratings")), output_folder(spark, out_dir))
+
+
 def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the ratings beside their predictions by a low-rank model of the other nine tenths."""
     matrix = rating_matrix(spread(load(spark, data_dir, "ratings")))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quintet.operators import neighbour_tiles, neighbours, suggestions
 from quintet.operators.factorization import fit_factor_model
 from quintet.plans.films import queries
+from quintet.plans.films.backtest import backtest
 from quintet.plans.films.sql import CURRENT_RATINGS_SQL
 from quintet.sources.store import Table
+from quintet.sources.tables import SCHEMAS
 from tests.compare import assert_rows, run_sql
 
 MATRIX = "user_id bigint, movie_id bigint, rating double"
@@ -148,3 +150,33 @@ def test_factors_learn_tastes_that_offsets_cannot_even_when_films_are_split(tabl
     assert (predictions.rating - predictions.predicted).abs().mean() < 0.2
     assert model.film_factors.count() == 30
     assert_rows(model.predict(table([(-1, -1, 1.0)], MATRIX)).select("predicted"), [(model.mean,)])
+
+
+def test_a_backtest_looks_for_each_latest_film_in_lists_made_without_it(spark, table, skewed, tmp_path):
+    log = skewed.assign(rated_at=np.random.default_rng(5).integers(0, 3, len(skewed)))
+    outdated = [(1, 0, 0.5, -1), (2, 7777, None, 9)]
+    trials = backtest(table([*log.itertuples(index=False), *outdated], SCHEMAS["ratings"]), str(tmp_path), 5, 4)
+
+    by_age = log[log.duplicated("user_id", keep=False)].sort_values(["rated_at", "movie_id"])
+    hidden = by_age.groupby("user_id").tail(1)
+    known, circles = log.drop(hidden.index), {trial.user_id: trial.neighbour_ids for trial in trials.collect()}
+    links = pd.DataFrame([(user, other) for user in circles for other in circles[user]])
+    suggested = expected_suggestions(links.set_axis(["user_id", "neighbour_id"], axis=1), known, k=4)
+    places = {(user, film): place for user, place, film, *_ in suggested}
+    popular = list(known.groupby("movie_id").size().sort_values(ascending=False, kind="stable").index)
+    expected = []
+    for user, film in zip(hidden.user_id, hidden.movie_id):
+        errors, seen = errors_of(user, known), set(known.movie_id[known.user_id == user])
+        assert sorted(errors[circles[user]]) == pytest.approx(list(errors.nsmallest(5)))
+        listed = {other: place for place, other in enumerate([other for other in popular if other not in seen][:4], 1)}
+        expected.append((user, film, sorted(set(circles[user])), places.get((user, film)), listed.get(film)))
+    assert_rows(trials, expected)
+    shares = [sum(trial[column] is not None for trial in expected) / len(expected) for column in (3, 4)]
+    assert all(0 < share < 1 for share in shares)
+    assert_rows(Table(spark, f"{tmp_path}/summary").read(), [(len(expected), *shares)])
+
+
+def test_a_hidden_rating_makes_no_neighbour_and_no_popular_film(table, tmp_path, as_if_large):
+    log = [(1, 10, 4.0, 1), (1, 30, 4.0, 2), (2, 20, 4.0, 1), (2, 30, 4.0, 1), (3, 40, 1.0, 1), (3, 20, 1.0, 2)]
+    trials = backtest(table([*log, (4, 50, 5.0, 1)], SCHEMAS["ratings"]), str(tmp_path))
+    assert_rows(trials, [(1, 30, [], None, None), (2, 30, [], None, None), (3, 20, [], None, 2)])
