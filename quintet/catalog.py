@@ -15,6 +15,7 @@ SUBJECTS = (
     "quintet.plans.experiments",
     "quintet.plans.notebooks",
     "quintet.plans.audio",
+    "quintet.plans.charts",
 )
 
 
