@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quintet.operators.joins import join_lookup
+from quintet.operators.joins import Lookup, join_lookup
 from quintet.sources.tables import inline_table
 
 NO_LEVEL = -1
@@ -105,13 +105,13 @@ class Encoding:
         return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def with_label_means(rows: DataFrame, key: str, label: str, learn_from: Mapping[str, Column]) -> DataFrame:
-    """For each name in ``learn_from``, add the mean label of the key's labelled rows that meet that condition.
+def label_means(rows: DataFrame, key: str, label: str, learn_from: Mapping[str, Column]) -> DataFrame:
+    """Per key and for each name in ``learn_from``, the mean label of the labelled rows that meet that condition.
 
-    With fewer than ``FEWEST_PEERS`` such rows the mean is ``UNKNOWN_MEAN``. Any number of variants, such as one per
-    cross-validation fold, share one aggregation and one join.
+    With fewer than ``FEWEST_PEERS`` such rows the mean is null, and a key without any mean is left out. Any number of
+    variants, such as one per cross-validation fold, share one aggregation.
     """
-    means = (
+    return (
         rows.where(F.isnotnull(label))
         .groupBy(key)
         .agg(
@@ -122,7 +122,11 @@ def with_label_means(rows: DataFrame, key: str, label: str, learn_from: Mapping[
         )
         .dropna("all", subset=list(learn_from))
     )
-    return join_lookup(rows, means, key, "left").fillna(UNKNOWN_MEAN, list(learn_from))
+
+
+def with_label_means(rows: DataFrame, means: Lookup, key: str) -> DataFrame:
+    """Add the ``label_means`` of each row's key, or ``UNKNOWN_MEAN`` where there is none."""
+    return join_lookup(rows, means, key, "left").fillna(UNKNOWN_MEAN, means.rows.drop(key).columns)
 
 
 def out_of_fold_means(rows: DataFrame, key: str, label: str, n_folds: int, name: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quintet.functions.numbers import at_decimals, capped, log_shift
 from quintet.functions.text import personal_title
-from quintet.operators.encoding import Encoding, feature_cells, out_of_fold_means, with_label_means
+from quintet.operators.encoding import Encoding, feature_cells, label_means, out_of_fold_means, with_label_means
 from quintet.operators.imputation import GroupMedians, column_medians, column_mode
+from quintet.operators.joins import Lookup
 from quintet.operators.linear import chi_square_p_value
 from quintet.operators.ranking import placed
 from quintet.operators.scaling import Ranges
@@ -50,6 +51,50 @@ def id_fold(n_folds: int) -> Column:
     return F.pmod("passenger_id", F.lit(n_folds)).cast("int")
 
 
+class Preparation(NamedTuple):
+    """What is learned from passengers in order to complete them, or others: stand-ins for gaps, and ticket ratios."""
+
+    port: str | None
+    medians: dict[str, float]
+    typical_ages: GroupMedians
+    ticket_ratios: Lookup
+
+    @classmethod
+    def fit(
+        cls, passengers: DataFrame, ratios: Mapping[str, Column] | None = None, port: str | None = USUAL_PORT
+    ) -> "Preparation":
+        """Learn from all rows. The arguments are those of ``prepare_passengers``."""
+        port = port or column_mode(passengers, "embarked")
+        rows = _with_derived_columns(passengers, port)
+        typical_ages = GroupMedians.fit(rows, "age", AGE_GROUP)
+        means = label_means(rows, "ticket", "survived", ratios or {"ticket_ratio": F.lit(True)})
+        return cls(port, column_medians(typical_ages.fill(rows), ["age", "fare"]), typical_ages, Lookup.of(means))
+
+    def apply(self, passengers: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns and the features of each raw passenger. Nothing is learned from these rows."""
+        rows = with_label_means(_with_derived_columns(passengers, self.port), self.ticket_ratios, "ticket")
+        complete = self.typical_ages.fill(rows).fillna(self.medians)
+        return complete.select(
+            *(*kept, "pclass", "sex", "age", "sibsp"),
+            capped(F.col("parch"), MOST_CHILDREN).alias("parch"),
+            F.substring("ticket", 1, CODE_LENGTH).alias("ticket"),
+            "fare",
+            F.substring(F.coalesce("cabin", F.lit(NO_CABIN)), 1, CODE_LENGTH).alias("cabin"),
+            *("embarked", *self.ticket_ratios.rows.drop("ticket").columns, "title"),
+            (F.col("parch") != 0).cast("int").alias("have_child"),
+        )
+
+
+def _with_derived_columns(passengers: DataFrame, port: str | None) -> DataFrame:
+    return passengers.withColumns(
+        {
+            "fare": log_shift(F.col("fare"), FARE_SHIFT),
+            "title": personal_title("full_name"),
+            "embarked": F.coalesce("embarked", F.lit(port)),
+        }
+    )
+
+
 def prepare_passengers(
     source: DataFrame | Sequence[str], ratios: Mapping[str, Column] | None = None, port: str | None = USUAL_PORT
 ) -> DataFrame:
@@ -59,27 +104,8 @@ def prepare_passengers(
     None the most frequent one. By default ``ticket_ratio`` learns from all labelled rows; ``ratios`` instead names
     columns and the rows that each may learn from, which keeps held-out labels out of the features.
     """
-    ratios = ratios or {"ticket_ratio": F.lit(True)}
     passengers = as_passengers(source)
-    rows = passengers.withColumns(
-        {
-            "fare": log_shift(F.col("fare"), FARE_SHIFT),
-            "title": personal_title("full_name"),
-            "embarked": F.coalesce("embarked", F.lit(port or column_mode(passengers, "embarked"))),
-        }
-    )
-    typical_ages = GroupMedians.fit(rows, "age", AGE_GROUP)
-    medians = column_medians(typical_ages.fill(rows), ["age", "fare"])
-    complete = typical_ages.fill(with_label_means(rows, "ticket", "survived", ratios)).fillna(medians)
-    return complete.select(
-        *("passenger_id", "survived", "pclass", "sex", "age", "sibsp"),
-        capped(F.col("parch"), MOST_CHILDREN).alias("parch"),
-        F.substring("ticket", 1, CODE_LENGTH).alias("ticket"),
-        "fare",
-        F.substring(F.coalesce("cabin", F.lit(NO_CABIN)), 1, CODE_LENGTH).alias("cabin"),
-        *("embarked", *ratios, "title"),
-        (F.col("parch") != 0).cast("int").alias("have_child"),
-    )
+    return Preparation.fit(passengers, ratios, port).apply(passengers, "passenger_id", "survived")
 
 
 def encode_tickets(passengers: DataFrame, n_folds: int = 5) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The survival jobs on the table ``passengers``."""
+"""The survival jobs on the tables ``passengers`` and ``csv_files``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quintet.operators.distributions import box_summary, density_histogram, kernel_density
 from quintet.operators.profiling import correlations, profile
+from quintet.plans.deliveries.loads import delivered_to
 from quintet.plans.passengers import models
 from quintet.plans.passengers.exploration import (
     count_titles_and_ports,
@@ -20,9 +21,10 @@ from quintet.plans.passengers.features import (
     sparse_matrix,
     split_and_scale,
 )
+from quintet.plans.passengers.serving import SurvivalModel, score_delivered_files
 from quintet.plans.passengers.tuning import RidgeStudy, explain_model, predict_survival, tune_penalty
 from quintet.sources.tables import load
-from quintet.workspace import output_folder
+from quintet.workspace import output_folder, spread
 
 
 def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +160,11 @@ def survival_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame
 def survival_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A survival prediction for every unlabelled passenger from the tuned model, written as CSV."""
     return predict_survival(_passengers(spark, data_dir), output_folder(spark, out_dir))
+
+
+def survival_score_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Newly delivered passenger files, scored by the saved ``model`` and its preparation without refitting."""
+    out_dir = output_folder(spark, out_dir)
+    SurvivalModel.fit(_passengers(spark, data_dir)).save(f"{out_dir}/model")
+    files = spread(delivered_to(load(spark, data_dir, "csv_files"), "passengers"))
+    return score_delivered_files(files, f"{out_dir}/model", out_dir)

@@ -15,9 +15,10 @@ from quintet.operators.ranking import top_k
 from quintet.plans.passengers.features import (
     CATEGORICAL,
     NUMERIC,
+    Preparation,
+    as_passengers,
     id_fold,
     is_holdout,
-    prepare_passengers,
     scale_prepared,
 )
 from quintet.sources.csv_files import csv_export
@@ -55,7 +56,9 @@ class RidgeStudy:
         folds = [(fold, n_folds) for n_folds in (SWEEP_FOLDS, GRID_FOLDS) for fold in range(n_folds)]
         fold_ratios = {FOLD_RATIO.format(fold, n_folds): id_fold(n_folds) != fold for fold, n_folds in folds}
         ratios = {"ticket_ratio": F.lit(True), "ratio_without_holdout": ~is_holdout(), **fold_ratios}
-        self.prepared = materialize(prepare_passengers(passengers, ratios))
+        passengers = as_passengers(passengers)
+        self.preparation = Preparation.fit(passengers, ratios)
+        self.prepared = materialize(self.preparation.apply(passengers, "passenger_id", "survived"))
         self._encoding = Encoding.fit(self.prepared, [*NUMERIC, *fold_ratios], CATEGORICAL)
         self._positions = {name: position for position, name in enumerate(self._encoding.names)}
         self.names = [name for name in self._positions if name not in fold_ratios]
