@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from quintet.functions.numbers import logistic
 from quintet.functions.text import ASCII_WORD, tokens
 from quintet.operators.terms import VOCABULARY_SIZE, most_frequent
-from quintet.sources.store import Table
+from quintet.sources.models import ModelFolder
 from quintet.sources.tables import inline_table
 from quintet.workspace import materialize
 
 SETTINGS = "token_pattern string, vocabulary_size int, negative_texts bigint, positive_texts bigint"
-COUNTS = "term string, negative bigint, positive bigint"
-WEIGHTS = "term string, log_negative double, log_positive double"
 
 
 def log_likelihood(amount: Column, class_total: Column | float, n_features: Column | int) -> Column:
@@ -82,56 +80,49 @@ class NaiveBayes:
         return (self.positive_texts + 1) / (self.negative_texts + self.positive_texts + 2)
 
     def probability(self, text: Column | str) -> Column:
-        """The posterior of the positive class, for batches and streams alike.
-
-        A join with the weights would have to regroup each text's tokens, which takes a shuffle and, on a stream, state.
-        Instead the weights, at most ``vocabulary_size`` of them, are broadcast and summed per text inside the task.
-        """
-        broadcast = self._broadcast_weights
-
-        @F.arrow_udf("double")
-        def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            log_odds = broadcast.value
-            for words in batches:
-                terms = words.flatten().dictionary_encode()
-                weights = np.array([log_odds.get(term, 0.0) for term in terms.dictionary.to_numpy(False)])
-                texts = pc.list_parent_indices(words).to_numpy()
-                yield pa.array(np.bincount(texts, weights[terms.indices.to_numpy()], len(words)), pa.float64())
-
+        """The posterior of the positive class, for batches and streams alike."""
         prior = prior_log_odds(self.negative_texts, self.positive_texts)
-        return logistic(prior + evidence(tokens(text, self.token_pattern)))
+        return logistic(prior + evidence(tokens(text, self.token_pattern), self._log_odds))
 
     @cached_property
-    def _broadcast_weights(self) -> Broadcast:
-        """A dictionary, so that each Python worker builds its hash table once and keeps it for all its tasks."""
-        log_odds = self.weights.select("term", F.col("log_positive") - F.col("log_negative")).toArrow()
-        return self.weights.sparkSession.sparkContext.broadcast(dict(zip(*log_odds.to_pydict().values())))
+    def _log_odds(self) -> Broadcast:
+        return broadcast_weights(self.weights.select("term", F.col("log_positive") - F.col("log_negative")))
 
     def save(self, folder: str) -> None:
-        """Replace the model in ``folder``. Its settings are written last, so a stopped save leaves the old model."""
+        """Replace the model in ``folder``."""
         spark = self.counts.sparkSession
-        version = saved_version(spark, folder) + 1
-        Table(spark, f"{folder}/counts").replace(self.counts, version)
-        Table(spark, f"{folder}/weights").replace(self.weights, version)
         settings = (self.token_pattern, self.vocabulary_size, self.negative_texts, self.positive_texts)
-        Table(spark, f"{folder}/settings").replace(inline_table(spark, [settings], SETTINGS), version)
+        settings = inline_table(spark, [settings], SETTINGS)
+        ModelFolder(spark, folder).save(settings, counts=self.counts, weights=self.weights)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
         """The last model that was completely saved in ``folder``."""
-        version = saved_version(spark, folder)
-        if version < 0:
-            raise FileNotFoundError(f"No saved model in {folder}.")
-        return cls(
-            *Table(spark, f"{folder}/settings", SETTINGS).read(version).first(),
-            counts=Table(spark, f"{folder}/counts", COUNTS).read(version),
-            weights=Table(spark, f"{folder}/weights", WEIGHTS).read(version),
-        )
-
-
-def saved_version(spark: SparkSession, folder: str) -> int:
-    """How many times the model in ``folder`` was replaced, or -1 if there is none."""
-    return Table(spark, f"{folder}/settings").latest_version()
+        settings, counts, weights = ModelFolder(spark, folder).load("counts", "weights")
+        return cls(**settings.asDict(), counts=counts, weights=weights)
+
+
+def broadcast_weights(weights: DataFrame) -> Broadcast:
+    """A vocabulary's rows of term and weight as a dictionary, which each Python worker builds once for all tasks."""
+    return weights.sparkSession.sparkContext.broadcast(dict(zip(*weights.toArrow().to_pydict().values())))
+
+
+def evidence(terms: Column, log_odds: Broadcast, unseen: float = 0.0) -> Column:
+    """The sum of the ``broadcast_weights`` of an array of terms, with ``unseen`` for each term that has none.
+
+    A join with the weights would have to regroup each text's terms, which takes a shuffle and, on a stream, state.
+    """
+
+    @F.arrow_udf("double")
+    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = log_odds.value
+        for words in batches:
+            coded = words.flatten().dictionary_encode()
+            weights = np.array([known.get(term, unseen) for term in coded.dictionary.to_numpy(False)])
+            texts = pc.list_parent_indices(words).to_numpy()
+            yield pa.array(np.bincount(texts, weights[coded.indices.to_numpy()], len(words)), pa.float64())
+
+    return summed(terms)
 
 
 def class_sizes(texts: DataFrame) -> tuple[int, int]:

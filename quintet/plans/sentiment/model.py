@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from quintet.functions.numbers import band, thresholded
 from quintet.operators.joins import join_lookup
 from quintet.operators.metrics import class_report
-from quintet.operators.naive_bayes import NaiveBayes, saved_version
+from quintet.operators.naive_bayes import NaiveBayes
 from quintet.operators.terms import VOCABULARY_SIZE
 from quintet.plans.deliveries.loads import parse_posts
 from quintet.plans.sentiment.posts import labelled_texts
 from quintet.sources.messages import WATCHED_AREA, Area, messages
+from quintet.sources.models import ModelFolder
 from quintet.sources.store import Table
 
 BANDS = ("negative", "neutral", "positive")
@@ -52,7 +53,7 @@ def update_model(model_dir: str, files: DataFrame) -> NaiveBayes:
     may simply be rerun. Bad lines go to the model's ``quarantine``.
     """
     spark = files.sparkSession
-    model, version = NaiveBayes.load(spark, model_dir), saved_version(spark, model_dir)
+    model, version = NaiveBayes.load(spark, model_dir), ModelFolder(spark, model_dir).version()
     merged = _merged_files(model, model_dir).read(version)
     fresh = join_lookup(files, merged, "file_path", "left_anti")
     good, bad = parse_posts(fresh)
@@ -69,7 +70,8 @@ def _merged_files(model: NaiveBayes, model_dir: str) -> Table:
 def _save(model: NaiveBayes, model_dir: str, merged_files: DataFrame | None) -> None:
     """Write the list of merged files under the model's next version, which the model's own save then completes."""
     table = _merged_files(model, model_dir)
-    table.replace(table.empty() if merged_files is None else merged_files, saved_version(table.spark, model_dir) + 1)
+    version = ModelFolder(table.spark, model_dir).version() + 1
+    table.replace(table.empty() if merged_files is None else merged_files, version)
     model.save(model_dir)
 
 

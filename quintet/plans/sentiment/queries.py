@@ -13,6 +13,7 @@ from quintet.operators.metrics import roc_points
 from quintet.operators.naive_bayes import NaiveBayes
 from quintet.operators.terms import VOCABULARY_SIZE, stop_list, tf_idf
 from quintet.plans.deliveries.loads import delivered_to
+from quintet.plans.sentiment.featurizers import Switches
 from quintet.plans.sentiment.model import (
     count_bands,
     describe_model,
@@ -30,7 +31,7 @@ from quintet.plans.sentiment.posts import (
     sample_posts,
     split_posts,
 )
-from quintet.plans.sentiment.search import Switches, evaluate_model, score_featurizers, search_featurizers
+from quintet.plans.sentiment.search import evaluate_model, score_featurizers, search_featurizers
 from quintet.sources.tables import load
 from quintet.workspace import output_folder, spread
 

@@ -10,33 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintet.functions.numbers import at_decimals, logistic
-from quintet.functions.text import bigrams, term_bucket, tokens, without
-from quintet.operators.joins import Lookup, join_lookup
-from quintet.operators.metrics import binary_metrics
-from quintet.operators.naive_bayes import class_sizes, log_likelihood, prior_log_odds
+from quintet.operators.joins import join_lookup
+from quintet.operators.metrics import binary_metrics, roc_points
+from quintet.operators.naive_bayes import class_sizes, prior_log_odds
 from quintet.operators.ranking import top_k
-from quintet.operators.terms import VOCABULARY_SIZE, inverse_document_frequency, most_frequent
+from quintet.operators.terms import VOCABULARY_SIZE
+from quintet.plans.sentiment.featurizers import (
+    ALL_SWITCHES,
+    SPACE,
+    FeaturizedBayes,
+    Featurizer,
+    Switches,
+    fit_spaces,
+    in_spaces,
+    unseen_log_odds,
+)
 from quintet.plans.sentiment.model import is_holdout
 from quintet.plans.sentiment.posts import labelled_texts, sample_posts
 from quintet.plans.sentiment.serving import save_pipeline
+from quintet.sources.store import Table
 from quintet.sources.tables import inline_table
 from quintet.workspace import materialize
 
-# The switches that decide what the features are. The fourth, idf, only weights them.
-SPACE = ["drop_stop", "bigrams", "hashed"]
-
-
-class Switches(NamedTuple):
-    """The settings to try for each step, in the order in which the steps apply."""
-
-    drop_stop: Sequence[bool] = (False, True)
-    bigrams: Sequence[bool] = (False, True)
-    hashed: Sequence[bool] = (False, True)
-    idf: Sequence[bool] = (False, True)
-
-
-ALL_SWITCHES = Switches()
-
 
 def search_featurizers(
     posts: DataFrame,
@@ -49,9 +44,12 @@ def search_featurizers(
 
     Without held-out posts the figures are null. The other arguments are those of ``score_featurizers``.
     """
-    scored = score_featurizers(posts, stop_words, switches, sample_fraction, width)
+    return _ranked(score_featurizers(posts, stop_words, switches, sample_fraction, width), switches)
+
+
+def _ranked(scored: DataFrame, switches: Switches) -> DataFrame:
     schema = ", ".join(f"{switch} boolean" for switch in Switches._fields)
-    variants = inline_table(posts.sparkSession, set(product(*switches)), schema)
+    variants = inline_table(scored.sparkSession, set(product(*switches)), schema)
     measured = variants.join(binary_metrics(scored, "label", "probability", Switches._fields), variants.columns, "left")
     ranked = top_k(measured, 2 ** len(switches), [F.desc("auc"), *Switches._fields])
     return ranked.select(*Switches._fields, "auc", "accuracy", "place")
@@ -73,9 +71,9 @@ def score_featurizers(
     training = texts.where(~is_holdout())
     holdout = materialize(texts.where(is_holdout()).withColumn("row_id", F.monotonically_increasing_id()))
     sizes = class_sizes(training)
-    weights, totals = _fit(_in_spaces(training, stop_words, switches, width), sum(sizes), width)
+    weights, totals = fit_spaces(in_spaces(training, stop_words, switches, width), sum(sizes), width)
 
-    occurrences = _in_spaces(holdout, stop_words, switches, width).select("*", F.explode_outer("terms").alias("term"))
+    occurrences = in_spaces(holdout, stop_words, switches, width).select("*", F.explode_outer("terms").alias("term"))
     evidence = (
         join_lookup(occurrences.drop("terms"), weights, [*SPACE, "term"], "left")
         .groupBy("row_id", "label", *SPACE)
@@ -85,9 +83,8 @@ def score_featurizers(
             (F.count("term") - F.count("plain")).alias("n_unseen"),
         )
     )
-    # A vocabulary ignores unseen terms, but an empty hash bucket is a feature and has its smoothed likelihood.
-    unseen = F.when(F.col("hashed"), F.col("n_unseen") * _log_odds(F.lit(0), F.lit(0), "plain"))
-    log_odds = F.when(F.col("idf"), F.col("weighted")).otherwise(F.col("plain") + F.zeroifnull(unseen))
+    plain = F.col("plain") + F.col("n_unseen") * unseen_log_odds()
+    log_odds = F.when(F.col("idf"), F.col("weighted")).otherwise(plain)
     # Posts with equal evidence must tie, in whatever order it was added up.
     log_odds = at_decimals(prior_log_odds(*sizes) + log_odds, 9)
     return (
@@ -98,58 +95,26 @@ def score_featurizers(
     )
 
 
-def _in_spaces(texts: DataFrame, stop_words: Collection[str], switches: Switches, width: int) -> DataFrame:
-    """One row per text and feature space, with the text's ``terms`` there. Later steps share the earlier ones' work."""
-    steps = {
-        "drop_stop": without("terms", stop_words),
-        "bigrams": bigrams("terms"),
-        "hashed": F.transform("terms", lambda term: term_bucket(term, width).cast("string")),
-    }
-    rows = texts.withColumn("terms", tokens("text")).drop("text", "post_id")
-    for switch, step in steps.items():
-        choices = [
-            F.struct(F.lit(on).alias(switch), (step if on else F.col("terms")).alias("terms"))
-            for on in sorted(set(getattr(switches, switch)))
-        ]
-        rows = rows.select(*(column for column in rows.columns if column != "terms"), F.inline(F.array(*choices)))
-    return rows
-
-
-def _fit(spaces: DataFrame, n_texts: int, width: int) -> tuple[DataFrame, Lookup]:
-    """Each feature's log-odds per occurrence, ``plain`` and ``weighted`` by idf, and the totals of each space."""
-    # Every occurrence is listed for the class counts, and every distinct term once more for the document frequency.
-    listed = spaces.select(
-        *SPACE,
-        "label",
-        F.array_size("terms").alias("n_terms"),
-        F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term"),
-    )
-    is_occurrence = F.col("position") < F.col("n_terms")
-    counts = listed.groupBy(*SPACE, "term").agg(
-        F.count_if(is_occurrence & (F.col("label") == 0)).alias("negative"),
-        F.count_if(is_occurrence & (F.col("label") == 1)).alias("positive"),
-        inverse_document_frequency(F.count_if(~is_occurrence), n_texts).alias("rarity"),
-    )
-    negative, positive, rarity = map(F.col, ("negative", "positive", "rarity"))
-    features = most_frequent(materialize(counts), negative + positive, width, SPACE)
-    factors = {"plain": F.lit(1.0), "weighted": rarity}
-    totals = Lookup.of(
-        features.groupBy(*SPACE).agg(
-            F.when(F.col("hashed"), width).otherwise(F.count("*")).alias("n_features"),
-            *(
-                F.sum(factor * F.col(side)).alias(f"{name}_{side}")
-                for (name, factor), side in product(factors.items(), ("negative", "positive"))
-            ),
-        ),
-        most_rows=2 ** len(SPACE),
-    )
-    weights = [(f * _log_odds(f * negative, f * positive, name)).alias(name) for name, f in factors.items()]
-    return join_lookup(features, totals, SPACE).select(*SPACE, "term", *weights), totals
-
+def deploy_winner(
+    posts: DataFrame, stop_words: Collection[str], out_dir: str, switches: Switches = ALL_SWITCHES, n_curves: int = 5
+) -> Featurizer:
+    """Refit the search's winner on all posts and save it as ``model``; without holdout areas the plainest wins.
 
-def _log_odds(negative: Column, positive: Column, weighting: str) -> Column:
-    in_positive = log_likelihood(positive, F.col(f"{weighting}_positive"), F.col("n_features"))
-    return in_positive - log_likelihood(negative, F.col(f"{weighting}_negative"), F.col("n_features"))
+    The holdout ROC curves of the best ``n_curves`` combinations go to ``roc_points``.
+    """
+    scored = materialize(score_featurizers(posts, stop_words, switches))
+    ranked = sorted(_ranked(scored, switches).collect(), key=lambda row: row.place)
+    leaders = [Featurizer(*(row[switch] for switch in Switches._fields)) for row in ranked[:n_curves]]
+    is_leading = F.array(*Switches._fields).isin([F.lit(list(leader)) for leader in leaders])
+    curves = roc_points(scored.where(is_leading), "label", "probability", Switches._fields)
+    Table(posts.sparkSession, f"{out_dir}/roc_points").replace(curves)
+    deploy_featurizer(posts, stop_words, leaders[0], f"{out_dir}/model")
+    return leaders[0]
+
+
+def deploy_featurizer(posts: DataFrame, stop_words: Collection[str], featurizer: Featurizer, model_dir: str) -> None:
+    """Fit any one combination on all posts, and replace the model in ``model_dir`` by it for the streams to use."""
+    FeaturizedBayes.fit(labelled_texts(posts), featurizer, stop_words).save(model_dir)
 
 
 def evaluate_model(

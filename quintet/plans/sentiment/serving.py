@@ -8,40 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintet.operators.naive_bayes import NaiveBayes
-from quintet.sources.store import Table
+from quintet.plans.sentiment.featurizers import FeaturizedBayes
+from quintet.sources.models import ModelFolder
 from quintet.sources.tables import inline_table
 
 
 def save_pipeline(model: PipelineModel, model_dir: str) -> None:
-    """Replace the pipeline in ``model_dir``. Its name is recorded last, so a stopped save leaves the old one.
+    """Replace the model in ``model_dir`` by a pipeline. A stopped save leaves the old one.
 
     The pipeline reads the column ``text``, keeps the other columns, and adds the class probabilities as
     ``probability``.
     """
     spark, name = SparkSession.active(), f"pipeline-{uuid.uuid4().hex}"
     model.save(f"{model_dir}/{name}")
-    _pointer(spark, model_dir).replace(inline_table(spark, [(name,)], "name string"))
-
-
-def has_pipeline(spark: SparkSession, model_dir: str) -> bool:
-    """Whether a pipeline was saved in ``model_dir``."""
-    return _pointer(spark, model_dir).latest_version() >= 0
+    ModelFolder(spark, model_dir).save(inline_table(spark, [(name,)], "pipeline string"))
 
 
 def with_probability(texts: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``probability`` that each ``text`` of a table or stream is positive; null for a null text.
 
-    The model is the pipeline in ``model_dir``, or else the naive Bayes model there.
+    The model is the last one saved in ``model_dir``: a pipeline, a featurizer with its classifier, or naive Bayes.
     """
     spark = texts.sparkSession
-    if has_pipeline(spark, model_dir):
-        model = PipelineModel.load(f"{model_dir}/{_pointer(spark, model_dir).read().first().name}")
-        scored = model.transform(texts.select(F.struct("*").alias("_row"), F.coalesce("text", F.lit("")).alias("text")))
-        scored = scored.select("_row.*", vector_to_array(F.col("probability"))[1].alias("probability"))
+    (settings,) = ModelFolder(spark, model_dir).load()
+    rows = texts.select(F.struct("*").alias("_row"), F.coalesce("text", F.lit("")).alias("text"))
+    if "pipeline" in settings:
+        scored = PipelineModel.load(f"{model_dir}/{settings.pipeline}").transform(rows)
+        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    elif "featurizer" in settings:
+        scored = FeaturizedBayes.load(spark, model_dir).transform(rows)
     else:
-        scored = texts.withColumn("probability", NaiveBayes.load(spark, model_dir).probability("text"))
-    return scored.withColumn("probability", F.when(F.isnotnull("text"), F.col("probability")))
-
-
-def _pointer(spark: SparkSession, model_dir: str) -> Table:
-    return Table(spark, f"{model_dir}/pipeline", "name string")
+        scored = rows.withColumn("probability", NaiveBayes.load(spark, model_dir).probability("text"))
+    return scored.select("_row.*", F.when(F.isnotnull("_row.text"), F.col("probability")).alias("probability"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintet.operators.naive_bayes import saved_version
+from quintet.operators.terms import stop_list
 from quintet.plans.sentiment.model import train_model
 from quintet.plans.sentiment.queries import custom_model_evaluation
-from quintet.plans.sentiment.serving import has_pipeline
+from quintet.plans.sentiment.search import deploy_winner
+from quintet.sources.models import ModelFolder
 from quintet.sources.tables import load
 from quintet.streaming.crawl import track_library_popularity
 from quintet.streaming.feed import archive_feed, capture_messages, deduplicate_messages, lines_as_deliveries, listen
@@ -22,7 +23,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_and_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[str, str]:
     """The folders of the model and of the results. The model is trained on all posts unless it is already there."""
     out_dir = output_folder(spark, out_dir)
-    if saved_version(spark, f"{out_dir}/model") < 0:
+    if ModelFolder(spark, f"{out_dir}/model").version() < 0:
         train_model(load(spark, data_dir, "labeled_posts"), f"{out_dir}/model")
     return f"{out_dir}/model", out_dir
 
@@ -63,11 +64,18 @@ def stream_message_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_challenger_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every live message's probability and band under a saved Spark ML pipeline, the challenger to naive Bayes."""
     out_dir = output_folder(spark, out_dir)
-    if not has_pipeline(spark, f"{out_dir}/model"):
+    if ModelFolder(spark, f"{out_dir}/model").version() < 0:
         custom_model_evaluation(spark, data_dir, f"{out_dir}/model")
     return score_messages(_feed(spark, data_dir), f"{out_dir}/model", out_dir)
 
 
+def sentiment_winner_deploy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every live message's probability and band under the best featurizer, refitted on all posts and saved."""
+    out_dir, posts = output_folder(spark, out_dir), spread(load(spark, data_dir, "labeled_posts"))
+    winner = deploy_winner(posts, stop_list(load(spark, data_dir, "stop_words")), out_dir)
+    return score_messages(_feed(spark, data_dir), f"{out_dir}/model", out_dir, tags=winner._asdict())
+
+
 def stream_sentiment_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Negative, neutral and positive messages from the watched area per 30 seconds of arrival."""
     return count_by_arrival(_feed(spark, data_dir), *_model_and_output(spark, data_dir, out_dir))

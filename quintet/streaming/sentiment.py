@@ -1,8 +1,10 @@
-"""The sentiment of live messages under a saved model: naive Bayes, or any Spark ML pipeline.
+"""The sentiment of live messages under a saved model: naive Bayes on any featurizer, or a Spark ML pipeline.
 
 A source is the feed, with a JSON ``payload``, or where noted a stream of plain lines in the column ``text``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,20 @@ def scored_texts(source: DataFrame, model_dir: str, area: Area | None = None) ->
 
 
 def score_messages(
-    source: DataFrame, model_dir: str, out_dir: str, run_seconds: float | None = None, cutoffs: Cutoffs = CONFIDENT
+    source: DataFrame,
+    model_dir: str,
+    out_dir: str,
+    run_seconds: float | None = None,
+    cutoffs: Cutoffs = CONFIDENT,
+    tags: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Append each message's, or each plain line's, probability and band to ``scores``; return all scores so far."""
+    """Append each message's, or each plain line's, probability and band to ``scores``; return all scores so far.
+
+    ``tags`` are constant columns to store with them, such as the settings of the model.
+    """
     identity = "delivery_id" if "payload" in source.columns else "text"
-    scores = scored_texts(source, model_dir).select(identity, "probability", cutoffs.band().alias("band"))
+    constants = [F.lit(value).alias(name) for name, value in (tags or {}).items()]
+    scores = scored_texts(source, model_dir).select(identity, *constants, "probability", cutoffs.band().alias("band"))
     run(scores.writeStream.format("parquet").option("path", f"{out_dir}/scores"), out_dir, run_seconds)
     return source.sparkSession.read.schema(scores.schema).parquet(f"{out_dir}/scores")
 

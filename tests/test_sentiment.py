@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from quintet.functions.text import term_bucket
 from quintet.operators.naive_bayes import NaiveBayes
 from quintet.plans.sentiment import queries
+from quintet.plans.sentiment.featurizers import FeaturizedBayes, Featurizer, Switches
 from quintet.plans.sentiment.model import describe_model, score_holdout, train_model, update_model
-from quintet.plans.sentiment.posts import sample_posts, split_posts
-from quintet.plans.sentiment.search import Switches, evaluate_model, search_featurizers
+from quintet.plans.sentiment.posts import labelled_texts, sample_posts, split_posts
+from quintet.plans.sentiment.search import deploy_featurizer, deploy_winner, evaluate_model, search_featurizers
+from quintet.plans.sentiment.serving import with_probability
+from quintet.plans.sentiment.sql import MESSAGES_SQL
 from quintet.sources.store import Table
 from quintet.sources.tables import SCHEMAS, load
+from quintet.streaming.queries import sentiment_winner_deploy
 from tests.brute_force import area_under_curve
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, run_sql
 from tests.files import read_table, write_tree
 
 
@@ -74,13 +78,21 @@ def test_hashed_counts_tally_the_buckets_of_the_tokens(spark, request, tables, b
     assert_rows(queries.post_hashed_counts(spark, folder), expected)
 
 
-def holdout_quality(posts: list[tuple], stop_words: set, variant, width: int, buckets_of) -> tuple[float, float]:
-    """The area and accuracy of one variant, fitted and applied document by document."""
+def label_of(polarity: str | None) -> int:
+    return int((polarity or "").strip(" ").lstrip("0") == "4")
+
+
+def probability_of(log_odds: float) -> float:
+    return 1 / (1 + math.exp(min(-log_odds, 700)))
+
+
+def log_odds_of(texts: list, posts: list[tuple], stop_words: set, variant, width: int, buckets_of) -> list[float]:
+    """The scores of ``texts`` under one variant, fitted on ``posts`` document by document."""
     documents = []
-    for post_id, polarity, *_, text in posts:
+    for label, text in [*((label_of(post[1]), post[-1]) for post in posts), *((None, text) for text in texts)]:
         terms = [word for word in words_of(text) if not (variant.drop_stop and word in stop_words)]
         terms = [f"{a} {b}" for a, b in zip(terms, terms[1:])] if variant.bigrams else terms
-        documents.append((post_id % 10 == 0, int((polarity or "").strip(" ").lstrip("0") == "4"), terms))
+        documents.append((label is None, label, terms))
     if variant.hashed:
         bucket = buckets_of({term for *_, terms in documents for term in terms}, width)
         documents = [(held, label, [bucket[term] for term in terms]) for held, label, terms in documents]
@@ -102,9 +114,16 @@ def holdout_quality(posts: list[tuple], stop_words: set, variant, width: int, bu
         prior = math.log((n_positive + 1) / (len(training) - n_positive + 1))
         return prior + sum(factor * math.log(positive / negative) for factor, (negative, positive) in shares)
 
-    labels, scores = zip(*((label, round(log_odds(terms), 9)) for held, label, terms in documents if held))
+    return [log_odds(terms) for held, _, terms in documents if held]
+
+
+def holdout_quality(posts: list[tuple], stop_words: set, variant, width: int, buckets_of) -> tuple[float, float]:
+    """The area and accuracy of one variant."""
+    labels, texts = zip(*((label_of(post[1]), post[-1]) for post in posts if post[0] % 10 == 0))
+    training = [post for post in posts if post[0] % 10]
+    scores = [round(score, 9) for score in log_odds_of(texts, training, stop_words, variant, width, buckets_of)]
     accuracy = sum((score > 0) == label for label, score in zip(labels, scores)) / len(labels)
-    return area_under_curve(labels, [1 / (1 + math.exp(min(-score, 700))) for score in scores]), accuracy
+    return area_under_curve(labels, list(map(probability_of, scores))), accuracy
 
 
 @pytest.mark.parametrize(("width", "n_variants"), [(262_144, 16), (300, 8)])
@@ -122,6 +141,48 @@ def test_each_featurizer_scores_as_if_fitted_alone(spark, data_dir, buckets_of,
         assert (variant.auc, variant.accuracy) == pytest.approx(expected, abs=1e-9), variant
 
 
+def test_the_winner_is_refitted_on_all_posts_and_scores_every_message(spark, data_dir, buckets_of, tmp_path):
+    posts, stop_words = read_table(data_dir, "labeled_posts"), {word for (word,) in read_table(data_dir, "stop_words")}
+    leaders = queries.sentiment_featurizer_search(spark, data_dir).orderBy("place").take(5)
+    ids, texts = zip(*rows_of(run_sql(f"SELECT delivery_id, text FROM ({MESSAGES_SQL})", data_dir)))
+    chances = map(probability_of, log_odds_of(texts, posts, stop_words, leaders[0], 262_144, buckets_of))
+    expected = [
+        (delivery_id, *leaders[0][:4], p, "negative" if p <= 0.05 else "positive" if p >= 0.95 else "neutral")
+        for delivery_id, p in zip(ids, chances)
+    ]
+    assert_rows(sentiment_winner_deploy(spark, data_dir, str(tmp_path)), expected)
+    curves = Table(spark, f"{tmp_path}/roc_points").read().groupBy(*Switches._fields)
+    assert_rows(curves.agg(F.max("tpr"), F.max("fpr")), [(*leader[:4], 1.0, 1.0) for leader in leaders])
+
+
+@pytest.mark.parametrize(
+    "featurizer", [Featurizer(hashed=True), Featurizer(drop_stop=True, bigrams=True), Featurizer(*[True] * 4)]
+)
+def test_any_featurizer_scores_alike_fitted_and_reloaded(spark, table, data_dir, buckets_of, tmp_path, featurizer):
+    posts, stop_words = read_table(data_dir, "labeled_posts")[::9], {"the", "a", "i"}
+    texts = ["", "the", "zzzq qqqz zzzq", *(post[-1] or "" for post in posts[:40])]
+    log_odds = log_odds_of(texts, posts, stop_words, featurizer, 4000, buckets_of)
+    expected = list(zip(texts, map(probability_of, log_odds)))
+    model = FeaturizedBayes.fit(labelled_texts(table(posts, SCHEMAS["labeled_posts"])), featurizer, stop_words, 4000)
+    model.save(str(tmp_path))
+    rows = table([(text,) for text in texts], "text string")
+    assert_rows(model.transform(rows).drop("terms"), expected)
+    assert_rows(with_probability(rows, str(tmp_path)), expected)
+
+
+def test_without_a_holdout_of_both_classes_the_plainest_featurizer_wins(posts_of, tmp_path):
+    assert deploy_winner(posts_of(("4", "good"), ("0", "bad"), ("4", "fine")), ["the"], str(tmp_path)) == Featurizer()
+
+
+def test_the_last_saved_model_serves_whatever_its_kind(posts_of, table, tmp_path):
+    posts, text = posts_of(("4", "good"), ("0", "bad")), table([("good",)], "text string")
+    train_model(posts, str(tmp_path))
+    deploy_featurizer(posts, [], Featurizer(bigrams=True), str(tmp_path))
+    assert_rows(with_probability(text, str(tmp_path)), [("good", 1 / 2)])
+    train_model(posts, str(tmp_path))
+    assert_rows(with_probability(text, str(tmp_path)), [("good", 2 / 3)])
+
+
 def test_the_model_agrees_with_spark_ml_run_as_a_custom_evaluation(spark, data_dir):
     posts = load(spark, data_dir, "labeled_posts").fillna("", ["post_text"])
     steps = [
