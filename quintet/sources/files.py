@@ -60,3 +60,16 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
     context.rename(system.makeQualified(draft), system.makeQualified(hadoop.Path(path)), overwrite)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    system, hadoop_path = file_system(spark, path)
+    system.mkdirs(hadoop_path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which must be free."""
+    (system, source), (_, target) = file_system(spark, draft), file_system(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Could not rename {draft} to {path}.")

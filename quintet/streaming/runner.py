@@ -14,6 +14,7 @@ from quintet.workspace import setting
 
 TRIGGER_SECONDS = 30
 POLL_SECONDS = 0.2
+FEWEST_REPLAY_BATCHES = 3
 MOST_BYTES_PER_BATCH = 64 * 1024**3
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,23 +32,29 @@ def line_stream(spark: SparkSession, source_format: str = "text", **options: str
     return spark.readStream.load(format=source_format, **options).select(F.col("value").cast("string").alias("text"))
 
 
-def ordered_replay(rows: DataFrame, order: str, folder: str, fewest_batches: int = 3) -> DataFrame:
-    """Stored rows as a stream whose batches are consecutive ranges of ``order``.
-
-    The rows are staged in ``folder``, once, as files of consecutive ranges. Spark takes a folder's files by age, so
-    they are dated in order.
-    """
-    spark = rows.sparkSession
-    staged = Table(spark, folder, rows.schema.toDDL())
+def ordered_replay(rows: DataFrame, order: str, folder: str, fewest_batches: int = FEWEST_REPLAY_BATCHES) -> DataFrame:
+    """Stored rows as a stream whose batches are consecutive ranges of ``order``. They are staged in ``folder`` once."""
+    staged = Table(rows.sparkSession, folder, rows.schema.toDDL())
     if staged.latest_version() < 0:
-        staged.replace(rows.repartitionByRange(fewest_batches * max(1, rows.rdd.getNumPartitions()), order))
-    (location,) = map(literal, staged.folders())
+        staged.replace(in_ordered_files(rows, order, fewest_batches))
+    return replay_files(staged, fewest_batches)
+
+
+def in_ordered_files(rows: DataFrame, order: str, fewest_files: int = FEWEST_REPLAY_BATCHES) -> DataFrame:
+    """``rows`` laid out so that their files, taken by name, hold them in ``order``."""
+    n_files = fewest_files * max(1, rows.rdd.getNumPartitions())
+    return rows.repartitionByRange(n_files, order).sortWithinPartitions(order)
+
+
+def replay_files(staged: Table, fewest_batches: int = FEWEST_REPLAY_BATCHES) -> DataFrame:
+    """The files of a table's one write as a stream, by name. Spark takes files by age, so they are dated in order."""
+    spark, (location,) = staged.spark, map(literal, staged.folders())
     files = sorted(glob(spark, f"{location}/part-*"), key=lambda name: (len(name), name))
     for second, name in enumerate(files, 1):
         system, path = file_system(spark, name)
         system.setTimes(path, 1000 * second, -1)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, len(files) // fewest_batches))
-    return reader.option("maxFileAge", f"{len(files) + 1}s").parquet(location)
+    options = {"maxFilesPerTrigger": max(1, len(files) // fewest_batches), "maxFileAge": f"{len(files) + 1}s"}
+    return spark.readStream.load(location, staged.format, staged.schema, **options, **staged.options)
 
 
 def run(

@@ -3,7 +3,6 @@
 import random
 import time
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from quintet.streaming.runner import STATE_STORE_SETTING, line_stream, run_batch
 from quintet.streaming.sentiment import count_by_arrival, count_by_sending_time, record_history, score_messages
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.files import write_table, write_tree
+from tests.files import forget_last_commit, write_table, write_tree
 
 
 @pytest.fixture(scope="module")
@@ -33,14 +32,6 @@ def model_dir(spark, odd_dir, tmp_path_factory) -> str:
     return folder
 
 
-def forget_last_commit(out_dir: Path) -> None:
-    """Leave the checkpoint as if the job had died after writing its last batch but before recording that."""
-    commits = out_dir / "checkpoint" / "commits"
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.fixture
 def jobs(spark, odd_dir, model_dir) -> dict:
     """Each job's input table, and the job as a function of a stream and an output folder."""
