@@ -32,7 +32,7 @@ AGE_GROUP = ("title", "sex", "embarked", "pclass")
 
 NUMERIC = ("pclass", "age", "sibsp", "parch", "fare", "ticket_ratio", "have_child")
 CATEGORICAL = ("sex", "ticket", "cabin", "embarked", "title")
-FEWEST_PARTITIONS, ROWS_PER_PARTITION = 4, 1_000_000
+FEWEST_PARTITIONS, ROWS_PER_PARTITION = 4, 50_000
 
 
 def as_passengers(source: DataFrame | Sequence[str]) -> DataFrame:
@@ -188,13 +188,14 @@ def scale_prepared(prepared: DataFrame) -> ScaledSplit:
     """``split_and_scale`` of prepared passengers whose ``ticket_ratio`` has learned from the training rows only.
 
     The rows are laid out by id, in partitions whose number follows that of the rows. Tree ensembles sample by position,
-    and would otherwise depend on the stored order and on the cluster.
+    and would otherwise depend on the stored order and on the cluster. Partitions are kept small because a task of a
+    boosting round reads its rows many times over, in the cached forms of all earlier rounds.
     """
     is_labelled = F.isnotnull("survived")
     encoding = Encoding.fit(prepared, NUMERIC, CATEGORICAL, training=is_labelled & ~is_holdout())
     kept = "passenger_id", is_holdout().alias("is_holdout"), F.col("survived").alias("label")
     rows = encoding.encode(prepared.where(is_labelled), *kept)
     ranges = Ranges.fit(rows.where(~F.col("is_holdout")), "numbers", len(encoding.numeric))
-    laid_out = rows.repartition(max(FEWEST_PARTITIONS, ranges.n_rows // ROWS_PER_PARTITION), "passenger_id")
+    laid_out = rows.repartition(max(FEWEST_PARTITIONS, -(-ranges.n_rows // ROWS_PER_PARTITION)), "passenger_id")
     scaled = laid_out.sortWithinPartitions("passenger_id").withColumn("numbers", ranges.scaled("numbers"))
     return ScaledSplit(materialize(scaled), encoding)
