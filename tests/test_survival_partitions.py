@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quintet.plans.passengers.features import CATEGORICAL, NUMERIC, ScaledSplit, scale_prepared
+from quintet.plans.passengers.models import compare_models
 
 
 @pytest.fixture(scope="module")
@@ -19,3 +20,11 @@ def training_rows_per_task(split: ScaledSplit) -> list[int]:
 def test_more_training_rows_make_more_tasks(large_split):
     sizes = training_rows_per_task(large_split)
     assert sum(sizes) == 280_000 and max(sizes) <= 50_000
+
+
+def test_compared_models_are_fitted_on_the_small_partitions(large_split, tmp_path):
+    def oracle(split: ScaledSplit):
+        assert max(training_rows_per_task(split)) <= 50_000
+        return split.holdout.selectExpr("passenger_id", "label AS survived", "double(label) AS score")
+
+    assert compare_models(large_split, str(tmp_path), {"oracle": oracle}).collect() == [("oracle", 120_000, 1.0, 1)]
