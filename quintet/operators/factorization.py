@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quintet.operators.alternation import alternate
 from quintet.operators.joins import Lookup, join_lookup
 from quintet.operators.ranking import running_totals
 
@@ -77,7 +78,8 @@ def fit_factor_model(
 ) -> FactorModel:
     """Fit damped offsets by aggregation, then factors by ALS on what the offsets leave unexplained.
 
-    ``ratings`` holds one row per user and film and is read several times.
+    ``ratings`` holds one row per user and film and is read several times. Each round shuffles either the users' factors
+    or the films' normal equations. The latter do not grow with the users, and are chosen where films have many raters.
     """
     n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
     mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
@@ -94,8 +96,14 @@ def fit_factor_model(
         (surprise - F.col("movie_id_offset") - F.col("user_id_offset")).alias("rating"),
     )
     n_blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, n_ratings // RATINGS_PER_BLOCK)
-    model = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed).setNumBlocks(n_blocks).fit(residuals)
-    return FactorModel(mean, films, users, films.merged(model.itemFactors), users.merged(model.userFactors))
+    n_items = films.members.rows.agg(F.sum("n_slots")).first()[0]
+    # A film's equations take the room of rank + 3 factor vectors, once per block.
+    if n_ratings > n_items * n_blocks * (rank + 3):
+        traits, tastes = alternate(residuals, n_items, n_blocks, rank, penalty, iterations, seed)
+    else:
+        model = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed).setNumBlocks(n_blocks).fit(residuals)
+        traits, tastes = model.itemFactors, model.userFactors
+    return FactorModel(mean, films, users, films.merged(traits), users.merged(tastes))
 
 
 def _fit_side(ratings: DataFrame, key: str, other_key: str, residual: Column, ratings_per_slot: int) -> Side:
