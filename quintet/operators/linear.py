@@ -13,16 +13,15 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintet.functions.numbers import double_array
 from quintet.operators.encoding import NO_LEVEL, Encoding
-from quintet.operators.metrics import binary_metrics
 from quintet.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,7 +30,11 @@ ship_with_tasks(__name__)
 CONSTANT_BELOW, COLLINEAR_BELOW = 1e-12, 1e-10
 SMALLEST_P_VALUE = 1e-12
 SCORE_DECIMALS = 9
-SCORES_AT_ONCE = 1 << 20
+SCORES_AT_ONCE = 1 << 22
+ROWS_PER_RANGE = 1_000_000
+SAMPLED_PER_RANGE = 100
+RUN = "run int, range int, label boolean, scores array<double>, counts array<int>"
+WINS = "run int, range int, positives bigint, negatives bigint, wins double"
 
 
 def chi_square_p_value(score: float) -> float:
@@ -171,13 +174,22 @@ def fold_areas(rows: DataFrame, fold: Column, models: Sequence[np.ndarray], with
     """The exact area under the ROC curve of ``models[fold][model_no]`` on its fold, where ``is_test``.
 
     ``with_training`` adds each model's area on all the other folds.
+
+    As rows, the scores would be the table times the models. So tasks sort them and pass them on as arrays, cut into
+    ranges of bounded size. The pairs that positives win are counted within each range and then between the ranges.
     """
-    n_models = len(models[0])
-    scores = _grouped(rows, fold).mapInArrow(
-        partial(_task_scores, [np.ascontiguousarray(each.T) for each in models], with_training),
-        "run int, label boolean, score double",
+    n_models, rows = len(models[0]), _grouped(rows, fold)
+    columns = [np.ascontiguousarray(each.T) for each in models]
+    scores = rows.mapInArrow(partial(_task_scores, columns, _range_cuts(rows, columns), with_training), RUN)
+    lower = Window.partitionBy("run").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    areas = (
+        scores.groupBy("run", "range")
+        .applyInArrow(_range_wins, WINS)
+        .withColumn("wins", F.col("wins") + F.col("positives") * F.zeroifnull(F.sum("negatives").over(lower) * 1.0))
+        .groupBy("run")
+        .agg(F.try_divide(F.sum("wins"), F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"))
     )
-    return binary_metrics(scores, "label", "score", ["run"]).select(
+    return areas.select(
         (F.col("run") % n_models).alias("model_no"),
         (F.floor(F.col("run") / n_models) % 2 == 1).alias("is_test"),
         F.floor(F.col("run") / (2 * n_models)).alias("fold"),
@@ -231,8 +243,20 @@ def _product_blocks(dense: np.ndarray, places: np.ndarray, weights: np.ndarray,
         yield cells, np.bincount(cell, weights[both])
 
 
+def _range_cuts(rows: DataFrame, models: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Per fold and model, scores that part even ranges. They come from a sample, and only decide where scores meet."""
+    n_rows = rows.count()
+    n_ranges = n_rows // ROWS_PER_RANGE + 1
+    sample = rows.sample(min(1.0, SAMPLED_PER_RANGE * n_ranges / n_rows), seed=0).toArrow() if n_ranges > 1 else ()
+    if not len(sample):
+        return [np.empty((each.shape[1], 0)) for each in models]
+    numbers, places, *_ = _unpacked(sample.combine_chunks().to_batches()[0])
+    ranks = np.arange(1, n_ranges) * len(sample) // n_ranges
+    return [np.sort(_scores(numbers, places, each), axis=0)[ranks].T for each in models]
+
+
 def _task_scores(
-    models: Sequence[np.ndarray], with_training: bool, batches: Iterator[pa.RecordBatch]
+    models: Sequence[np.ndarray], cuts: Sequence[np.ndarray], with_training: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Every model's score of every row it is to be measured on. ``run`` numbers the (fold, is_test, model) triples."""
     n_models = models[0].shape[1]
@@ -241,8 +265,29 @@ def _task_scores(
         numbers, places, labels, folds = _unpacked(batch)
         for fold, fold_models in enumerate(models):
             for is_test in (False, True) if with_training else (True,):
-                mine = (folds == fold) == is_test
-                runs = np.tile(np.arange(n_models, dtype=np.int32) + (2 * fold + is_test) * n_models, mine.sum())
-                scores = _scores(numbers[mine], places[mine], fold_models).round(SCORE_DECIMALS)
-                truths = (labels[mine] == 1).repeat(n_models)
-                yield pa.record_batch({"run": runs, "label": truths, "score": scores.ravel()})
+                for label in (False, True):
+                    if (mine := ((folds == fold) == is_test) & ((labels == 1) == label)).any():
+                        scores = _scores(numbers[mine], places[mine], fold_models).round(SCORE_DECIMALS)
+                        yield _sorted_ranges(scores, cuts[fold], (2 * fold + is_test) * n_models, label)
+
+
+def _sorted_ranges(scores: np.ndarray, cuts: np.ndarray, first_run: int, label: bool) -> pa.RecordBatch:
+    """One row per model and range, with its distinct scores and how often each occurs."""
+    rows = []
+    for run, (column, model_cuts) in enumerate(zip(scores.T, cuts), first_run):
+        values, counts = np.unique(column, return_counts=True)
+        bounds = enumerate(pairwise([0, *np.searchsorted(values, model_cuts), len(values)]))
+        rows += [(run, number, label, values[a:b], counts[a:b].astype(np.int32)) for number, (a, b) in bounds if a < b]
+    kinds = pa.int32(), pa.int32(), pa.bool_(), pa.list_(pa.float64()), pa.list_(pa.int32())
+    return pa.record_batch(list(map(pa.array, zip(*rows), kinds)), ["run", "range", "label", "scores", "counts"])
+
+
+def _range_wins(parts: pa.Table) -> pa.Table:
+    """The positives and negatives in one range of one run, and the pairs that the positives win, ties counting half."""
+    scores, counts = (parts[name].combine_chunks() for name in ("scores", "counts"))
+    is_positive = parts["label"].to_numpy().repeat(counts.value_lengths().to_numpy())
+    rank, counts = np.unique(scores.flatten().to_numpy(), return_inverse=True)[1], counts.flatten().to_numpy()
+    positives, negatives = np.bincount(rank, counts * is_positive), np.bincount(rank, counts * ~is_positive)
+    wins = positives @ (negatives.cumsum() - negatives / 2)
+    totals = {"positives": [int(positives.sum())], "negatives": [int(negatives.sum())], "wins": [wins]}
+    return pa.table({"run": parts["run"][:1], "range": parts["range"][:1], **totals})
