@@ -60,9 +60,9 @@ def recommend_for_profiles(
 ) -> DataFrame:
     """For every profile and measure, the unseen films that its nearest users saw most and liked best.
 
-    However many profiles and measures there are, the log is scanned twice, for the profiles' films and for the
-    neighbours, and only the rows that pass those filters are shuffled. A chosen film that the catalogue lacks is left
-    out and leaves a gap in ``place``.
+    However many profiles and measures there are, the log's film ids are counted once and its rows are scanned twice,
+    for the profiles' films and for the neighbours. Only the rows that pass those filters are shuffled. A chosen film
+    that the catalogue lacks is left out and leaves a gap in ``place``.
     """
     request = ["list_id", "measure"]
     nearest = nearest_users(profiles, ratings, measures, n_neighbours).select(*request, "user_id")
