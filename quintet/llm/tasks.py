@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quintet.batches import use_small_batches
 from quintet.llm.arrays import portions
 from quintet.llm.corpus import scratch_name
 
@@ -33,6 +34,7 @@ def annotate(
 
     The first input is binary and sets the size of the slices. Only the inputs leave the JVM.
     """
+    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -40,6 +42,7 @@ def annotate(
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield _as_batch(describe(*columns), fields).to_struct_array()
+        _release_memory()
 
     # The mark keeps the optimizer from running the function once more for each filter on its result.
     found = scratch_name()
@@ -49,8 +52,14 @@ def annotate(
 
 def map_batches(rows: DataFrame, process: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Turn each partition into the rows of ``schema`` that ``process`` yields, several at a time and by column."""
+    use_small_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_as_batch(columns, fields) for columns in process(batches)), schema)
+
+    def processed(batches: Batches) -> Batches:
+        yield from (_as_batch(columns, fields) for columns in process(batches))
+        _release_memory()
+
+    return rows.mapInArrow(processed, schema)
 
 
 def map_rows(rows: DataFrame, process: Callable[[Rows], Rows], schema: str, at_once: int = ROWS_PER_BATCH) -> DataFrame:
@@ -92,6 +101,12 @@ def slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[list[li
             yield [column[part].to_pylist() for column in batch.columns]
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would otherwise keep what the hungriest one has used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _by_column(rows: Rows, at_once: int) -> Iterator[Columns]:
     return (list(zip(*batch)) for batch in batched(rows, at_once))
 
